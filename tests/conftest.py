@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from tests.odd_shop import write_odd_shop
 from tillhouse.session import build_session
 from tillhouse.sources.files import Folder
 from tillhouse.sources.lakehouse import Lakehouse
@@ -16,6 +17,8 @@ def spark():
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
+            # Tests run many short jobs, for which the optimising compiler costs more than it saves.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
@@ -32,6 +35,12 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def odd_shop(tmp_path_factory) -> Path:
+    """A small dataset in which nulls, ties, repeats and extreme values are the rule."""
+    return write_odd_shop(tmp_path_factory.mktemp("odd_shop"))
+
+
 @pytest.fixture
 def folder(spark, tmp_path) -> Folder:
     return Folder(spark, str(tmp_path))

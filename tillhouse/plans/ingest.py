@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.concurrency import map_concurrently
-from tillhouse.model import ENTITIES, INGEST_DATE
+from tillhouse.functions.money import total
+from tillhouse.model import ENTITIES, INGEST_DATE, RESCUED_DATA
 from tillhouse.operators.frames import MappedColumn, from_values, map_columns, stack
 from tillhouse.sources.audit import FAILED, SUCCEEDED, Run
 from tillhouse.sources.control import ControlEntry, advance_watermarks, control_entries
@@ -118,3 +119,10 @@ def copy_with_audit(
     """Copy tables in full, one after another, logging each copy's start and end. The first failure ends the run."""
     for table in tables:
         lake.audit.track(run, partial(copy_table, source, lake, table, load_date(run.start), schema), table)
+
+
+def landed_days(landed: DataFrame, price: str) -> DataFrame:
+    """For each load of a Bronze table: its rows, those with rescued values, and the control total of a price column."""
+    return landed.groupBy(INGEST_DATE).agg(
+        F.count("*").alias("row_count"), F.count(RESCUED_DATA).alias("rescued_rows"), total(price).alias("price_total")
+    )

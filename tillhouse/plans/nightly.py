@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.concurrency import map_concurrently
 from tillhouse.model import CALENDAR, ENTITIES, Period
-from tillhouse.plans.gold import build_star
+from tillhouse.operators.frames import labelled, stack
+from tillhouse.operators.profile import table_totals
+from tillhouse.plans.gold import build_star, read_marts
 from tillhouse.plans.ingest import Copy, land_by_control, load_date, store_watermarks
 from tillhouse.plans.quality import check_star, failed_checks
 from tillhouse.plans.silver import load_entity, load_silver
@@ -70,6 +72,18 @@ def run_nightly(
     return lake.mart("check_results").read()
 
 
+def stored_totals(lake: Lakehouse) -> DataFrame:
+    """The size of every Silver and Gold table, with a control total for those that carry the night's money."""
+    amounts = {
+        "orders": "order_amount",
+        "order_items": F.col("quantity") * F.col("item_price"),
+        "payments": "amount",
+        "fact_sales": "gross_revenue",
+    }
+    layers = {"silver": lake.read_silver(), "gold": read_marts(lake)}
+    return stack(labelled(table_totals(tables, amounts), layer=layer) for layer, tables in layers.items())
+
+
 def _require_success(copies: Sequence[Copy]) -> None:
     failed = [copy for copy in copies if copy.error]
     if failed:

@@ -2,7 +2,6 @@
 
 from collections.abc import Mapping
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 DEFAULTS = {
@@ -17,12 +16,24 @@ DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# On a local disk the default checkpoint manager starts a process for every rename, and this one is just as atomic.
+LOCAL_DEFAULTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole application runs in one process on this machine."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
 
 def build_session(name: str = "tillhouse", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session, filling in ``DEFAULTS`` where neither ``settings`` nor the cluster gives a value."""
+    """Start or join a session, filling in the defaults where neither ``settings`` nor the cluster gives a value."""
     spark = SparkSession.builder.appName(name).config(map=dict(settings or {})).getOrCreate()
-    given: SparkConf = spark.sparkContext.getConf()
-    for key, value in DEFAULTS.items():
-        if not given.contains(key):
+    given = {key for key, _ in spark.sparkContext.getConf().getAll()}.union(settings or ())
+    for key, value in (DEFAULTS | LOCAL_DEFAULTS if is_local(spark) else DEFAULTS).items():
+        if key not in given:
             spark.conf.set(key, value)
     return spark

@@ -6,6 +6,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from tillhouse.session import is_local
 from tillhouse.sources.files import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -16,7 +17,7 @@ def _shared_path(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured
-    if context.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tillhouse-"))
     return context.getCheckpointDir()
