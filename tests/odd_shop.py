@@ -81,7 +81,8 @@ def _rescue_some(draw: random.Random, rows: list[dict], integer_columns: list[st
     for row in draw.sample(rows, len(rows) // 4):
         name = draw.choice(integer_columns)
         value = draw.choice(_VALUES[name][1:])
-        text = json.dumps({name: draw.choice([value, value, f"{value:+}", f" {value}", 1.5, None, "n/a", 2**63, [value]])})
+        spellings = [value, value, f"{value:+}", f" {value}", 1.5, None, "n/a", 2**63, [value]]
+        text = json.dumps({name: draw.choice(spellings)})
         row["_rescued_data"] = draw.choice([text, text, text, text[:-1], text + "x", text.upper(), f'{{"a": {text}}}'])
         row[name] = draw.choice([None, row[name]])
     return rows

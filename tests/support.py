@@ -33,7 +33,7 @@ def _sort_key(row):
 
 def _sorted_rows(table: pa.Table) -> list[tuple]:
     rows = [tuple(map(_in_utc, row)) for row in zip(*(column.to_pylist() for column in table.columns))]
-    exact_first = sorted(range(table.num_columns), key=lambda position: pa.types.is_floating(table.field(position).type))
+    exact_first = sorted(range(table.num_columns), key=lambda place: pa.types.is_floating(table.field(place).type))
     return sorted(rows, key=lambda row: _sort_key(row[position] for position in exact_first))
 
 
@@ -43,7 +43,8 @@ def rows_of(frame, *columns) -> list[tuple]:
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
-    return [(field.name, "timestamp" if pa.types.is_timestamp(field.type) else str(field.type)) for field in table.schema]
+    kinds = ("timestamp" if pa.types.is_timestamp(kind) else str(kind) for kind in table.schema.types)
+    return list(zip(table.schema.names, kinds))
 
 
 def _same(one, other) -> bool:

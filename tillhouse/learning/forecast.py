@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.money import or_zero, total
 from tillhouse.model import Period
-from tillhouse.plans.sales import booked, within
+from tillhouse.plans.selection import within
 from tillhouse.sources.scratch import materialize
 
 BASELINE_DAYS = 28
@@ -56,8 +56,7 @@ def forecast_revenue(enriched: DataFrame, learning: Period, horizon: int = 28) -
     """
     span = Period(learning.first, learning.last + timedelta(days=horizon))
     daily = materialize(
-        booked(enriched)
-        .where(F.col("category").isNotNull() & within("order_date", span))
+        enriched.where(F.col("category").isNotNull() & within("order_date", span))
         .groupBy("category", F.datediff("order_date", F.lit(learning.first)).alias("day"))
         .agg(total("gross_revenue").alias("revenue"))
     )

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ranking import accumulate, top_n_per_group
 from tillhouse.plans.gold import order_lines
-from tillhouse.plans.sales import booked
+from tillhouse.plans.selection import booked
 from tillhouse.sources.scratch import materialize, materialize_measured
 
 # Every product counts as if this many more customers, of average tastes, had bought it.

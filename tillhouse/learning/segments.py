@@ -6,20 +6,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.model import Period
-from tillhouse.plans.sales import customer_totals, within
+from tillhouse.plans.sales import customer_totals
+from tillhouse.plans.selection import within
 from tillhouse.sources.scratch import materialize_measured
 
 _TRAITS = ("recency_days", "orders", "revenue")
 _NO_SPREAD = 1e-12
 
 
-def customer_segments(fact: DataFrame, period: Period, count: int = 5, seed: int = 0) -> DataFrame:
+def customer_segments(lines: DataFrame, period: Period, count: int = 5, seed: int = 0) -> DataFrame:
     """Put every customer who bought in ``period`` into one of ``count`` segments, by k-means.
 
     Recency is measured up to the day after the period. The three traits are taken as logarithms and standardised,
     so that neither their units nor a few very large customers decide the grouping.
     """
-    totals = customer_totals(fact.where(within("order_date", period)))
+    totals = customer_totals(lines.where(within("order_date", period)))
     recency = F.datediff(F.lit(period.last), "last_order_date") + 1
     moments = F.array(*(F.struct(F.avg(F.log1p(name)), F.stddev_pop(F.log1p(name))) for name in _TRAITS))
     customers, scales = materialize_measured(

@@ -68,7 +68,8 @@ class Baskets:
         members = self._members.where(F.col("size") > 1)
 
         def partners_of(owners: DataFrame) -> DataFrame:
-            return self._with_mates(owners, members).where(F.col("item") != F.col("mate")).select("item", "mate").distinct()
+            met = self._with_mates(owners, members).where(F.col("item") != F.col("mate"))
+            return met.select("item", "mate").distinct()
 
         if not self._any_large:
             return partners_of(members).groupBy("item").agg(F.count("*").alias("partners"))
@@ -86,7 +87,7 @@ class Baskets:
         return in_profile.drop("profile").unionByName(elsewhere).groupBy("item").agg(F.sum("found").alias("partners"))
 
     def centrality(self, iterations: int = 20, damping: float = 0.85) -> DataFrame:
-        """The PageRank ``score`` and ``total_weight`` of each ``item``, where a pair weighs as many baskets as it shares.
+        """The PageRank ``score`` and ``total_weight`` of each ``item``; a pair weighs as many baskets as it shares.
 
         Scores start at 1. No pair is formed: what an item receives from a basket is what all its members hand out,
         less its own part, so every iteration is linear in the number of basket members.
@@ -99,8 +100,8 @@ class Baskets:
             if self._any_large or iteration % _ITERATIONS_PER_CHECKPOINT == 0:
                 scores = materialize(scores)
             parts = scores.select("item", (F.col("score") / F.col("total_weight")).alias("part"))
-            received = F.sum(F.col("pooled") - F.col("part"))
-            scores = self._pool(members, parts).groupBy("item").agg(weight, (1 - damping + damping * received).alias("score"))
+            score = 1 - damping + damping * F.sum(F.col("pooled") - F.col("part"))
+            scores = self._pool(members, parts).groupBy("item").agg(weight, score.alias("score"))
         return scores
 
     def _pool(self, members: DataFrame, parts: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ takes a logarithmic number of steps (Bögeholz, Brand and Todor, "In-database co
 Neighbourhoods are only ever aggregated, so a node with very many edges needs no more memory than any other.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
@@ -14,7 +14,7 @@ from tillhouse.sources.scratch import materialize, materialize_measured
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """For each ``node`` that has an edge to another, its ``component`` (the smallest node in it) and that one's ``size``.
+    """For each ``node`` that has an edge to another, its ``component``, named by the smallest node, and its ``size``.
 
     ``edges`` has two columns, one for each end. Direction, repeats and loops do not matter.
     """
@@ -51,7 +51,7 @@ def _stored_edges(edges: DataFrame) -> tuple[DataFrame, int]:
 
 
 def _choose_leaders(graph: DataFrame, seed: int) -> DataFrame:
-    def priority(name: str):
+    def priority(name: str) -> Column:
         return F.xxhash64(F.lit(seed), name)
 
     preferred = F.when(priority("node") <= priority("neighbour"), F.col("node")).otherwise(F.col("neighbour"))

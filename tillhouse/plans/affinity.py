@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.baskets import Baskets
 from tillhouse.operators.joins import lookup
-from tillhouse.plans.sales import booked
+from tillhouse.plans.selection import booked
 
 
 def order_baskets(items: DataFrame, orders: DataFrame) -> Baskets:

@@ -9,7 +9,7 @@ from tillhouse.functions.times import month_number, month_start
 from tillhouse.model import CALENDAR, CUSTOMERS, Period
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.joins import lookup
-from tillhouse.plans.sales import booked, within
+from tillhouse.plans.selection import booked, within
 from tillhouse.plans.silver import recover
 from tillhouse.sources.scratch import materialize
 

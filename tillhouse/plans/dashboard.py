@@ -1,15 +1,21 @@
 """The figures of the executive dashboard, refreshed together."""
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import total
+from tillhouse.model import CALENDAR, Period
 from tillhouse.operators.frames import stack
 from tillhouse.plans import sales
+from tillhouse.plans.selection import NOT_REVENUE, booked
 from tillhouse.sources.lakehouse import Lakehouse
 
 
-def dashboard_figures(fact: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
+def dashboard_figures(
+    lines: DataFrame, products: DataFrame, customers: DataFrame, calendar: Period = CALENDAR
+) -> DataFrame:
     """Total revenue, the monthly trend, categories, top products and top cities, one row for each figure."""
 
     def panel(name: str, report: DataFrame, label: Column) -> DataFrame:
@@ -18,16 +24,18 @@ def dashboard_figures(fact: DataFrame, products: DataFrame, customers: DataFrame
 
     return stack(
         [
-            panel("total", sales.booked(fact).agg(total("gross_revenue").alias("revenue")), F.lit("all")),
-            panel("month", sales.revenue_trend(fact), F.format_string("%04d-%02d", "year", "month")),
-            panel("category", sales.category_totals(fact, products), F.col("category")),
-            panel("product", sales.top_products(fact, products), F.col("product_id").cast("string")),
-            panel("city", sales.top_cities(fact, customers), F.col("city")),
+            panel("total", lines.agg(total("gross_revenue").alias("revenue")), F.lit("all")),
+            panel("month", sales.revenue_trend(lines, "month", calendar), F.format_string("%04d-%02d", "year", "month")),
+            panel("category", sales.category_totals(lines, products), F.col("category")),
+            panel("product", sales.top_products(lines, products), F.col("product_id").cast("string")),
+            panel("city", sales.top_cities(lines, customers), F.col("city")),
         ]
     )
 
 
-def refresh_dashboard(lake: Lakehouse) -> DataFrame:
+def refresh_dashboard(
+    lake: Lakehouse, exclude_statuses: Collection[str] = NOT_REVENUE, calendar: Period = CALENDAR
+) -> DataFrame:
     """Replace the stored dashboard figures and return them.
 
     Each mart is opened once, so all panels agree even if the star schema is rebuilt meanwhile.
@@ -36,5 +44,5 @@ def refresh_dashboard(lake: Lakehouse) -> DataFrame:
     # The dimension repeats a product for each of its supplier prices.
     products = lake.mart("dim_product").read().select("product_id", "product_name", "category").distinct()
     figures = lake.mart("dashboard")
-    figures.replace(dashboard_figures(fact, products, customers))
+    figures.replace(dashboard_figures(booked(fact, exclude_statuses), products, customers, calendar))
     return figures.read()

@@ -42,7 +42,8 @@ def refresh_fact_sales(
 def line_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """The order items whose fact rows differ, in any column or in number, between two states of the fact."""
     sides = labelled(old, side="old").unionByName(labelled(new, side="new"))
-    copies = sides.groupBy(*old.columns).agg(*(F.count_if(F.col("side") == side).alias(side) for side in ("old", "new")))
+    counts = (F.count_if(F.col("side") == side).alias(side) for side in ("old", "new"))
+    copies = sides.groupBy(*old.columns).agg(*counts)
 
     def on(side: str, value: Column) -> Column:
         return F.when(F.col(side) > 0, value)

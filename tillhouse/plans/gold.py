@@ -55,9 +55,11 @@ def sales_enriched(items: DataFrame, orders: DataFrame, products: DataFrame, pri
 
     Products and prices are combined first, so that the far larger lines are joined by product only once.
     """
-    catalogue = products.select("product_id", "product_name", "category", "unit_price").join(
-        prices.select("product_id", "supplier_name", "supplier_cost").dropna(subset="product_id"), "product_id", "full"
-    )
+    details = products.select("product_id", "product_name", "category", "unit_price")
+    costs = prices.select("product_id", "supplier_name", "supplier_cost").dropna(subset="product_id")
+    # These two joins make a full outer join, which Spark could neither broadcast nor split at a hot product.
+    unpriced = details.join(costs.select("product_id").distinct(), "product_id", "left_anti")
+    catalogue = unpriced.unionByName(lookup(costs, details, ["product_id"]), allowMissingColumns=True)
     return lookup(order_lines(items, orders), catalogue, ["product_id"])
 
 
@@ -173,6 +175,11 @@ def build_star(
     return stored
 
 
+def open_star(lake: Lakehouse, target: str = GOLD) -> None:
+    """Publish the thirteen models from what an earlier application stored, without rebuilding anything."""
+    publish({**views(lake.read_silver()), **read_marts(lake, target)}, target)
+
+
 def published_models(spark: SparkSession, target: str = GOLD) -> DataFrame:
     """The kind, size and money total of each model, read by its published name."""
     totals = table_totals({name: spark.table(f"{target}_{name}") for name in (*VIEWS, *MARTS)}, AMOUNTS)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.money import count_total, or_zero, ratio, total
 from tillhouse.functions.times import month_start
 from tillhouse.model import CALENDAR, Period
-from tillhouse.plans.sales import booked, within
+from tillhouse.plans.selection import within
 
 
 def channel_efficiency(spend: DataFrame) -> DataFrame:
@@ -21,11 +21,10 @@ def channel_efficiency(spend: DataFrame) -> DataFrame:
     )
 
 
-def spend_beside_revenue(fact: DataFrame, spend: DataFrame, calendar: Period = CALENDAR) -> DataFrame:
+def spend_beside_revenue(lines: DataFrame, spend: DataFrame, calendar: Period = CALENDAR) -> DataFrame:
     """Each day's revenue and marketing spend. Both are summed by day before they meet, so neither is multiplied."""
     sold = (
-        booked(fact)
-        .where(within("order_date", calendar))
+        lines.where(within("order_date", calendar))
         .groupBy(F.col("order_date").alias("date_day"))
         .agg(F.count_distinct("order_id").alias("orders"), F.sum("gross_revenue").alias("earned"))
     )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.money import ratio, total
 from tillhouse.functions.times import month_start, utc_date
 from tillhouse.operators.joins import lookup
-from tillhouse.plans.sales import booked
+from tillhouse.plans.selection import booked
 
 REVERSED_STATUSES = ("Cancelled", "Returned")
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}

@@ -1,7 +1,8 @@
 """Revenue reports over the sales fact.
 
-Each report sums the fact first and looks up names afterwards, so a best-selling product or a very large customer
-is a single row by the time it meets a dimension. ``products`` and ``customers`` have one row per id.
+``lines`` are the fact rows that are to count, usually ``selection.booked(fact)``. ``products`` and ``customers`` have
+one row per id. A report sums the lines first and looks up names afterwards wherever it can, so a best-selling product
+or a very large customer is a single row by the time it meets a dimension.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,22 +14,13 @@ from tillhouse.model import CALENDAR, Period
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ranking import accumulate, top_n, top_n_per_group
 from tillhouse.plans.gold import cost_of_units, dim_date
+from tillhouse.plans.selection import within
 from tillhouse.sources.scratch import materialize_measured
 
 # For each grain of the revenue trend, the function that numbers its periods and how many a year has.
 _GRAINS = {"month": (F.month, 12), "quarter": (F.quarter, 4)}
 
 
-def booked(rows: DataFrame) -> DataFrame:
-    """The orders or lines that count as revenue: all but cancelled ones, so returns and unknown statuses too."""
-    return rows.where(~F.col("status").eqNullSafe("Cancelled"))
-
-
-def within(day: str, period: Period) -> Column:
-    """Whether a date column lies in a period."""
-    return F.col(day).between(period.first, period.last)
-
-
 def _revenue() -> Column:
     return total("gross_revenue").alias("revenue")
 
@@ -41,28 +33,24 @@ def _orders() -> Column:
     return F.count_distinct("order_id").alias("orders")
 
 
-def _per_product(fact: DataFrame) -> DataFrame:
-    return booked(fact).groupBy("product_id").agg(_units(), _revenue())
+def _per_product(lines: DataFrame) -> DataFrame:
+    return lines.groupBy("product_id").agg(_units(), _revenue())
 
 
 def _cities(customers: DataFrame) -> DataFrame:
     return customers.select("customer_id", "city").where(F.col("city").isNotNull())
 
 
-def kpis(fact: DataFrame) -> DataFrame:
+def kpis(lines: DataFrame) -> DataFrame:
     """The headline totals. Lines without a cost add to revenue but to neither cost nor profit."""
     # An order has one customer, so counting orders by customer yields both distinct counts in one pass.
-    per_customer = (
-        booked(fact)
-        .groupBy("customer_id")
-        .agg(
-            F.count("*").alias("fact_rows"),
-            _orders(),
-            _units(),
-            _revenue(),
-            total(cost_of_units()).alias("cost"),
-            total("gross_profit").alias("profit"),
-        )
+    per_customer = lines.groupBy("customer_id").agg(
+        F.count("*").alias("fact_rows"),
+        _orders(),
+        _units(),
+        _revenue(),
+        total(cost_of_units()).alias("cost"),
+        total("gross_profit").alias("profit"),
     )
     return per_customer.agg(
         count_total("fact_rows").alias("fact_rows"),
@@ -73,12 +61,11 @@ def kpis(fact: DataFrame) -> DataFrame:
     )
 
 
-def revenue_trend(fact: DataFrame, grain: str = "month", calendar: Period = CALENDAR) -> DataFrame:
+def revenue_trend(lines: DataFrame, grain: str = "month", calendar: Period = CALENDAR) -> DataFrame:
     """Orders and revenue for each ``month`` or ``quarter`` that had sales, against the one just before it."""
     period_of, per_year = _GRAINS[grain]
     periods = (
-        booked(fact)
-        .where(within("order_date", calendar))
+        lines.where(within("order_date", calendar))
         .groupBy(F.year("order_date").alias("year"), period_of("order_date").alias(grain))
         .agg(_orders(), _revenue())
     )
@@ -91,10 +78,10 @@ def revenue_trend(fact: DataFrame, grain: str = "month", calendar: Period = CALE
     )
 
 
-def daily_revenue(fact: DataFrame, calendar: Period = CALENDAR) -> DataFrame:
+def daily_revenue(lines: DataFrame, calendar: Period = CALENDAR) -> DataFrame:
     """Every day of the calendar with its revenue, that of the trailing week and that of the year to date."""
-    sold = booked(fact).where(within("order_date", calendar)).groupBy(F.col("order_date").alias("date_day"))
-    days = dim_date(fact.sparkSession, calendar).join(sold.agg(_revenue()), "date_day", "left")
+    sold = lines.where(within("order_date", calendar)).groupBy(F.col("order_date").alias("date_day"))
+    days = dim_date(lines.sparkSession, calendar).join(sold.agg(_revenue()), "date_day", "left")
     # The windows see one row for each day of the calendar.
     week = Window.orderBy("date_day").rowsBetween(-6, Window.currentRow)
     year = Window.partitionBy("year").orderBy("date_day")
@@ -103,19 +90,19 @@ def daily_revenue(fact: DataFrame, calendar: Period = CALENDAR) -> DataFrame:
     )
 
 
-def category_totals(fact: DataFrame, products: DataFrame) -> DataFrame:
+def category_totals(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Products sold, units and revenue for each category. Unknown products form a null category."""
     return (
-        _per_product(fact)
+        _per_product(lines)
         .join(products.select("product_id", "category"), "product_id", "left")
         .groupBy("category")
         .agg(F.count("*").alias("products"), F.sum("units").alias("units"), total("revenue").alias("revenue"))
     )
 
 
-def revenue_by_category(fact: DataFrame, products: DataFrame) -> DataFrame:
+def revenue_by_category(lines: DataFrame, products: DataFrame) -> DataFrame:
     """``category_totals`` with each category's share of all revenue."""
-    categories, overall = materialize_measured(category_totals(fact, products), total("revenue"))
+    categories, overall = materialize_measured(category_totals(lines, products), total("revenue"))
     return categories.withColumn("revenue_share", ratio(F.col("revenue"), F.lit(overall)))
 
 
@@ -124,11 +111,10 @@ def revenue_by_status(fact: DataFrame) -> DataFrame:
     return fact.groupBy("status").agg(_orders(), F.count("*").alias("fact_rows"), _units(), _revenue())
 
 
-def customer_totals(fact: DataFrame) -> DataFrame:
+def customer_totals(lines: DataFrame) -> DataFrame:
     """Orders, units, revenue and the first and last order date of every buying customer."""
     return (
-        booked(fact)
-        .where(F.col("customer_id").isNotNull())
+        lines.where(F.col("customer_id").isNotNull())
         .groupBy("customer_id")
         .agg(
             _orders(),
@@ -140,9 +126,9 @@ def customer_totals(fact: DataFrame) -> DataFrame:
     )
 
 
-def customer_performance(fact: DataFrame, customers: DataFrame) -> DataFrame:
+def customer_performance(lines: DataFrame, customers: DataFrame) -> DataFrame:
     """``customer_totals`` with name, city and average order value. Customers unknown to the dimension are kept."""
-    totals = customer_totals(fact)
+    totals = customer_totals(lines)
     return totals.join(customers, "customer_id", "left").select(
         "customer_id",
         "customer_name",
@@ -154,31 +140,27 @@ def customer_performance(fact: DataFrame, customers: DataFrame) -> DataFrame:
 
 def supplier_profitability(enriched: DataFrame) -> DataFrame:
     """Revenue for each supplier, and cost, profit and margin over those of its lines that have a cost."""
-    suppliers = (
-        booked(enriched)
-        .groupBy("supplier_name")
-        .agg(
-            F.count_distinct("product_id").alias("products"),
-            _revenue(),
-            total(F.when(F.col("supplier_cost").isNotNull(), F.col("gross_revenue"))).alias("costed_revenue"),
-            total(cost_of_units()).alias("cost"),
-        )
+    suppliers = enriched.groupBy("supplier_name").agg(
+        F.count_distinct("product_id").alias("products"),
+        _revenue(),
+        total(F.when(F.col("supplier_cost").isNotNull(), F.col("gross_revenue"))).alias("costed_revenue"),
+        total(cost_of_units()).alias("cost"),
     )
     profit = (F.col("costed_revenue") - F.col("cost")).cast(TOTAL)
     return suppliers.withColumns({"profit": profit, "margin_pct": 100 * ratio(profit, F.col("costed_revenue"))})
 
 
-def top_products(fact: DataFrame, products: DataFrame, count: int = 10) -> DataFrame:
+def top_products(lines: DataFrame, products: DataFrame, count: int = 10) -> DataFrame:
     """The products with the most revenue; ties go to the smaller id. Unknown products compete too."""
-    best = top_n(_per_product(fact), [F.desc("revenue"), "product_id"], count)
+    best = top_n(_per_product(lines), [F.desc("revenue"), "product_id"], count)
     named = best.join(products, "product_id", "left")
     return named.select("place", "product_id", "product_name", "category", "units", "revenue")
 
 
-def top_cities(fact: DataFrame, customers: DataFrame, count: int = 10) -> DataFrame:
+def top_cities(lines: DataFrame, customers: DataFrame, count: int = 10) -> DataFrame:
     """The cities whose current customers brought the most revenue; ties go to the smaller name."""
     cities = (
-        customer_totals(fact)
+        customer_totals(lines)
         .join(_cities(customers), "customer_id")
         .groupBy("city")
         .agg(F.count("*").alias("customers"), F.sum("orders").alias("orders"), total("revenue").alias("revenue"))
@@ -186,9 +168,9 @@ def top_cities(fact: DataFrame, customers: DataFrame, count: int = 10) -> DataFr
     return top_n(cities, [F.desc("revenue"), "city"], count)
 
 
-def top_products_per_city(fact: DataFrame, products: DataFrame, customers: DataFrame, count: int = 10) -> DataFrame:
+def top_products_per_city(lines: DataFrame, products: DataFrame, customers: DataFrame, count: int = 10) -> DataFrame:
     """The products with the most revenue in every city, with their share of that city's revenue."""
-    located = lookup(booked(fact), _cities(customers), ["customer_id"], "inner")
+    located = lookup(lines, _cities(customers), ["customer_id"], "inner")
     sold = located.groupBy("city", "product_id").agg(_revenue())
     city_totals = sold.groupBy("city").agg(F.sum("revenue").alias("city_revenue"))
     best = top_n_per_group(sold, "city", [F.desc("revenue"), "product_id"], count).join(city_totals, "city")
@@ -202,9 +184,9 @@ def top_products_per_city(fact: DataFrame, products: DataFrame, customers: DataF
     )
 
 
-def revenue_concentration(fact: DataFrame) -> DataFrame:
+def revenue_concentration(lines: DataFrame) -> DataFrame:
     """Every product sold, ranked by revenue, with the revenue and the share of all products up to it."""
-    per_product = _per_product(fact).select("product_id", "revenue")
+    per_product = _per_product(lines).select("product_id", "revenue")
     return accumulate(per_product, [F.desc("revenue"), "product_id"], "revenue").select(
         "product_id",
         "place",
@@ -214,7 +196,7 @@ def revenue_concentration(fact: DataFrame) -> DataFrame:
     )
 
 
-def sales_cube(fact: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
+def sales_cube(lines: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
     """Orders, revenue and profit for every combination of month, category and city, and for every subtotal.
 
     ``rolled_up`` adds 4 where month is left out, 2 for category and 1 for city.
@@ -223,9 +205,9 @@ def sales_cube(fact: DataFrame, products: DataFrame, customers: DataFrame) -> Da
     categories and one for all of them, distinct orders can simply be added up. The lines are thus doubled instead of
     being multiplied by eight, and the other subtotals are taken from a table that is already small.
     """
-    lines = lookup(booked(fact), products.select("product_id", "category"), ["product_id"])
+    categorised = lookup(lines, products.select("product_id", "category"), ["product_id"])
     order = ["order_id", "customer_id", "order_date"]
-    orders = lines.groupingSets([[*order, "category"], order], *order, "category").agg(
+    orders = categorised.groupingSets([[*order, "category"], order], *order, "category").agg(
         F.grouping("category").alias("any_category"), _revenue(), total("gross_profit").alias("profit")
     )
     money = [total("revenue").alias("revenue"), total("profit").alias("profit")]

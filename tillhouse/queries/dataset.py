@@ -20,6 +20,7 @@ from tillhouse.model import (
     ddl,
 )
 from tillhouse.plans import gold
+from tillhouse.plans.selection import booked
 from tillhouse.plans.silver import clean, clean_cells
 from tillhouse.sources.audit import AUDIT_COLUMNS
 from tillhouse.sources.broker import MESSAGE_COLUMNS, FolderFeed
@@ -95,6 +96,10 @@ class Dataset:
     def fact_sales(self) -> DataFrame:
         return gold.fact_sales(*map(self.silver, (ORDER_ITEMS, ORDERS, SUPPLIER_PRICES)))
 
+    def booked_sales(self) -> DataFrame:
+        """The rows of the sales fact that count as revenue."""
+        return booked(self.fact_sales())
+
     def messages(self) -> DataFrame:
         return self._read("order_messages", MESSAGE_COLUMNS)
 

@@ -71,7 +71,8 @@ FACT_SALES_EFFECTIVE_COST = f"""{STAR}
     LEFT JOIN stg_supplier_price_list s
         ON s.product_id = i.product_id AND supplier_cost IS NOT NULL AND effective_date <= order_date
     QUALIFY row_number() OVER (
-        PARTITION BY order_item_id ORDER BY effective_date DESC, supplier_cost DESC, supplier_name DESC NULLS LAST) = 1"""
+        PARTITION BY order_item_id
+        ORDER BY effective_date DESC, supplier_cost DESC, supplier_name DESC NULLS LAST) = 1"""
 
 _EARLIER = f"NOT ({silver_sql.LAST_MONTH})"
 _BY_ITEM = "SELECT order_item_id, max(status) AS status, sum(gross_revenue) AS revenue"

@@ -31,7 +31,8 @@ SNAPSHOT_SOURCE_TABLES = " UNION ALL ".join(
     for table, key, version in SOURCE_TABLES
 )
 
-FULL_EXTRACT_MAPPED = f"SELECT product_id, product_name, category, unit_price, {instant('updated_at')} FROM raw_products"
+FULL_EXTRACT_MAPPED = f"""
+    SELECT product_id, product_name, category, unit_price, {instant("updated_at")} FROM raw_products"""
 
 INCREMENTAL_EXTRACT = f"""
     SELECT * EXCLUDE (ingest_date) REPLACE ({instant("created_at")}, {instant("updated_at")})

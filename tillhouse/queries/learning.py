@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.learning import forecast, recommendations, returns, segments
 from tillhouse.model import ORDER_ITEMS, ORDERS, PAYMENTS, PRODUCTS, Period
+from tillhouse.plans.selection import booked
 from tillhouse.queries.dataset import Dataset
 
 # Default dates of the queries: all sales, all but their last four weeks, and the start of their last half year.
@@ -16,12 +17,12 @@ HELD_OUT_FROM = date(2026, 1, 1)
 
 def customer_segments(spark: SparkSession, data_dir: str, period: Period = SALES) -> DataFrame:
     """Five customer segments, learned from how recently, how often and for how much each customer buys."""
-    return segments.customer_segments(Dataset(spark, data_dir).fact_sales(), period)
+    return segments.customer_segments(Dataset(spark, data_dir).booked_sales(), period)
 
 
 def revenue_forecast(spark: SparkSession, data_dir: str, learning: Period = FORECAST_LEARNING) -> DataFrame:
     """Four weeks of forecast daily revenue for each category, beside the actual revenue and a flat baseline."""
-    return forecast.forecast_revenue(Dataset(spark, data_dir).sales_enriched(), learning)
+    return forecast.forecast_revenue(booked(Dataset(spark, data_dir).sales_enriched()), learning)
 
 
 def order_return_risk(spark: SparkSession, data_dir: str, score_from: date = HELD_OUT_FROM) -> DataFrame:

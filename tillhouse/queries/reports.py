@@ -6,6 +6,7 @@ from tillhouse.model import CALENDAR, CUSTOMERS, MARKETING_SPEND, ORDER_ITEMS, O
 from tillhouse.plans import affinity, customers, marketing, orders, sales
 from tillhouse.plans.dashboard import refresh_dashboard
 from tillhouse.plans.gold import store_marts
+from tillhouse.plans.selection import booked
 from tillhouse.queries.dataset import Dataset, scratch_lakehouse
 
 
@@ -18,28 +19,28 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total lines, orders, customers, units, revenue, cost and profit."""
-    return sales.kpis(Dataset(spark, data_dir).fact_sales())
+    return sales.kpis(Dataset(spark, data_dir).booked_sales())
 
 
 def revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue by month, against the month before."""
-    return sales.revenue_trend(Dataset(spark, data_dir).fact_sales())
+    return sales.revenue_trend(Dataset(spark, data_dir).booked_sales())
 
 
 def quarterly_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue by quarter, against the quarter before."""
-    return sales.revenue_trend(Dataset(spark, data_dir).fact_sales(), grain="quarter")
+    return sales.revenue_trend(Dataset(spark, data_dir).booked_sales(), grain="quarter")
 
 
 def calendar_daily_revenue(spark: SparkSession, data_dir: str, calendar: Period = CALENDAR) -> DataFrame:
     """The calendar dimension with daily, trailing-week and year-to-date revenue."""
-    return sales.daily_revenue(Dataset(spark, data_dir).fact_sales(), calendar)
+    return sales.daily_revenue(Dataset(spark, data_dir).booked_sales(), calendar)
 
 
 def revenue_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue and its share for each product category."""
     data = Dataset(spark, data_dir)
-    return sales.revenue_by_category(data.fact_sales(), data.silver(PRODUCTS))
+    return sales.revenue_by_category(data.booked_sales(), data.silver(PRODUCTS))
 
 
 def revenue_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,41 +51,41 @@ def revenue_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, units, revenue and first and last order date of every buying customer."""
     data = Dataset(spark, data_dir)
-    return sales.customer_performance(data.fact_sales(), data.silver(CUSTOMERS))
+    return sales.customer_performance(data.booked_sales(), data.silver(CUSTOMERS))
 
 
 def supplier_profitability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, cost, profit and margin of each supplier's products."""
-    return sales.supplier_profitability(Dataset(spark, data_dir).sales_enriched())
+    return sales.supplier_profitability(booked(Dataset(spark, data_dir).sales_enriched()))
 
 
 def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten products with the most revenue."""
     data = Dataset(spark, data_dir)
-    return sales.top_products(data.fact_sales(), data.silver(PRODUCTS))
+    return sales.top_products(data.booked_sales(), data.silver(PRODUCTS))
 
 
 def top_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten customer cities with the most revenue."""
     data = Dataset(spark, data_dir)
-    return sales.top_cities(data.fact_sales(), data.silver(CUSTOMERS))
+    return sales.top_cities(data.booked_sales(), data.silver(CUSTOMERS))
 
 
 def top_products_per_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten products with the most revenue in every city."""
     data = Dataset(spark, data_dir)
-    return sales.top_products_per_city(data.fact_sales(), data.silver(PRODUCTS), data.silver(CUSTOMERS))
+    return sales.top_products_per_city(data.booked_sales(), data.silver(PRODUCTS), data.silver(CUSTOMERS))
 
 
 def product_revenue_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole catalogue ranked by revenue, with the running share that shows how few products make most of it."""
-    return sales.revenue_concentration(Dataset(spark, data_dir).fact_sales())
+    return sales.revenue_concentration(Dataset(spark, data_dir).booked_sales())
 
 
 def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, revenue and profit for every combination of the dashboard filters month, category and city."""
     data = Dataset(spark, data_dir)
-    return sales.sales_cube(data.fact_sales(), data.silver(PRODUCTS), data.silver(CUSTOMERS))
+    return sales.sales_cube(data.booked_sales(), data.silver(PRODUCTS), data.silver(CUSTOMERS))
 
 
 def marketing_channel_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +96,7 @@ def marketing_channel_efficiency(spark: SparkSession, data_dir: str) -> DataFram
 def marketing_spend_vs_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily marketing spend beside daily revenue."""
     data = Dataset(spark, data_dir)
-    return marketing.spend_beside_revenue(data.fact_sales(), data.silver(MARKETING_SPEND))
+    return marketing.spend_beside_revenue(data.booked_sales(), data.silver(MARKETING_SPEND))
 
 
 def payment_method_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -77,7 +77,8 @@ TOP_CITIES = BOOKED + _TOP_CITIES
 DASHBOARD_REFRESH = f"""{BOOKED}
     SELECT 'total' AS panel, 'all' AS label, {REVENUE} AS revenue, NULL::INTEGER AS place FROM booked
     UNION ALL
-    SELECT 'month', strftime(order_date, '%Y-%m'), {REVENUE}, NULL FROM booked WHERE order_date {_IN_CALENDAR} GROUP BY 2
+    SELECT 'month', strftime(order_date, '%Y-%m'), {REVENUE}, NULL
+    FROM booked WHERE order_date {_IN_CALENDAR} GROUP BY 2
     UNION ALL SELECT 'category', category, {REVENUE}, NULL FROM booked GROUP BY category
     UNION ALL SELECT 'product', product_id::VARCHAR, revenue, place FROM ({_TOP_PRODUCTS})
     UNION ALL SELECT 'city', city, revenue, place FROM ({_TOP_CITIES})"""

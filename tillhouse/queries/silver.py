@@ -88,12 +88,12 @@ def merge_orders_newer(spark: SparkSession, data_dir: str, second_load: date = L
 
 
 def merge_payments_newer(spark: SparkSession, data_dir: str, second_load: date = LAST_MONTH) -> DataFrame:
-    """Store the payments landed before ``second_load``, then merge in the rest, ignoring invalid or stale corrections."""
+    """Store the payments landed before ``second_load``, then merge in the rest but for invalid or stale rows."""
     return _load_then_merge(Dataset(spark, data_dir), PAYMENTS, second_load)
 
 
 def merge_items_insert_only(spark: SparkSession, data_dir: str, second_load: date = LAST_MONTH) -> DataFrame:
-    """Store the order lines landed before ``second_load``, then add the new ones without changing any that is stored."""
+    """Store the order lines landed before ``second_load``, then add the new ones and change no stored line."""
     return _load_then_merge(Dataset(spark, data_dir), ORDER_ITEMS, second_load)
 
 

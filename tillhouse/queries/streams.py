@@ -16,7 +16,7 @@ from tillhouse.queries.dataset import Dataset, scratch_event_store
 from tillhouse.sources.broker import FolderFeed
 from tillhouse.sources.scratch import materialize, scratch_folder
 from tillhouse.streaming import hops, live, monitoring, upkeep, windows
-from tillhouse.streaming.events import encode_events, parse_events
+from tillhouse.streaming.events import decode_messages, encode_events, parse_events
 from tillhouse.streaming.replay import deliveries
 from tillhouse.streaming.store import EventStore
 
@@ -60,7 +60,7 @@ def stream_restart_resume(spark: SparkSession, data_dir: str, restart_at: dateti
 def stream_continuous_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the three hops running side by side until they have caught up, and return the revenue windows."""
     store = scratch_event_store(spark)
-    with hops.running_hops(Dataset(spark, data_dir).feed(), store, every=SECOND / 4) as queries:
+    with hops.running_hops(Dataset(spark, data_dir).feed(), store, SECOND / 4, forget_ids=True) as queries:
         for query in queries:
             query.processAllAvailable()
     return store.gold.read()
@@ -158,7 +158,7 @@ def publish_order_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the Silver events to a folder as keyed JSON, and return the messages with three members drawn out."""
     outbox = FolderFeed(spark, scratch_folder(spark, "outbox").path)
     outbox.publish(encode_events(Dataset(spark, data_dir).events()))
-    published = spark.read.parquet(outbox.path).select(F.col("msg_key").cast("string"), F.col("msg_value").cast("string"))
+    published = decode_messages(outbox.read_all()).select("msg_key", "msg_value")
     members = F.json_tuple("msg_value", "event_id", "event_ts", "payment_method")
     return published.select("*", members.alias("event_id", "event_ts_text", "payment_method")).select(
         "event_id", "msg_key", "msg_value", "event_ts_text", "payment_method"

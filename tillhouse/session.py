@@ -1,6 +1,6 @@
 """The Spark settings that the jobs are designed for."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import SparkSession
 
@@ -29,6 +29,14 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def settings_under(spark: SparkSession, prefix: str, required: Iterable[str] = ()) -> dict[str, str]:
+    """The settings whose names start with ``prefix``, without it. Raises ``ValueError`` if a required one is unset."""
+    found = {key.removeprefix(prefix): value for key, value in spark.conf.getAll.items() if key.startswith(prefix)}
+    if missing := [prefix + name for name in required if not found.get(name)]:
+        raise ValueError(f"missing settings: {', '.join(missing)}")
+    return found
+
+
 def build_session(name: str = "tillhouse", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session, filling in the defaults where neither ``settings`` nor the cluster gives a value."""
     spark = SparkSession.builder.appName(name).config(map=dict(settings or {})).getOrCreate()

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.model import ddl
+from tillhouse.session import settings_under
 
 MESSAGE_COLUMNS = {
     "msg_key": "binary",
@@ -56,13 +57,7 @@ class KafkaFeed:
 
         Any other setting under that prefix is passed on to the connector.
         """
-        settings = {
-            key.removeprefix(SETTING_PREFIX): value
-            for key, value in spark.conf.getAll.items()
-            if key.startswith(SETTING_PREFIX)
-        }
-        if missing := [SETTING_PREFIX + name for name in ("servers", "topic") if not settings.get(name)]:
-            raise ValueError(f"missing settings: {', '.join(missing)}")
+        settings = settings_under(spark, SETTING_PREFIX, required=("servers", "topic"))
         known = [settings.pop(name, None) for name in ("servers", "topic", "username", "password")]
         return cls(spark, *known, options=settings)
 
@@ -105,6 +100,10 @@ class FolderFeed:
         """A stream of ``MESSAGE_COLUMNS`` that starts with the oldest file."""
         return self.spark.readStream.schema(ddl(MESSAGE_COLUMNS)).parquet(self.path)
 
+    def read_all(self) -> DataFrame:
+        """The messages that have arrived so far, as a table."""
+        return self.spark.read.schema(ddl(MESSAGE_COLUMNS)).parquet(self.path)
+
     def publish(self, messages: DataFrame, checkpoint: str | None = None) -> None:
         """Add files of keys and values. No broker has given them a position, so the other columns read as null."""
         records = messages.select(*(F.col(name).cast("binary") for name in ("msg_key", "msg_value")))

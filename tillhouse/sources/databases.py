@@ -1,5 +1,7 @@
 """The shop's operational tables, read from a relational database or from a folder of exports."""
 
+from __future__ import annotations
+
 import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field
@@ -9,8 +11,10 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.model import INGEST_DATE
+from tillhouse.model import ENTITIES, INGEST_DATE
+from tillhouse.session import settings_under
 
+SETTING_PREFIX = "spark.tillhouse.database."
 _IDENTIFIER = re.compile(r"[A-Za-z_]\w*")
 
 
@@ -57,6 +61,16 @@ class JdbcSource:
     split_by: Mapping[str, str] = field(default_factory=dict)
     connections: int = 16
 
+    @classmethod
+    def from_settings(cls, spark: SparkSession) -> JdbcSource:
+        """Take ``url`` and ``connections`` from the ``spark.tillhouse.database.`` settings, and split tables by key.
+
+        Any other setting under that prefix, such as ``user`` or ``password``, is passed on to the JDBC reader.
+        """
+        settings = settings_under(spark, SETTING_PREFIX, required=("url",))
+        url, connections = settings.pop("url"), int(settings.pop("connections", cls.connections))
+        return cls(spark, url, settings, {name: entity.key for name, entity in ENTITIES.items()}, connections)
+
     def read(self, table: str, schema: str | None = None) -> DataFrame:
         """All rows of ``table``. Rows whose split column is null or outside the measured range are read too."""
         name = ".".join(_identifier(part) for part in (schema, table) if part)

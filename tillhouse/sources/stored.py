@@ -29,16 +29,30 @@ class StoredTable:
 
     def exists(self) -> bool:
         """Whether any write has completed."""
-        return bool(self._marker())
+        return self._newest_published() > 0
 
     def notes(self) -> dict[str, Any]:
         """The values that the last writer published together with its rows."""
         return self._marker().get("notes", {})
 
     def live_folders(self) -> list[Folder]:
-        """The folders that hold the current rows. Data files elsewhere in the table are safe to expire."""
+        """The folders that hold the current rows."""
         return [self.folder / name for name in self._marker().get("folders", [])]
 
+    def superseded_folders(self) -> list[Folder]:
+        """The folders of replaced rows and of failed writes. They can be expired once no earlier reader is running."""
+        newest = self._newest_published()
+        live = set(self._read_marker(newest).get("folders", []))
+        in_use = {name.partition("/")[0] for name in live}
+        superseded = []
+        for version in (f"{_VERSION}{number}" for number in sorted(self._version_numbers()) if number < newest):
+            if version not in in_use:
+                superseded.append(version)
+            else:
+                partitions = (f"{version}/{name}" for name in sorted((self.folder / version).sizes()) if "=" in name)
+                superseded += [name for name in partitions if name not in live]
+        return [self.folder / name for name in superseded]
+
     def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
         """The current rows, or those of some partitions. Later writes do not change the frame."""
         marker = self._marker()
@@ -77,12 +91,15 @@ class StoredTable:
     def _version_numbers(self) -> list[int]:
         return [int(name.removeprefix(_VERSION)) for name in self.folder.sizes() if name.startswith(_VERSION)]
 
+    def _newest_published(self) -> int:
+        newest_first = sorted(self._version_numbers(), reverse=True)
+        return next((number for number in newest_first if (self.folder / f"{_VERSION}{number}").has(_MARKER)), 0)
+
+    def _read_marker(self, number: int) -> dict[str, Any]:
+        return json.loads((self.folder / f"{_VERSION}{number}").read_text(_MARKER)) if number else {}
+
     def _marker(self) -> dict[str, Any]:
-        for number in sorted(self._version_numbers(), reverse=True):
-            version = self.folder / f"{_VERSION}{number}"
-            if version.has(_MARKER):
-                return json.loads(version.read_text(_MARKER))
-        return {}
+        return self._read_marker(self._newest_published())
 
 
 class KeyedTable:

@@ -72,7 +72,7 @@ def run_hops(feed: Feed, store: EventStore, forget_ids: bool = False) -> None:
 
 @contextmanager
 def running_hops(
-    feed: Feed, store: EventStore, every: timedelta = timedelta(seconds=30), forget_ids: bool = True
+    feed: Feed, store: EventStore, every: timedelta = timedelta(seconds=30), forget_ids: bool = False
 ) -> Iterator[list[StreamingQuery]]:
     """Keep all three hops running side by side, and stop them when the block is left.
 

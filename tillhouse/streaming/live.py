@@ -82,10 +82,14 @@ def start_category_revenue(
             F.coalesce("order_amount", F.lit(0.0)).alias("revenue"),
         )
         by_product = _combine_revenue(parts, "product_id")
-        return _combine_revenue(by_product.join(products.select("product_id", "category"), "product_id", "left"), "category")
+        categorised = by_product.join(products.select("product_id", "category"), "product_id", "left")
+        return _combine_revenue(categorised, "category")
+
+    def add_up(stored: DataFrame, new: DataFrame) -> DataFrame:
+        return _combine_revenue(stored.unionByName(new), "category")
 
     def store(summary: DataFrame, batch_id: int) -> None:
-        table.merge(summary, lambda stored, new: _combine_revenue(stored.unionByName(new), "category"), batch_id=batch_id)
+        table.merge(summary, add_up, batch_id=batch_id)
 
     return fold_batches(unique, table, summarise, store, every)
 

@@ -96,7 +96,8 @@ class StreamTable:
 
     def _chunks(self) -> dict[int, int]:
         """The size of each chunk, by its number."""
-        return {int(chunk.path.rpartition("=")[2]): sum(chunk.sizes().values()) for chunk in self._compacted.live_folders()}
+        chunks = self._compacted.live_folders()
+        return {int(chunk.path.rpartition("=")[2]): sum(chunk.sizes().values()) for chunk in chunks}
 
     def _read_files(self, appended: list[str], chunks: list[int] | None) -> DataFrame:
         paths = [(self.appended / name).path for name in appended]
