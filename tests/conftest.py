@@ -4,29 +4,17 @@ from pathlib import Path
 import pytest
 
 from tests.odd_shop import write_odd_shop
+from tests.support import SESSION_SETTINGS
 from tillhouse.session import build_session
 from tillhouse.sources.files import Folder
 from tillhouse.sources.lakehouse import Lakehouse
 from tillhouse.streaming.store import EventStore
 
 
-@pytest.fixture(scope="session")
+@pytest.fixture(scope="module")
 def spark():
-    session = build_session(
-        "tillhouse-tests",
-        {
-            "spark.master": "local[*]",
-            "spark.driver.memory": "6g",
-            # Tests run many short jobs, for which the optimising compiler costs more than it saves.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-            "spark.sql.shuffle.partitions": "8",
-            "spark.ui.enabled": "false",
-            "spark.ui.showConsoleProgress": "false",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
-        },
-    )
-    session.sparkContext.setLogLevel("ERROR")
-    return session
+    """The running session, or a new one if the last module stopped it."""
+    return build_session("tillhouse-tests", SESSION_SETTINGS)
 
 
 @pytest.fixture(scope="session")
@@ -35,12 +23,22 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def sample_shop(data_root) -> Path:
+    return data_root / "sf0.01"
+
+
 @pytest.fixture(scope="session")
 def odd_shop(tmp_path_factory) -> Path:
     """A small dataset in which nulls, ties, repeats and extreme values are the rule."""
     return write_odd_shop(tmp_path_factory.mktemp("odd_shop"))
 
 
+@pytest.fixture(scope="session")
+def empty_shop(tmp_path_factory) -> Path:
+    return write_odd_shop(tmp_path_factory.mktemp("empty_shop"), empty=True)
+
+
 @pytest.fixture
 def folder(spark, tmp_path) -> Folder:
     return Folder(spark, str(tmp_path))

@@ -6,6 +6,7 @@ jobs care about.
 
 import json
 import random
+from collections.abc import Collection, Mapping
 from datetime import date, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -89,10 +90,10 @@ def _rescue_some(draw: random.Random, rows: list[dict], integer_columns: list[st
 
 
 def _messages(draw: random.Random) -> list[dict]:
-    """Events on a grid of minutes around the restart of the stream, and a few just before its archive ends."""
+    """Events on a grid of minutes around the stream's restart, at the end of its archive, and from unset clocks."""
     sent = [(utc(2026, 6, 29, 11), text) for text in (None, "", "ping", "{}", "[1]", '{"event_id": "cut', "{} x")]
-    for number in range(400):
-        start, minutes = (utc(2026, 6, 29, 10), 240) if number % 20 else (utc(2026, 6, 30, 22), 100)
+    spans = [(utc(2026, 6, 29, 10), 240)] * 380 + [(utc(2026, 6, 30, 22), 100)] * 20
+    for number, (start, minutes) in enumerate(spans + [(utc(1969, 12, 31, 23, 45), 25)] * 60):
         time = start + timedelta(minutes=draw.randrange(0, minutes, 5), milliseconds=draw.choice([0, 0, 0, 1, -1]))
         event = {
             "event_id": draw.choice(["e", "E", " e"]) + str(number),
@@ -149,14 +150,19 @@ def _control() -> list[dict]:
     return [dict(zip(CONTROL_COLUMNS, entry)) for entry in entries]
 
 
-def write_odd_shop(folder: Path, seed: int = 1, empty: bool = False) -> Path:
-    """Write the dataset to a folder and return that. With ``empty``, only the control table has rows."""
+def write_table(path: Path, columns: Mapping[str, str], rows: list[dict]) -> None:
+    """Write one Parquet file. Columns that a row leaves out are null."""
+    schema = pa.schema([(column, _ARROW_TYPES[kind]) for column, kind in columns.items()])
+    pq.write_table(pa.Table.from_pylist(rows, schema), path)
+
+
+def write_odd_shop(folder: Path, seed: int = 1, empty: bool = False, only: Collection[str] | None = None) -> Path:
+    """Write the dataset, or ``only`` some tables, and return its folder. ``empty`` leaves just the control rows."""
     draw = random.Random(seed)
 
-    def write(name: str, columns: dict[str, str], rows: list[dict]) -> None:
-        schema = pa.schema([(column, _ARROW_TYPES[kind]) for column, kind in columns.items()])
-        kept = [] if empty and name != "etl_control" else rows
-        pq.write_table(pa.Table.from_pylist(kept, schema), folder / f"{name}.parquet")
+    def write(name: str, columns: Mapping[str, str], rows: list[dict]) -> None:
+        if only is None or name in only:
+            write_table(folder / f"{name}.parquet", columns, [] if empty and name != "etl_control" else rows)
 
     for name, entity in ENTITIES.items():
         rows = _rows(draw, entity.landed_columns, _SIZES[name])

@@ -1,13 +1,75 @@
-"""Helpers for comparing results and for looking at plans."""
+"""Helpers for building small inputs, comparing results and looking at plans."""
 
+import json
 import math
+from collections.abc import Mapping
 from contextlib import contextmanager
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 from functools import cache
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from tillhouse.functions.times import utc
+from tillhouse.model import ddl
+from tillhouse.queries import gold_sql, ingest_sql, nightly_sql, reports_sql, silver_sql, streams_sql
+from tillhouse.sources.broker import MESSAGE_COLUMNS
+
+SESSION_SETTINGS = {
+    "spark.master": "local[*]",
+    "spark.driver.memory": "6g",
+    # Tests run many short jobs, for which the optimising compiler costs more than it saves.
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    "spark.sql.shuffle.partitions": "8",
+    "spark.log.level": "OFF",
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+
+def sql_of(query_name: str) -> str | None:
+    """The SQL that states a query's result, if there is any."""
+    modules = (ingest_sql, silver_sql, gold_sql, nightly_sql, reports_sql, streams_sql)
+    return next((vars(module)[query_name.upper()] for module in modules if query_name.upper() in vars(module)), None)
+
+
+def selected_names(request, **others) -> list[str]:
+    """The ``name`` parameters of those tests of a module that are going to run with the ``others`` as given."""
+    chosen = (item.callspec.params for item in request.session.items if item.module is request.module)
+    return [parameters["name"] for parameters in chosen if others.items() <= parameters.items()]
+
+
+def frame(spark, schema: str | Mapping[str, str], rows):
+    """A DataFrame of tuples or dicts. Columns that a row leaves out are null."""
+    struct = StructType.fromDDL(schema if isinstance(schema, str) else ddl(schema))
+    records = [row if isinstance(row, dict) else dict(zip(struct.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def at(clock: str) -> datetime:
+    """A time of day, such as ``10:05``, on the day on which the stream tests take place."""
+    hour, minute = map(int, clock.split(":"))
+    return utc(2026, 6, 29) + timedelta(hours=hour, minutes=minute)
+
+
+def event(event_id, clock: str | None, event_type: str = "payment_received", **members) -> str:
+    """The JSON text of an order event."""
+    sent = clock and at(clock).isoformat(timespec="milliseconds").replace("+00:00", "Z")
+    defaults = {"event_id": event_id, "event_type": event_type, "event_ts": sent, "order_id": 1, "order_amount": 1}
+    return json.dumps(defaults | members)
+
+
+def messages(spark, *values: str | None):
+    """Broker messages with the given values, at consecutive offsets of one partition."""
+    rows = [
+        (None, None if value is None else value.encode(), "orders", 0, offset, at("12:00"))
+        for offset, value in enumerate(values)
+    ]
+    return frame(spark, MESSAGE_COLUMNS, rows)
 
 
 @cache
@@ -26,20 +88,29 @@ def _in_utc(value):
     return value
 
 
-def _sort_key(row):
-    """Nulls first, and inexact values last so that their noise cannot change the order."""
-    return [(value is not None, value) for value in row]
+def in_order(rows) -> list[tuple]:
+    """Rows sorted with nulls first. Inexact values count last, so that their noise cannot change the order."""
+    rows = list(rows)
+    inexact = {place for row in rows for place, value in enumerate(row) if isinstance(value, float)}
+
+    def sort_key(row):
+        return [(row[place] is not None, row[place]) for place in sorted(range(len(row)), key=inexact.__contains__)]
+
+    return sorted(rows, key=sort_key)
 
 
 def _sorted_rows(table: pa.Table) -> list[tuple]:
-    rows = [tuple(map(_in_utc, row)) for row in zip(*(column.to_pylist() for column in table.columns))]
-    exact_first = sorted(range(table.num_columns), key=lambda place: pa.types.is_floating(table.field(place).type))
-    return sorted(rows, key=lambda row: _sort_key(row[position] for position in exact_first))
+    return in_order(tuple(map(_in_utc, row)) for row in zip(*(column.to_pylist() for column in table.columns)))
 
 
-def rows_of(frame, *columns) -> list[tuple]:
+def rows_of(rows, *columns) -> list[tuple]:
     """The rows of a DataFrame as sorted tuples, with timestamps in UTC."""
-    return _sorted_rows((frame.select(*columns) if columns else frame).toArrow())
+    return _sorted_rows((rows.select(*columns) if columns else rows).toArrow())
+
+
+def values_of(rows, column: str) -> list:
+    """One column of a DataFrame, sorted."""
+    return [value for (value,) in rows_of(rows, column)]
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
@@ -53,23 +124,22 @@ def _same(one, other) -> bool:
     return one == other
 
 
-def assert_matches_sql(frame, sql: str, data_dir: Path) -> None:
-    """The frame has the columns, types and rows of the SQL result."""
-    actual, expected = frame.toArrow(), database(data_dir).sql(sql).to_arrow_table()
+def assert_matches_sql(rows, sql: str, data_dir: Path) -> None:
+    """The DataFrame has the columns, types and rows of the SQL result."""
+    actual, expected = rows.toArrow(), database(data_dir).cursor().sql(sql).to_arrow_table()
     assert _columns(actual) == _columns(expected), f"{_columns(actual)} != {_columns(expected)}"
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows instead of {expected.num_rows}"
     for found, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
         assert found == wanted or all(map(_same, found, wanted)), f"{found} != {wanted}"
 
 
-def final_plan(frame) -> str:
-    """Run a DataFrame and return the physical plan that adaptive execution ended up with."""
-    frame.collect()
-    return frame._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+def planned(rows) -> str:
+    """The physical plan of a DataFrame before it runs."""
+    return rows._jdf.queryExecution().executedPlan().toString()
 
 
 @contextmanager
-def settings(spark, values: dict[str, str]):
+def settings(spark, values: Mapping[str, str]):
     """Change session settings for the length of a block."""
     before = {key: spark.conf.get(key, None) for key in values}
     for key, value in values.items():
@@ -77,7 +147,7 @@ def settings(spark, values: dict[str, str]):
     try:
         yield
     finally:
-        for key, value in before.items():
+        for key, value in reversed(before.items()):
             if value is None:
                 spark.conf.unset(key)
             else:

@@ -1,42 +1,35 @@
-"""Every query that can be stated in SQL returns exactly what that SQL returns."""
+"""Every query that can be stated in SQL returns exactly what that SQL returns, on usual and on odd data."""
 
-import inspect
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.support import assert_matches_sql
-from tillhouse.queries import (
-    gold,
-    gold_sql,
-    ingest,
-    ingest_sql,
-    nightly,
-    nightly_sql,
-    reports,
-    reports_sql,
-    silver,
-    silver_sql,
-    streams,
-    streams_sql,
-)
-
-MODULES = {
-    ingest: ingest_sql,
-    silver: silver_sql,
-    gold: gold_sql,
-    nightly: nightly_sql,
-    reports: reports_sql,
-    streams: streams_sql,
+from tests.support import assert_matches_sql, selected_names, sql_of
+from tillhouse.queries.catalogue import all_queries
+
+# The odd shop is also queried far from UTC and without ANSI checks, on neither of which a result may depend.
+SHOP_SETTINGS = {
+    "sample_shop": {"spark.sql.session.timeZone": "UTC"},
+    "odd_shop": {"spark.sql.session.timeZone": "Asia/Kathmandu", "spark.sql.ansi.enabled": "false"},
 }
-CASES = [
-    pytest.param(query, getattr(statements, name.upper()), id=name)
-    for module, statements in MODULES.items()
-    for name, query in inspect.getmembers(module, inspect.isfunction)
-    if query.__module__ == module.__name__ and not name.startswith("_") and hasattr(statements, name.upper())
-]
-
-
-@pytest.mark.parametrize(("query", "sql"), CASES)
-def test_on_the_sample_shop(spark, data_root, query, sql):
-    data_dir = data_root / "sf0.01"
-    assert_matches_sql(query(spark, str(data_dir)), sql, data_dir)
+
+
+@pytest.fixture(scope="module", params=SHOP_SETTINGS)
+def comparisons(request, spark):
+    """Start all selected comparisons together, since a small Spark job keeps only one core busy."""
+    shop = request.getfixturevalue(request.param)
+
+    def compare(name: str) -> None:
+        session = spark.newSession()
+        for key, value in SHOP_SETTINGS[request.param].items():
+            session.conf.set(key, value)
+        assert_matches_sql(all_queries()[name](session, str(shop)), sql_of(name), shop)
+
+    pool = ThreadPoolExecutor(6)
+    yield {name: pool.submit(compare, name) for name in selected_names(request, comparisons=request.param)}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", [name for name in all_queries() if sql_of(name)])
+def test_query_matches_its_sql(comparisons, name):
+    comparisons[name].result()

@@ -8,7 +8,7 @@ they lack. No step pairs products with products or customers with the catalogue:
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
@@ -47,7 +47,7 @@ def recommend(purchases: DataFrame, count: int = 10, tastes: int = 16, iteration
 
 
 def _memberships(evidence: DataFrame, names: Sequence[str]) -> tuple[DataFrame, dict[str, float]]:
-    """Store each customer's chance of every taste and their likeliest one; also give each taste's share of purchases."""
+    """Store each customer's chance of every taste and their likeliest one, and give each taste's share of sales."""
     odds = evidence.withColumn("best", F.greatest(*names)).selectExpr(
         "customer_id",
         "bought",
@@ -104,10 +104,12 @@ def _rank_products(purchases: DataFrame, customers: DataFrame, shares: dict[str,
 
 def _best_unbought(purchases: DataFrame, customers: DataFrame, ranking: DataFrame, count: int) -> DataFrame:
     """Whoever has bought n products finds their best ``count`` others among their taste's first n + ``count``."""
-    last_rank: Column = F.col("bought") + count - 1
-    wanted = customers.select(
-        "customer_id", "taste", "bought", F.explode(F.sequence(F.lit(0), last_rank, F.lit(_RANKS_PER_ROW))).alias("start")
-    ).withColumn("rank", F.explode(F.sequence("start", F.least(F.col("start") + _RANKS_PER_ROW - 1, last_rank))))
+    last_rank = F.col("bought") + count - 1
+    wanted = (
+        customers.withColumn("start", F.explode(F.sequence(F.lit(0), last_rank, F.lit(_RANKS_PER_ROW))))
+        .withColumn("rank", F.explode(F.sequence("start", F.least(F.col("start") + _RANKS_PER_ROW - 1, last_rank))))
+        .select("customer_id", "taste", "rank")
+    )
     offered = lookup(wanted, materialize(ranking), ["taste", "rank"], "inner")
     unbought = offered.join(purchases, ["customer_id", "product_id"], "left_anti")
     best = top_n_per_group(unbought, "customer_id", [F.desc("score"), "product_id"], count)

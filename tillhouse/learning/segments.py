@@ -32,5 +32,6 @@ def customer_segments(lines: DataFrame, period: Period, count: int = 5, seed: in
     if not coordinates:
         return customers.withColumn("segment", F.lit(0))
     points = customers.withColumn("features", array_to_vector(F.array(*coordinates)))
-    model = KMeans(k=count, seed=seed, maxIter=50, tol=0.01, predictionCol="segment").fit(points)
+    # The block solver fails when there are fewer distinct points than segments.
+    model = KMeans(k=count, seed=seed, maxIter=50, tol=0.01, solver="row", predictionCol="segment").fit(points)
     return model.transform(points).drop("features")

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+CROWDED_KEY = 1000
+
 
 def lookup(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """An equi-join whose hot keys adaptive execution can always split among tasks.
@@ -22,6 +24,21 @@ def lookup(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "l
     return rows.withColumns(copies).join(other.withColumns(copies).drop(*keys), list(copies), how).drop(*copies)
 
 
+def has_crowded_key(rows: DataFrame, key: str, limit: int = CROWDED_KEY) -> bool:
+    """Whether more than ``limit`` rows share a value of ``key``. This runs a job, so ask it of the smaller table."""
+    counts = rows.where(F.col(key).isNotNull()).groupBy(key).count()
+    return counts.agg(F.count_if(F.col("count") > limit)).collect()[0][0] > 0
+
+
+def lookup_crowded(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
+    """A left join whose hot keys may lie on either side.
+
+    Spark never splits the right side of a left join, so matched and unmatched rows are found by separate joins.
+    """
+    unmatched = lookup(rows, other.select(key).distinct(), [key], "left_anti")
+    return lookup(rows, other, [key], "inner").unionByName(unmatched, allowMissingColumns=True)
+
+
 def lookup_as_of(rows: DataFrame, history: DataFrame, key: str, day: str, valid_from: str) -> DataFrame:
     """Attach to every row the entry of ``history`` for its key that was in force on its ``day``, or nulls.
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.concurrency import map_concurrently
 from tillhouse.functions.money import MEASURE, margin_percent
 from tillhouse.model import CALENDAR, CUSTOMERS, MARKETING_SPEND, SILVER_TABLES, Period
-from tillhouse.operators.joins import lookup, lookup_as_of
+from tillhouse.operators.joins import has_crowded_key, lookup, lookup_as_of, lookup_crowded
 from tillhouse.operators.profile import table_totals
 from tillhouse.operators.versions import latest_per_key
 from tillhouse.sources.lakehouse import GOLD, Lakehouse
@@ -50,17 +50,30 @@ def order_lines(items: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
-def sales_enriched(items: DataFrame, orders: DataFrame, products: DataFrame, prices: DataFrame) -> DataFrame:
-    """Order lines with their product and supplier: once for each price row of the product, or once without any.
+def _catalogue(products: DataFrame, prices: DataFrame, priced: str) -> DataFrame:
+    """Each price row with its product, by an ``inner`` or a ``left`` join, and then the products without a price.
 
-    Products and prices are combined first, so that the far larger lines are joined by product only once.
+    Prices are the side that repeats a product, so they are the side that Spark has to be able to split.
     """
     details = products.select("product_id", "product_name", "category", "unit_price")
     costs = prices.select("product_id", "supplier_name", "supplier_cost").dropna(subset="product_id")
-    # These two joins make a full outer join, which Spark could neither broadcast nor split at a hot product.
     unpriced = details.join(costs.select("product_id").distinct(), "product_id", "left_anti")
-    catalogue = unpriced.unionByName(lookup(costs, details, ["product_id"]), allowMissingColumns=True)
-    return lookup(order_lines(items, orders), catalogue, ["product_id"])
+    return unpriced.unionByName(lookup(costs, details, ["product_id"], priced), allowMissingColumns=True)
+
+
+def _once_per_price(lines: DataFrame, details: DataFrame, prices: DataFrame) -> DataFrame:
+    """Left-join details that repeat a product as ``prices`` does. Only a huge price history costs a second join."""
+    if has_crowded_key(prices, "product_id"):
+        return lookup_crowded(lines, details, "product_id")
+    return lookup(lines, details, ["product_id"])
+
+
+def sales_enriched(items: DataFrame, orders: DataFrame, products: DataFrame, prices: DataFrame) -> DataFrame:
+    """Order lines with their product and supplier: once for each price row of the product, or once without any.
+
+    Products and prices are combined first, so that the far larger lines are joined by product only once.
+    """
+    return _once_per_price(order_lines(items, orders), _catalogue(products, prices, "left"), prices)
 
 
 def fact_sales(items: DataFrame, orders: DataFrame, prices: DataFrame) -> DataFrame:
@@ -69,7 +82,7 @@ def fact_sales(items: DataFrame, orders: DataFrame, prices: DataFrame) -> DataFr
     Effective dates play no part, so a product with several prices repeats its lines. The uniqueness check reports
     that, and ``fact_sales_effective_cost`` avoids it.
     """
-    costed = lookup(order_lines(items, orders), prices.select("product_id", "supplier_cost"), ["product_id"])
+    costed = _once_per_price(order_lines(items, orders), prices.select("product_id", "supplier_cost"), prices)
     return costed.withColumns(
         {
             "gross_profit": _exact_profit().try_cast(MEASURE),
@@ -108,8 +121,7 @@ def dim_customer(customers: DataFrame) -> DataFrame:
 
 def dim_product(products: DataFrame, prices: DataFrame) -> DataFrame:
     """Every product with its supplier cost and unit margin: once for each price row, or once without any."""
-    details = products.select("product_id", "product_name", "category", "unit_price")
-    costed = lookup(details, prices.select("product_id", "supplier_cost"), ["product_id"])
+    costed = _catalogue(products, prices, "inner").drop("supplier_name")
     return costed.withColumn("unit_margin", F.col("unit_price") - F.col("supplier_cost"))
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.json_text import member, parse_object
-from tillhouse.functions.times import interval_text, parse_instant
+from tillhouse.functions.times import EPOCH, MILLISECOND, interval_text, parse_instant
 from tillhouse.sources.broker import MESSAGE_COLUMNS
 
 # The event types, in the order in which an order goes through them.
@@ -36,6 +36,7 @@ EVENT_COLUMNS = {
 DECODED_COLUMNS = {**MESSAGE_COLUMNS, "msg_key": "string", "msg_value": "string"}
 
 LATENESS = timedelta(minutes=10)
+CLOCK = "clock"
 
 _WIRE_FORMAT = {"ignoreNullFields": "false", "timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"}
 
@@ -83,17 +84,30 @@ def rejection_reason() -> Column:
     )
 
 
+def with_clock(events: DataFrame, lateness: timedelta, clock: str = CLOCK, time: str = "event_ts") -> DataFrame:
+    """Give a stream the column ``clock``, by which stateful steps judge lateness. It is the event's own time.
+
+    Spark's watermark starts at the epoch, which would make the events of a sender with an unset clock late from the
+    outset. Theirs is therefore moved to just after the epoch; their ``time`` stays as it is.
+    """
+    unset = F.col(time) <= F.lit(EPOCH)
+    moved = events.withColumn(clock, F.when(unset, F.lit(EPOCH + MILLISECOND)).otherwise(F.col(time)))
+    return moved.withWatermark(clock, interval_text(lateness))
+
+
 def deduplicate(events: DataFrame, lateness: timedelta | None = LATENESS) -> DataFrame:
     """One event for each ``event_id``, all null ids counting as one.
 
     A stream remembers every id for good. Unless ``lateness`` is ``None``, it also drops events that are that much
     older than the newest event of its earlier batches.
     """
-    if events.isStreaming:
-        events = _thin_copies(events)
-        if lateness is not None:
-            events = events.withWatermark("event_ts", interval_text(lateness))
-    return events.dropDuplicates(["event_id"])
+    if not events.isStreaming:
+        return events.dropDuplicates(["event_id"])
+    if lateness is None:
+        return _thin_copies(events).dropDuplicates(["event_id"])
+    unique = with_clock(_thin_copies(events), lateness).dropDuplicates(["event_id"])
+    # Spark would prune a clock that no later step reads, and then drop nothing. It is never before the event's time.
+    return unique.withColumn("event_ts", F.least("event_ts", CLOCK)).drop(CLOCK)
 
 
 def deduplicate_bounded(events: DataFrame, lateness: timedelta = LATENESS) -> DataFrame:
@@ -104,8 +118,7 @@ def deduplicate_bounded(events: DataFrame, lateness: timedelta = LATENESS) -> Da
     usable = events.dropna(subset=["event_id", "event_ts"])
     if not usable.isStreaming:
         return deduplicate(usable)
-    watermarked = _thin_copies(usable).withWatermark("event_ts", interval_text(lateness))
-    return watermarked.dropDuplicatesWithinWatermark(["event_id"])
+    return with_clock(_thin_copies(usable), lateness).dropDuplicatesWithinWatermark(["event_id"]).drop(CLOCK)
 
 
 def _thin_copies(events: DataFrame) -> DataFrame:

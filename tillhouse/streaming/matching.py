@@ -2,11 +2,11 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.times import MILLISECOND, interval_text, micros_between, slot_number, whole_units
-from tillhouse.streaming.events import LATENESS, PAID, PLACED, is_type
+from tillhouse.functions.times import MILLISECOND, micros_between, slot_number, whole_units
+from tillhouse.streaming.events import LATENESS, PAID, PLACED, is_type, with_clock
 
 MATCH_COLUMNS = {
     "placed_event_id": "string",
@@ -27,12 +27,15 @@ def match_payments(
     from the state as soon as they can no longer match.
     """
 
-    def side(event_type: str, *names: str) -> DataFrame:
+    def side(event_type: str, clock: str, *names: str) -> DataFrame:
         rows = events.where(is_type(event_type)).select("event_id", "order_id", "event_ts").dropna().toDF(*names)
-        return rows.withWatermark(names[-1], interval_text(lateness))
+        return with_clock(rows, lateness, clock, time=names[-1])
 
-    placements = side(PLACED, "placed_event_id", "order_id", "placed_at")
-    payments = side(PAID, "payment_event_id", "paid_order_id", "paid_at")
+    def in_time(placed: str, paid: str) -> Column:
+        return F.col(paid).between(F.col(placed), F.col(placed) + F.lit(patience))
+
+    placements = side(PLACED, "placed_clock", "placed_event_id", "order_id", "placed_at")
+    payments = side(PAID, "paid_clock", "payment_event_id", "paid_order_id", "paid_at")
 
     # State is keyed by time slot as well as by order, so an order with very many events is spread over tasks and each
     # event meets only its neighbours in time. A matching placement lies in the payment's slot or in the one before.
@@ -40,7 +43,9 @@ def match_payments(
     matches = (
         (F.col("order_id") == F.col("paid_order_id"))
         & (F.col("placed_slot") == F.col("sought_slot"))
-        & F.col("paid_at").between(F.col("placed_at"), F.col("placed_at") + F.lit(patience))
+        & in_time("placed_at", "paid_at")
+        # This follows from the line above, and tells Spark when a row can be released.
+        & in_time("placed_clock", "paid_clock")
     )
     return (
         placements.withColumn("placed_slot", slot_number("placed_at", patience))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.money import TOTAL, total
 from tillhouse.functions.times import MICROSECOND, interval_text, slot_number, slot_start
 from tillhouse.sources.scratch import materialize_measured
-from tillhouse.streaming.events import LATENESS, PAID, PLACED, is_type
+from tillhouse.streaming.events import CLOCK, LATENESS, PAID, PLACED, is_type, with_clock
 
 REVENUE_WINDOW = timedelta(minutes=5)
 
@@ -29,17 +29,25 @@ def closed_windows(
     """Aggregate events into windows, keeping those that end at least ``lateness`` before the newest event.
 
     A stream closes its windows by watermark. A table gives what a stream would that got all its rows at once.
+    ``length`` is a whole number of steps, and an event is in that many windows.
     """
     timed = events.where(F.col("event_ts").isNotNull())
-    window = F.window("event_ts", interval_text(length), interval_text(step))
-    if timed.isStreaming:
-        closed = timed.withWatermark("event_ts", interval_text(lateness)).groupBy(window, *by).agg(*measures)
-    else:
-        windows = timed.groupBy(window, *by).agg(*measures, F.max(F.unix_micros("event_ts")).alias("newest"))
-        windows, watermark = materialize_measured(windows, F.max("newest") - lateness // MICROSECOND)
-        closed = windows.where(F.unix_micros("window.end") <= F.lit(watermark)).drop("newest")
-    bounds = F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end")
-    return closed.select(*bounds, "*").drop("window")
+    if not timed.isStreaming:
+        window = F.window("event_ts", interval_text(length), interval_text(step))
+        windows = timed.groupBy(window, *by).agg(*measures, F.max("event_ts").alias("newest"))
+        windows, watermark = materialize_measured(windows, F.unix_micros(F.max("newest")) - lateness // MICROSECOND)
+        closed = windows.where(F.unix_micros("window.end") <= F.lit(watermark))
+        return closed.select("window.*", *windows.columns[1:-1]).toDF(*_BOUNDS, *windows.columns[1:-1])
+
+    # Each event is repeated in the last step of every window it is in. The clock says when that step is over, and
+    # the bounds come from the event's own time, so they are right even where the clock had to be moved.
+    steps = length // step
+    repeated = timed.withColumn("ahead", F.explode(F.sequence(F.lit(0), F.lit(steps - 1))))
+    reach = F.timestamp_micros(F.unix_micros("event_ts") + F.col("ahead").cast("bigint") * (step // MICROSECOND))
+    clocked = with_clock(repeated.withColumn("reach", reach), lateness + length - step, time="reach")
+    end = slot_number("reach", step) + 1
+    bounds = slot_start(end - steps, step).alias("window_start"), slot_start(end, step).alias("window_end")
+    return clocked.groupBy(*bounds, *by, F.window(CLOCK, interval_text(step))).agg(*measures).drop("window")
 
 
 def revenue_windows(events: DataFrame, length: timedelta = REVENUE_WINDOW, lateness: timedelta = LATENESS) -> DataFrame:
