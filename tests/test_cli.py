@@ -27,6 +27,7 @@ def test_the_batch_commands(spark, run, lake, odd_shop):
     assert "category" in run("dashboard", *root)
     assert "gate_passed" in run("gate", *root, status=1)
     assert "out_of_range" in run("quarantine", *root)
+    assert "outdated_rows" in run("drift", *root, "--exports", odd_shop)
     assert "2026-07-02" in run("snapshot", *root, "--exports", odd_shop, "--at", "2026-07-02T05:30+05:30")
     run("rebuild-orders", *root)
     orders = lake.silver("orders").folder.path

@@ -11,7 +11,7 @@ from datetime import date, datetime, timedelta, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.model import CALENDAR, ENTITIES, ORDERS, Period
-from tillhouse.plans import dashboard, gold, history, ingest, nightly, quality, silver
+from tillhouse.plans import dashboard, gold, history, ingest, nightly, quality, reconciliation, silver
 from tillhouse.queries.catalogue import all_queries
 from tillhouse.session import build_session
 from tillhouse.sources.audit import run_history
@@ -72,6 +72,11 @@ def _quarantine(spark: SparkSession, options: Namespace) -> DataFrame:
     return rejects.groupBy("table_name", "failed_column", "reason").count()
 
 
+def _drift(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Count the Silver rows that a full reload of the source would add, remove or change."""
+    return reconciliation.silver_drift(_source(spark, options), _lake(spark, options))
+
+
 def _rebuild_orders(spark: SparkSession, options: Namespace) -> None:
     """Replace Silver orders by a replay of every load in Bronze."""
     lake = _lake(spark, options)
@@ -173,6 +178,7 @@ def _parser() -> ArgumentParser:
         "nightly": (_nightly, ["--lake", "--exports", "--csv", "--at", "--calendar"]),
         "snapshot": (_snapshot, ["--lake", "--exports", "--source-schema", "--at"]),
         "quarantine": (_quarantine, ["--lake"]),
+        "drift": (_drift, ["--lake", "--exports"]),
         "rebuild-orders": (_rebuild_orders, ["--lake"]),
         "gate": (_gate, ["--lake", "--calendar"]),
         "dashboard": (_dashboard, ["--lake", "--calendar"]),

@@ -1,9 +1,9 @@
 """Reports about customers: who comes back, how many are active, and which accounts are the same person."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import ratio
+from tillhouse.functions.money import ratio, total
 from tillhouse.functions.text import empty_as_null, normal_email
 from tillhouse.functions.times import month_number, month_start
 from tillhouse.model import CALENDAR, CUSTOMERS, Period
@@ -43,6 +43,27 @@ def cohort_retention(customers: DataFrame, orders: DataFrame, calendar: Period =
     )
 
 
+def new_and_returning(lines: DataFrame, calendar: Period = CALENDAR) -> DataFrame:
+    """Each month's buyers and revenue, split by whether the month is the first in which the customer ever bought."""
+    monthly = (
+        lines.dropna(subset=["customer_id", "order_date"])
+        .groupBy("customer_id", month_start("order_date").alias("order_month"))
+        .agg(F.sum("gross_revenue").alias("revenue"))
+        .withColumn("is_new", F.col("order_month") == F.min("order_month").over(Window.partitionBy("customer_id")))
+    )
+    new, revenue = F.col("is_new"), F.col("revenue")
+    return (
+        monthly.where(within("order_month", Period(calendar.first.replace(day=1), calendar.last)))
+        .groupBy("order_month")
+        .agg(
+            F.count_if(new).alias("new_customers"),
+            F.count_if(~new).alias("returning_customers"),
+            total(F.when(new, revenue)).alias("new_revenue"),
+            total(F.when(~new, revenue)).alias("returning_revenue"),
+        )
+    )
+
+
 def active_customers(orders: DataFrame, days: int = 30, calendar: Period = CALENDAR) -> DataFrame:
     """For each day, the exact number of orders and the estimated number of customers in the trailing ``days``.
 

@@ -2,11 +2,11 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.concurrency import map_concurrently
-from tillhouse.functions.money import MEASURE, margin_percent
+from tillhouse.functions.money import MEASURE, margin_percent, ratio
 from tillhouse.model import CALENDAR, CUSTOMERS, MARKETING_SPEND, SILVER_TABLES, Period
 from tillhouse.operators.joins import has_crowded_key, lookup, lookup_as_of, lookup_crowded
 from tillhouse.operators.profile import table_totals
@@ -91,12 +91,30 @@ def fact_sales(items: DataFrame, orders: DataFrame, prices: DataFrame) -> DataFr
     )
 
 
-def fact_sales_effective_cost(items: DataFrame, orders: DataFrame, prices: DataFrame) -> DataFrame:
-    """Each order line once, costed at the price in force on its order date. Of one day's prices the highest counts."""
+def _dated_prices(prices: DataFrame) -> DataFrame:
+    """One price for each product and day on which a price took effect. Of one day's prices the highest counts."""
     usable = prices.select("product_id", "effective_date", "supplier_cost", "supplier_name").dropna(
         subset=["product_id", "effective_date", "supplier_cost"]
     )
-    history = latest_per_key(usable, ["product_id", "effective_date"], "supplier_cost")
+    return latest_per_key(usable, ["product_id", "effective_date"], "supplier_cost")
+
+
+def price_history(prices: DataFrame) -> DataFrame:
+    """From when until when each supplier price was in force, and how much it changed the product's cost."""
+    by_date = Window.partitionBy("product_id").orderBy("effective_date")
+    previous = F.lag("supplier_cost").over(by_date)
+    return _dated_prices(prices).withColumns(
+        {
+            "replaced_on": F.lead("effective_date").over(by_date),
+            "previous_cost": previous,
+            "change_pct": 100 * ratio(F.col("supplier_cost") - previous, previous),
+        }
+    )
+
+
+def fact_sales_effective_cost(items: DataFrame, orders: DataFrame, prices: DataFrame) -> DataFrame:
+    """Each order line once, costed at the price in force on its order date."""
+    history = _dated_prices(prices)
     return lookup_as_of(order_lines(items, orders), history, "product_id", "order_date", "effective_date").select(
         "order_item_id",
         "product_id",

@@ -1,28 +1,64 @@
 """What Bronze remembers and the current-state tables have lost."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.model import CUSTOMERS, INGEST_DATE, ORDERS
+from tillhouse.functions.times import HOUR, MICROSECOND, micros_between, month_start, utc_date
+from tillhouse.model import CUSTOMERS, INGEST_DATE, ORDERS, Entity
 from tillhouse.operators.changes import snapshot_changes, value_runs
 from tillhouse.operators.versions import replay_merges
 from tillhouse.plans.silver import clean
 from tillhouse.sources.lakehouse import Lakehouse
 from tillhouse.sources.scratch import materialize
 
+_CUSTOMER_DETAILS = [name for name in CUSTOMERS.columns if name not in (CUSTOMERS.key, CUSTOMERS.version)]
+
+
+def _dated_versions(entity: Entity, landed: DataFrame) -> DataFrame:
+    """One cleaned row for each key and version time, so that late and repeated rows change nothing."""
+    return clean(entity, landed.where(F.col(entity.version).isNotNull()), per=[entity.version])
+
 
 def status_history(landed_orders: DataFrame) -> DataFrame:
-    """From when to when each order stayed in each status. Late and repeated rows change nothing."""
-    versions = clean(ORDERS, landed_orders.where(F.col(ORDERS.version).isNotNull()), per=[ORDERS.version])
-    runs = value_runs(versions, ORDERS.key, ORDERS.version, "status")
+    """From when to when each order stayed in each status."""
+    runs = value_runs(_dated_versions(ORDERS, landed_orders), ORDERS.key, ORDERS.version, "status")
     return runs.withColumn("is_current", F.col("valid_to").isNull())
 
 
+def fulfilment_times(landed_orders: DataFrame) -> DataFrame:
+    """For the orders created in each UTC month, how many were seen shipped and delivered, and after how many hours."""
+
+    def hours_until(status: str) -> Column:
+        reached = F.min(F.when(F.col("status") == status, F.col(ORDERS.version)))
+        return micros_between(F.min("created_at"), reached) / (HOUR // MICROSECOND)
+
+    orders = _dated_versions(ORDERS, landed_orders).groupBy(ORDERS.key)
+    waits = orders.agg(
+        month_start(utc_date(F.min("created_at"))).alias("created_month"),
+        hours_until("Shipped").alias("to_ship"),
+        hours_until("Delivered").alias("to_deliver"),
+    )
+    return waits.groupBy("created_month").agg(
+        F.count("*").alias("orders"),
+        F.count("to_ship").alias("seen_shipped"),
+        F.avg("to_ship").alias("mean_hours_to_ship"),
+        F.count("to_deliver").alias("seen_delivered"),
+        F.avg("to_deliver").alias("mean_hours_to_deliver"),
+    )
+
+
+def customer_history(landed_customers: DataFrame) -> DataFrame:
+    """The customer dimension with history: one row for each stretch of time in which a customer's details held."""
+    versions = _dated_versions(CUSTOMERS, landed_customers).withColumn("details", F.struct(*_CUSTOMER_DETAILS))
+    return value_runs(versions, CUSTOMERS.key, CUSTOMERS.version, "details").select(
+        CUSTOMERS.key, "step", "details.*", "valid_from", "valid_to", F.col("valid_to").isNull().alias("is_current")
+    )
+
+
 def customer_changes(landed_customers: DataFrame) -> DataFrame:
     """The customers added, changed or deleted between successive full loads, compared after cleaning."""
-    compared = [name for name in CUSTOMERS.columns if name not in (CUSTOMERS.key, CUSTOMERS.version)]
     snapshots = clean(CUSTOMERS, landed_customers, per=[INGEST_DATE])
-    return snapshot_changes(snapshots, landed_customers.select(INGEST_DATE), CUSTOMERS.key, compared)
+    return snapshot_changes(snapshots, landed_customers.select(INGEST_DATE), CUSTOMERS.key, _CUSTOMER_DETAILS)
 
 
 def rebuild_orders(lake: Lakehouse, landed_orders: DataFrame) -> DataFrame:

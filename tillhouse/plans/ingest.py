@@ -1,18 +1,18 @@
 """Copy the shop's tables into Bronze: as the control table directs, or as a full snapshot."""
 
 import logging
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date, datetime, timezone
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.concurrency import map_concurrently
 from tillhouse.functions.money import total
 from tillhouse.model import ENTITIES, INGEST_DATE, RESCUED_DATA
-from tillhouse.operators.frames import MappedColumn, from_values, map_columns, stack
+from tillhouse.operators.frames import MappedColumn, from_values, labelled, map_columns, stack
 from tillhouse.sources.audit import FAILED, SUCCEEDED, Run
 from tillhouse.sources.control import ControlEntry, advance_watermarks, control_entries
 from tillhouse.sources.databases import Source, changed_since
@@ -126,3 +126,22 @@ def landed_days(landed: DataFrame, price: str) -> DataFrame:
     return landed.groupBy(INGEST_DATE).agg(
         F.count("*").alias("row_count"), F.count(RESCUED_DATA).alias("rescued_rows"), total(price).alias("price_total")
     )
+
+
+def load_volumes(landed: Mapping[str, DataFrame], compared_loads: int = 7, factor: int = 3) -> DataFrame:
+    """The size of every load beside the median of the loads before it.
+
+    ``alert`` is ``high`` or ``low`` where the two are more than ``factor`` apart, as after a backfill or a cut-off
+    extract. A night on which nothing landed shows in the next load's ``days_since_previous``.
+    """
+    loads = stack(labelled(rows.groupBy(INGEST_DATE).count(), table_name=name) for name, rows in landed.items())
+    in_order = Window.partitionBy("table_name").orderBy(INGEST_DATE)
+    rows, usual = F.col("count"), F.percentile("count", 0.5).over(in_order.rowsBetween(-compared_loads, -1))
+    return loads.select(
+        "table_name",
+        INGEST_DATE,
+        F.datediff(INGEST_DATE, F.lag(INGEST_DATE).over(in_order)).alias("days_since_previous"),
+        rows.alias("row_count"),
+        usual.alias("usual_rows"),
+        F.when(rows > usual * factor, "high").when(rows * factor < usual, "low").alias("alert"),
+    )

@@ -45,28 +45,36 @@ def adopt_control_table(source: Source, lake: Lakehouse, control: DataFrame) ->
     lake.control.replace(control)
 
 
+def sync_silver(source: Source, csv_folder: str, lake: Lakehouse, run_start: datetime) -> int:
+    """Land the night's rows, bring them and both CSV inputs into Silver, and return how many rows were landed.
+
+    Watermarks move only once Silver holds the load, so a retry after a stop at any point extracts the same rows.
+    Landing them replaces the day, and merging them a second time changes nothing.
+    """
+    copies = land_by_control(source, lake, run_start)
+    _require_success(copies)
+    entries = [copy.entry for copy in copies if copy.entry.table_name in ENTITIES]
+    landed = {entry.table_name: lake.bronze(entry.table_name).read([load_date(run_start)]) for entry in entries}
+    load_silver(lake, landed, csv_folder, changes_only={entry.table_name for entry in entries if entry.incremental})
+    store_watermarks(lake, copies, run_start)
+    return sum(copy.rows_landed for copy in copies)
+
+
 def run_nightly(
     source: Source, csv_folder: str, lake: Lakehouse, run_start: datetime, calendar: Period = CALENDAR
 ) -> DataFrame:
     """Land, clean and merge the night's rows, rebuild and check the star schema, and return the check results.
 
-    The run is logged as Started and then Succeeded or Failed. Failed checks are reported and do not fail it.
-
-    After a stop at any point, run it again. Watermarks move only once Silver holds the load, so a retry extracts the
-    same rows; landing them replaces the day, and merging them a second time changes nothing.
+    The run is logged as Started and then Succeeded or Failed. Failed checks are reported and do not fail it. After a
+    stop at any point, run it again.
     """
 
     def work() -> int:
-        copies = land_by_control(source, lake, run_start)
-        _require_success(copies)
-        entries = [copy.entry for copy in copies if copy.entry.table_name in ENTITIES]
-        landed = {entry.table_name: lake.bronze(entry.table_name).read([load_date(run_start)]) for entry in entries}
-        load_silver(lake, landed, csv_folder, changes_only={entry.table_name for entry in entries if entry.incremental})
-        store_watermarks(lake, copies, run_start)
+        rows_landed = sync_silver(source, csv_folder, lake, run_start)
         marts = build_star(lake, lake.read_silver(), calendar=calendar)
         if failed := failed_checks(check_star(lake, marts)):
             logger.warning("failed checks: %s", ", ".join(failed))
-        return sum(copy.rows_landed for copy in copies)
+        return rows_landed
 
     lake.audit.track(Run(JOB_NAME, run_start), work)
     return lake.mart("check_results").read()

@@ -1,10 +1,16 @@
-"""Checks that money adds up: within the sales fact, between an order and its parts, and from run to run."""
+"""Checks that figures agree: within the sales fact, within an order, from run to run, and with the source."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import TOTAL, or_zero, total
+from tillhouse.model import ENTITIES
+from tillhouse.operators.frames import stack
 from tillhouse.plans.gold import cost_of_units
+from tillhouse.plans.silver import clean
+from tillhouse.sources.control import ControlEntry, control_entries
+from tillhouse.sources.databases import Source
+from tillhouse.sources.lakehouse import Lakehouse
 
 
 def reconcile_profit(fact: DataFrame) -> DataFrame:
@@ -57,3 +63,27 @@ def compare_runs(first_fact: DataFrame, second_fact: DataFrame) -> DataFrame:
 
     both = measure(first_fact, "first_run").join(measure(second_fact, "second_run"), "metric")
     return both.withColumn("matches", F.col("first_run") == F.col("second_run"))
+
+
+def silver_drift(source: Source, lake: Lakehouse) -> DataFrame:
+    """For each table, how many Silver rows a full reload of the source would add, remove or change.
+
+    Loading by watermark never sees a row without a version time, a back-dated change or a delete, and an insert-only
+    table ignores corrections. This measures what those have added up to, and so tells when a backfill is due.
+    """
+    silver = lake.read_silver()
+
+    def drift(entry: ControlEntry) -> DataFrame:
+        entity = ENTITIES[entry.table_name]
+        key, row = entity.key, F.struct(*entity.columns)
+        stored = silver[entity.name].select(key, row.alias("stored"))
+        reloaded = clean(entity, source.read(entity.name, entry.source_schema)).select(key, row.alias("reloaded"))
+        return stored.join(reloaded, key, "full").agg(
+            F.lit(entity.name).alias("table_name"),
+            F.count("stored").alias("stored_rows"),
+            F.count_if(F.col("stored").isNull()).alias("missing_rows"),
+            F.count_if(F.col("reloaded").isNull()).alias("deleted_rows"),
+            F.count_if(F.col("stored") != F.col("reloaded")).alias("outdated_rows"),
+        )
+
+    return stack(drift(entry) for name, entry in control_entries(lake.control.read()).items() if name in ENTITIES)

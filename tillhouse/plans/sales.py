@@ -111,6 +111,27 @@ def revenue_by_status(fact: DataFrame) -> DataFrame:
     return fact.groupBy("status").agg(_orders(), F.count("*").alias("fact_rows"), _units(), _revenue())
 
 
+def return_rates(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """For each category, how much of what reached its customers was returned. Unfinished orders do not count."""
+    returned = F.col("status") == "Returned"
+    per_product = (
+        lines.where(returned | (F.col("status") == "Delivered"))
+        .groupBy("product_id")
+        .agg(
+            _units(),
+            count_total(F.when(returned, F.col("quantity"))).alias("returned_units"),
+            _revenue(),
+            total(F.when(returned, F.col("gross_revenue"))).alias("returned_revenue"),
+        )
+    )
+    return (
+        per_product.join(products.select("product_id", "category"), "product_id", "left")
+        .groupBy("category")
+        .agg(*(F.sum(name).alias(name) for name in per_product.columns[1:]))
+        .withColumn("return_rate", ratio(F.col("returned_units"), F.col("units")))
+    )
+
+
 def customer_totals(lines: DataFrame) -> DataFrame:
     """Orders, units, revenue and the first and last order date of every buying customer."""
     return (

@@ -63,6 +63,11 @@ def fact_sales_effective_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold.fact_sales_effective_cost(*map(Dataset(spark, data_dir).silver, (ORDER_ITEMS, ORDERS, SUPPLIER_PRICES)))
 
 
+def supplier_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From when until when each supplier price was in force, and how much it changed the product's cost."""
+    return gold.price_history(Dataset(spark, data_dir).silver(SUPPLIER_PRICES))
+
+
 def fact_sales_incremental_refresh(spark: SparkSession, data_dir: str, new_from: date = LAST_MONTH) -> DataFrame:
     """Build the sales fact from the loads before ``new_from``, refresh it with the rest, and list what changed."""
     data, lake = Dataset(spark, data_dir), scratch_lakehouse(spark)

@@ -74,6 +74,16 @@ FACT_SALES_EFFECTIVE_COST = f"""{STAR}
         PARTITION BY order_item_id
         ORDER BY effective_date DESC, supplier_cost DESC, supplier_name DESC NULLS LAST) = 1"""
 
+SUPPLIER_PRICE_HISTORY = f"""{STAR}
+    SELECT *, lead(effective_date) OVER w AS replaced_on, lag(supplier_cost) OVER w AS previous_cost,
+           100 * (supplier_cost::DECIMAL(19, 2) - previous_cost)::DOUBLE / NULLIF(previous_cost, 0) AS change_pct
+    FROM (
+        SELECT DISTINCT ON (product_id, effective_date) product_id, effective_date, supplier_cost, supplier_name
+        FROM stg_supplier_price_list
+        WHERE product_id IS NOT NULL AND effective_date IS NOT NULL AND supplier_cost IS NOT NULL
+        ORDER BY supplier_cost DESC, supplier_name DESC NULLS LAST)
+    WINDOW w AS (PARTITION BY product_id ORDER BY effective_date)"""
+
 _EARLIER = f"NOT ({silver_sql.LAST_MONTH})"
 _BY_ITEM = "SELECT order_item_id, max(status) AS status, sum(gross_revenue) AS revenue"
 

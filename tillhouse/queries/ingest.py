@@ -80,3 +80,8 @@ def bronze_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_constraint_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many landed rows break each key, not-null, range and listed-value rule of the shop's database."""
     return constraint_violations(Dataset(spark, data_dir).all_landed())
+
+
+def bronze_load_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The size of every landed load, flagged where it is far from that of the loads before it."""
+    return ingest.load_volumes(Dataset(spark, data_dir).all_landed())

@@ -121,3 +121,14 @@ AUDIT_RUN_HISTORY = """
     FROM run_audit
     WINDOW run AS (PARTITION BY run_id, job_name, table_name)
     QUALIFY audit_id = max(audit_id) OVER run"""
+
+_LOADS = " UNION ALL ".join(
+    f"SELECT '{table}' AS table_name, ingest_date, count(*) AS row_count FROM raw_{table} GROUP BY ingest_date"
+    for table, _, _ in SOURCE_TABLES
+)
+
+BRONZE_LOAD_VOLUMES = f"""
+    SELECT table_name, ingest_date, (ingest_date - lag(ingest_date) OVER loads)::INTEGER AS days_since_previous,
+           row_count, median(row_count) OVER (loads ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING) AS usual_rows,
+           CASE WHEN row_count > 3 * usual_rows THEN 'high' WHEN 3 * row_count < usual_rows THEN 'low' END AS alert
+    FROM ({_LOADS}) WINDOW loads AS (PARTITION BY table_name ORDER BY ingest_date)"""

@@ -5,8 +5,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.times import HOUR
-from tillhouse.plans.nightly import adopt_control_table, run_nightly
-from tillhouse.plans.reconciliation import compare_runs
+from tillhouse.plans.nightly import adopt_control_table, run_nightly, sync_silver
+from tillhouse.plans.reconciliation import compare_runs, silver_drift
 from tillhouse.queries.dataset import RUN_START, Dataset, scratch_lakehouse
 
 
@@ -30,3 +30,11 @@ def nightly_batch_run(spark: SparkSession, data_dir: str, run_start: datetime =
 def rerun_idempotency_check(spark: SparkSession, data_dir: str, run_start: datetime = RUN_START) -> DataFrame:
     """Run the nightly job twice, an hour apart, and compare the sales fact's row count and money totals."""
     return compare_runs(*_facts_after_runs(Dataset(spark, data_dir), run_start, run_start + HOUR))
+
+
+def silver_drift_check(spark: SparkSession, data_dir: str, run_start: datetime = RUN_START) -> DataFrame:
+    """Load Silver by watermark, and count the rows that a full reload of the source would add, remove or change."""
+    data, lake = Dataset(spark, data_dir), scratch_lakehouse(spark)
+    adopt_control_table(data.source(), lake, data.control())
+    sync_silver(data.source(), data.csv_folder(), lake, run_start)
+    return silver_drift(data.source(), lake)

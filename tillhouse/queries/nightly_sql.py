@@ -1,5 +1,6 @@
 """What the nightly job leaves, in DuckDB SQL over views named after the dataset's tables."""
 
+from tillhouse.queries import silver_sql
 from tillhouse.queries.gold_sql import COST, star, total
 from tillhouse.queries.silver_sql import merged, order_items, orders, payments
 
@@ -22,3 +23,26 @@ RERUN_IDEMPOTENCY_CHECK = f"""{NIGHTLY_STAR}
         SELECT count(*)::DECIMAL(38, 2) AS row_count, {total("gross_revenue")} AS gross_revenue, {COST} AS supplier_cost
         FROM fact_sales)
     UNPIVOT (figure FOR metric IN (row_count, gross_revenue, supplier_cost))"""
+
+
+def _drift(table: str, key: str, reloaded: str) -> str:
+    def lacking(columns: str, one: str, other: str) -> str:
+        return f"(SELECT count(*) FROM (SELECT {columns} FROM {one} EXCEPT SELECT {columns} FROM {other}))"
+
+    stored, fresh = f"stg_{table}", f"({reloaded})"
+    return f"""
+        SELECT '{table}' AS table_name, count(*) AS stored_rows, {lacking(key, fresh, stored)} AS missing_rows,
+               {lacking(key, stored, fresh)} AS deleted_rows,
+               {lacking("*", stored, fresh)} - {lacking(key, stored, fresh)} AS outdated_rows
+        FROM {stored}"""
+
+
+SILVER_DRIFT_CHECK = NIGHTLY_STAR + " UNION ALL ".join(
+    [
+        _drift("customers", "customer_id", silver_sql.SILVER_CUSTOMERS),
+        _drift("products", "product_id", silver_sql.SILVER_PRODUCTS),
+        _drift("orders", "order_id", silver_sql.SILVER_ORDERS),
+        _drift("order_items", "order_item_id", silver_sql.SILVER_ORDER_ITEMS),
+        _drift("payments", "payment_id", silver_sql.SILVER_PAYMENTS),
+    ]
+)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.model import CALENDAR, CUSTOMERS, MARKETING_SPEND, ORDER_ITEMS, ORDERS, PAYMENTS, PRODUCTS, Period
 from tillhouse.plans import affinity, customers, marketing, orders, sales
 from tillhouse.plans.dashboard import refresh_dashboard
-from tillhouse.plans.gold import store_marts
+from tillhouse.plans.gold import order_lines, store_marts
 from tillhouse.plans.selection import booked
 from tillhouse.queries.dataset import Dataset, scratch_lakehouse
 
@@ -48,6 +48,17 @@ def revenue_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.revenue_by_status(Dataset(spark, data_dir).fact_sales())
 
 
+def return_rate_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The units and revenue of each category that reached customers, and how much of them came back."""
+    data = Dataset(spark, data_dir)
+    return sales.return_rates(order_lines(data.silver(ORDER_ITEMS), data.silver(ORDERS)), data.silver(PRODUCTS))
+
+
+def new_vs_returning_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's buyers and revenue, split into first-time and returning customers."""
+    return customers.new_and_returning(Dataset(spark, data_dir).booked_sales())
+
+
 def customer_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, units, revenue and first and last order date of every buying customer."""
     data = Dataset(spark, data_dir)

@@ -49,6 +49,25 @@ REVENUE_BY_STATUS = f"""{STAR}
            {REVENUE} AS revenue
     FROM fact_sales GROUP BY status"""
 
+RETURN_RATE_BY_CATEGORY = f"""{BOOKED}
+    SELECT category, sum(quantity)::BIGINT AS units,
+           COALESCE(sum(quantity) FILTER (WHERE status = 'Returned'), 0)::BIGINT AS returned_units,
+           {REVENUE} AS revenue, {total("gross_revenue", "status = 'Returned'")} AS returned_revenue,
+           returned_units / units AS return_rate
+    FROM (SELECT DISTINCT ON (order_item_id) * FROM booked)
+    WHERE status IN ('Delivered', 'Returned') GROUP BY category"""
+
+NEW_VS_RETURNING_REVENUE = f"""{BOOKED},
+    dated AS (
+        SELECT *, date_trunc('month', order_date)::DATE AS order_month,
+               order_month <= min(order_date) OVER (PARTITION BY customer_id) AS is_new
+        FROM booked WHERE customer_id IS NOT NULL)
+    SELECT order_month, count(DISTINCT customer_id) FILTER (WHERE is_new) AS new_customers,
+           count(DISTINCT customer_id) FILTER (WHERE NOT is_new) AS returning_customers,
+           {total("gross_revenue", "is_new")} AS new_revenue,
+           {total("gross_revenue", "NOT is_new")} AS returning_revenue
+    FROM dated WHERE order_date {_IN_CALENDAR} GROUP BY order_month"""
+
 CUSTOMER_PERFORMANCE = f"""{BOOKED}
     SELECT customer_id, customer_name, city, count(DISTINCT order_id) AS orders, sum(quantity)::BIGINT AS units,
            {REVENUE} AS revenue, min(order_date) AS first_order_date, max(order_date) AS last_order_date,

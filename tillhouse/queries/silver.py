@@ -120,3 +120,13 @@ def customer_snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """From when to when each order stayed in each status."""
     return history.status_history(Dataset(spark, data_dir).landed(ORDERS))
+
+
+def order_fulfilment_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many hours the orders of each month took to be shipped and to be delivered."""
+    return history.fulfilment_times(Dataset(spark, data_dir).landed(ORDERS))
+
+
+def dim_customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From when to when each customer had each name, address and city."""
+    return history.customer_history(Dataset(spark, data_dir).landed(CUSTOMERS))

@@ -46,15 +46,14 @@ def _latest(rows: str, valid: str, keys: str, ranking: str) -> str:
     return f"SELECT * FROM ({rows}) WHERE {valid} QUALIFY row_number() OVER (PARTITION BY {keys} ORDER BY {order}) = 1"
 
 
-def customers(by_load: bool = False) -> str:
-    """Cleaned customers, over all loads together or for each on its own."""
-    load = ", ingest_date" if by_load else ""
+def customers(keys: str = "customer_id", extra: str = "") -> str:
+    """Cleaned customers, one for each value of the keys."""
     rows = f"""
         SELECT {recovered("customer_id")}, trim(customer_name, ' ') AS customer_name, lower(trim(email, ' ')) AS email,
-               {_title_case("city")}, signup_date, {instant("updated_at")}{load}
+               {_title_case("city")}, signup_date, {instant("updated_at")}{extra}
         FROM raw_customers"""
     ranking = "updated_at customer_name email city signup_date"
-    return _latest(rows, "customer_id IS NOT NULL", f"customer_id{load}", ranking)
+    return _latest(rows, "customer_id IS NOT NULL", keys, ranking)
 
 
 def orders(where: str = "true", keys: str = "order_id", extra: str = "") -> str:
@@ -202,7 +201,7 @@ BACKFILL_ORDERS_REPLAY = f"""
     FROM writes QUALIFY ingest_date = max(ingest_date) OVER (PARTITION BY order_id)"""
 
 CUSTOMER_SNAPSHOT_CHANGES = f"""
-    WITH snapshots AS ({customers(by_load=True)}),
+    WITH snapshots AS ({customers(keys="customer_id, ingest_date", extra=", ingest_date")}),
     steps AS (
         SELECT ingest_date AS snapshot_date, lag(ingest_date) OVER (ORDER BY ingest_date) AS earlier
         FROM (SELECT DISTINCT ingest_date FROM raw_customers) QUALIFY earlier IS NOT NULL),
@@ -230,3 +229,23 @@ ORDER_STATUS_HISTORY = f"""
     SELECT order_id, (row_number() OVER w)::INTEGER AS step, status, updated_at AS valid_from,
            lead(updated_at) OVER w AS valid_to, lead(updated_at) OVER w IS NULL AS is_current
     FROM starts WINDOW w AS (PARTITION BY order_id ORDER BY updated_at)"""
+
+ORDER_FULFILMENT_TIMES = f"""
+    WITH waits AS (
+        SELECT min(created_at) AS created,
+               epoch(min(updated_at) FILTER (WHERE status = 'Shipped') - created) / 3600 AS to_ship,
+               epoch(min(updated_at) FILTER (WHERE status = 'Delivered') - created) / 3600 AS to_deliver
+        FROM ({orders("updated_at IS NOT NULL", keys="order_id, updated_at")}) GROUP BY order_id)
+    SELECT date_trunc('month', created)::DATE AS created_month, count(*) AS orders, count(to_ship) AS seen_shipped,
+           avg(to_ship) AS mean_hours_to_ship, count(to_deliver) AS seen_delivered,
+           avg(to_deliver) AS mean_hours_to_deliver
+    FROM waits GROUP BY 1"""
+
+DIM_CUSTOMER_HISTORY = f"""
+    WITH starts AS (
+        SELECT *, [customer_name, email, city, signup_date::VARCHAR] AS details
+        FROM ({customers(keys="customer_id, updated_at")}) WHERE updated_at IS NOT NULL
+        QUALIFY details IS DISTINCT FROM lag(details) OVER (PARTITION BY customer_id ORDER BY updated_at))
+    SELECT customer_id, (row_number() OVER w)::INTEGER AS step, customer_name, email, city, signup_date,
+           updated_at AS valid_from, lead(updated_at) OVER w AS valid_to, lead(updated_at) OVER w IS NULL AS is_current
+    FROM starts WINDOW w AS (PARTITION BY customer_id ORDER BY updated_at)"""

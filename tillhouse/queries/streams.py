@@ -32,6 +32,12 @@ def _runs(data: Dataset, restart_at: datetime) -> Iterator[FolderFeed]:
         yield FolderFeed(data.spark, inbox)
 
 
+def _store_after_run(data: Dataset) -> EventStore:
+    store = scratch_event_store(data.spark)
+    hops.run_hops(data.feed(), store)
+    return store
+
+
 def _store_after_restart(data: Dataset, restart_at: datetime) -> EventStore:
     store = scratch_event_store(data.spark)
     for feed in _runs(data, restart_at):
@@ -47,9 +53,12 @@ def _store_with_silver(data: Dataset) -> EventStore:
 
 def stream_medallion_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take all messages through Bronze, Silver and Gold, and return the closed five-minute revenue windows."""
-    store = scratch_event_store(spark)
-    hops.run_hops(Dataset(spark, data_dir).feed(), store)
-    return store.gold.read()
+    return _store_after_run(Dataset(spark, data_dir)).gold.read()
+
+
+def stream_table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take all messages through Bronze, Silver and Gold, and return how many rows each table holds."""
+    return upkeep.hop_sizes(_store_after_run(Dataset(spark, data_dir)))
 
 
 def stream_restart_resume(spark: SparkSession, data_dir: str, restart_at: datetime = RESTART_AT) -> DataFrame:
@@ -139,9 +148,7 @@ def approx_stream_top_products(spark: SparkSession, data_dir: str, restart_at: d
 
 def hourly_stream_ops(spark: SparkSession, data_dir: str, now: datetime = ARCHIVE_END) -> DataFrame:
     """Run the stream and then the hourly job, which checks freshness and compacts, and return the daily summary."""
-    store = scratch_event_store(spark)
-    hops.run_hops(Dataset(spark, data_dir).feed(), store)
-    return upkeep.run_hourly(store, now)
+    return upkeep.run_hourly(_store_after_run(Dataset(spark, data_dir)), now)
 
 
 def late_window_repair(spark: SparkSession, data_dir: str, restart_at: datetime = RESTART_AT) -> DataFrame:
@@ -177,6 +184,16 @@ def events_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.events_by_type(Dataset(spark, data_dir).events())
 
 
+def daily_event_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders placed, paid and cancelled and the revenue of each day of the stream."""
+    return upkeep.daily_summary(Dataset(spark, data_dir).events())
+
+
+def order_funnel_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of the orders placed in each city went on to be paid, shipped and cancelled."""
+    return monitoring.order_funnel(Dataset(spark, data_dir).events())
+
+
 def event_time_span(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first and latest event time, and how many events the messages became."""
     data = Dataset(spark, data_dir)

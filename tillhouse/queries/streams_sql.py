@@ -86,13 +86,33 @@ REVENUE_CHANGE_ALERTS = f"""{EVENTS},
            revenue, previous_hour_revenue
     FROM judged WHERE predecessors = 12 AND previous_hour_revenue > 0 AND direction IS NOT NULL"""
 
-HOURLY_STREAM_OPS = f"""{EVENTS}
+DAILY_EVENT_SUMMARY = f"""{EVENTS}
     SELECT event_ts::DATE AS event_date, count(*) FILTER (WHERE event_type = 'order_placed') AS orders_placed,
            count(*) FILTER (WHERE event_type = 'payment_received') AS orders_paid,
            count(*) FILTER (WHERE event_type = 'order_cancelled') AS orders_cancelled,
            sum(CASE WHEN event_type = 'payment_received' THEN order_amount ELSE 0 END) AS revenue
     FROM silver GROUP BY 1"""
 
+HOURLY_STREAM_OPS = DAILY_EVENT_SUMMARY
+
+STREAM_TABLE_COUNTS = f"""{EVENTS}
+    SELECT 'bronze' AS table_name, count(*) AS row_count FROM messages
+    UNION ALL SELECT 'silver', count(*) FROM silver
+    UNION ALL SELECT 'gold', count(*) FROM ({_COMPLETE_WINDOWS})"""
+
+
+def _reached(event_type: str) -> str:
+    orders = f"SELECT order_id FROM identified WHERE event_type = '{event_type}'"
+    return f"count(*) FILTER (WHERE order_id IN ({orders}))"
+
+
+ORDER_FUNNEL_BY_CITY = f"""{EVENTS},
+    identified AS (SELECT * FROM silver WHERE event_id IS NOT NULL AND order_id IS NOT NULL)
+    SELECT city, count(*) AS placed, {_reached("payment_received")} AS paid, {_reached("order_shipped")} AS shipped,
+           {_reached("order_cancelled")} AS cancelled, {_reached("payment_received")} / count(*) AS paid_share
+    FROM (SELECT order_id, max(city) AS city FROM identified WHERE event_type = 'order_placed' GROUP BY order_id)
+    GROUP BY city"""
+
 FRESHNESS_GATE = f"""{EVENTS}
     SELECT check_time, count(DISTINCT event_id) AS fresh_events, fresh_events > 0 AS passed
     FROM generate_series(TIMESTAMP '2026-06-27', TIMESTAMP '2026-07-01 06:00:00', INTERVAL 1 HOUR) checks(check_time)

@@ -5,9 +5,9 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import count_total
+from tillhouse.functions.money import count_total, ratio
 from tillhouse.functions.times import HOUR, MICROSECOND, MILLISECOND, floor_units, micros_between
-from tillhouse.streaming.events import LATENESS, parse_events
+from tillhouse.streaming.events import CANCELLED, LATENESS, PAID, PLACED, SHIPPED, is_type, parse_events
 
 MAX_AGE = timedelta(hours=2)
 
@@ -57,6 +57,21 @@ def events_by_type(events: DataFrame) -> DataFrame:
     return events.groupBy("event_type").agg(F.count("*").alias("events")).orderBy("event_type")
 
 
+def order_funnel(events: DataFrame) -> DataFrame:
+    """For each city, how many of the orders placed there went on to be paid, shipped and cancelled."""
+    stages = {"placed": PLACED, "paid": PAID, "shipped": SHIPPED, "cancelled": CANCELLED}
+    orders = (
+        events.dropna(subset=["event_id", "order_id"])
+        .groupBy("order_id")
+        .agg(
+            F.max(F.when(is_type(PLACED), F.col("city"))).alias("city"),
+            *(F.bool_or(is_type(event_type)).alias(stage) for stage, event_type in stages.items()),
+        )
+    )
+    funnel = orders.where("placed").groupBy("city").agg(*(F.count_if(stage).alias(stage) for stage in stages))
+    return funnel.withColumn("paid_share", ratio(F.col("paid"), F.col("placed")))
+
+
 def time_span(events: DataFrame, messages: DataFrame) -> DataFrame:
     """The first and latest event time, and how many events the messages became."""
     span = events.agg(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.concurrency import map_concurrently
 from tillhouse.functions.times import utc_date
+from tillhouse.operators.profile import table_totals
 from tillhouse.operators.versions import merge_overwrite
 from tillhouse.sources.scratch import materialize
 from tillhouse.streaming.events import CANCELLED, PAID, PLACED, deduplicate, is_type, parse_events
@@ -17,6 +18,12 @@ from tillhouse.streaming.tables import TARGET_FILE_BYTES
 from tillhouse.streaming.windows import REVENUE_COLUMNS, revenue_windows
 
 
+def hop_sizes(store: EventStore) -> DataFrame:
+    """The number of rows in each of the three hops' tables, to see at a glance that a run reached them all."""
+    tables = {"bronze": store.bronze.read(), "silver": store.silver.read(), "gold": store.gold.read()}
+    return table_totals(tables, {}).select("table_name", "row_count")
+
+
 def daily_summary(events: DataFrame) -> DataFrame:
     """Orders placed, paid and cancelled and the revenue of each UTC day. Events without a time form a null day."""
     return events.groupBy(utc_date("event_ts").alias("event_date")).agg(
