@@ -23,6 +23,8 @@ SESSION_SETTINGS = {
     "spark.driver.memory": "6g",
     # Tests run many short jobs, for which the optimising compiler costs more than it saves.
     "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.shuffle.partitions": "8",
     "spark.log.level": "OFF",
     "spark.ui.enabled": "false",

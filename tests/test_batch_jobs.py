@@ -3,6 +3,7 @@
 from dataclasses import dataclass, field
 from datetime import date
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
@@ -13,9 +14,10 @@ from tillhouse.functions.times import DAY, HOUR, utc
 from tillhouse.model import ENTITIES, FLAT_FILES, ORDER_ITEMS, ORDERS, SILVER_TABLES, Period
 from tillhouse.operators.frames import from_values
 from tillhouse.plans import gold, ingest, nightly, quality, sales, silver
-from tillhouse.plans.fact_refresh import refresh_fact_sales
+from tillhouse.plans.fact_refresh import maintain_fact_sales, refresh_fact_sales
 from tillhouse.plans.selection import booked
-from tillhouse.sources.control import CONTROL_COLUMNS, NEVER_LOADED, control_entries, initial_control
+from tillhouse.sources.control import CONTROL_COLUMNS, NEVER_LOADED, control_entries, initial_control, with_table
+from tillhouse.sources.stored import KeyedTable
 
 NIGHT = utc(2026, 7, 1, 2)
 BEFORE, AFTER = NIGHT - HOUR, NIGHT + HOUR
@@ -101,7 +103,7 @@ def test_a_night_that_stops_between_merges_is_completed_by_its_retry(shop, csv_f
         raise OSError("made to stop")
 
     with monkeypatch.context() as patched, pytest.raises(OSError):
-        patched.setattr(silver, "merge_insert_only", stop)
+        patched.setattr(KeyedTable, "insert", stop)
         lake.silver(ORDER_ITEMS.name).replace(frame(lake.spark, ORDER_ITEMS.columns, [item(7, 1)]))
         nightly.run_nightly(shop, csv_folder, lake, NIGHT)
     assert values_of(lake.read_silver()["orders"], "order_id") == [1]
@@ -120,6 +122,55 @@ def test_a_night_that_stops_between_merges_is_completed_by_its_retry(shop, csv_f
     ]
 
 
+def test_nights_that_refresh_the_fact_leave_what_a_rebuild_would(shop, csv_folder, lake):
+    fact = lake.mart("fact_sales")
+
+    def night(number: int) -> int:
+        nightly.run_nightly(shop, csv_folder, lake, NIGHT + number * DAY, refresh_fact=True)
+        assert rows_of(lake.spark.table("gold_fact_sales")) == rows_of(gold.mart("fact_sales", lake.read_silver()))
+        return fact.last_replaced()
+
+    first_build = night(0)
+    # This night moves the watermarks and then stops before it reaches the star schema.
+    shop.tables["orders"] = [order(1, "Shipped", AFTER), order(2, "Placed", AFTER)]
+    nightly.sync_silver(shop, csv_folder, lake, NIGHT + DAY)
+    shop.tables["order_items"] = [item(2, 2, 1, AFTER + DAY)]
+    assert night(3) == first_build
+    assert rows_of(fact.read(), "order_item_id", "status") == [(1, "Shipped"), (2, "Placed")]
+
+
+def test_the_fact_is_rebuilt_once_its_prices_change_or_silver_is_replaced(shop, csv_folder, lake):
+    def maintained() -> list[tuple]:
+        maintain_fact_sales(lake, NIGHT.date() + DAY)
+        return rows_of(lake.mart("fact_sales").read(), "status", "supplier_cost")
+
+    nightly.sync_silver(shop, csv_folder, lake, NIGHT)
+    assert maintained() == maintained() == [("Placed", 4)]
+    price_list = Path(csv_folder, "supplier_price_list.csv")
+    price_list.write_text(price_list.read_text().replace("Acme,4", "Acme,5"))
+    silver.load_flat_file(lake, FLAT_FILES["supplier_price_list"], csv_folder)
+    assert maintained() == [("Placed", 5)]
+    lake.silver(ORDERS.name).replace(frame(lake.spark, ORDERS.columns, [order(1, "Returned")]))
+    assert maintained() == [("Returned", 5)]
+
+
+def test_a_snapshot_backfills_the_rows_that_watermarks_miss(shop, csv_folder, lake):
+    shop.tables["orders"].append(order(2, "Placed", None))
+    nightly.sync_silver(shop, csv_folder, lake, NIGHT)
+    ingest.copy_table(shop, lake, ORDERS.name, NIGHT.date() + DAY)
+    nightly.reload_day(lake, csv_folder, NIGHT.date() + DAY)
+    assert values_of(lake.read_silver()["orders"], "order_id") == [1, 2]
+    assert values_of(lake.read_silver()["customers"], "customer_id") == [1, 2]
+
+
+def test_a_dimension_that_is_switched_to_incremental_loads_keeps_its_unchanged_rows(shop, csv_folder, lake):
+    nightly.sync_silver(shop, csv_folder, lake, NIGHT)
+    lake.control.replace(with_table(lake.control.read(), "customers", "shop", "updated_at"))
+    shop.tables["customers"][0] = (1, "Ana", "ana@example.org", "faro", SALE_DAY, AFTER)
+    nightly.sync_silver(shop, csv_folder, lake, NIGHT + DAY)
+    assert rows_of(lake.read_silver()["customers"], "customer_id", "city") == [(1, "Faro"), (2, None)]
+
+
 def test_a_failed_copy_stops_the_night_before_silver(shop, csv_folder, lake):
     shop.down = {"payments"}
     with pytest.raises(nightly.CopyFailed, match="payments"):

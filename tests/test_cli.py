@@ -2,9 +2,11 @@
 
 import pytest
 
-from tests.support import event, messages, values_of
+from tests.support import event, frame, messages, values_of
 from tillhouse.cli import main
+from tillhouse.model import PRODUCTS
 from tillhouse.queries.dataset import Dataset
+from tillhouse.streaming.events import PLACED
 
 
 @pytest.fixture
@@ -32,6 +34,10 @@ def test_the_batch_commands(spark, run, lake, odd_shop):
     run("rebuild-orders", *root)
     orders = lake.silver("orders").folder.path
     assert run("superseded", orders) == f"{orders}/table_version=1\n"
+    assert "duplicate_keys" in run("silver", *root, "--csv", csv_folder, "--at", "2026-07-02")
+    assert "stg_orders" in run("build", *root, "--target", "trial")
+    assert "relationships" in run("check", *root, "--target", "trial")
+    assert "refunded_at" in run("onboard", "refunds", *root, "--watermark-column", "refunded_at")
 
 
 def test_the_stream_commands(spark, run, folder, store):
@@ -43,6 +49,26 @@ def test_the_stream_commands(spark, run, folder, store):
     assert "recovered_orders" in run("repair", *root)
 
 
+def test_the_live_table_commands(spark, run, folder, lake, store):
+    root, inbox, outbox = ("--events", store.root.path), (folder / "inbox").path, (folder / "outbox").path
+    lake.silver(PRODUCTS.name).replace(frame(spark, PRODUCTS.columns, [(77, "Kite", "Toys")]))
+    assert "stage" in run("order-states", *root)
+    unpaid = event("unpaid", "10:00", PLACED, order_id=2, product_id=77, city="Porto")
+    later = [event("placed", "11:00", PLACED), event("paid", "11:00", product_id=77)]
+    messages(spark, unpaid, *later, "ping").write.parquet(inbox)
+    run("stream", *root, "--inbox", inbox)
+
+    assert "no_event_id" in run("validate", *root)
+    assert "Porto" in run("arrivals", *root)
+    assert "|unpaid " in run("match-payments", *root)
+    assert "payment_received" in run("order-states", *root)
+    assert "Toys" in run("category-revenue", *root, "--lake", lake.root.path)
+    assert "|77 " in run("most-ordered", *root)
+    for _ in range(2):
+        run("publish", *root, "--outbox", outbox, "--checkpoint", (folder / "sent").path)
+    assert spark.read.parquet(outbox).count() == 3
+
+
 def test_named_queries_are_listed_and_written(spark, run, odd_shop, tmp_path):
     assert "top_products: The ten products with the most revenue." in run("list")
     run("--output", tmp_path / "result", "query", "bronze_preview", "--data", odd_shop)

@@ -8,15 +8,16 @@ from itertools import accumulate as running_sums
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import frame, rows_of, settings, values_of
+from tests.support import frame, planned, rows_of, settings, values_of
 from tillhouse.operators.checks import NOT_NULL, RELATIONSHIPS, UNIQUE, Check, null_violations, run_checks
 from tillhouse.operators.frames import MappedColumn, map_columns
 from tillhouse.operators.heavy_hitters import shrink_counts
-from tillhouse.operators.joins import has_crowded_key, lookup, lookup_as_of, lookup_crowded
-from tillhouse.operators.profile import key_profile, null_profile, preview
+from tillhouse.operators.joins import has_crowded_key, lookup, lookup_as_of, lookup_crowded, rows_with_keys
+from tillhouse.operators.profile import fingerprint, key_profile, null_profile, preview
 from tillhouse.operators.ranking import accumulate, top_n, top_n_per_group
 from tillhouse.operators.rescue import apply_schema, recover_integers
 from tillhouse.operators.validity import rejected_rows, valid_rows
+from tillhouse.sources.scratch import materialize
 
 
 @pytest.fixture
@@ -38,6 +39,18 @@ def test_a_crowded_lookup_is_a_left_join(sides):
     assert not has_crowded_key(right, "id", limit=3)
 
 
+@pytest.mark.parametrize("keys", [[], [None], [5], [5, 5, 7, 900, None], [-(2**63), 6, 2**63 - 1]])
+def test_rows_are_found_by_their_keys_however_far_apart(spark, keys):
+    stored = [None, -(2**63), 5, 5, 6, 7, 8, 2**63 - 1]
+    rows, wanted = (frame(spark, "id bigint", [(key,) for key in values]) for values in (stored, keys))
+    assert values_of(rows_with_keys(rows, wanted, "id"), "id") == [key for key in stored[1:] if key in keys]
+
+
+def test_the_span_of_the_wanted_keys_reaches_the_scan(spark):
+    found = rows_with_keys(materialize(spark.range(1000)), spark.range(990, 991), "id")
+    assert "GreaterThanOrEqual(id,990)" in planned(found)
+
+
 def test_an_as_of_lookup_takes_the_entry_in_force(spark):
     history = frame(spark, "id int, since int, price int", [(1, 10, 100), (1, 20, None), (1, None, 1), (2, 5, 50)])
     rows = frame(spark, "id int, day int", [(1, 9), (1, 10), (1, 10), (1, 19), (1, 25), (1, None), (3, 30)])
@@ -112,6 +125,13 @@ def test_profiles_count_null_keys_as_duplicates_and_cope_with_no_rows(spark):
     assert rows_of(null_profile(keys.limit(0), ["id"])) == [("id", 0, 0)]
 
 
+def test_a_fingerprint_ignores_order_but_not_repeats_or_the_place_of_a_null(spark):
+    tables = [[], [(1, None)], [(None, 1)], [(1, None)] * 2, [(1, None), (2, 3)], [(2, 3), (1, None)]]
+    *different, reordered = (fingerprint(frame(spark, "a int, b int", rows)) for rows in tables)
+    assert len(set(different)) == len(different)
+    assert reordered == different[-1]
+
+
 def test_a_preview_shows_stored_rows_under_their_label(spark):
     rows = frame(spark, "id int", [(number,) for number in range(9)])
     shown = rows_of(preview(rows, "orders"))

@@ -48,7 +48,7 @@ def test_the_watermark_reaches_the_scan(plan_of):
 
 def test_cleaning_parses_once_and_collapses_copies_before_its_only_shuffle(plan_of):
     plan = plan_of("silver_order_items")
-    assert (plan.count("from_json"), plan.count("Exchange")) == (1, 1)
+    assert (plan.count("json_tuple"), plan.count("Exchange")) == (1, 1)
     assert plan.index("Exchange") < plan.index("partial_max")
     assert "GreaterThanOrEqual(item_price" in plan
 
@@ -63,3 +63,10 @@ def test_top_rows_are_cut_in_every_task(plan_of):
     assert "TakeOrderedAndProject" in plan_of("top_products")
     assert re.search("WindowGroupLimit.*Partial", plan_of("top_products_per_city"))
     assert "CollectLimit" in plan_of("bronze_preview")
+
+
+def test_the_status_history_reads_the_landed_orders_once(spark, odd_shop):
+    history = all_queries()["order_status_history"](spark, str(odd_shop))
+    history.collect()
+    final_plan = planned(history).partition("Initial Plan")[0]
+    assert final_plan.count("FileScan") == 1

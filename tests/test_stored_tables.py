@@ -56,6 +56,28 @@ def test_a_merge_rewrites_only_the_key_ranges_it_touches(spark, folder):
     assert values_of(reopened.read_near(frame(spark, ROW, [(19, 0)])), "id") == [11, 12]
 
 
+def test_an_insert_writes_only_new_rows_until_a_range_has_too_many_folders(spark, folder, monkeypatch):
+    monkeypatch.setattr(KeyedTable, "MAX_FOLDERS_PER_RANGE", 2)
+    table = KeyedTable(folder, "id")
+    table.insert(frame(spark, ROW, [(1, 1), (2, 1)]))
+    first_files = set(table.read().inputFiles())
+    table.insert(frame(spark, ROW, [(2, 9), (3, 1)]))
+    assert rows_of(spark.read.parquet(*set(table.read().inputFiles()) - first_files)) == [(3, 1)]
+
+    table.insert(frame(spark, ROW, [(3, 9), (4, 1)]))
+    assert rows_of(table.read()) == [(1, 1), (2, 1), (3, 1), (4, 1)]
+    assert len({Path(path).parent for path in table.read().inputFiles()}) == 1
+    assert table.last_replaced() == 1
+
+
+def test_a_merge_across_many_ranges_writes_few_files_for_each(spark, folder):
+    table, rows = KeyedTable(folder, "id", range_width=100), frame(spark, ROW, [(key, 1) for key in range(800)])
+    table.replace(rows)
+    table.merge(rows, lambda stored, incoming: incoming.repartition(50))
+    assert table.read().count() == 800
+    assert len(table.read().inputFiles()) <= 8 * KeyedTable.WRITERS_PER_RANGE
+
+
 def test_landing_a_day_again_replaces_that_day_only(spark, folder):
     table, rows = BronzeTable(folder), frame(spark, ROW, [(1, 1), (1, 1)])
     assert [table.land(rows, day) for day in (MONDAY, TUESDAY, TUESDAY)] == [2, 2, 2]

@@ -16,6 +16,8 @@ from tillhouse.sources.broker import FolderFeed
 from tillhouse.sources.stored import KeyedTable
 from tillhouse.streaming import hops, live, monitoring, upkeep
 from tillhouse.streaming.events import EVENT_COLUMNS, PAID, PLACED, SHIPPED, encode_events, parse_events
+from tillhouse.streaming.tables import await_all
+from tillhouse.streaming.windows import REVENUE_COLUMNS
 
 
 @pytest.fixture(autouse=True)
@@ -124,6 +126,22 @@ def test_running_hops_pick_up_messages_as_they_arrive(feed, send, store):
     assert not any(query.isActive for query in queries)
 
 
+def test_a_query_that_fails_stops_those_that_run_beside_it(feed, send, store):
+    send(*payments("10:00"))
+    healthy = hops.start_bronze(feed, store, every=SECOND)
+    broken = store.valid_events.append(parse_events(feed.read()).where(F.raise_error("made to fail").isNull()), SECOND)
+    with pytest.raises(StreamingQueryException, match="made to fail"):
+        await_all([healthy, broken])
+    assert not healthy.isActive
+
+
+def test_a_payment_that_no_window_counted_is_unexplained(spark):
+    events = parse_events(messages(spark, *payments("10:00", "10:01", "10:05")))
+    windows = frame(spark, REVENUE_COLUMNS, [(at("10:00"), at("10:05"), 1, 1.0)])
+    assert rows_of(monitoring.reconcile_windows(events, windows)) == [(at("10:00").date(), 3, 1, 1, 1)]
+    assert rows_of(monitoring.reconcile_windows(events, windows.limit(0))) == [(at("10:00").date(), 3, 0, 3, 0)]
+
+
 def test_every_message_lands_in_exactly_one_of_valid_and_quarantine(feed, send, store):
     first = ["ping", event("a", None), event("b", "10:00", "refund"), event("ok", "10:00")]
     second = [event("c", "10:00", order_id=None), event("d", "10:00", order_amount=-1), event("ok", "10:00"), "ping"]

@@ -1,205 +1,30 @@
-"""The commands that a scheduler or an operator runs. Each is one Spark application, and safe to run again.
-
-Credentials never appear among the arguments: the database and the broker are named in Spark settings.
-"""
+"""Run the shop's batch and streaming jobs. Each command is one Spark application, and safe to run again."""
 
 import logging
 from argparse import ArgumentParser, Namespace
-from collections.abc import Callable, Sequence
-from datetime import date, datetime, timedelta, timezone
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from tillhouse.model import CALENDAR, ENTITIES, ORDERS, Period
-from tillhouse.plans import dashboard, gold, history, ingest, nightly, quality, reconciliation, silver
-from tillhouse.queries.catalogue import all_queries
+from tillhouse.commands import batch, named, stream
+from tillhouse.plans.nightly import CopyFailed
+from tillhouse.plans.quality import ReleaseBlocked
 from tillhouse.session import build_session
-from tillhouse.sources.audit import run_history
-from tillhouse.sources.broker import Feed, FolderFeed, KafkaFeed
-from tillhouse.sources.control import initial_control
-from tillhouse.sources.databases import FolderSource, JdbcSource, Source
-from tillhouse.sources.files import Folder
-from tillhouse.sources.lakehouse import GOLD, Lakehouse
-from tillhouse.sources.stored import StoredTable
-from tillhouse.streaming import hops, monitoring, upkeep, windows
-from tillhouse.streaming.store import EventStore
+from tillhouse.streaming.monitoring import StaleStream
 
 logger = logging.getLogger(__name__)
 
-Command = Callable[[SparkSession, Namespace], DataFrame | None]
-
-
-def _lake(spark: SparkSession, options: Namespace) -> Lakehouse:
-    return Lakehouse(Folder(spark, options.lake))
-
-
-def _store(spark: SparkSession, options: Namespace) -> EventStore:
-    return EventStore(Folder(spark, options.events))
-
-
-def _source(spark: SparkSession, options: Namespace) -> Source:
-    return FolderSource(spark, options.exports) if options.exports else JdbcSource.from_settings(spark)
-
-
-def _feed(spark: SparkSession, options: Namespace) -> Feed:
-    return FolderFeed(spark, options.inbox) if options.inbox else KafkaFeed.from_settings(spark)
-
-
-def _init(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Create the control table of a new lakehouse. One that exists is left as it is."""
-    control = _lake(spark, options).control
-    if not control.exists():
-        control.replace(initial_control(spark, options.source_schema))
-    return control.read()
-
-
-def _nightly(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Land, clean and merge the night's rows, then rebuild and check the star schema."""
-    source, lake = _source(spark, options), _lake(spark, options)
-    return nightly.run_nightly(source, options.csv, lake, options.at, Period(*options.calendar))
-
-
-def _snapshot(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Land a full copy of all five tables, leaving the watermarks alone."""
-    source, lake = _source(spark, options), _lake(spark, options)
-    return ingest.take_snapshot(source, lake, ingest.load_date(options.at), options.source_schema)
-
-
-def _quarantine(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Set aside the landed rows that cleaning rejects, and count them by reason."""
-    lake = _lake(spark, options)
-    rejects = silver.quarantine_rejects(lake, {name: lake.bronze(name).read() for name in ENTITIES})
-    return rejects.groupBy("table_name", "failed_column", "reason").count()
-
-
-def _drift(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Count the Silver rows that a full reload of the source would add, remove or change."""
-    return reconciliation.silver_drift(_source(spark, options), _lake(spark, options))
-
-
-def _rebuild_orders(spark: SparkSession, options: Namespace) -> None:
-    """Replace Silver orders by a replay of every load in Bronze."""
-    lake = _lake(spark, options)
-    history.rebuild_orders(lake, lake.bronze(ORDERS.name).read())
-
-
-def _gate(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Build the star schema under the ci target, and fail if any check does."""
-    lake = _lake(spark, options)
-    return quality.release_gate(lake, lake.read_silver(), Period(*options.calendar))
-
-
-def _dashboard(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Refresh the figures of the executive dashboard."""
-    return dashboard.refresh_dashboard(_lake(spark, options), calendar=Period(*options.calendar))
-
-
-def _runs(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Show how each logged run ended, newest first."""
-    return run_history(_lake(spark, options).audit.read()).orderBy("started_at", ascending=False)
-
-
-def _sql(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Run Spark SQL over the models, which are named like gold_fact_sales."""
-    gold.open_star(_lake(spark, options), options.target)
-    return spark.sql(options.statement)
-
-
-def _stream(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Take order messages through Bronze, Silver and Gold, and show the newest revenue windows."""
-    feed, store = _feed(spark, options), _store(spark, options)
-    if options.every is None:
-        hops.run_hops(feed, store, options.forget_ids)
-    else:
-        spark.streams.resetTerminated()
-        with hops.running_hops(feed, store, timedelta(seconds=options.every), options.forget_ids):
-            spark.streams.awaitAnyTermination()
-    return windows.latest_windows(store.gold.read())
-
-
-def _hourly(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Fail unless events are fresh; otherwise compact the event tables and rebuild the daily summary."""
-    return upkeep.run_hourly(_store(spark, options), options.at)
-
-
-def _repair(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Correct the revenue windows from which the stream dropped late payments."""
-    return upkeep.repair_late_windows(_store(spark, options))
-
-
-def _superseded(spark: SparkSession, options: Namespace) -> None:
-    """List the folders of a table that hold only replaced rows, for your retention tooling to expire."""
-    for folder in StoredTable(Folder(spark, options.table)).superseded_folders():
-        print(folder.path)
-
-
-def _query(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Run one named query over an export of the raw inputs."""
-    return all_queries()[options.name](spark, options.data)
-
-
-def _list(spark: SparkSession, options: Namespace) -> None:
-    """List the named queries."""
-    for name, query in all_queries().items():
-        print(f"{name}: {query.__doc__.splitlines()[0]}")
-
-
-def _instant(text: str) -> datetime:
-    instant = datetime.fromisoformat(text)
-    return instant if instant.tzinfo else instant.replace(tzinfo=timezone.utc)
-
 
 def _parser() -> ArgumentParser:
-    arguments = {
-        "--lake": dict(required=True, help="root folder of the batch tables"),
-        "--events": dict(required=True, help="root folder of the streaming tables"),
-        "--exports": dict(help="folder of raw_<table>.parquet exports to read instead of the database"),
-        "--inbox": dict(help="folder of message files to read instead of the broker"),
-        "--csv": dict(required=True, help="folder that holds marketing_spend.csv and supplier_price_list.csv"),
-        "--source-schema": dict(default="dbo", help="database schema of the source tables (default: dbo)"),
-        "--at": dict(type=_instant, default=datetime.now(timezone.utc), help="ISO time of the run (default: now)"),
-        "--calendar": dict(
-            nargs=2,
-            type=date.fromisoformat,
-            default=(CALENDAR.first, CALENDAR.last),
-            metavar=("FIRST", "LAST"),
-            help=f"days of the date dimension (default: {CALENDAR.first} {CALENDAR.last})",
-        ),
-        "--target": dict(default=GOLD, help="the build to read, such as gold or ci (default: gold)"),
-        "--every": dict(type=float, metavar="SECONDS", help="keep running, with a batch at this interval"),
-        "--forget-ids": dict(action="store_true", help="bound the state by forgetting old event ids"),
-        "--data": dict(required=True, help="folder with one <name>.parquet for each raw input"),
-        "name": dict(choices=all_queries(), metavar="NAME", help="one of the names that 'list' prints"),
-        "statement": dict(help="a Spark SQL query"),
-        "table": dict(help="folder of a stored table"),
-    }
-    commands: dict[str, tuple[Command, list[str]]] = {
-        "init": (_init, ["--lake", "--source-schema"]),
-        "nightly": (_nightly, ["--lake", "--exports", "--csv", "--at", "--calendar"]),
-        "snapshot": (_snapshot, ["--lake", "--exports", "--source-schema", "--at"]),
-        "quarantine": (_quarantine, ["--lake"]),
-        "drift": (_drift, ["--lake", "--exports"]),
-        "rebuild-orders": (_rebuild_orders, ["--lake"]),
-        "gate": (_gate, ["--lake", "--calendar"]),
-        "dashboard": (_dashboard, ["--lake", "--calendar"]),
-        "runs": (_runs, ["--lake"]),
-        "sql": (_sql, ["statement", "--lake", "--target"]),
-        "stream": (_stream, ["--events", "--inbox", "--every", "--forget-ids"]),
-        "hourly": (_hourly, ["--events", "--at"]),
-        "repair": (_repair, ["--events"]),
-        "superseded": (_superseded, ["table"]),
-        "query": (_query, ["name", "--data"]),
-        "list": (_list, []),
-    }
     parser = ArgumentParser(prog="tillhouse", description=__doc__)
     parser.add_argument("--output", help="write the whole result as Parquet to this new folder")
     parser.add_argument("--rows", type=int, default=50, help="how many rows of the result to show (default: 50)")
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
-    for name, (command, taken) in commands.items():
-        subparser = subparsers.add_parser(name, help=command.__doc__, description=command.__doc__)
-        subparser.set_defaults(command=command)
-        for argument in taken:
-            subparser.add_argument(argument, **arguments[argument])
+    for name, command in (batch.COMMANDS | stream.COMMANDS | named.COMMANDS).items():
+        subparser = subparsers.add_parser(name, help=command.run.__doc__, description=command.run.__doc__)
+        subparser.set_defaults(run=command.run)
+        for option in command.options:
+            subparser.add_argument(option.name, **option.details)
     return parser
 
 
@@ -216,9 +41,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status: 1 if a gate stopped it or a source could not be copied."""
     options = _parser().parse_args(arguments)
     try:
-        _present(options.command(build_session(), options), options)
-    except (quality.ReleaseBlocked, monitoring.StaleStream, nightly.CopyFailed) as stop:
-        if isinstance(stop, quality.ReleaseBlocked):
+        _present(options.run(build_session(), options), options)
+    except (ReleaseBlocked, StaleStream, CopyFailed) as stop:
+        if isinstance(stop, ReleaseBlocked):
             _present(stop.report, options)
         logger.error("%s", stop)
         return 1

@@ -1,6 +1,13 @@
-"""Strict reading of JSON objects held in text columns."""
+"""Strict reading of JSON objects held in text columns.
 
-from collections.abc import Mapping
+Spark's JSON functions stop at the end of the first value and overlook whatever follows it. Text is therefore read as
+the first member of an envelope, whose second member is only reached if nothing was left over.
+
+Both readers are generators of one row. Filters cannot be pushed through a generator, so a text is parsed once instead
+of once for every condition on its members.
+"""
+
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,20 +17,25 @@ from tillhouse.model import ddl
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def parse_object(text: Column, members: Mapping[str, str]) -> Column:
-    """Parse text as one JSON object. Select the result under a name, then pass that column to ``member``.
+def _enveloped(text: Column) -> Column:
+    return F.concat(F.lit('{"object":'), text, F.lit(',"complete":true}'))
 
-    ``from_json`` stops at the end of the first value and overlooks whatever follows it. The text is therefore read
-    as the first member of an envelope whose second member is only reached if nothing was left over.
 
-    The result comes out of a one-row generator. Filters cannot be pushed through that, so the text is parsed once
-    instead of once for every condition on its members.
-    """
-    envelope = F.concat(F.lit('{"object":'), text, F.lit(',"complete":true}'))
-    parsed = F.from_json(envelope, f"object struct<{ddl(members)}>, complete boolean", _STANDARD_JSON)
+def parse_object(text: Column, members: Mapping[str, str]) -> Column:
+    """Parse text as one object with typed members. Select the result under a name, and pass that to ``member``."""
+    parsed = F.from_json(_enveloped(text), f"object struct<{ddl(members)}>, complete boolean", _STANDARD_JSON)
     return F.explode(F.array(parsed))
 
 
 def member(parsed: Column, name: str) -> Column:
     """A member of a parsed object; null if it is absent or mistyped, or if the text was malformed."""
     return F.when(parsed["complete"], parsed["object"][name])
+
+
+def member_texts(text: Column, names: Sequence[str]) -> Column:
+    """One text column for each named member of an object; all null if the text is malformed.
+
+    Unlike ``parse_object`` this stays in generated code, so the rows that have no text cost next to nothing.
+    """
+    well_formed = F.try_variant_get(F.try_parse_json(_enveloped(text)), "$.complete", "boolean")
+    return F.json_tuple(F.when(well_formed, text), *names)

@@ -24,8 +24,10 @@ def value_runs(versions: DataFrame, key: str, time: str, value: str, slice_lengt
     inside = Window.partitionBy(key, "slice").orderBy(time)
     whole_slice = inside.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     differs = (F.row_number().over(inside) == 1) | ~F.col(value).eqNullSafe(F.lag(value).over(inside))
+    # If the slice could be null, the join below would filter just one of its sides and they would share no shuffle.
+    slice_number = F.coalesce(slot_number(time, slice_length), F.lit(0))
     starts = (
-        versions.select(key, time, value, slot_number(time, slice_length).alias("slice"))
+        versions.select(key, time, value, slice_number.alias("slice"))
         .withColumn("differs", differs)
         .where("differs")
         .withColumns({"position": F.row_number().over(inside), "next_start": F.lead(time).over(inside)})

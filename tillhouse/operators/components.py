@@ -1,9 +1,12 @@
 """Connected components by randomised contraction.
 
 Every node joins whichever of itself and its neighbours has the lowest hash, and the edges are rewritten between the
-nodes so chosen. A fresh hash in each step shrinks the graph by a constant factor on average, so even a long chain
-takes a logarithmic number of steps (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
-Neighbourhoods are only ever aggregated, so a node with very many edges needs no more memory than any other.
+nodes so chosen. A fresh hash shrinks the graph by a constant factor on average, so even a long chain takes a
+logarithmic number of steps (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
+
+Each hash is used for two steps. In the first a hub takes the lowest hash around it, and in the second all its
+neighbours therefore join it, where a fresh hash would only halve them. Neighbourhoods are only ever aggregated, so a
+hub needs no more memory than any other node.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -24,7 +27,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     steps = []
     while remaining:
-        leaders = materialize(_choose_leaders(graph, seed=len(steps)))
+        leaders = materialize(_choose_leaders(graph, seed=len(steps) // 2))
         steps.append(leaders)
         one_end_moved = lookup(graph, leaders, ["node"], "inner").select(
             F.col("neighbour").alias("node"), F.col("leader").alias("moved")

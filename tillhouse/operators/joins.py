@@ -1,11 +1,14 @@
 """Joins in which one key may hold a large share of the rows."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 CROWDED_KEY = 1000
+_KEY_SPANS = 32
 
 
 def lookup(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -39,6 +42,21 @@ def lookup_crowded(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
     return lookup(rows, other, [key], "inner").unionByName(unmatched, allowMissingColumns=True)
 
 
+def rows_with_keys(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows of a large table whose whole-number ``key`` occurs in a much smaller one.
+
+    The wanted keys are first covered by a few spans. As a filter these reach the scan, so files of older keys are
+    skipped and the join shuffles only what is left.
+    """
+    lowest, highest = wanted.agg(F.min(key), F.max(key)).first()
+    if lowest is None:
+        return rows.where(F.lit(False))
+    span = F.call_function("div", F.col(key), F.lit((highest - lowest) // _KEY_SPANS + 1))
+    spans = wanted.dropna(subset=key).groupBy(span).agg(F.min(key), F.max(key)).collect()
+    covered = rows.where(reduce(or_, (F.col(key).between(first, last) for _, first, last in spans)))
+    return lookup(covered, wanted.select(key), [key], "left_semi")
+
+
 def lookup_as_of(rows: DataFrame, history: DataFrame, key: str, day: str, valid_from: str) -> DataFrame:
     """Attach to every row the entry of ``history`` for its key that was in force on its ``day``, or nulls.
 

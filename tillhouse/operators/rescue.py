@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.json_text import member, parse_object
+from tillhouse.functions.json_text import member_texts
 from tillhouse.functions.text import empty_as_null, parse_cell, parse_strictly
 from tillhouse.model import RESCUED_DATA
 
@@ -45,9 +45,10 @@ def recover_integers(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """
     if RESCUED_DATA not in rows.columns:
         return rows
-    parsed = rows.withColumn("_rescued", parse_object(F.col(RESCUED_DATA), dict.fromkeys(columns, "string")))
+    texts = {name: f"_rescued_{name}" for name in columns}
+    parsed = rows.select("*", member_texts(F.col(RESCUED_DATA), columns).alias(*texts.values()))
     recovered = {
-        name: F.coalesce(parse_strictly(member(F.col("_rescued"), name), "bigint"), F.col(name).try_cast("bigint"))
-        for name in columns
+        name: F.coalesce(parse_strictly(F.col(text), "bigint"), F.col(name).try_cast("bigint"))
+        for name, text in texts.items()
     }
-    return parsed.withColumns(recovered).drop("_rescued")
+    return parsed.withColumns(recovered).drop(*texts.values())

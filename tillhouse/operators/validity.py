@@ -13,9 +13,14 @@ def _passes(name: str, minimum: Mapping[str, int]) -> Column:
     return filled & (F.col(name) >= minimum[name]) if name in minimum else filled
 
 
+def is_valid(required: Sequence[str], minimum: Mapping[str, int]) -> Column:
+    """Whether every required column is filled and reaches its minimum, if it has one."""
+    return reduce(and_, (_passes(name, minimum) for name in required))
+
+
 def valid_rows(rows: DataFrame, required: Sequence[str], minimum: Mapping[str, int]) -> DataFrame:
-    """The rows in which every required column is filled and reaches its minimum, if it has one."""
-    return rows.where(reduce(and_, (_passes(name, minimum) for name in required)))
+    """The rows that meet all the rules."""
+    return rows.where(is_valid(required, minimum))
 
 
 def rejected_rows(rows: DataFrame, required: Sequence[str], minimum: Mapping[str, int]) -> DataFrame:

@@ -29,9 +29,14 @@ def merge_newer(stored: DataFrame, incoming: DataFrame, key: str, version: str)
     return old.join(new, key, "full").select(chosen.alias("_row")).select("_row.*")
 
 
+def unseen_rows(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
+    """The incoming rows whose key is not stored yet. Of the stored rows only the key is read."""
+    return incoming.join(stored, key, "left_anti").select(*stored.columns)
+
+
 def merge_insert_only(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
     """Add the incoming rows whose key is not stored yet. No stored row changes."""
-    return stored.unionByName(incoming.join(stored, key, "left_anti"))
+    return stored.unionByName(unseen_rows(stored, incoming, key))
 
 
 def merge_latest(stored: DataFrame, incoming: DataFrame, key: str, version: str) -> DataFrame:

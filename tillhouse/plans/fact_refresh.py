@@ -1,31 +1,62 @@
 """Bring the stored sales fact up to date by recomputing only the lines that new loads can have changed."""
 
+from datetime import date
+from typing import Any
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import TOTAL
-from tillhouse.model import ORDER_ITEMS, ORDERS
+from tillhouse.model import INGEST_DATE, ORDER_ITEMS, ORDERS, SUPPLIER_PRICES, Entity
 from tillhouse.operators.changes import DELETED, INSERTED, UPDATED
 from tillhouse.operators.frames import labelled
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import rows_with_keys
+from tillhouse.operators.profile import fingerprint
 from tillhouse.plans.gold import fact_sales
+from tillhouse.plans.silver import recover
 from tillhouse.sources.lakehouse import Lakehouse
 from tillhouse.sources.scratch import materialize
 
 _ITEM = ORDER_ITEMS.key
 
 
+def maintain_fact_sales(lake: Lakehouse, day: date) -> None:
+    """Make the stored fact agree with Silver after the load of ``day``: by a refresh if that is safe, else in full.
+
+    The fact notes what it rests on and from which day on loads may be missing from it, so a refresh also catches up
+    on nights that stopped early. It is rebuilt if the supplier costs changed or a Silver table was replaced whole.
+    """
+    fact, silver = lake.mart("fact_sales"), lake.read_silver()
+    items, orders, prices = (silver[table.name] for table in (ORDER_ITEMS, ORDERS, SUPPLIER_PRICES))
+    basis = {
+        "costs": fingerprint(prices.select("product_id", "supplier_cost")),
+        **{entity.name: lake.silver(entity.name).last_replaced() for entity in (ORDER_ITEMS, ORDERS)},
+    }
+    noted, notes = fact.notes(), {"basis": basis, "open_from": day.isoformat()}
+    if noted.get("basis") == basis:
+        since = min(day, date.fromisoformat(noted["open_from"]))
+        loaded = (_landed_keys(lake, entity, since) for entity in (ORDER_ITEMS, ORDERS))
+        refresh_fact_sales(lake, *loaded, prices, **notes)
+    else:
+        fact.replace(fact_sales(items, orders, prices), **notes)
+
+
+def _landed_keys(lake: Lakehouse, entity: Entity, since: date) -> DataFrame:
+    landed = lake.bronze(entity.name).read().where(F.col(INGEST_DATE) >= since)
+    return materialize(recover(entity, landed).select(entity.key).dropna().distinct())
+
+
 def refresh_fact_sales(
-    lake: Lakehouse, loaded_items: DataFrame, loaded_orders: DataFrame, prices: DataFrame
+    lake: Lakehouse, loaded_items: DataFrame, loaded_orders: DataFrame, prices: DataFrame, **notes: Any
 ) -> DataFrame:
     """Apply new loads to the stored fact and return the lines that changed. Repeating it changes nothing.
 
-    The loads must already be merged into Silver; only their keys are used here. ``prices`` is the list that the fact
-    was built with: a new price list calls for a full rebuild.
+    The loads must already be merged into Silver; only their keys are used here, one row for each. ``prices`` is the
+    list that the fact was built with: a new price list calls for a full rebuild.
     """
     items, orders, fact = lake.silver(ORDER_ITEMS.name), lake.silver(ORDERS.name), lake.mart("fact_sales")
     changed_themselves = items.read_near(loaded_items).join(loaded_items.select(_ITEM), _ITEM, "left_semi")
-    in_changed_orders = lookup(items.read(), loaded_orders.select(ORDERS.key), [ORDERS.key], "left_semi")
+    in_changed_orders = rows_with_keys(items.read(), loaded_orders, ORDERS.key)
     affected = materialize(changed_themselves.unionByName(in_changed_orders).distinct())
 
     old = fact.read_near(affected).join(affected, _ITEM, "left_semi")
@@ -35,7 +66,7 @@ def refresh_fact_sales(
     def apply(stored: DataFrame, changed: DataFrame) -> DataFrame:
         return stored.join(changed, _ITEM, "left_anti").unionByName(new.join(changed, _ITEM, "left_semi"))
 
-    fact.merge(changes, apply)
+    fact.merge(changes, apply, **notes)
     return changes
 
 

@@ -1,6 +1,6 @@
 """The star schema: staging views, the enriched sales view, three dimensions and two facts."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -165,23 +165,31 @@ def views(silver: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     return {**{f"stg_{name}": rows for name, rows in staged.items()}, "sales_enriched": sales}
 
 
-def marts(silver: Mapping[str, DataFrame], calendar: Period = CALENDAR) -> dict[str, DataFrame]:
-    """The three dimensions and two facts, not yet stored."""
-    return {
-        "dim_customer": dim_customer(silver["customers"]),
-        "dim_product": dim_product(silver["products"], silver["supplier_price_list"]),
-        "dim_date": dim_date(silver["orders"].sparkSession, calendar),
-        "fact_sales": fact_sales(silver["order_items"], silver["orders"], silver["supplier_price_list"]),
-        "fact_marketing_spend": fact_marketing_spend(silver["marketing_spend"]),
-    }
+def mart(name: str, silver: Mapping[str, DataFrame], calendar: Period = CALENDAR) -> DataFrame:
+    """One of the three dimensions and two facts, not yet stored."""
+    match name:
+        case "dim_customer":
+            return dim_customer(silver["customers"])
+        case "dim_product":
+            return dim_product(silver["products"], silver["supplier_price_list"])
+        case "dim_date":
+            return dim_date(silver["orders"].sparkSession, calendar)
+        case "fact_sales":
+            return fact_sales(silver["order_items"], silver["orders"], silver["supplier_price_list"])
+        case "fact_marketing_spend":
+            return fact_marketing_spend(silver["marketing_spend"])
+    raise ValueError(f"unknown mart: {name!r}")
 
 
 def store_marts(
-    lake: Lakehouse, silver: Mapping[str, DataFrame], target: str = GOLD, calendar: Period = CALENDAR
+    lake: Lakehouse,
+    silver: Mapping[str, DataFrame],
+    target: str = GOLD,
+    calendar: Period = CALENDAR,
+    names: Collection[str] = MARTS,
 ) -> dict[str, DataFrame]:
-    """Rebuild the five marts under ``target``, side by side, and return them as stored."""
-    planned = marts(silver, calendar)
-    map_concurrently(lake.spark, lambda name: lake.mart(name, target).replace(planned[name]), MARTS)
+    """Rebuild the named marts under ``target``, side by side, and return all five as stored."""
+    map_concurrently(lake.spark, lambda name: lake.mart(name, target).replace(mart(name, silver, calendar)), names)
     return read_marts(lake, target)
 
 

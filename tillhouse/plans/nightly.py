@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,10 +11,11 @@ from tillhouse.concurrency import map_concurrently
 from tillhouse.model import CALENDAR, ENTITIES, Period
 from tillhouse.operators.frames import labelled, stack
 from tillhouse.operators.profile import table_totals
-from tillhouse.plans.gold import build_star, read_marts
+from tillhouse.plans.fact_refresh import maintain_fact_sales
+from tillhouse.plans.gold import MARTS, build_star, open_star, read_marts, store_marts
 from tillhouse.plans.ingest import Copy, land_by_control, load_date, store_watermarks
 from tillhouse.plans.quality import check_star, failed_checks
-from tillhouse.plans.silver import load_entity, load_silver
+from tillhouse.plans.silver import load_entity, load_silver, run_silver
 from tillhouse.sources.audit import Run
 from tillhouse.sources.control import ControlEntry, control_entries
 from tillhouse.sources.databases import Source
@@ -60,18 +61,45 @@ def sync_silver(source: Source, csv_folder: str, lake: Lakehouse, run_start: dat
     return sum(copy.rows_landed for copy in copies)
 
 
+def reload_day(lake: Lakehouse, csv_folder: str, day: date) -> DataFrame:
+    """Bring the rows landed on ``day`` and both CSV inputs into Silver, and return the validation of its tables.
+
+    A table of which nothing landed that day stays as it is.
+    """
+    landed = {name: lake.bronze(name).read([day]) for name in ENTITIES if lake.bronze(name).live_folders([day])}
+    incremental = {name for name, entry in control_entries(lake.control.read()).items() if entry.incremental}
+    return run_silver(lake, landed, csv_folder, changes_only=incremental)
+
+
+def refresh_star(lake: Lakehouse, day: date, calendar: Period = CALENDAR) -> dict[str, DataFrame]:
+    """Like ``build_star``, but recompute only those sales lines that the loads up to ``day`` can have changed."""
+    maintain_fact_sales(lake, day)
+    others = [name for name in MARTS if name != "fact_sales"]
+    marts = store_marts(lake, lake.read_silver(), calendar=calendar, names=others)
+    open_star(lake)
+    return marts
+
+
 def run_nightly(
-    source: Source, csv_folder: str, lake: Lakehouse, run_start: datetime, calendar: Period = CALENDAR
+    source: Source,
+    csv_folder: str,
+    lake: Lakehouse,
+    run_start: datetime,
+    calendar: Period = CALENDAR,
+    refresh_fact: bool = False,
 ) -> DataFrame:
     """Land, clean and merge the night's rows, rebuild and check the star schema, and return the check results.
 
     The run is logged as Started and then Succeeded or Failed. Failed checks are reported and do not fail it. After a
-    stop at any point, run it again.
+    stop at any point, run it again. ``refresh_fact`` gives the same tables without rebuilding the whole sales fact.
     """
 
     def work() -> int:
         rows_landed = sync_silver(source, csv_folder, lake, run_start)
-        marts = build_star(lake, lake.read_silver(), calendar=calendar)
+        if refresh_fact:
+            marts = refresh_star(lake, load_date(run_start), calendar)
+        else:
+            marts = build_star(lake, lake.read_silver(), calendar=calendar)
         if failed := failed_checks(check_star(lake, marts)):
             logger.warning("failed checks: %s", ", ".join(failed))
         return rows_landed

@@ -1,5 +1,7 @@
 """Reports over whole orders and their payments."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,6 +12,8 @@ from tillhouse.plans.selection import booked
 
 REVERSED_STATUSES = ("Cancelled", "Returned")
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+# The bands of the receivables report, each with the greatest age in days that it takes.
+AGE_BANDS = {"0-7 days": 7, "8-30 days": 30, "31-90 days": 90}
 
 
 def payment_method_mix(payments: DataFrame, orders: DataFrame) -> DataFrame:
@@ -27,6 +31,28 @@ def payment_method_mix(payments: DataFrame, orders: DataFrame) -> DataFrame:
     return mix.withColumn("month_share", ratio(F.col("amount"), F.sum("amount").over(Window.partitionBy("paid_month"))))
 
 
+def receivables(orders: DataFrame, payments: DataFrame, today: date) -> DataFrame:
+    """What customers still owe on orders that were neither cancelled nor returned, by status and age of the order.
+
+    An overpaid order owes nothing and offsets no other. One that is undated, or dated after ``today``, has no age.
+    """
+    paid = payments.groupBy("order_id").agg(F.sum("amount").alias("paid"))
+    age = F.datediff(F.lit(today), "order_date")
+    band = F.coalesce(*(F.when(age <= days, name) for name, days in AGE_BANDS.items()), F.lit("older"))
+    return (
+        booked(orders, REVERSED_STATUSES)
+        .join(paid, "order_id", "left")
+        .withColumn("owed", F.col("order_amount") - F.coalesce("paid", F.lit(0)))
+        .where(F.col("owed") > 0)
+        .groupBy("status", F.when(age >= 0, band).alias("age_band"))
+        .agg(
+            F.count("*").alias("orders"),
+            F.count_if(F.col("paid") > 0).alias("partly_paid"),
+            total("owed").alias("outstanding"),
+        )
+    )
+
+
 def order_value_quantiles(orders: DataFrame, accuracy: int = 2000) -> DataFrame:
     """Estimated median and upper percentiles of each month's order amounts.
 

@@ -12,8 +12,8 @@ from tillhouse.model import ENTITIES, FLAT_FILES, INGEST_DATE, Entity, FlatFile,
 from tillhouse.operators.frames import labelled, stack
 from tillhouse.operators.profile import duplicate_key_count, key_profile, null_profile
 from tillhouse.operators.rescue import recover_integers
-from tillhouse.operators.validity import rejected_rows, valid_rows
-from tillhouse.operators.versions import latest_per_key, merge_insert_only, merge_newer
+from tillhouse.operators.validity import is_valid, rejected_rows, valid_rows
+from tillhouse.operators.versions import latest_per_key, merge_newer
 from tillhouse.sources.csv_files import read_cells
 from tillhouse.sources.lakehouse import Lakehouse
 
@@ -46,9 +46,12 @@ def clean(entity: Entity, landed: DataFrame, per: Sequence[str] = ()) -> DataFra
 
 def clean_cells(flat_file: FlatFile, cells: DataFrame) -> DataFrame:
     """Trim and type the cells of a CSV input. An unreadable cell becomes null, and no row is dropped."""
-    return cells.select(
-        *(parse_cell(F.col(name).cast("string"), kind).alias(name) for name, kind in flat_file.columns.items())
-    )
+    found = dict(cells.dtypes)
+
+    def typed(name: str, data_type: str) -> Column:
+        return parse_cell(F.col(name), data_type) if found[name] == "string" else F.col(name).try_cast(data_type)
+
+    return cells.select(*(typed(name, data_type).alias(name) for name, data_type in flat_file.columns.items()))
 
 
 def load_entity(lake: Lakehouse, entity: Entity, landed: DataFrame, changes_only: bool = False) -> None:
@@ -58,7 +61,7 @@ def load_entity(lake: Lakehouse, entity: Entity, landed: DataFrame, changes_only
     """
     table, cleaned = lake.silver(entity.name), clean(entity, landed)
     if entity.refresh is Refresh.INSERT_ONLY:
-        table.merge(cleaned, partial(merge_insert_only, key=entity.key))
+        table.insert(cleaned)
     elif entity.refresh is Refresh.NEWER_WINS or changes_only:
         table.merge(cleaned, partial(merge_newer, key=entity.key, version=entity.version))
     else:
@@ -85,10 +88,12 @@ def load_silver(
     map_concurrently(lake.spark, load, [*landed, *FLAT_FILES])
 
 
-def run_silver(lake: Lakehouse, landed: Mapping[str, DataFrame], csv_folder: str) -> DataFrame:
+def run_silver(
+    lake: Lakehouse, landed: Mapping[str, DataFrame], csv_folder: str, changes_only: Collection[str] = ()
+) -> DataFrame:
     """Profile Bronze, load Silver and validate what was stored. Both profiles are kept; the second is returned."""
     lake.profile("bronze").replace(landed_nulls(landed))
-    load_silver(lake, landed, csv_folder)
+    load_silver(lake, landed, csv_folder, changes_only)
     lake.profile("silver").replace(validate(lake.read_silver()))
     return lake.profile("silver").read()
 
@@ -106,6 +111,22 @@ def landed_duplicates(landed: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def row_accounting(landed: Mapping[str, DataFrame]) -> DataFrame:
+    """What cleaning makes of each table's landed rows: every one is rejected, superseded by another, or kept."""
+
+    def account(entity: Entity, rows: DataFrame) -> DataFrame:
+        valid_key = F.when(is_valid(entity.required, entity.minimum), F.col(entity.key))
+        return key_profile(recover(entity, rows).select(valid_key.alias("valid_key")), "valid_key").select(
+            F.lit(entity.name).alias("table_name"),
+            F.col("total_rows").alias("landed_rows"),
+            F.col("null_keys").alias("rejected_rows"),
+            (F.col("duplicate_keys") - F.col("null_keys")).alias("superseded_rows"),
+            F.col("distinct_keys").alias("kept_rows"),
+        )
+
+    return stack(account(ENTITIES[name], rows) for name, rows in landed.items())
+
+
 def validate(silver: Mapping[str, DataFrame]) -> DataFrame:
     """Rows and nulls of every Silver column, with the table's duplicate keys where it has a key."""
 

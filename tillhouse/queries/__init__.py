@@ -1,7 +1,8 @@
 """Every job and report as a function of ``(spark, data_dir)`` that returns a DataFrame.
 
 ``data_dir`` is an export of the shop's raw inputs, as ``dataset.Dataset`` describes it. A query that stores tables
-does so in a new scratch folder, so queries never affect one another or a real lakehouse.
+does so in a new scratch folder, so queries never affect one another or a real lakehouse. For a query that only
+reports, ``data_dir`` may also be the root of a lakehouse or an event store, whose stored tables it then reads.
 
 The ``*_sql`` modules state the same results in DuckDB SQL, independently of the Spark code. The tests compare the two.
 """

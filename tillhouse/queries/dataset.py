@@ -1,5 +1,6 @@
 """An export of the shop's raw inputs, and the tables that most queries start from."""
 
+from abc import ABC, abstractmethod
 from dataclasses import dataclass
 from datetime import date
 
@@ -27,22 +28,70 @@ from tillhouse.sources.broker import MESSAGE_COLUMNS, FolderFeed
 from tillhouse.sources.control import CONTROL_COLUMNS
 from tillhouse.sources.csv_files import write_cells
 from tillhouse.sources.databases import FolderSource
+from tillhouse.sources.files import Folder
 from tillhouse.sources.lakehouse import Lakehouse
-from tillhouse.sources.scratch import scratch_folder
+from tillhouse.sources.scratch import materialize, scratch_folder
 from tillhouse.streaming.events import deduplicate, parse_events
 from tillhouse.streaming.store import EventStore
+from tillhouse.streaming.windows import revenue_windows
 
 # Default times of the queries: the night that ends the export, and the first load of its last month.
 RUN_START = utc(2026, 7, 1, 2)
+RUN_DATE = RUN_START.date()
 LAST_MONTH = date(2026, 6, 1)
 
 
+class ShopTables(ABC):
+    """The tables that the batch reports read, however they are kept."""
+
+    @abstractmethod
+    def landed(self, entity: Entity) -> DataFrame:
+        """Every landed version of a table's rows."""
+
+    @abstractmethod
+    def silver(self, table: Entity | FlatFile) -> DataFrame:
+        """A cleaned table."""
+
+    @abstractmethod
+    def fact_sales(self) -> DataFrame:
+        """The sales fact, of every status."""
+
+    @abstractmethod
+    def marts(self) -> dict[str, DataFrame]:
+        """The five tables of the star schema by name."""
+
+    @abstractmethod
+    def audit_records(self) -> DataFrame:
+        """The audit log."""
+
+    def all_landed(self) -> dict[str, DataFrame]:
+        """The five landed tables by name."""
+        return {name: self.landed(entity) for name, entity in ENTITIES.items()}
+
+    def all_silver(self) -> dict[str, DataFrame]:
+        """The seven cleaned tables by name."""
+        return {name: self.silver(table) for name, table in SILVER_TABLES.items()}
+
+    def stored_marts(self) -> dict[str, DataFrame]:
+        """The marts for a report that reads each of them several times, and so should not compute them anew."""
+        return self.marts()
+
+    def sales_enriched(self) -> DataFrame:
+        """Order lines with their order, product and supplier."""
+        return gold.sales_enriched(*map(self.silver, (ORDER_ITEMS, ORDERS, PRODUCTS, SUPPLIER_PRICES)))
+
+    def booked_sales(self) -> DataFrame:
+        """The rows of the sales fact that count as revenue."""
+        return booked(self.fact_sales())
+
+
 @dataclass(frozen=True)
-class Dataset:
+class Dataset(ShopTables):
     """A folder with one ``<name>.parquet``, a file or a folder of files, for each input.
 
     The names are ``raw_<table>`` for the five landed tables, ``marketing_spend`` and ``supplier_price_list`` for the
-    cells of the CSV inputs, ``order_messages``, ``etl_control`` and ``run_audit``.
+    cells of the CSV inputs, ``order_messages``, ``etl_control`` and ``run_audit``. All other tables are derived from
+    these when they are used.
     """
 
     spark: SparkSession
@@ -56,18 +105,15 @@ class Dataset:
         return FolderSource(self.spark, self.path)
 
     def control(self) -> DataFrame:
+        """The control table as it stood when the export was taken."""
         return self._read("etl_control", CONTROL_COLUMNS)
 
     def audit_records(self) -> DataFrame:
         return self._read("run_audit", AUDIT_COLUMNS)
 
     def landed(self, entity: Entity) -> DataFrame:
-        """Every landed version of a table's rows."""
         return self._read(f"raw_{entity.name}", entity.landed_columns)
 
-    def all_landed(self) -> dict[str, DataFrame]:
-        return {name: self.landed(entity) for name, entity in ENTITIES.items()}
-
     def cells(self, flat_file: FlatFile) -> DataFrame:
         """The cells of a CSV input: ids as numbers and everything else as text."""
         stored_as = {name: kind if kind == "bigint" else "string" for name, kind in flat_file.columns.items()}
@@ -84,33 +130,42 @@ class Dataset:
         return folder
 
     def silver(self, table: Entity | FlatFile) -> DataFrame:
-        """A Silver table over all landed rows, computed when it is used."""
         return clean(table, self.landed(table)) if isinstance(table, Entity) else clean_cells(table, self.cells(table))
 
-    def all_silver(self) -> dict[str, DataFrame]:
-        return {name: self.silver(table) for name, table in SILVER_TABLES.items()}
-
-    def sales_enriched(self) -> DataFrame:
-        return gold.sales_enriched(*map(self.silver, (ORDER_ITEMS, ORDERS, PRODUCTS, SUPPLIER_PRICES)))
+    def stored_silver(self) -> dict[str, DataFrame]:
+        """The seven cleaned tables, computed once for a job that reads each of them several times."""
+        stored = map_concurrently(self.spark, lambda table: materialize(self.silver(table)), SILVER_TABLES.values())
+        return dict(zip(SILVER_TABLES, stored))
 
     def fact_sales(self) -> DataFrame:
         return gold.fact_sales(*map(self.silver, (ORDER_ITEMS, ORDERS, SUPPLIER_PRICES)))
 
-    def booked_sales(self) -> DataFrame:
-        """The rows of the sales fact that count as revenue."""
-        return booked(self.fact_sales())
+    def marts(self) -> dict[str, DataFrame]:
+        silver = self.all_silver()
+        return {name: gold.mart(name, silver) for name in gold.MARTS}
+
+    def stored_marts(self) -> dict[str, DataFrame]:
+        return gold.store_marts(scratch_lakehouse(self.spark), self.all_silver())
 
     def messages(self) -> DataFrame:
+        """Every message with its position on the broker."""
         return self._read("order_messages", MESSAGE_COLUMNS)
 
     def feed(self) -> FolderFeed:
-        """The messages as a stream. A file stream takes a single file only if it is named by a pattern."""
+        """The messages as a stream."""
+        # A file stream takes a single file only by a pattern, and a pattern that matches nothing is no error.
+        if not Folder(self.spark, self.path).has("order_messages.parquet"):
+            raise FileNotFoundError(f"{self.path} holds no order_messages.parquet")
         return FolderFeed(self.spark, f"{self.path}/{{order_messages.parquet}}")
 
     def events(self) -> DataFrame:
         """The events that the stream's Silver hop keeps when nothing is late."""
         return deduplicate(parse_events(self.messages()))
 
+    def revenue_windows(self) -> DataFrame:
+        """The windows that the stream's Gold hop closes when nothing is late."""
+        return revenue_windows(self.events())
+
 
 def scratch_lakehouse(spark: SparkSession) -> Lakehouse:
     """An empty lakehouse that lasts until the application ends."""

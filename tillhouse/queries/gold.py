@@ -23,6 +23,7 @@ from tillhouse.plans import gold, quality, reconciliation
 from tillhouse.plans.fact_refresh import refresh_fact_sales
 from tillhouse.plans.silver import clean
 from tillhouse.queries.dataset import LAST_MONTH, Dataset, scratch_lakehouse
+from tillhouse.queries.inputs import shop_tables
 from tillhouse.sources.scratch import materialize
 
 
@@ -34,7 +35,7 @@ def _stored(name: str, rows: DataFrame) -> DataFrame:
 
 def sales_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order line with its order, its product and each of its supplier prices."""
-    return Dataset(spark, data_dir).sales_enriched()
+    return shop_tables(spark, data_dir).sales_enriched()
 
 
 def fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,12 +61,13 @@ def dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_sales_effective_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order line once, costed at the supplier price in force on its order date."""
-    return gold.fact_sales_effective_cost(*map(Dataset(spark, data_dir).silver, (ORDER_ITEMS, ORDERS, SUPPLIER_PRICES)))
+    data = shop_tables(spark, data_dir)
+    return gold.fact_sales_effective_cost(*map(data.silver, (ORDER_ITEMS, ORDERS, SUPPLIER_PRICES)))
 
 
 def supplier_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """From when until when each supplier price was in force, and how much it changed the product's cost."""
-    return gold.price_history(Dataset(spark, data_dir).silver(SUPPLIER_PRICES))
+    return gold.price_history(shop_tables(spark, data_dir).silver(SUPPLIER_PRICES))
 
 
 def fact_sales_incremental_refresh(spark: SparkSession, data_dir: str, new_from: date = LAST_MONTH) -> DataFrame:
@@ -88,7 +90,7 @@ def fact_sales_incremental_refresh(spark: SparkSession, data_dir: str, new_from:
 
 def gold_star_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and publish all thirteen models, and return the size and money total of each."""
-    gold.build_star(scratch_lakehouse(spark), Dataset(spark, data_dir).all_silver())
+    gold.build_star(scratch_lakehouse(spark), Dataset(spark, data_dir).stored_silver())
     return gold.published_models(spark)
 
 
@@ -108,24 +110,25 @@ def ci_build_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_null_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales rows that fail a not-null check."""
-    return quality.null_fact_rows(Dataset(spark, data_dir).fact_sales())
+    return quality.null_fact_rows(shop_tables(spark, data_dir).fact_sales())
 
 
 def gold_unique_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids that occur more than once in a dimension or in the sales fact."""
-    return quality.repeated_ids(gold.marts(Dataset(spark, data_dir).all_silver()))
+    return quality.repeated_ids(shop_tables(spark, data_dir).marts())
 
 
 def gold_orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers, products and dates that facts name and dimensions lack, with the money affected."""
-    return quality.orphan_keys(gold.store_marts(scratch_lakehouse(spark), Dataset(spark, data_dir).all_silver()))
+    return quality.orphan_keys(shop_tables(spark, data_dir).stored_marts())
 
 
 def profit_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether every sales line has a cost, and whether revenue minus cost equals profit."""
-    return reconciliation.reconcile_profit(Dataset(spark, data_dir).fact_sales())
+    return reconciliation.reconcile_profit(shop_tables(spark, data_dir).fact_sales())
 
 
 def order_payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each order's amount equals the sum of its lines and what was paid for it."""
-    return reconciliation.reconcile_orders(*map(Dataset(spark, data_dir).silver, (ORDERS, ORDER_ITEMS, PAYMENTS)))
+    data = shop_tables(spark, data_dir)
+    return reconciliation.reconcile_orders(*map(data.silver, (ORDERS, ORDER_ITEMS, PAYMENTS)))

@@ -11,12 +11,12 @@ from tillhouse.operators.profile import preview
 from tillhouse.operators.rescue import apply_schema
 from tillhouse.plans import ingest, silver
 from tillhouse.plans.constraints import constraint_violations
-from tillhouse.queries.dataset import RUN_START, Dataset, scratch_lakehouse
+from tillhouse.queries.dataset import RUN_DATE, RUN_START, Dataset, scratch_lakehouse
+from tillhouse.queries.inputs import shop_tables
 from tillhouse.sources.audit import run_history
 from tillhouse.sources.control import watermark_of
 from tillhouse.sources.databases import changed_since
 
-RUN_DATE = ingest.load_date(RUN_START)
 PRODUCT_MAPPING = tuple(MappedColumn(name, name, data_type) for name, data_type in PRODUCTS.columns.items())
 
 
@@ -54,34 +54,34 @@ def read_with_rescue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recover_rescued_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landed order line with its ids and quantity brought back from the rescue column."""
-    return silver.recover(ORDER_ITEMS, Dataset(spark, data_dir).landed(ORDER_ITEMS)).drop(RESCUED_DATA)
+    return silver.recover(ORDER_ITEMS, shop_tables(spark, data_dir).landed(ORDER_ITEMS)).drop(RESCUED_DATA)
 
 
 def audit_run_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome and duration of every logged run and copy, those that never finished included."""
-    return run_history(Dataset(spark, data_dir).audit_records())
+    return run_history(shop_tables(spark, data_dir).audit_records())
 
 
 def bronze_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Any five landed order rows."""
-    return preview(Dataset(spark, data_dir).landed(ORDERS), ORDERS.name)
+    return preview(shop_tables(spark, data_dir).landed(ORDERS), ORDERS.name)
 
 
 def bronze_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and nulls of every business column of the landed tables, before any cleaning."""
-    return silver.landed_nulls(Dataset(spark, data_dir).all_landed())
+    return silver.landed_nulls(shop_tables(spark, data_dir).all_landed())
 
 
 def bronze_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many landed rows of each table repeat or lack their key."""
-    return silver.landed_duplicates(Dataset(spark, data_dir).all_landed())
+    return silver.landed_duplicates(shop_tables(spark, data_dir).all_landed())
 
 
 def source_constraint_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many landed rows break each key, not-null, range and listed-value rule of the shop's database."""
-    return constraint_violations(Dataset(spark, data_dir).all_landed())
+    return constraint_violations(shop_tables(spark, data_dir).all_landed())
 
 
 def bronze_load_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of every landed load, flagged where it is far from that of the loads before it."""
-    return ingest.load_volumes(Dataset(spark, data_dir).all_landed())
+    return ingest.load_volumes(shop_tables(spark, data_dir).all_landed())

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.learning import forecast, recommendations, returns, segments
 from tillhouse.model import ORDER_ITEMS, ORDERS, PAYMENTS, PRODUCTS, Period
 from tillhouse.plans.selection import booked
-from tillhouse.queries.dataset import Dataset
+from tillhouse.queries.inputs import shop_tables
 
 # Default dates of the queries: all sales, all but their last four weeks, and the start of their last half year.
 SALES = Period(date(2024, 1, 1), date(2026, 6, 30))
@@ -17,22 +17,22 @@ HELD_OUT_FROM = date(2026, 1, 1)
 
 def customer_segments(spark: SparkSession, data_dir: str, period: Period = SALES) -> DataFrame:
     """Five customer segments, learned from how recently, how often and for how much each customer buys."""
-    return segments.customer_segments(Dataset(spark, data_dir).booked_sales(), period)
+    return segments.customer_segments(shop_tables(spark, data_dir).booked_sales(), period)
 
 
 def revenue_forecast(spark: SparkSession, data_dir: str, learning: Period = FORECAST_LEARNING) -> DataFrame:
     """Four weeks of forecast daily revenue for each category, beside the actual revenue and a flat baseline."""
-    return forecast.forecast_revenue(booked(Dataset(spark, data_dir).sales_enriched()), learning)
+    return forecast.forecast_revenue(booked(shop_tables(spark, data_dir).sales_enriched()), learning)
 
 
 def order_return_risk(spark: SparkSession, data_dir: str, score_from: date = HELD_OUT_FROM) -> DataFrame:
     """The chance of return of each finished order from ``score_from`` on, learned from the earlier ones."""
-    tables = map(Dataset(spark, data_dir).silver, (ORDERS, ORDER_ITEMS, PRODUCTS, PAYMENTS))
+    tables = map(shop_tables(spark, data_dir).silver, (ORDERS, ORDER_ITEMS, PRODUCTS, PAYMENTS))
     return returns.return_risk(*tables, score_from)
 
 
 def product_recommendations(spark: SparkSession, data_dir: str, as_of: date = HELD_OUT_FROM) -> DataFrame:
     """Ten products to suggest to each customer, learned from the purchases before ``as_of``."""
-    data = Dataset(spark, data_dir)
+    data = shop_tables(spark, data_dir)
     purchases = recommendations.purchases_before(data.silver(ORDER_ITEMS), data.silver(ORDERS), as_of)
     return recommendations.recommend(purchases)

@@ -4,9 +4,13 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.functions.times import HOUR
+from tillhouse.functions.times import DAY, HOUR
+from tillhouse.model import SUPPLIER_PRICES
+from tillhouse.plans.fact_refresh import maintain_fact_sales
+from tillhouse.plans.ingest import load_date
 from tillhouse.plans.nightly import adopt_control_table, run_nightly, sync_silver
 from tillhouse.plans.reconciliation import compare_runs, silver_drift
+from tillhouse.plans.silver import load_flat_file
 from tillhouse.queries.dataset import RUN_START, Dataset, scratch_lakehouse
 
 
@@ -27,6 +31,17 @@ def nightly_batch_run(spark: SparkSession, data_dir: str, run_start: datetime =
     return fact
 
 
+def nightly_incremental_run(spark: SparkSession, data_dir: str, run_start: datetime = RUN_START) -> DataFrame:
+    """Run the nightly job so that it refreshes the previous night's sales fact instead of rebuilding it."""
+    data, lake = Dataset(spark, data_dir), scratch_lakehouse(spark)
+    csv_folder = data.csv_folder()
+    adopt_control_table(data.source(), lake, data.control())
+    load_flat_file(lake, SUPPLIER_PRICES, csv_folder)
+    maintain_fact_sales(lake, load_date(run_start - DAY))
+    run_nightly(data.source(), csv_folder, lake, run_start, refresh_fact=True)
+    return lake.mart("fact_sales").read()
+
+
 def rerun_idempotency_check(spark: SparkSession, data_dir: str, run_start: datetime = RUN_START) -> DataFrame:
     """Run the nightly job twice, an hour apart, and compare the sales fact's row count and money totals."""
     return compare_runs(*_facts_after_runs(Dataset(spark, data_dir), run_start, run_start + HOUR))

@@ -16,6 +16,7 @@ NIGHTLY_STAR = star(
 )
 
 NIGHTLY_BATCH_RUN = f"{NIGHTLY_STAR} SELECT * FROM fact_sales"
+NIGHTLY_INCREMENTAL_RUN = NIGHTLY_BATCH_RUN
 
 RERUN_IDEMPOTENCY_CHECK = f"""{NIGHTLY_STAR}
     SELECT metric, figure AS first_run, figure AS second_run, true AS matches

@@ -1,5 +1,7 @@
 """Reports on sales, marketing, payments, customers and products. Cancelled orders are not revenue."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.model import CALENDAR, CUSTOMERS, MARKETING_SPEND, ORDER_ITEMS, ORDERS, PAYMENTS, PRODUCTS, Period
@@ -7,7 +9,8 @@ from tillhouse.plans import affinity, customers, marketing, orders, sales
 from tillhouse.plans.dashboard import refresh_dashboard
 from tillhouse.plans.gold import order_lines, store_marts
 from tillhouse.plans.selection import booked
-from tillhouse.queries.dataset import Dataset, scratch_lakehouse
+from tillhouse.queries.dataset import RUN_DATE, Dataset, scratch_lakehouse
+from tillhouse.queries.inputs import shop_tables
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,131 +22,137 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total lines, orders, customers, units, revenue, cost and profit."""
-    return sales.kpis(Dataset(spark, data_dir).booked_sales())
+    return sales.kpis(shop_tables(spark, data_dir).booked_sales())
 
 
 def revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue by month, against the month before."""
-    return sales.revenue_trend(Dataset(spark, data_dir).booked_sales())
+    return sales.revenue_trend(shop_tables(spark, data_dir).booked_sales())
 
 
 def quarterly_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue by quarter, against the quarter before."""
-    return sales.revenue_trend(Dataset(spark, data_dir).booked_sales(), grain="quarter")
+    return sales.revenue_trend(shop_tables(spark, data_dir).booked_sales(), grain="quarter")
 
 
 def calendar_daily_revenue(spark: SparkSession, data_dir: str, calendar: Period = CALENDAR) -> DataFrame:
     """The calendar dimension with daily, trailing-week and year-to-date revenue."""
-    return sales.daily_revenue(Dataset(spark, data_dir).booked_sales(), calendar)
+    return sales.daily_revenue(shop_tables(spark, data_dir).booked_sales(), calendar)
 
 
 def revenue_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue and its share for each product category."""
-    data = Dataset(spark, data_dir)
+    data = shop_tables(spark, data_dir)
     return sales.revenue_by_category(data.booked_sales(), data.silver(PRODUCTS))
 
 
 def revenue_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue for each order status, so that returns and cancellations show separately."""
-    return sales.revenue_by_status(Dataset(spark, data_dir).fact_sales())
+    return sales.revenue_by_status(shop_tables(spark, data_dir).fact_sales())
 
 
 def return_rate_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The units and revenue of each category that reached customers, and how much of them came back."""
-    data = Dataset(spark, data_dir)
+    data = shop_tables(spark, data_dir)
     return sales.return_rates(order_lines(data.silver(ORDER_ITEMS), data.silver(ORDERS)), data.silver(PRODUCTS))
 
 
 def new_vs_returning_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's buyers and revenue, split into first-time and returning customers."""
-    return customers.new_and_returning(Dataset(spark, data_dir).booked_sales())
+    return customers.new_and_returning(shop_tables(spark, data_dir).booked_sales())
 
 
 def customer_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, units, revenue and first and last order date of every buying customer."""
-    data = Dataset(spark, data_dir)
+    data = shop_tables(spark, data_dir)
     return sales.customer_performance(data.booked_sales(), data.silver(CUSTOMERS))
 
 
 def supplier_profitability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, cost, profit and margin of each supplier's products."""
-    return sales.supplier_profitability(booked(Dataset(spark, data_dir).sales_enriched()))
+    return sales.supplier_profitability(booked(shop_tables(spark, data_dir).sales_enriched()))
 
 
 def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten products with the most revenue."""
-    data = Dataset(spark, data_dir)
+    data = shop_tables(spark, data_dir)
     return sales.top_products(data.booked_sales(), data.silver(PRODUCTS))
 
 
 def top_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten customer cities with the most revenue."""
-    data = Dataset(spark, data_dir)
+    data = shop_tables(spark, data_dir)
     return sales.top_cities(data.booked_sales(), data.silver(CUSTOMERS))
 
 
 def top_products_per_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten products with the most revenue in every city."""
-    data = Dataset(spark, data_dir)
+    data = shop_tables(spark, data_dir)
     return sales.top_products_per_city(data.booked_sales(), data.silver(PRODUCTS), data.silver(CUSTOMERS))
 
 
 def product_revenue_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole catalogue ranked by revenue, with the running share that shows how few products make most of it."""
-    return sales.revenue_concentration(Dataset(spark, data_dir).booked_sales())
+    return sales.revenue_concentration(shop_tables(spark, data_dir).booked_sales())
 
 
 def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, revenue and profit for every combination of the dashboard filters month, category and city."""
-    data = Dataset(spark, data_dir)
+    data = shop_tables(spark, data_dir)
     return sales.sales_cube(data.booked_sales(), data.silver(PRODUCTS), data.silver(CUSTOMERS))
 
 
 def marketing_channel_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spend, clicks and cost per click of each marketing channel, month by month."""
-    return marketing.channel_efficiency(Dataset(spark, data_dir).silver(MARKETING_SPEND))
+    return marketing.channel_efficiency(shop_tables(spark, data_dir).silver(MARKETING_SPEND))
 
 
 def marketing_spend_vs_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily marketing spend beside daily revenue."""
-    data = Dataset(spark, data_dir)
+    data = shop_tables(spark, data_dir)
     return marketing.spend_beside_revenue(data.booked_sales(), data.silver(MARKETING_SPEND))
 
 
 def payment_method_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's receipts by payment method, and how much of them belongs to cancelled or returned orders."""
-    data = Dataset(spark, data_dir)
+    data = shop_tables(spark, data_dir)
     return orders.payment_method_mix(data.silver(PAYMENTS), data.silver(ORDERS))
 
 
+def receivables_aging(spark: SparkSession, data_dir: str, today: date = RUN_DATE) -> DataFrame:
+    """What customers still owe on open and delivered orders, by status and age."""
+    data = shop_tables(spark, data_dir)
+    return orders.receivables(data.silver(ORDERS), data.silver(PAYMENTS), today)
+
+
 def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated median and upper percentiles of each month's order values."""
-    return orders.order_value_quantiles(Dataset(spark, data_dir).silver(ORDERS))
+    return orders.order_value_quantiles(shop_tables(spark, data_dir).silver(ORDERS))
 
 
 def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each month's sign-ups that orders in each later month."""
-    data = Dataset(spark, data_dir)
+    data = shop_tables(spark, data_dir)
     return customers.cohort_retention(data.silver(CUSTOMERS), data.silver(ORDERS))
 
 
 def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every day, an estimate of how many different customers ordered in the trailing thirty days."""
-    return customers.active_customers(Dataset(spark, data_dir).silver(ORDERS))
+    return customers.active_customers(shop_tables(spark, data_dir).silver(ORDERS))
 
 
 def duplicate_customer_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of accounts that are linked, directly or through others, by a shared email address."""
-    return customers.duplicate_accounts(Dataset(spark, data_dir).landed(CUSTOMERS))
+    return customers.duplicate_accounts(shop_tables(spark, data_dir).landed(CUSTOMERS))
 
 
 def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of products that share at least three orders, with their lift."""
-    data = Dataset(spark, data_dir)
+    data = shop_tables(spark, data_dir)
     return affinity.bought_together(affinity.order_baskets(data.silver(ORDER_ITEMS), data.silver(ORDERS)))
 
 
 def product_copurchase_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """A score of how central each product is to what customers buy together."""
-    data = Dataset(spark, data_dir)
+    data = shop_tables(spark, data_dir)
     return affinity.copurchase_rank(affinity.order_baskets(data.silver(ORDER_ITEMS), data.silver(ORDERS)))

@@ -144,6 +144,18 @@ PAYMENT_METHOD_MIX = f"""{STAR}
                {total("p.amount", "status IN ('Cancelled', 'Returned')")} AS reversed_amount
         FROM stg_payments p LEFT JOIN stg_orders USING (order_id) GROUP BY 1, 2)"""
 
+RECEIVABLES_AGING = f"""{STAR}
+    SELECT status,
+           CASE WHEN age > 90 THEN 'older' WHEN age > 30 THEN '31-90 days' WHEN age > 7 THEN '8-30 days'
+                WHEN age >= 0 THEN '0-7 days' END AS age_band,
+           count(*) AS orders, count(*) FILTER (WHERE paid > 0) AS partly_paid,
+           {total("order_amount - paid")} AS outstanding
+    FROM (
+        SELECT *, DATE '2026-07-01' - order_date AS age,
+               (SELECT {total("amount")} FROM stg_payments p WHERE p.order_id = o.order_id) AS paid
+        FROM stg_orders o WHERE COALESCE(status NOT IN ('Cancelled', 'Returned'), true))
+    WHERE order_amount > paid GROUP BY status, age_band"""
+
 CUSTOMER_COHORT_RETENTION = f"""{BOOKED},
     members AS (
         SELECT customer_id, date_trunc('month', signup_date)::DATE AS cohort_month,

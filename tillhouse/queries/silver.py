@@ -20,6 +20,7 @@ from tillhouse.model import (
 from tillhouse.operators.profile import first_by_key
 from tillhouse.plans import history, silver
 from tillhouse.queries.dataset import LAST_MONTH, Dataset, scratch_lakehouse
+from tillhouse.queries.inputs import shop_tables
 
 
 def _load_whole(data: Dataset, entity: Entity) -> DataFrame:
@@ -102,9 +103,14 @@ def quarantine_rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver.quarantine_rejects(scratch_lakehouse(spark), Dataset(spark, data_dir).all_landed())
 
 
+def silver_row_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many landed rows of each table cleaning rejects, replaces by a newer version, and keeps."""
+    return silver.row_accounting(shop_tables(spark, data_dir).all_landed())
+
+
 def first_rows_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten Silver order lines with the smallest ids, as a spot check after a load."""
-    return first_by_key(Dataset(spark, data_dir).silver(ORDER_ITEMS), ORDER_ITEMS.key)
+    return first_by_key(shop_tables(spark, data_dir).silver(ORDER_ITEMS), ORDER_ITEMS.key)
 
 
 def backfill_orders_replay(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,19 +120,19 @@ def backfill_orders_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers added, changed or deleted from each snapshot to the next."""
-    return history.customer_changes(Dataset(spark, data_dir).landed(CUSTOMERS))
+    return history.customer_changes(shop_tables(spark, data_dir).landed(CUSTOMERS))
 
 
 def order_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """From when to when each order stayed in each status."""
-    return history.status_history(Dataset(spark, data_dir).landed(ORDERS))
+    return history.status_history(shop_tables(spark, data_dir).landed(ORDERS))
 
 
 def order_fulfilment_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many hours the orders of each month took to be shipped and to be delivered."""
-    return history.fulfilment_times(Dataset(spark, data_dir).landed(ORDERS))
+    return history.fulfilment_times(shop_tables(spark, data_dir).landed(ORDERS))
 
 
 def dim_customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """From when to when each customer had each name, address and city."""
-    return history.customer_history(Dataset(spark, data_dir).landed(CUSTOMERS))
+    return history.customer_history(shop_tables(spark, data_dir).landed(CUSTOMERS))

@@ -187,6 +187,23 @@ QUARANTINE_REJECTED_ROWS = f"""{RECOVERED_TABLES},
     SELECT table_name, record_id, ingest_date, verdict[1] AS failed_column, verdict[2] AS reason
     FROM judged WHERE verdict IS NOT NULL"""
 
+_CLEANED = {
+    "customers": SILVER_CUSTOMERS,
+    "products": SILVER_PRODUCTS,
+    "orders": SILVER_ORDERS,
+    "order_items": SILVER_ORDER_ITEMS,
+    "payments": SILVER_PAYMENTS,
+}
+_SIZES = " UNION ALL ".join(
+    f"SELECT '{table}', (SELECT count(*) FROM raw_{table}), count(*) FROM ({rows})" for table, rows in _CLEANED.items()
+)
+
+SILVER_ROW_ACCOUNTING = f"""
+    SELECT table_name, landed_rows, count(reason) AS rejected_rows,
+           landed_rows - rejected_rows - kept_rows AS superseded_rows, kept_rows
+    FROM ({_SIZES}) sizes(table_name, landed_rows, kept_rows) LEFT JOIN ({QUARANTINE_REJECTED_ROWS}) USING (table_name)
+    GROUP BY table_name, landed_rows, kept_rows"""
+
 BACKFILL_ORDERS_REPLAY = f"""
     WITH loads AS ({orders(keys="order_id, ingest_date", extra=", ingest_date")}),
     opening AS (SELECT order_id, min(ingest_date) AS inserted_on FROM loads GROUP BY order_id),

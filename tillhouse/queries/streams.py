@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 from tillhouse.functions.times import SECOND, utc
 from tillhouse.model import PRODUCTS
 from tillhouse.queries.dataset import Dataset, scratch_event_store
+from tillhouse.queries.inputs import event_tables
 from tillhouse.sources.broker import FolderFeed
 from tillhouse.sources.scratch import materialize, scratch_folder
 from tillhouse.streaming import hops, live, monitoring, upkeep, windows
 from tillhouse.streaming.events import decode_messages, encode_events, parse_events
 from tillhouse.streaming.replay import deliveries
 from tillhouse.streaming.store import EventStore
+from tillhouse.streaming.tables import await_all
 
 # Default times of the queries: when the archive starts and ends, when its stream stopped, and its last hourly check.
 ARCHIVE_START = utc(2026, 6, 27)
@@ -102,8 +104,7 @@ def stream_dedup_bounded(spark: SparkSession, data_dir: str, restart_at: datetim
 def stream_event_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort the streamed messages into valid events and bad messages, and return the bad ones with their reason."""
     store = scratch_event_store(spark)
-    for query in hops.start_validation(Dataset(spark, data_dir).feed().read(), store):
-        query.awaitTermination()
+    await_all(hops.start_validation(Dataset(spark, data_dir).feed().read(), store))
     return store.quarantine.read()
 
 
@@ -158,7 +159,7 @@ def late_window_repair(spark: SparkSession, data_dir: str, restart_at: datetime
 
 def parse_order_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten typed fields of every message, resends and unreadable ones included."""
-    return parse_events(Dataset(spark, data_dir).messages())
+    return parse_events(event_tables(spark, data_dir).messages())
 
 
 def publish_order_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -176,40 +177,56 @@ def freshness_gate(
     spark: SparkSession, data_dir: str, first: datetime = ARCHIVE_START, last: datetime = LAST_CHECK
 ) -> DataFrame:
     """For each hourly check, whether the stream had delivered any event from the last two hours."""
-    return monitoring.freshness_history(Dataset(spark, data_dir).messages(), first, last)
+    return monitoring.freshness_history(event_tables(spark, data_dir).messages(), first, last)
 
 
 def events_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of de-duplicated events of each type."""
-    return monitoring.events_by_type(Dataset(spark, data_dir).events())
+    return monitoring.events_by_type(event_tables(spark, data_dir).events())
 
 
 def daily_event_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders placed, paid and cancelled and the revenue of each day of the stream."""
-    return upkeep.daily_summary(Dataset(spark, data_dir).events())
+    return upkeep.daily_summary(event_tables(spark, data_dir).events())
 
 
 def order_funnel_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of the orders placed in each city went on to be paid, shipped and cancelled."""
-    return monitoring.order_funnel(Dataset(spark, data_dir).events())
+    return monitoring.order_funnel(event_tables(spark, data_dir).events())
 
 
 def event_time_span(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first and latest event time, and how many events the messages became."""
-    data = Dataset(spark, data_dir)
+    data = event_tables(spark, data_dir)
     return monitoring.time_span(data.events(), data.messages())
 
 
 def topic_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing offsets, unreadable messages, resends and late arrivals of each broker partition."""
-    return monitoring.delivery_audit(Dataset(spark, data_dir).messages())
+    return monitoring.delivery_audit(event_tables(spark, data_dir).messages())
+
+
+def stream_lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many events, and how much revenue, arrive later than each possible lateness bound."""
+    return monitoring.lateness_profile(event_tables(spark, data_dir).messages())
+
+
+def stream_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The times at which a topic delivered nothing for more than half an hour."""
+    return monitoring.outages(event_tables(spark, data_dir).messages())
+
+
+def revenue_window_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each day, whether every payment is counted in a closed revenue window or still waiting for one."""
+    data = event_tables(spark, data_dir)
+    return monitoring.reconcile_windows(data.events(), data.revenue_windows())
 
 
 def latest_revenue_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twelve newest closed revenue windows."""
-    return windows.latest_windows(windows.revenue_windows(Dataset(spark, data_dir).events()))
+    return windows.latest_windows(event_tables(spark, data_dir).revenue_windows())
 
 
 def revenue_change_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five-minute slots in which revenue suddenly rose or fell against the hour before."""
-    return windows.revenue_alerts(windows.revenue_windows(Dataset(spark, data_dir).events()))
+    return windows.revenue_alerts(event_tables(spark, data_dir).revenue_windows())

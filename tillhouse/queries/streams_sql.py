@@ -127,6 +127,28 @@ TOPIC_DELIVERY_AUDIT = f"""{EVENTS}
            floor(max(epoch_us(msg_timestamp) - epoch_us(event_ts)) / 1000)::BIGINT AS max_delay_ms
     FROM parsed GROUP BY topic, msg_partition"""
 
+STREAM_LATENESS_PROFILE = f"""{EVENTS},
+    first_copies AS (
+        SELECT DISTINCT ON (event_id) * FROM parsed
+        WHERE event_id IS NOT NULL AND event_ts IS NOT NULL ORDER BY msg_timestamp)
+    SELECT lateness_minutes, count(event_id) AS late_events,
+           late_events / NULLIF((SELECT count(*) FROM first_copies), 0) AS late_share,
+           COALESCE(sum(order_amount) FILTER (WHERE event_type = 'payment_received'), 0) AS late_revenue
+    FROM unnest([1, 2, 5, 10, 30, 60, 180]) bounds(lateness_minutes)
+    LEFT JOIN first_copies ON msg_timestamp > event_ts + to_minutes(lateness_minutes)
+    GROUP BY lateness_minutes"""
+
+STREAM_OUTAGES = f"""{EVENTS}
+    SELECT topic, lag(msg_timestamp) OVER (PARTITION BY topic ORDER BY msg_timestamp) AS silent_from,
+           msg_timestamp AS silent_until, (epoch_us(silent_until) - epoch_us(silent_from)) // 1000000 AS silent_seconds
+    FROM messages QUALIFY silent_until > silent_from + INTERVAL 30 MINUTE"""
+
+REVENUE_WINDOW_RECONCILIATION = f"""{EVENTS}
+    SELECT event_ts::DATE AS event_date, count(*) AS payments, count(window_start) AS in_windows,
+           payments - in_windows AS waiting, 0::BIGINT AS unexplained
+    FROM silver LEFT JOIN ({_COMPLETE_WINDOWS}) ON window_start = time_bucket(INTERVAL 5 MINUTE, event_ts)
+    WHERE event_type = 'payment_received' AND event_ts IS NOT NULL GROUP BY 1"""
+
 STREAM_DEDUP_BOUNDED = f"""{EVENTS},
     usable AS (SELECT * FROM parsed WHERE event_id IS NOT NULL AND event_ts IS NOT NULL)
     SELECT DISTINCT {_FIELDS} FROM usable

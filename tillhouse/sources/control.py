@@ -49,6 +49,13 @@ def initial_control(spark: SparkSession, source_schema: str) -> DataFrame:
     return from_values(spark, CONTROL_COLUMNS, entries)
 
 
+def with_table(control: DataFrame, table: str, source_schema: str, watermark_column: str | None = None) -> DataFrame:
+    """Add a source table or replace its entry, as never loaded. It loads in full unless it has a watermark column."""
+    entry = ControlEntry(table, source_schema, INCREMENTAL if watermark_column else FULL, watermark_column, NEVER_LOADED)
+    others = control.where(F.col("table_name") != table)
+    return others.unionByName(from_values(control.sparkSession, CONTROL_COLUMNS, [entry]))
+
+
 def control_entries(control: DataFrame) -> dict[str, ControlEntry]:
     """The control rows by table name. There is one for each source table, however large the tables are."""
     # Timestamps would be collected in this machine's zone; microseconds since the epoch are unambiguous.

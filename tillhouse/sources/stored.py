@@ -8,12 +8,14 @@ nothing is ever deleted.
 
 import json
 from collections.abc import Callable, Iterable
+from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillhouse.operators.versions import merge_insert_only, unseen_rows
 from tillhouse.sources.files import Folder
 
 _VERSION = "table_version="
@@ -35,9 +37,13 @@ class StoredTable:
         """The values that the last writer published together with its rows."""
         return self._marker().get("notes", {})
 
-    def live_folders(self) -> list[Folder]:
-        """The folders that hold the current rows."""
-        return [self.folder / name for name in self._marker().get("folders", [])]
+    def last_replaced(self) -> int:
+        """The number of the last write that replaced the whole table; 0 if none has."""
+        return self._marker().get("last_replaced", 0)
+
+    def live_folders(self, partitions: Iterable[object] | None = None) -> list[Folder]:
+        """The folders that hold the current rows, or those of some partitions."""
+        return [self.folder / name for name in self._holding(self._marker().get("folders", []), partitions)]
 
     def superseded_folders(self) -> list[Folder]:
         """The folders of replaced rows and of failed writes. They can be expired once no earlier reader is running."""
@@ -49,8 +55,7 @@ class StoredTable:
             if version not in in_use:
                 superseded.append(version)
             else:
-                partitions = (f"{version}/{name}" for name in sorted((self.folder / version).sizes()) if "=" in name)
-                superseded += [name for name in partitions if name not in live]
+                superseded += [name for name in self._partitions_in(version) if name not in live]
         return [self.folder / name for name in superseded]
 
     def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
@@ -58,33 +63,47 @@ class StoredTable:
         marker = self._marker()
         if not marker:
             raise FileNotFoundError(f"no table has been written to {self.folder.path}")
-        names = marker["folders"] if partitions is None else self._holding(marker["folders"], partitions)
+        names = self._holding(marker["folders"], partitions)
         schema = StructType.fromJson(marker["schema"])
         reader = self.folder.spark.read.schema(schema).option("basePath", self.folder.path)
         return reader.parquet(*((self.folder / name).path for name in names)).select(*schema.names)
 
     def replace(self, rows: DataFrame, **notes: Any) -> None:
         """Make ``rows`` the whole table."""
-        self._publish(rows, [], notes)
+        number, written = self._write(rows)
+        self._publish(number, rows.schema, written, notes, last_replaced=number)
 
     def replace_partitions(self, rows: DataFrame, partitions: Iterable[object] = (), **notes: Any) -> None:
         """Replace the partitions that occur in ``rows`` and empty any other in ``partitions``. The rest stay."""
         current = self._marker().get("folders", [])
-        self._publish(rows, sorted(set(current) - set(self._holding(current, partitions))), notes)
-
-    def _publish(self, rows: DataFrame, inherited: list[str], notes: dict[str, Any]) -> None:
-        version = f"{_VERSION}{max(self._version_numbers(), default=0) + 1}"
-        target = self.folder / version
-        rows.write.parquet(target.path, partitionBy=self.partition_by)
-        folders = [version]
-        if self.partition_by:
-            written = {name for name in target.sizes() if name.startswith(f"{self.partition_by}=")}
-            folders = [name for name in inherited if name.partition("/")[2] not in written]
-            folders += [f"{version}/{name}" for name in sorted(written)]
-        marker = {"schema": rows.schema.jsonValue(), "folders": folders, "notes": notes}
-        target.write_text(_MARKER, json.dumps(marker))
-
-    def _holding(self, folders: list[str], partitions: Iterable[object]) -> list[str]:
+        number, written = self._write(rows)
+        replaced = self._holding(current, [*partitions, *(name.rpartition("=")[2] for name in written)])
+        self._publish(number, rows.schema, sorted(set(current) - set(replaced)) + written, notes, self.last_replaced())
+
+    def append(self, rows: DataFrame, **notes: Any) -> None:
+        """Add ``rows`` beside the stored ones, none of which is read or rewritten."""
+        number, written = self._write(rows)
+        self._publish(number, rows.schema, self._marker().get("folders", []) + written, notes, self.last_replaced())
+
+    def _write(self, rows: DataFrame) -> tuple[int, list[str]]:
+        """Write rows where no reader looks yet, and return the number of the write and the folders it filled."""
+        number = max(self._version_numbers(), default=0) + 1
+        version = f"{_VERSION}{number}"
+        rows.write.parquet((self.folder / version).path, partitionBy=self.partition_by)
+        return number, self._partitions_in(version) if self.partition_by else [version]
+
+    def _publish(
+        self, number: int, schema: StructType, folders: list[str], notes: dict[str, Any], last_replaced: int
+    ) -> None:
+        marker = {"schema": schema.jsonValue(), "folders": folders, "notes": notes, "last_replaced": last_replaced}
+        (self.folder / f"{_VERSION}{number}").write_text(_MARKER, json.dumps(marker))
+
+    def _partitions_in(self, version: str) -> list[str]:
+        return [f"{version}/{name}" for name in sorted((self.folder / version).sizes()) if "=" in name]
+
+    def _holding(self, folders: list[str], partitions: Iterable[object] | None) -> list[str]:
+        if partitions is None:
+            return folders
         wanted = {f"{self.partition_by}={value}" for value in partitions}
         return [name for name in folders if name.partition("/")[2] in wanted]
 
@@ -115,6 +134,10 @@ class KeyedTable:
 
     MAX_RANGES = 4096
     WRITERS_PER_RANGE = 8
+    # Up to this many ranges, every task can write a file for each without the files getting small.
+    FEW_RANGES = 4
+    # Once inserts have left this many folders in a range, the next one rewrites it as a single folder.
+    MAX_FOLDERS_PER_RANGE = 30
     _RANGE = "key_range"
 
     def __init__(self, folder: Folder, key: str, range_width: int = 2**28):
@@ -131,17 +154,22 @@ class KeyedTable:
         """The values that the last writer published together with its rows."""
         return self._table.notes()
 
+    def last_replaced(self) -> int:
+        """The number of the last write that replaced the whole table; 0 if none has."""
+        return self._table.last_replaced()
+
     def read(self) -> DataFrame:
         """The current rows. Later writes do not change the frame."""
         return self._table.read().drop(self._RANGE)
 
     def read_near(self, keys: DataFrame) -> DataFrame:
         """The stored rows of the ranges in which the given keys fall."""
-        return self._table.read(self._ranges_of(keys, self._stored_width())).drop(self._RANGE)
+        return self._read_ranges(self._ranges_of(keys))
 
     def replace(self, rows: DataFrame, **notes: Any) -> None:
         """Make ``rows`` the whole table."""
-        self._table.replace(self._laid_out(rows, self.range_width), range_width=self.range_width, **notes)
+        placed = rows.withColumn(self._RANGE, self._range(self.range_width))
+        self._table.replace(self._gathered(placed), range_width=self.range_width, **notes)
 
     def merge(self, incoming: DataFrame, rule: Callable[[DataFrame, DataFrame], DataFrame], **notes: Any) -> None:
         """Replace the ranges that hold incoming keys by ``rule(their stored rows, incoming)``.
@@ -150,12 +178,20 @@ class KeyedTable:
         """
         if not self.exists():
             self.replace(incoming, **notes)
-            return
-        width = self._stored_width()
-        touched = self._ranges_of(incoming, width)
-        if touched:
-            merged = rule(self._table.read(touched).drop(self._RANGE), incoming)
-            self._table.replace_partitions(self._laid_out(merged, width), touched, range_width=width, **notes)
+        elif touched := self._ranges_of(incoming):
+            merged = self._placed(rule(self._read_ranges(touched), incoming), touched)
+            self._table.replace_partitions(merged, touched, range_width=self._stored_width(), **notes)
+
+    def insert(self, incoming: DataFrame) -> None:
+        """Add the incoming rows whose key is not stored yet. As a rule only those rows are written."""
+        if not self.exists():
+            self.replace(incoming)
+        elif touched := self._ranges_of(incoming):
+            if len(self._table.live_folders(touched)) < len(touched) * self.MAX_FOLDERS_PER_RANGE:
+                added = self._placed(unseen_rows(self._read_ranges(touched), incoming, self.key), touched)
+                self._table.append(added, range_width=self._stored_width())
+            else:
+                self.merge(incoming, partial(merge_insert_only, key=self.key))
 
     def _stored_width(self) -> int:
         return self._table.notes().get("range_width", self.range_width)
@@ -164,11 +200,17 @@ class KeyedTable:
         number = F.call_function("div", F.col(self.key).cast("bigint"), F.lit(width))
         return F.pmod(number, F.lit(self.MAX_RANGES))
 
-    def _ranges_of(self, rows: DataFrame, width: int) -> list[int]:
-        return rows.agg(F.collect_set(self._range(width))).first()[0]
+    def _ranges_of(self, rows: DataFrame) -> list[int]:
+        return rows.agg(F.collect_set(self._range(self._stored_width()))).first()[0]
+
+    def _read_ranges(self, ranges: list[int]) -> DataFrame:
+        return self._table.read(ranges).drop(self._RANGE)
+
+    def _placed(self, rows: DataFrame, ranges: list[int]) -> DataFrame:
+        placed = rows.withColumn(self._RANGE, self._range(self._stored_width()))
+        return placed if len(ranges) <= self.FEW_RANGES else self._gathered(placed)
 
-    def _laid_out(self, rows: DataFrame, width: int) -> DataFrame:
+    def _gathered(self, placed: DataFrame) -> DataFrame:
         """Bring each range together, so that tasks write a few large files; Spark splits ranges that are too big."""
         writer = F.pmod(F.xxhash64(self.key), F.lit(self.WRITERS_PER_RANGE))
-        placed = rows.withColumns({self._RANGE: self._range(width), "_writer": writer})
-        return placed.hint("rebalance", self._RANGE, "_writer").drop("_writer")
+        return placed.withColumn("_writer", writer).hint("rebalance", self._RANGE, "_writer").drop("_writer")

@@ -4,6 +4,7 @@ A batch is reduced to partial figures, which are then combined with the stored o
 nothing but event ids, and a busy order or product is already one row when it is shuffled or joined.
 """
 
+from collections.abc import Mapping
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -19,6 +20,14 @@ from tillhouse.streaming.events import EVENT_TYPES, PAID, PLACED, deduplicate, i
 from tillhouse.streaming.tables import fold_batches
 
 _MILESTONES = dict(zip(("placed_at", "paid_at", "shipped_at", "cancelled_at"), EVENT_TYPES))
+_STATE_COLUMNS = {
+    "order_id": "bigint",
+    "progress": "bigint",
+    **dict.fromkeys(_MILESTONES, "timestamp"),
+    "events": "bigint",
+    "paid_amount": "double",
+}
+_REVENUE_COLUMNS = {"hour_start": "timestamp", "category": "string", "orders_paid": "bigint", "revenue": "double"}
 _COUNT_COLUMNS = {"product_id": "bigint", "estimated_events": "bigint"}
 
 
@@ -60,7 +69,7 @@ def start_order_states(events: DataFrame, table: KeyedTable, every: timedelta |
 def order_states(table: KeyedTable) -> DataFrame:
     """Each order's current stage, the first time it reached each milestone, its events and what it has paid."""
     stage = F.get(F.lit(list(EVENT_TYPES)), F.pmod("progress", F.lit(len(EVENT_TYPES))).cast("int"))
-    return table.read().select("order_id", stage.alias("stage"), *_MILESTONES, "events", "paid_amount")
+    return _rows_so_far(table, _STATE_COLUMNS).withColumn("progress", stage).withColumnRenamed("progress", "stage")
 
 
 def _combine_revenue(parts: DataFrame, group: str) -> DataFrame:
@@ -94,6 +103,11 @@ def start_category_revenue(
     return fold_batches(unique, table, summarise, store, every)
 
 
+def category_revenue(table: KeyedTable) -> DataFrame:
+    """The payments and revenue of each hour and category so far."""
+    return _rows_so_far(table, _REVENUE_COLUMNS)
+
+
 def start_product_counts(
     unique_events: DataFrame, table: StoredTable, capacity: int = 2000, every: timedelta | None = None
 ) -> StreamingQuery:
@@ -108,7 +122,7 @@ def start_product_counts(
 
     def store(counts: DataFrame, batch_id: int) -> None:
         seen = table.notes().get("total_events", 0) + counts.agg(count_total("estimated_events")).first()[0]
-        summary = shrink_counts(_stored_counts(table).unionByName(counts), *_COUNT_COLUMNS, capacity)
+        summary = shrink_counts(_rows_so_far(table, _COUNT_COLUMNS).unionByName(counts), *_COUNT_COLUMNS, capacity)
         table.replace(summary, batch_id=batch_id, total_events=seen)
 
     return fold_batches(placements, table, summarise, store, every)
@@ -120,9 +134,10 @@ def most_ordered(table: StoredTable, min_share: float = 0.0045) -> DataFrame:
     With the default capacity, that includes every product with 0.5% of them and none with less than 0.45%.
     """
     seen = table.notes().get("total_events", 0)
-    frequent = _stored_counts(table).where(F.col("estimated_events") >= min_share * seen)
+    frequent = _rows_so_far(table, _COUNT_COLUMNS).where(F.col("estimated_events") >= min_share * seen)
     return frequent.withColumn("total_events", F.lit(seen).cast("bigint"))
 
 
-def _stored_counts(table: StoredTable) -> DataFrame:
-    return table.read() if table.exists() else from_values(table.folder.spark, _COUNT_COLUMNS)
+def _rows_so_far(table: KeyedTable | StoredTable, columns: Mapping[str, str]) -> DataFrame:
+    """The stored rows, or none while the stream is still waiting for its first batch."""
+    return table.read() if table.exists() else from_values(table.folder.spark, columns)

@@ -1,15 +1,26 @@
 """Whether the stream is alive and complete: freshness, counts and the delivery record of each partition."""
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import count_total, ratio
-from tillhouse.functions.times import HOUR, MICROSECOND, MILLISECOND, floor_units, micros_between
+from tillhouse.functions.times import (
+    HOUR,
+    MICROSECOND,
+    MILLISECOND,
+    SECOND,
+    floor_units,
+    micros_between,
+    slot_number,
+    utc_date,
+)
 from tillhouse.streaming.events import CANCELLED, LATENESS, PAID, PLACED, SHIPPED, is_type, parse_events
 
 MAX_AGE = timedelta(hours=2)
+LATENESS_CHOICES = (1, 2, 5, 10, 30, 60, 180)
 
 
 class StaleStream(Exception):
@@ -101,3 +112,63 @@ def delivery_audit(messages: DataFrame, lateness: timedelta = LATENESS) -> DataF
             floor_units(F.max("delay"), MILLISECOND).alias("max_delay_ms"),
         )
     )
+
+
+def lateness_profile(messages: DataFrame, minutes: Sequence[int] = LATENESS_CHOICES) -> DataFrame:
+    """For each possible lateness bound, the events and the revenue that first arrived later than it allows.
+
+    This is what a stream with that bound stands to lose, against windows that appear that much sooner.
+    """
+    events = parse_events(messages, keep=["msg_timestamp"]).dropna(subset=["event_id", "event_ts"])
+    first_arrivals = events.groupBy("event_id").agg(
+        F.min(micros_between("event_ts", "msg_timestamp")).alias("delay"),
+        F.max(F.when(is_type(PAID), F.col("order_amount"))).alias("paid"),
+    )
+
+    def beyond(bound: int) -> Column:
+        late = F.col("delay") > timedelta(minutes=bound) // MICROSECOND
+        return F.struct(
+            F.lit(bound).alias("lateness_minutes"),
+            F.count_if(late).alias("late_events"),
+            ratio(F.count_if(late), F.count("*")).alias("late_share"),
+            F.coalesce(F.sum(F.when(late, F.col("paid"))), F.lit(0.0)).alias("late_revenue"),
+        )
+
+    return first_arrivals.agg(F.array(*map(beyond, minutes)).alias("bounds")).select(F.inline("bounds"))
+
+
+def outages(messages: DataFrame, longer_than: timedelta = timedelta(minutes=30)) -> DataFrame:
+    """The silences of each topic: from one arrival to the next, where that took more than ``longer_than``.
+
+    No such silence fits inside a slot of that length, so only the first and last arrival of each slot are compared.
+    """
+    slots = messages.groupBy("topic", slot_number("msg_timestamp", longer_than)).agg(
+        F.min("msg_timestamp").alias("silent_until"), F.max("msg_timestamp").alias("last_arrival")
+    )
+    arrival_before = F.lag("last_arrival").over(Window.partitionBy("topic").orderBy("silent_until"))
+    silence = micros_between("silent_from", "silent_until")
+    return (
+        slots.select("topic", arrival_before.alias("silent_from"), "silent_until")
+        .where(silence > longer_than // MICROSECOND)
+        .withColumn("silent_seconds", floor_units(silence, SECOND))
+    )
+
+
+def reconcile_windows(events: DataFrame, windows: DataFrame) -> DataFrame:
+    """For each UTC day, whether every Silver payment is either counted in a revenue window or still waiting for one.
+
+    A payment waits if it is not older than the end of the newest window. ``unexplained`` counts the rest.
+    """
+    closed_until = windows.agg(F.max("window_end")).scalar()
+    payments = events.where(is_type(PAID) & F.col("event_ts").isNotNull()).select(
+        utc_date("event_ts").alias("event_date"),
+        F.lit(1).alias("payments"),
+        F.when(F.col("event_ts") < closed_until, 0).otherwise(1).alias("waiting"),
+    )
+    counted = windows.select(utc_date("window_start").alias("event_date"), F.col("orders_paid").alias("in_windows"))
+    return (
+        payments.unionByName(counted, allowMissingColumns=True)
+        .groupBy("event_date")
+        .agg(*(count_total(name).alias(name) for name in ("payments", "in_windows", "waiting")))
+        .withColumn("unexplained", F.col("payments") - F.col("in_windows") - F.col("waiting"))
+    )

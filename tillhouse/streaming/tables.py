@@ -1,7 +1,7 @@
 """The two kinds of table that streams write: append-only ones, and those that each batch is folded into."""
 
 import math
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -15,13 +15,25 @@ from tillhouse.sources.files import Folder
 from tillhouse.sources.stored import KeyedTable, StoredTable
 
 TARGET_FILE_BYTES = 256 * 2**20
+_CHECKPOINT = "checkpoint"
 _CHUNK = "chunk"
 
 
 def _start(writer: DataStreamWriter, table_folder: Folder, every: timedelta | None) -> StreamingQuery:
     """Start a query whose checkpoint lies inside its table, so that the two are only ever kept or moved together."""
     trigger = {"processingTime": interval_text(every)} if every else {"availableNow": True}
-    return writer.option("checkpointLocation", (table_folder / "checkpoint").path).trigger(**trigger).start()
+    return writer.option("checkpointLocation", (table_folder / _CHECKPOINT).path).trigger(**trigger).start()
+
+
+def await_all(queries: Sequence[StreamingQuery]) -> None:
+    """Wait until every query has ended. If one fails, stop the others and raise its error."""
+    running = list(queries)
+    try:
+        while running:
+            running = [query for query in running if not query.awaitTermination(timeout=1)]
+    finally:
+        for query in running:
+            query.stop()
 
 
 @dataclass(frozen=True)
@@ -35,6 +47,10 @@ class StreamTable:
     folder: Folder
     columns: Mapping[str, str]
 
+    def exists(self) -> bool:
+        """Whether a stream has begun to write the table."""
+        return self.folder.has(_CHECKPOINT)
+
     def append(self, rows: DataFrame, every: timedelta | None = None) -> StreamingQuery:
         """Start appending a stream: all that is available, or a batch ``every`` so often until it is stopped."""
         writer = rows.select(*self.columns).writeStream.format("parquet").option("path", self.appended.path)
