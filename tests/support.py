@@ -2,7 +2,7 @@
 
 import json
 import math
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
 from functools import cache
@@ -10,19 +10,21 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+from pyspark.sql import SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillhouse.functions.times import utc
 from tillhouse.model import ddl
 from tillhouse.queries import gold_sql, ingest_sql, nightly_sql, reports_sql, silver_sql, streams_sql
+from tillhouse.session import build_session
 from tillhouse.sources.broker import MESSAGE_COLUMNS
 
 SESSION_SETTINGS = {
     "spark.master": "local[*]",
     "spark.driver.memory": "6g",
-    # Tests run many short jobs, for which the optimising compiler costs more than it saves.
-    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    # Tests run many short jobs, which need little memory but compile a great deal of generated code.
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn600m -XX:ReservedCodeCacheSize=768m",
     "spark.sql.codegen.cache.maxEntries": "5000",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.shuffle.partitions": "8",
@@ -154,3 +156,20 @@ def settings(spark, values: Mapping[str, str]):
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+@contextmanager
+def logged_session(logs: Path, values: Mapping[str, str]) -> Iterator[SparkSession]:
+    """Replace the running session, for the length of a block, by one that writes its event log to ``logs``."""
+    if running := SparkSession.getActiveSession():
+        running.stop()
+    logging = {"enabled": "true", "dir": logs.as_uri(), "compress": "false", "rolling.enabled": "false"}
+    logged = {f"spark.eventLog.{key}": value for key, value in logging.items()}
+    with build_session("tillhouse-logged", {**SESSION_SETTINGS, **logged, **values}) as spark:
+        yield spark
+
+
+def logged_events(logs: Path) -> Iterator[dict]:
+    """The events of a ``logged_session`` that has ended."""
+    with next(logs.glob("local-*")).open() as lines:
+        yield from map(json.loads, lines)

@@ -156,11 +156,15 @@ def test_the_fact_is_rebuilt_once_its_prices_change_or_silver_is_replaced(shop,
 
 def test_a_snapshot_backfills_the_rows_that_watermarks_miss(shop, csv_folder, lake):
     shop.tables["orders"].append(order(2, "Placed", None))
+    shop.tables["order_items"].append(item(2, 2))
     nightly.sync_silver(shop, csv_folder, lake, NIGHT)
-    ingest.copy_table(shop, lake, ORDERS.name, NIGHT.date() + DAY)
-    nightly.reload_day(lake, csv_folder, NIGHT.date() + DAY)
+    maintain_fact_sales(lake, NIGHT.date() + DAY)
+    ingest.copy_table(shop, lake, ORDERS.name, SALE_DAY)
+    nightly.reload_day(lake, csv_folder, SALE_DAY)
     assert values_of(lake.read_silver()["orders"], "order_id") == [1, 2]
     assert values_of(lake.read_silver()["customers"], "customer_id") == [1, 2]
+    maintain_fact_sales(lake, NIGHT.date() + DAY)
+    assert values_of(lake.mart("fact_sales").read(), "order_id") == [1, 2]
 
 
 def test_a_dimension_that_is_switched_to_incremental_loads_keeps_its_unchanged_rows(shop, csv_folder, lake):

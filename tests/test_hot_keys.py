@@ -4,17 +4,14 @@ The session is scaled down so that a few thousand rows behave like a large table
 broadcast, and a few kilobytes make a partition oversized. What each task read is taken from Spark's event log.
 """
 
-import json
 from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
-from pyspark.sql import SparkSession
 
 from tests.hot_shop import ROWS, write_hot_shop
-from tests.support import SESSION_SETTINGS, assert_matches_sql, selected_names, sql_of
+from tests.support import assert_matches_sql, logged_events, logged_session, selected_names, sql_of
 from tillhouse.queries.catalogue import all_queries
-from tillhouse.session import build_session
 
 SCALED_DOWN = {
     "spark.sql.shuffle.partitions": "16",
@@ -32,6 +29,8 @@ HOT_ROWS = ROWS // 3
 NAMES = [
     "silver_order_items",
     "merge_orders_newer",
+    "merge_items_insert_only",
+    "fact_sales_incremental_refresh",
     "source_constraint_checks",
     "order_status_history",
     "backfill_orders_replay",
@@ -41,6 +40,7 @@ NAMES = [
     "gold_quality_suite",
     "order_payment_reconciliation",
     "payment_method_mix",
+    "receivables_aging",
     "sales_kpis",
     "top_products_per_city",
     "product_revenue_concentration",
@@ -55,15 +55,14 @@ NAMES = [
 TOO_SLOW_IN_SQL = {"duplicate_customer_clusters", "product_copurchase_rank"}
 
 
-def _rows_read_by_tasks(log) -> dict[str, list[list[int]]]:
+def _rows_read_by_tasks(logs) -> dict[str, list[list[int]]]:
     """For each query and each of its stages, how many shuffled rows each task read."""
     query_of, stages = {}, defaultdict(list)
-    with log.open() as lines:
-        for entry in map(json.loads, lines):
-            if entry["Event"] == "SparkListenerJobStart":
-                query_of |= dict.fromkeys(entry["Stage IDs"], entry["Properties"].get(QUERY_PROPERTY))
-            elif entry["Event"] == "SparkListenerTaskEnd" and "Task Metrics" in entry:
-                stages[entry["Stage ID"]].append(entry["Task Metrics"]["Shuffle Read Metrics"]["Total Records Read"])
+    for entry in logged_events(logs):
+        if entry["Event"] == "SparkListenerJobStart":
+            query_of |= dict.fromkeys(entry["Stage IDs"], entry["Properties"].get(QUERY_PROPERTY))
+        elif entry["Event"] == "SparkListenerTaskEnd" and "Task Metrics" in entry:
+            stages[entry["Stage ID"]].append(entry["Task Metrics"]["Shuffle Read Metrics"]["Total Records Read"])
     by_query = defaultdict(list)
     for stage, tasks in stages.items():
         by_query[query_of[stage]].append(tasks)
@@ -74,13 +73,8 @@ def _rows_read_by_tasks(log) -> dict[str, list[list[int]]]:
 def hot_runs(request, tmp_path_factory):
     """Run the selected queries in a session of their own, and give each one's outcome and task sizes."""
     shop, logs = write_hot_shop(tmp_path_factory.mktemp("hot_shop")), tmp_path_factory.mktemp("event_log")
-    if running := SparkSession.getActiveSession():
-        running.stop()
-    logging = {"enabled": "true", "dir": logs.as_uri(), "compress": "false", "rolling.enabled": "false"}
-    logged = {f"spark.eventLog.{key}": value for key, value in logging.items()}
-    spark = build_session("tillhouse-hot-keys", SESSION_SETTINGS | SCALED_DOWN | logged)
 
-    def run(name: str) -> None:
+    def run(spark, name: str) -> None:
         spark.sparkContext.setLocalProperty(QUERY_PROPERTY, name)
         result = all_queries()[name](spark.newSession(), str(shop))
         if sql_of(name) and name not in TOO_SLOW_IN_SQL:
@@ -88,10 +82,9 @@ def hot_runs(request, tmp_path_factory):
         else:
             result.toArrow()
 
-    with ThreadPoolExecutor(4) as pool:
-        outcomes = {name: pool.submit(run, name) for name in selected_names(request)}
-    spark.stop()
-    return outcomes, _rows_read_by_tasks(next(logs.glob("local-*")))
+    with logged_session(logs, SCALED_DOWN) as spark, ThreadPoolExecutor(4) as pool:
+        outcomes = {name: pool.submit(run, spark, name) for name in selected_names(request)}
+    return outcomes, _rows_read_by_tasks(logs)
 
 
 @pytest.mark.parametrize("name", NAMES)

@@ -30,7 +30,7 @@ def lookup(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "l
 def has_crowded_key(rows: DataFrame, key: str, limit: int = CROWDED_KEY) -> bool:
     """Whether more than ``limit`` rows share a value of ``key``. This runs a job, so ask it of the smaller table."""
     counts = rows.where(F.col(key).isNotNull()).groupBy(key).count()
-    return counts.agg(F.count_if(F.col("count") > limit)).collect()[0][0] > 0
+    return not counts.where(F.col("count") > limit).isEmpty()
 
 
 def lookup_crowded(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:

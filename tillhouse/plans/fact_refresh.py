@@ -24,12 +24,15 @@ def maintain_fact_sales(lake: Lakehouse, day: date) -> None:
     """Make the stored fact agree with Silver after the load of ``day``: by a refresh if that is safe, else in full.
 
     The fact notes what it rests on and from which day on loads may be missing from it, so a refresh also catches up
-    on nights that stopped early. It is rebuilt if the supplier costs changed or a Silver table was replaced whole.
+    on nights that stopped early. It is rebuilt if the supplier costs changed, if a Silver table was replaced whole, or
+    if the Silver job ran on its own, which may have loaded any day.
     """
     fact, silver = lake.mart("fact_sales"), lake.read_silver()
     items, orders, prices = (silver[table.name] for table in (ORDER_ITEMS, ORDERS, SUPPLIER_PRICES))
     basis = {
         "costs": fingerprint(prices.select("product_id", "supplier_cost")),
+        # The Silver job begins by replacing this profile, and the nightly job never does.
+        "silver_job": lake.profile("bronze").last_replaced(),
         **{entity.name: lake.silver(entity.name).last_replaced() for entity in (ORDER_ITEMS, ORDERS)},
     }
     noted, notes = fact.notes(), {"basis": basis, "open_from": day.isoformat()}

@@ -26,10 +26,12 @@ class Lakehouse:
 
     @property
     def control(self) -> StoredTable:
+        """How each source table is loaded, and how far it has got."""
         return StoredTable(self.root / "etl" / "control")
 
     @property
     def audit(self) -> AuditLog:
+        """What each run started and how it ended."""
         return AuditLog(self.root / "etl" / "audit")
 
     def bronze(self, name: str) -> BronzeTable:

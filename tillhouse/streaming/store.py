@@ -44,26 +44,32 @@ class EventStore:
 
     @property
     def valid_events(self) -> StreamTable:
+        """The events that pass validation, resends included."""
         return StreamTable(self.root / "valid_events", EVENT_COLUMNS)
 
     @property
     def quarantine(self) -> StreamTable:
+        """The messages that fail validation, each with its reason."""
         return StreamTable(self.root / "quarantined_messages", QUARANTINE_COLUMNS)
 
     @property
     def arrivals(self) -> StreamTable:
+        """Closed sliding windows of the orders placed in each city."""
         return StreamTable(self.root / "order_arrivals", ARRIVAL_COLUMNS)
 
     @property
     def payment_matches(self) -> StreamTable:
+        """Placements with their payments, and those that stayed unpaid."""
         return StreamTable(self.root / "payment_matches", MATCH_COLUMNS)
 
     @property
     def order_states(self) -> KeyedTable:
+        """What is known of each order so far."""
         return KeyedTable(self.root / "order_states", "order_id", range_width=2**22)
 
     @property
     def category_revenue(self) -> KeyedTable:
+        """Payments and revenue for each hour and category."""
         return KeyedTable(self.root / "category_revenue", "hour_start", _SECONDS_PER_RANGE)
 
     @property
@@ -73,8 +79,10 @@ class EventStore:
 
     @property
     def product_counts(self) -> StoredTable:
+        """The running summary of the most-ordered products."""
         return StoredTable(self.root / "product_counts")
 
     @property
     def daily_summary(self) -> StoredTable:
+        """Orders and revenue for each day, as of the last hourly job."""
         return StoredTable(self.root / "daily_summary")

@@ -11,6 +11,8 @@ from tillhouse.functions.times import MICROSECOND, interval_text, slot_number, s
 from tillhouse.sources.scratch import materialize_measured
 from tillhouse.streaming.events import CLOCK, LATENESS, PAID, PLACED, is_type, with_clock
 
+Measures = Sequence[Column]
+
 REVENUE_WINDOW = timedelta(minutes=5)
 
 _BOUNDS = {"window_start": "timestamp", "window_end": "timestamp"}
@@ -23,7 +25,7 @@ def closed_windows(
     length: timedelta,
     step: timedelta,
     lateness: timedelta,
-    measures: Sequence[Column],
+    measures: Measures,
     by: Sequence[str] = (),
 ) -> DataFrame:
     """Aggregate events into windows, keeping those that end at least ``lateness`` before the newest event.
@@ -31,18 +33,32 @@ def closed_windows(
     A stream closes its windows by watermark. A table gives what a stream would that got all its rows at once.
     ``length`` is a whole number of steps, and an event is in that many windows.
     """
-    timed = events.where(F.col("event_ts").isNotNull())
-    if not timed.isStreaming:
-        window = F.window("event_ts", interval_text(length), interval_text(step))
-        windows = timed.groupBy(window, *by).agg(*measures, F.max("event_ts").alias("newest"))
-        windows, watermark = materialize_measured(windows, F.unix_micros(F.max("newest")) - lateness // MICROSECOND)
-        closed = windows.where(F.unix_micros("window.end") <= F.lit(watermark))
-        return closed.select("window.*", *windows.columns[1:-1]).toDF(*_BOUNDS, *windows.columns[1:-1])
-
-    # Each event is repeated in the last step of every window it is in. The clock says when that step is over, and
-    # the bounds come from the event's own time, so they are right even where the clock had to be moved.
+    close = _close_by_watermark if events.isStreaming else _close_by_newest_event
+    return close(events.where(F.col("event_ts").isNotNull()), length, step, lateness, measures, by)
+
+
+def _close_by_newest_event(
+    table: DataFrame, length: timedelta, step: timedelta, lateness: timedelta, measures: Measures, by: Sequence[str]
+) -> DataFrame:
+    window = F.window("event_ts", interval_text(length), interval_text(step))
+    summed = table.groupBy(window, *by).agg(*measures, F.max("event_ts").alias("newest"))
+    windows, watermark = materialize_measured(summed, F.unix_micros(F.max("newest")) - lateness // MICROSECOND)
+    return (
+        windows.where(F.unix_micros("window.end") <= F.lit(watermark))
+        .select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "*")
+        .drop("window", "newest")
+    )
+
+
+def _close_by_watermark(
+    stream: DataFrame, length: timedelta, step: timedelta, lateness: timedelta, measures: Measures, by: Sequence[str]
+) -> DataFrame:
+    """Repeat each event in the last step of every window it is in, and emit a window once that step is over.
+
+    The bounds come from the event's own time, so they are right even where ``with_clock`` had to move the clock.
+    """
     steps = length // step
-    repeated = timed.withColumn("ahead", F.explode(F.sequence(F.lit(0), F.lit(steps - 1))))
+    repeated = stream.withColumn("ahead", F.explode(F.sequence(F.lit(0), F.lit(steps - 1))))
     reach = F.timestamp_micros(F.unix_micros("event_ts") + F.col("ahead").cast("bigint") * (step // MICROSECOND))
     clocked = with_clock(repeated.withColumn("reach", reach), lateness + length - step, time="reach")
     end = slot_number("reach", step) + 1
