@@ -37,6 +37,9 @@ def test_the_batch_commands(spark, run, lake, odd_shop):
     assert "duplicate_keys" in run("silver", *root, "--csv", csv_folder, "--at", "2026-07-02")
     assert "stg_orders" in run("build", *root, "--target", "trial")
     assert "relationships" in run("check", *root, "--target", "trial")
+    spark.sql(f"CREATE DATABASE trial LOCATION '{lake.root.path}/database'")
+    run("register", *root, "--target", "trial")
+    assert spark.table("trial.fact_sales").count() == lake.mart("fact_sales", "trial").read().count()
     assert "refunded_at" in run("onboard", "refunds", *root, "--watermark-column", "refunded_at")
 
 

@@ -51,10 +51,11 @@ def test_the_span_of_the_wanted_keys_reaches_the_scan(spark):
     assert "GreaterThanOrEqual(id,990)" in planned(found)
 
 
-def test_an_as_of_lookup_takes_the_entry_in_force(spark):
+@pytest.mark.parametrize("long_history", [2, 3], ids=["on a timeline", "by one join"])
+def test_an_as_of_lookup_takes_the_entry_in_force(spark, long_history):
     history = frame(spark, "id int, since int, price int", [(1, 10, 100), (1, 20, None), (1, None, 1), (2, 5, 50)])
     rows = frame(spark, "id int, day int", [(1, 9), (1, 10), (1, 10), (1, 19), (1, 25), (1, None), (3, 30)])
-    assert rows_of(lookup_as_of(rows, history, "id", "day", "since"), "day", "since", "price") == [
+    assert rows_of(lookup_as_of(rows, history, "id", "day", "since", long_history), "day", "since", "price") == [
         (None, None, None),
         (9, None, None),
         (10, 10, 100),

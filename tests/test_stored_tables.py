@@ -10,6 +10,7 @@ from tests.support import frame, rows_of, settings, values_of
 from tillhouse.operators.versions import merge_newer
 from tillhouse.sources import scratch
 from tillhouse.sources.bronze import BronzeTable
+from tillhouse.sources.catalog import register_tables
 from tillhouse.sources.stored import KeyedTable, StoredTable
 
 ROW = "id bigint, version int"
@@ -70,12 +71,13 @@ def test_an_insert_writes_only_new_rows_until_a_range_has_too_many_folders(spark
     assert table.last_replaced() == 1
 
 
-def test_a_merge_across_many_ranges_writes_few_files_for_each(spark, folder):
+def test_many_tasks_merging_many_small_ranges_write_one_file_for_each(spark, folder):
     table, rows = KeyedTable(folder, "id", range_width=100), frame(spark, ROW, [(key, 1) for key in range(800)])
     table.replace(rows)
-    table.merge(rows, lambda stored, incoming: incoming.repartition(50))
-    assert table.read().count() == 800
-    assert len(table.read().inputFiles()) <= 8 * KeyedTable.WRITERS_PER_RANGE
+    with settings(spark, {"spark.sql.shuffle.partitions": "100"}):
+        table.merge(rows, lambda stored, incoming: incoming.repartition(100))
+    assert rows_of(table.read()) == rows_of(rows)
+    assert len(table.read().inputFiles()) == 8
 
 
 def test_landing_a_day_again_replaces_that_day_only(spark, folder):
@@ -99,6 +101,21 @@ def test_superseded_folders_are_those_that_no_reader_needs(spark, folder):
     assert needed == data_files(folder).difference(*map(data_files, table.superseded_folders()))
 
 
+def test_a_catalog_view_shows_the_rows_as_they_were_when_it_was_registered(spark, folder):
+    table, empty = KeyedTable(folder / "table", "id", range_width=10), KeyedTable(folder / "empty", "id")
+    table.replace(frame(spark, ROW, [(1, 1), (11, 1)]))
+    empty.replace(frame(spark, ROW, []))
+    spark.sql(f"CREATE DATABASE shown LOCATION '{folder.path}/database'")
+    register_tables(spark, "shown", {"table": table, "empty": empty})
+    table.merge(frame(spark, ROW, [(11, 2)]), NEWER)
+
+    client = spark.newSession()
+    assert rows_of(client.table("shown.table")) == [(1, 1), (11, 1)]
+    register_tables(spark, "shown", {"table": table})
+    assert rows_of(client.table("shown.table")) == [(1, 1), (11, 2)]
+    assert (client.table("shown.empty").dtypes, client.table("shown.empty").count()) == (empty.read().dtypes, 0)
+
+
 def test_working_tables_go_to_the_shared_checkpoint_folder(spark, tmp_path):
     shared = {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false", scratch.CHECKPOINT_SETTING: str(tmp_path)}
     with settings(spark, shared):

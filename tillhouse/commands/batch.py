@@ -20,6 +20,7 @@ from tillhouse.commands.options import (
 from tillhouse.model import ENTITIES, ORDERS, Period
 from tillhouse.plans import dashboard, gold, history, ingest, nightly, quality, reconciliation, silver
 from tillhouse.sources.audit import run_history
+from tillhouse.sources.catalog import register_tables
 from tillhouse.sources.control import initial_control, with_table
 from tillhouse.sources.files import Folder
 from tillhouse.sources.stored import StoredTable
@@ -87,6 +88,12 @@ def _sql(spark: SparkSession, options: Namespace) -> DataFrame:
     return spark.sql(options.statement)
 
 
+def _register(spark: SparkSession, options: Namespace) -> None:
+    """Point catalog views such as gold.fact_sales at the current marts, for dashboards and other SQL clients."""
+    lake = open_lake(spark, options)
+    register_tables(spark, options.target, {name: lake.mart(name, options.target) for name in gold.MARTS})
+
+
 def _runs(spark: SparkSession, options: Namespace) -> DataFrame:
     """Show how each logged run ended, newest first."""
     return run_history(open_lake(spark, options).audit.read()).orderBy("started_at", ascending=False)
@@ -131,6 +138,7 @@ COMMANDS = {
     "gate": Command(_gate, [LAKE, CALENDAR_DAYS]),
     "dashboard": Command(_dashboard, [LAKE, CALENDAR_DAYS]),
     "sql": Command(_sql, [Option("statement", help="a Spark SQL query"), LAKE, TARGET]),
+    "register": Command(_register, [LAKE, TARGET]),
     "runs": Command(_runs, [LAKE]),
     "quarantine": Command(_quarantine, [LAKE]),
     "drift": Command(_drift, [LAKE, EXPORTS]),

@@ -4,14 +4,17 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 CROWDED_KEY = 1000
+LONG_HISTORY = 200
 _KEY_SPANS = 32
 
 
-def lookup(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "left", condition: Column | None = None
+) -> DataFrame:
     """An equi-join whose hot keys adaptive execution can always split among tasks.
 
     Spark only splits an oversized partition if both sides are shuffled for this very join and no later step counts
@@ -20,11 +23,18 @@ def lookup(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "l
     throw-away copies of the keys meets both conditions. Nothing is hinted: Spark broadcasts ``other`` only if its
     size is within the broadcast threshold.
 
-    ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``.
+    ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. A match must also meet ``condition``, if given.
     """
-    # greatest(k, k) equals k, but unlike an alias it does not inherit the partitioning of k.
-    copies = {f"_join_{key}": F.greatest(key, key) for key in keys}
-    return rows.withColumns(copies).join(other.withColumns(copies).drop(*keys), list(copies), how).drop(*copies)
+
+    def key_copies(side: str) -> dict[str, Column]:
+        # greatest(k, k) equals k, but unlike an alias it does not inherit the partitioning of k.
+        return {f"_{side}_{key}": F.greatest(key, key) for key in keys}
+
+    left, right = key_copies("left"), key_copies("right")
+    matches = [F.col(ours) == F.col(theirs) for ours, theirs in zip(left, right)]
+    if condition is not None:
+        matches.append(condition)
+    return rows.withColumns(left).join(other.withColumns(right).drop(*keys), matches, how).drop(*left, *right)
 
 
 def has_crowded_key(rows: DataFrame, key: str, limit: int = CROWDED_KEY) -> bool:
@@ -57,12 +67,23 @@ def rows_with_keys(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     return lookup(covered, wanted.select(key), [key], "left_semi")
 
 
-def lookup_as_of(rows: DataFrame, history: DataFrame, key: str, day: str, valid_from: str) -> DataFrame:
+def lookup_as_of(
+    rows: DataFrame, history: DataFrame, key: str, day: str, valid_from: str, long_history: int = LONG_HISTORY
+) -> DataFrame:
     """Attach to every row the entry of ``history`` for its key that was in force on its ``day``, or nulls.
 
-    ``history`` has at most one entry per key and ``valid_from`` date. Only the distinct (key, day) pairs are sorted
-    in among the entries, so the work for one key is bounded by the calendar however many rows share it.
+    ``history`` has at most one entry per key and ``valid_from`` date. While no key has more than ``long_history``
+    entries, a single join compares each row with those of its key. The limit affects speed only, never the result.
     """
+    if has_crowded_key(history, key, long_history):
+        return _lookup_on_timeline(rows, history, key, day, valid_from)
+    spans = history.withColumn("_valid_to", F.lead(valid_from).over(Window.partitionBy(key).orderBy(valid_from)))
+    in_force = (F.col(valid_from) <= F.col(day)) & (F.col("_valid_to").isNull() | (F.col(day) < F.col("_valid_to")))
+    return lookup(rows, spans, [key], condition=in_force).drop("_valid_to")
+
+
+def _lookup_on_timeline(rows: DataFrame, history: DataFrame, key: str, day: str, valid_from: str) -> DataFrame:
+    """Sort the distinct (key, day) pairs in among the entries, which bounds the work for one key by the calendar."""
     details = [name for name in history.columns if name != key]
     entries = history.select(key, F.col(valid_from).alias(day), F.struct(*details).alias("_entry"))
     asked = rows.select(key, day).distinct()

@@ -19,6 +19,11 @@ class Folder:
         location = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{name}")
         return location.getFileSystem(self.spark._jsc.hadoopConfiguration()), location
 
+    def qualified_path(self) -> str:
+        """The absolute path with its file system, which means the same folder to any other application."""
+        file_system, location = self._locate()
+        return file_system.makeQualified(location).toString()
+
     def has(self, name: str) -> bool:
         """Whether the folder holds a file or subfolder of this name."""
         file_system, location = self._locate(name)

@@ -133,7 +133,7 @@ class KeyedTable:
     """
 
     MAX_RANGES = 4096
-    WRITERS_PER_RANGE = 8
+    WRITERS_PER_RANGE = 64
     # Up to this many ranges, every task can write a file for each without the files getting small.
     FEW_RANGES = 4
     # Once inserts have left this many folders in a range, the next one rewrites it as a single folder.
@@ -158,6 +158,10 @@ class KeyedTable:
         """The number of the last write that replaced the whole table; 0 if none has."""
         return self._table.last_replaced()
 
+    def live_folders(self) -> list[Folder]:
+        """The folders that hold the current rows."""
+        return self._table.live_folders()
+
     def read(self) -> DataFrame:
         """The current rows. Later writes do not change the frame."""
         return self._table.read().drop(self._RANGE)
@@ -211,6 +215,11 @@ class KeyedTable:
         return placed if len(ranges) <= self.FEW_RANGES else self._gathered(placed)
 
     def _gathered(self, placed: DataFrame) -> DataFrame:
-        """Bring each range together, so that tasks write a few large files; Spark splits ranges that are too big."""
+        """Hand each range to a few writers, so that thousands of tasks do not each write a small file for it.
+
+        Spark splits the share of a writer if it is too big. A job with no more tasks than that needs no shuffle.
+        """
+        if int(self.folder.spark.conf.get("spark.sql.shuffle.partitions")) <= self.WRITERS_PER_RANGE:
+            return placed
         writer = F.pmod(F.xxhash64(self.key), F.lit(self.WRITERS_PER_RANGE))
         return placed.withColumn("_writer", writer).hint("rebalance", self._RANGE, "_writer").drop("_writer")

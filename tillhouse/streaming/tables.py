@@ -14,7 +14,8 @@ from tillhouse.model import ddl
 from tillhouse.sources.files import Folder
 from tillhouse.sources.stored import KeyedTable, StoredTable
 
-TARGET_FILE_BYTES = 256 * 2**20
+# What Spark gives one task to read.
+TARGET_FILE_BYTES = 128 * 2**20
 _CHECKPOINT = "checkpoint"
 _CHUNK = "chunk"
 
