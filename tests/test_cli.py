@@ -76,3 +76,10 @@ def test_named_queries_are_listed_and_written(spark, run, odd_shop, tmp_path):
     assert "top_products: The ten products with the most revenue." in run("list")
     run("--output", tmp_path / "result", "query", "bronze_preview", "--data", odd_shop)
     assert values_of(spark.read.parquet(str(tmp_path / "result")), "table_name") == ["orders"] * 5
+
+
+def test_a_named_query_takes_its_dates_from_the_command_line(run, odd_shop):
+    query = ("query", "calendar_daily_revenue", "--data", odd_shop)
+    assert run(*query, "--set", "calendar=2030-01-01/2030-01-03").count("January") == 3
+    with pytest.raises(ValueError, match="calendar"):
+        run(*query, "--set", "today=2030-01-01")

@@ -18,6 +18,7 @@ SCALED_DOWN = {
     "spark.sql.files.minPartitionNum": "16",
     "spark.shuffle.compress": "false",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "24k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "24k",
@@ -48,6 +49,8 @@ NAMES = [
     "duplicate_customer_clusters",
     "products_bought_together",
     "customer_segments",
+    "order_return_risk",
+    "product_recommendations",
     "stream_order_state",
     "stream_payment_matching",
 ]

@@ -11,8 +11,8 @@ import pytest
 from tests.support import assert_matches_sql, logged_events, logged_session, selected_names, sql_of
 from tillhouse.queries.catalogue import all_queries
 
-SECONDS_BETWEEN_LOSSES = 3
-MAX_LOSSES = 15
+SECONDS_BETWEEN_LOSSES = 1
+MAX_LOSSES = 30
 
 NAMES = [
     "nightly_batch_run",

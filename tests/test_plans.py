@@ -70,3 +70,8 @@ def test_the_status_history_reads_the_landed_orders_once(spark, odd_shop):
     history.collect()
     final_plan = planned(history).partition("Initial Plan")[0]
     assert final_plan.count("FileScan") == 1
+
+
+def test_the_candidates_for_suggestions_are_never_broadcast(plan_of):
+    (join,) = re.findall(r"\w+Join \[_left_taste.*", plan_of("product_recommendations"))
+    assert "LeftOuter" in join

@@ -61,7 +61,7 @@ def test_the_broker_is_named_by_settings_and_its_password_stays_out_of_sight(spa
     options = feed.connection()
     assert (options["kafka.security.protocol"], options["kafka.sasl.mechanism"]) == ("SASL_SSL", "PLAIN")
     assert options["kafka.sasl.jaas.config"].endswith(r'username="me" password="p\"w";')
-    assert options["minPartitions"] == "64"
+    assert (feed.connector, options["minPartitions"]) == ("kafka", "64")
     assert 'p"w' not in repr(feed)
 
 

@@ -61,6 +61,11 @@ def test_published_events_parse_back_to_themselves(spark, odd_shop):
         assert time is None or (len(time), time[-1]) == (24, "Z")
 
 
+def test_an_export_without_messages_is_an_error_and_not_an_empty_stream(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="order_messages"):
+        streams.stream_medallion_run(spark, str(tmp_path))
+
+
 def test_a_stream_is_published_once_across_restarts(spark, folder, feed, send):
     outbox = FolderFeed(spark, (folder / "outbox").path)
     for event_id in ("a", "b"):

@@ -1,11 +1,33 @@
 """Commands that list and run the named queries."""
 
+import inspect
 from argparse import Namespace
+from collections.abc import Iterable
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.commands.options import Command, Option
-from tillhouse.queries.catalogue import all_queries
+from tillhouse.commands.options import Command, Option, parse_instant
+from tillhouse.model import Period
+from tillhouse.queries.catalogue import Query, all_queries
+
+
+def _parse_period(text: str) -> Period:
+    first, _, last = text.partition("/")
+    return Period(date.fromisoformat(first), date.fromisoformat(last))
+
+
+_PARSERS = {date: date.fromisoformat, datetime: parse_instant, Period: _parse_period}
+
+
+def _keywords(query: Query, assignments: Iterable[str]) -> dict[str, object]:
+    """Read ``NAME=VALUE`` texts as the dates, times and periods that the query takes."""
+    parameters = inspect.signature(query).parameters.values()
+    parsers = {taken.name: _PARSERS[taken.annotation] for taken in parameters if taken.annotation in _PARSERS}
+    texts = {name: value for name, _, value in (assignment.partition("=") for assignment in assignments)}
+    if unknown := texts.keys() - parsers.keys():
+        raise ValueError(f"{query.__name__} takes {sorted(parsers)}, not {sorted(unknown)}")
+    return {name: parsers[name](text) for name, text in texts.items()}
 
 
 def _list(spark: SparkSession, options: Namespace) -> None:
@@ -16,10 +38,12 @@ def _list(spark: SparkSession, options: Namespace) -> None:
 
 def _query(spark: SparkSession, options: Namespace) -> DataFrame:
     """Run one named query."""
-    return all_queries()[options.name](spark, options.data)
+    query = all_queries()[options.name]
+    return query(spark, options.data, **_keywords(query, options.set or ()))
 
 
 _NAME = Option("name", choices=all_queries(), metavar="NAME", help="one of the names that 'list' prints")
-_DATA = Option("--data", required=True, help="an export of the raw inputs; for a report also a lakehouse or event store")
+_DATA = Option("--data", required=True, help="an export of the raw inputs; for reports also a lakehouse or event store")
+_SET = Option("--set", action="append", metavar="NAME=VALUE", help="an ISO date, time or FIRST/LAST period to use")
 
-COMMANDS = {"list": Command(_list, []), "query": Command(_query, [_NAME, _DATA])}
+COMMANDS = {"list": Command(_list, []), "query": Command(_query, [_NAME, _DATA, _SET])}

@@ -33,7 +33,8 @@ class Command(NamedTuple):
     options: list[Option]
 
 
-def _instant(text: str) -> datetime:
+def parse_instant(text: str) -> datetime:
+    """An ISO time, which is UTC unless it names a zone, or ``now``."""
     instant = datetime.now(timezone.utc) if text == "now" else datetime.fromisoformat(text)
     return instant if instant.tzinfo else instant.replace(tzinfo=timezone.utc)
 
@@ -47,7 +48,7 @@ EVENTS = Option("--events", required=True, help="root folder of the streaming ta
 EXPORTS = Option("--exports", help="folder of raw_<table>.parquet exports to read instead of the database")
 CSV = Option("--csv", required=True, help="folder that holds marketing_spend.csv and supplier_price_list.csv")
 SOURCE_SCHEMA = Option("--source-schema", default="dbo", help="database schema of the source tables (default: dbo)")
-AT = Option("--at", type=_instant, default="now", help="ISO time of the run (default: now)")
+AT = Option("--at", type=parse_instant, default="now", help="ISO time of the run (default: now)")
 TARGET = Option("--target", default=GOLD, help="the build of the star schema, such as gold or ci (default: gold)")
 EVERY = Option("--every", type=_seconds, metavar="SECONDS", help="keep running, with a batch at this interval")
 CALENDAR_DAYS = Option(

@@ -110,7 +110,9 @@ def _best_unbought(purchases: DataFrame, customers: DataFrame, ranking: DataFram
         .withColumn("rank", F.explode(F.sequence("start", F.least(F.col("start") + _RANKS_PER_ROW - 1, last_rank))))
         .select("customer_id", "taste", "rank")
     )
-    offered = lookup(wanted, materialize(ranking), ["taste", "rank"], "inner")
+    # Spark's size estimate overlooks that customers were repeated, and only a left join keeps it from broadcasting
+    # them. Ranks beyond the end of the catalogue get no score, so they come last and are dropped afterwards.
+    offered = lookup(wanted, materialize(ranking), ["taste", "rank"])
     unbought = offered.join(purchases, ["customer_id", "product_id"], "left_anti")
     best = top_n_per_group(unbought, "customer_id", [F.desc("score"), "product_id"], count)
-    return best.select("customer_id", "place", "product_id", "score")
+    return best.dropna(subset="score").select("customer_id", "place", "product_id", "score")

@@ -67,7 +67,8 @@ def _with_customer_record(finished: DataFrame, shop_rate: float) -> DataFrame:
 
 
 def _line_traits(finished: DataFrame, items: DataFrame, products: DataFrame, shop_rate: float) -> DataFrame:
-    lines = lookup(items, finished.select("order_id", "label"), ["order_id"], "inner")
+    """Each order's size and value, and how prone to return its categories are. Only learning orders have a label."""
+    lines = lookup(items, finished.select("order_id", "label").dropna(), ["order_id"])
     parts = materialize(
         lookup(lines, products.select("product_id", F.lower("category").alias("category")), ["product_id"])
         .groupBy("order_id", "label", "category")

@@ -32,10 +32,7 @@ def constraint_violations(landed: Mapping[str, DataFrame]) -> DataFrame:
 
 def _count(entity: Entity, tables: Mapping[str, DataFrame]) -> Iterator[DataFrame]:
     rows = tables[entity.name]
-    broken = _row_rules(entity)
-    counted = rows.agg(*(F.count_if(condition).alias(rule) for rule, condition in broken.items()))
-    yield counted.unpivot([], list(broken), "rule_name", "violations")
-    yield _summed("primary_key", _bad_keys(rows, entity.key))
+    yield _own_violations(entity, rows)
     if entity is CUSTOMERS:
         yield _summed("unique_email", _shared_emails(rows))
     for rule, parent in _PARENTS.get(entity.name, {}).items():
@@ -54,10 +51,18 @@ def _row_rules(entity: Entity) -> dict[str, Column]:
     return {"not_null": any_null, **specific.get(entity.name, {})}
 
 
-def _bad_keys(rows: DataFrame, key: str) -> DataFrame:
-    """Keys that are null or repeat within one load. Across loads, a repeated key is just a new version."""
-    counted = rows.groupBy(key, INGEST_DATE).agg(F.count("*").alias("occurrences"))
-    return counted.where(F.col(key).isNull() | (F.col("occurrences") > 1))
+def _own_violations(entity: Entity, rows: DataFrame) -> DataFrame:
+    """The single-row rules and the primary key, from one scan. Across loads, a repeated key is just a new version."""
+    broken = _row_rules(entity)
+    per_key = rows.groupBy(entity.key, INGEST_DATE).agg(
+        F.count("*").alias("occurrences"), *(F.count_if(condition).alias(rule) for rule, condition in broken.items())
+    )
+    bad_key = F.col(entity.key).isNull() | (F.col("occurrences") > 1)
+    counted = per_key.agg(
+        count_total(F.when(bad_key, F.col("occurrences"))).alias("primary_key"),
+        *(count_total(rule).alias(rule) for rule in broken),
+    )
+    return counted.unpivot([], counted.columns, "rule_name", "violations")
 
 
 def _shared_emails(customers: DataFrame) -> DataFrame:

@@ -22,10 +22,11 @@ def dashboard_figures(
         place = F.col("place") if "place" in report.columns else F.lit(None).cast("int")
         return report.select(F.lit(name).alias("panel"), label.alias("label"), "revenue", place.alias("place"))
 
+    months = sales.revenue_trend(lines, "month", calendar)
     return stack(
         [
             panel("total", lines.agg(total("gross_revenue").alias("revenue")), F.lit("all")),
-            panel("month", sales.revenue_trend(lines, "month", calendar), F.format_string("%04d-%02d", "year", "month")),
+            panel("month", months, F.format_string("%04d-%02d", "year", "month")),
             panel("category", sales.category_totals(lines, products), F.col("category")),
             panel("product", sales.top_products(lines, products), F.col("product_id").cast("string")),
             panel("city", sales.top_cities(lines, customers), F.col("city")),

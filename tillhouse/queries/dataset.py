@@ -33,7 +33,7 @@ from tillhouse.sources.lakehouse import Lakehouse
 from tillhouse.sources.scratch import materialize, scratch_folder
 from tillhouse.streaming.events import deduplicate, parse_events
 from tillhouse.streaming.store import EventStore
-from tillhouse.streaming.windows import revenue_windows
+from tillhouse.streaming.windows import complete_windows
 
 # Default times of the queries: the night that ends the export, and the first load of its last month.
 RUN_START = utc(2026, 7, 1, 2)
@@ -164,7 +164,7 @@ class Dataset(ShopTables):
 
     def revenue_windows(self) -> DataFrame:
         """The windows that the stream's Gold hop closes when nothing is late."""
-        return revenue_windows(self.events())
+        return complete_windows(self.messages())
 
 
 def scratch_lakehouse(spark: SparkSession) -> Lakehouse:

@@ -30,14 +30,17 @@ def _typed_cell(column: str, pattern: str, data_type: str) -> str:
 
 
 def date_cell(column: str) -> str:
+    """A CSV cell as a date, or null."""
     return _typed_cell(column, "[0-9]{4}-[0-9]{2}-[0-9]{2}", "DATE")
 
 
 def money_cell(column: str) -> str:
+    """A CSV cell as an amount, or null."""
     return _typed_cell(column, "[+-]?[0-9]+([.][0-9]+)?", "DECIMAL(18, 2)")
 
 
 def count_cell(column: str) -> str:
+    """A CSV cell as a 32-bit count, or null."""
     return _typed_cell(column, "[+-]?[0-9]+", "INTEGER")
 
 

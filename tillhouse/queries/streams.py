@@ -219,7 +219,9 @@ def stream_outages(spark: SparkSession, data_dir: str) -> DataFrame:
 def revenue_window_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each day, whether every payment is counted in a closed revenue window or still waiting for one."""
     data = event_tables(spark, data_dir)
-    return monitoring.reconcile_windows(data.events(), data.revenue_windows())
+    # The windows are opened first, so that every payment they count is among the events even if the stream is running.
+    closed = data.revenue_windows()
+    return monitoring.reconcile_windows(data.events(), closed)
 
 
 def latest_revenue_windows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,9 @@ DEFAULTS = {
     # Joins rely on adaptive execution to broadcast by measured size and to split the partitions of hot keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # An estimate from compressed files can be twenty times too low, so it is trusted less than a measured size.
+    "spark.sql.autoBroadcastJoinThreshold": "2m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m",
     # Unlike Spark's default encoding this has statistics, so a filter on a time can skip whole files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Remembered event ids outgrow the heap, so stream state is kept on disk and checkpointed as changes.

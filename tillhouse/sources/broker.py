@@ -42,6 +42,7 @@ class KafkaFeed:
 
     Attributes:
         options: Further options of the connector, such as ``minPartitions`` or ``maxOffsetsPerTrigger``.
+        connector: The name under which Spark knows the connector.
     """
 
     spark: SparkSession
@@ -50,6 +51,7 @@ class KafkaFeed:
     username: str | None = None
     password: str | None = field(default=None, repr=False)
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    connector: str = "kafka"
 
     @classmethod
     def from_settings(cls, spark: SparkSession) -> KafkaFeed:
@@ -80,13 +82,13 @@ class KafkaFeed:
     def read(self) -> DataFrame:
         """A stream of ``MESSAGE_COLUMNS`` that starts at the earliest offset."""
         options = {"subscribe": self.topic, "startingOffsets": "earliest", **self.connection()}
-        records = self.spark.readStream.format("kafka").options(**options).load()
+        records = self.spark.readStream.format(self.connector).options(**options).load()
         return records.select(*_KAFKA_COLUMNS).toDF(*MESSAGE_COLUMNS)
 
     def publish(self, messages: DataFrame, checkpoint: str | None = None) -> None:
         """Send every message at least once. A retried task may resend some, which readers drop by event id."""
         records = messages.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
-        _write(records, "kafka", {"topic": self.topic, **self.connection()}, checkpoint)
+        _write(records, self.connector, {"topic": self.topic, **self.connection()}, checkpoint)
 
 
 @dataclass(frozen=True)

@@ -51,7 +51,8 @@ def initial_control(spark: SparkSession, source_schema: str) -> DataFrame:
 
 def with_table(control: DataFrame, table: str, source_schema: str, watermark_column: str | None = None) -> DataFrame:
     """Add a source table or replace its entry, as never loaded. It loads in full unless it has a watermark column."""
-    entry = ControlEntry(table, source_schema, INCREMENTAL if watermark_column else FULL, watermark_column, NEVER_LOADED)
+    load_type = INCREMENTAL if watermark_column else FULL
+    entry = ControlEntry(table, source_schema, load_type, watermark_column, NEVER_LOADED)
     others = control.where(F.col("table_name") != table)
     return others.unionByName(from_values(control.sparkSession, CONTROL_COLUMNS, [entry]))
 

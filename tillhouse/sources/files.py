@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import SparkSession
 
 
@@ -15,8 +17,11 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}")
 
+    def _java(self, class_name: str):
+        return getattr(self.spark._jvm, class_name)
+
     def _locate(self, name: str = ""):
-        location = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{name}")
+        location = self._java("org.apache.hadoop.fs.Path")(f"{self.path}/{name}")
         return location.getFileSystem(self.spark._jsc.hadoopConfiguration()), location
 
     def qualified_path(self) -> str:
@@ -29,12 +34,20 @@ class Folder:
         file_system, location = self._locate(name)
         return file_system.exists(location)
 
-    def sizes(self) -> dict[str, int]:
-        """The name and size in bytes of each entry; nothing if the folder does not exist."""
+    def names(self) -> list[str]:
+        """The name of each entry, in order; nothing if the folder does not exist."""
         file_system, location = self._locate()
         if not file_system.exists(location):
-            return {}
-        return {entry.getPath().getName(): entry.getLen() for entry in file_system.listStatus(location)}
+            return []
+        # The paths leave the JVM as one text, since a table that a stream writes gains thousands of entries a day.
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.listStatus(location))
+        listing = self._java("scala.Predef").genericWrapArray(paths).mkString("\n")
+        return sorted(path.rpartition("/")[2] for path in listing.splitlines())
+
+    def sizes(self, names: Iterable[str]) -> dict[str, int]:
+        """The size in bytes of each named file."""
+        file_system, location = self._locate()
+        return {name: file_system.getFileStatus(location.suffix(f"/{name}")).getLen() for name in names}
 
     def create(self) -> None:
         """Make the folder and its parents, unless they exist."""

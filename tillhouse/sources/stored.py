@@ -99,7 +99,7 @@ class StoredTable:
         (self.folder / f"{_VERSION}{number}").write_text(_MARKER, json.dumps(marker))
 
     def _partitions_in(self, version: str) -> list[str]:
-        return [f"{version}/{name}" for name in sorted((self.folder / version).sizes()) if "=" in name]
+        return [f"{version}/{name}" for name in (self.folder / version).names() if "=" in name]
 
     def _holding(self, folders: list[str], partitions: Iterable[object] | None) -> list[str]:
         if partitions is None:
@@ -108,7 +108,7 @@ class StoredTable:
         return [name for name in folders if name.partition("/")[2] in wanted]
 
     def _version_numbers(self) -> list[int]:
-        return [int(name.removeprefix(_VERSION)) for name in self.folder.sizes() if name.startswith(_VERSION)]
+        return [int(name.removeprefix(_VERSION)) for name in self.folder.names() if name.startswith(_VERSION)]
 
     def _newest_published(self) -> int:
         newest_first = sorted(self._version_numbers(), reverse=True)

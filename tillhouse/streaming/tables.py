@@ -66,7 +66,7 @@ class StreamTable:
         """Every committed row, from as few files as compaction has made possible."""
         if not self._compacted.exists():
             return self._read_appended()
-        return self._read_files(list(self._fresh_files()), None)
+        return self._read_files(self._fresh_files(), None)
 
     def compact(self, target_bytes: int = TARGET_FILE_BYTES) -> int:
         """Rewrite small files into chunks of about ``target_bytes``, and return how many files were replaced.
@@ -74,7 +74,7 @@ class StreamTable:
         Files of more than half the target are left alone, so the work follows what was appended since the last time
         and not the size of the table. The stream may keep running, and an interrupted compaction changes nothing.
         """
-        fresh, chunks = self._fresh_files(), self._chunks()
+        fresh, chunks = self.appended.sizes(self._fresh_files()), self._chunks()
         sizes = {**fresh, **chunks}
         by_size = sorted(sizes, key=sizes.get)
         if len(by_size) < 2 or sizes[by_size[0]] + sizes[by_size[1]] > target_bytes:
@@ -105,16 +105,15 @@ class StreamTable:
         self.appended.create()
         return self.folder.spark.read.schema(ddl(self.columns)).parquet(self.appended.path)
 
-    def _fresh_files(self) -> dict[str, int]:
-        """Sizes of the appended files that no chunk holds yet. Files of batches that never committed do not count."""
+    def _fresh_files(self) -> list[str]:
+        """The appended files that no chunk holds yet. Files of batches that never committed do not count."""
         committed = {path.rpartition("/")[2] for path in self._read_appended().inputFiles()}
-        sizes = self.appended.sizes()
-        return {name: sizes[name] for name in sorted(committed.difference(self._absorbed()))}
+        return sorted(committed.difference(self._absorbed()))
 
     def _chunks(self) -> dict[int, int]:
         """The size of each chunk, by its number."""
         chunks = self._compacted.live_folders()
-        return {int(chunk.path.rpartition("=")[2]): sum(chunk.sizes().values()) for chunk in chunks}
+        return {int(chunk.path.rpartition("=")[2]): sum(chunk.sizes(chunk.names()).values()) for chunk in chunks}
 
     def _read_files(self, appended: list[str], chunks: list[int] | None) -> DataFrame:
         paths = [(self.appended / name).path for name in appended]

@@ -11,11 +11,11 @@ from tillhouse.functions.times import utc_date
 from tillhouse.operators.profile import table_totals
 from tillhouse.operators.versions import merge_overwrite
 from tillhouse.sources.scratch import materialize
-from tillhouse.streaming.events import CANCELLED, PAID, PLACED, deduplicate, is_type, parse_events
+from tillhouse.streaming.events import CANCELLED, PAID, PLACED, is_type
 from tillhouse.streaming.monitoring import require_fresh
 from tillhouse.streaming.store import EventStore
 from tillhouse.streaming.tables import TARGET_FILE_BYTES
-from tillhouse.streaming.windows import REVENUE_COLUMNS, revenue_windows
+from tillhouse.streaming.windows import REVENUE_COLUMNS, complete_windows
 
 
 def hop_sizes(store: EventStore) -> DataFrame:
@@ -56,7 +56,7 @@ def repair_late_windows(store: EventStore) -> DataFrame:
     """
     # Gold is opened first: every payment it counts is then in Bronze too, even while the stream is running.
     streamed = store.gold.read()
-    complete = revenue_windows(deduplicate(parse_events(store.bronze.read())))
+    complete = complete_windows(store.bronze.read())
     counted = streamed.select("window_start", F.col("orders_paid").alias("streamed_orders"))
     repairs = materialize(
         complete.join(counted, "window_start", "left")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.money import TOTAL, total
 from tillhouse.functions.times import MICROSECOND, interval_text, slot_number, slot_start
 from tillhouse.sources.scratch import materialize_measured
-from tillhouse.streaming.events import CLOCK, LATENESS, PAID, PLACED, is_type, with_clock
+from tillhouse.streaming.events import CLOCK, LATENESS, PAID, PLACED, deduplicate, is_type, parse_events, with_clock
 
 Measures = Sequence[Column]
 
@@ -72,6 +72,11 @@ def revenue_windows(events: DataFrame, length: timedelta = REVENUE_WINDOW, laten
     return closed_windows(events.where(is_type(PAID)), length, length, lateness, measures)
 
 
+def complete_windows(messages: DataFrame) -> DataFrame:
+    """The revenue windows of a table of messages, in which every payment counts once however late it arrived."""
+    return revenue_windows(deduplicate(parse_events(messages).where(is_type(PAID))))
+
+
 def arrival_rate(
     events: DataFrame,
     length: timedelta = timedelta(minutes=15),
