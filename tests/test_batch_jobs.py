@@ -17,6 +17,7 @@ from tillhouse.plans import gold, ingest, nightly, quality, sales, silver
 from tillhouse.plans.fact_refresh import maintain_fact_sales, refresh_fact_sales
 from tillhouse.plans.selection import booked
 from tillhouse.sources.control import CONTROL_COLUMNS, NEVER_LOADED, control_entries, initial_control, with_table
+from tillhouse.sources.databases import Source
 from tillhouse.sources.stored import KeyedTable
 
 NIGHT = utc(2026, 7, 1, 2)
@@ -33,7 +34,7 @@ def item(key: int, order_id: int, quantity: int = 3, created=BEFORE) -> tuple:
 
 
 @dataclass
-class Shop:
+class Shop(Source):
     """A source that holds its tables in memory. Those named in ``down`` fail while their rows are being read."""
 
     spark: SparkSession

@@ -11,7 +11,7 @@ from tillhouse.sources.audit import FAILED, STARTED, SUCCEEDED, Run, run_history
 from tillhouse.sources.broker import KafkaFeed
 from tillhouse.sources.control import NEVER_LOADED, advance_watermarks, control_entries, initial_control, watermark_of
 from tillhouse.sources.csv_files import read_cells, write_cells
-from tillhouse.sources.databases import JdbcSource, changed_since
+from tillhouse.sources.databases import JdbcSource
 
 START = utc(2026, 7, 1, 2)
 
@@ -35,11 +35,21 @@ def test_a_split_read_returns_null_and_repeated_keys_exactly(spark, database_url
 
 
 def test_the_database_is_asked_only_for_changed_rows(spark, database_url):
-    changed = changed_since(JdbcSource(spark, database_url).read("orders", "shop"), "updated_at", utc(2026, 6, 9))
+    changed = JdbcSource(spark, database_url).read_changes("orders", "updated_at", utc(2026, 6, 9), "shop")
     assert "*GreaterThan(UPDATED_AT" in planned(changed)
     assert values_of(changed, "order_id") == [20, 30]
 
 
+def test_the_connections_share_the_time_since_the_watermark(spark, database_url):
+    def changes(watermark) -> list[tuple]:
+        rows = JdbcSource(spark, database_url, connections=2).read_changes("orders", "updated_at", watermark, "shop")
+        return rows_of(rows, "order_id", F.spark_partition_id())
+
+    assert changes(utc(2026, 6, 18)) == [(20, 0), (30, 1)]
+    assert changes(START) == []
+    assert [part for _, part in changes(NEVER_LOADED)] == [0] * 6 + [1] * 2
+
+
 def test_a_control_row_cannot_smuggle_sql(spark, database_url):
     with pytest.raises(ValueError, match="identifier"):
         JdbcSource(spark, database_url).read("orders; DROP TABLE orders")

@@ -15,7 +15,7 @@ from tillhouse.model import ENTITIES, INGEST_DATE, RESCUED_DATA
 from tillhouse.operators.frames import MappedColumn, from_values, labelled, map_columns, stack
 from tillhouse.sources.audit import FAILED, SUCCEEDED, Run
 from tillhouse.sources.control import ControlEntry, advance_watermarks, control_entries
-from tillhouse.sources.databases import Source, changed_since
+from tillhouse.sources.databases import Source
 from tillhouse.sources.lakehouse import Lakehouse
 
 logger = logging.getLogger(__name__)
@@ -53,10 +53,9 @@ def copy_changes(source: Source, lake: Lakehouse, entry: ControlEntry, day: date
     If an earlier run of the same day has moved the watermark, the rows it landed below that mark are not read again.
     They stay in the day's load, which is otherwise replaced.
     """
-    rows = source.read(entry.table_name, entry.source_schema)
-    if entry.watermark_column not in rows.columns:
-        raise ValueError(f"{entry.table_name} has no watermark column {entry.watermark_column!r}")
-    changes = changed_since(rows, entry.watermark_column, entry.last_loaded_at)
+    if entry.watermark_column is None:
+        raise ValueError(f"{entry.table_name} loads incrementally but names no watermark column")
+    changes = source.read_changes(entry.table_name, entry.watermark_column, entry.last_loaded_at, entry.source_schema)
     already_covered = F.col(entry.watermark_column) <= F.lit(entry.last_loaded_at)
     return lake.bronze(entry.table_name).land(changes, day, keep=already_covered)
 

@@ -15,7 +15,6 @@ from tillhouse.queries.dataset import RUN_DATE, RUN_START, Dataset, scratch_lake
 from tillhouse.queries.inputs import shop_tables
 from tillhouse.sources.audit import run_history
 from tillhouse.sources.control import watermark_of
-from tillhouse.sources.databases import changed_since
 
 PRODUCT_MAPPING = tuple(MappedColumn(name, name, data_type) for name, data_type in PRODUCTS.columns.items())
 
@@ -44,7 +43,7 @@ def full_extract_mapped(
 def incremental_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order rows that changed since the last successful load."""
     data = Dataset(spark, data_dir)
-    return changed_since(data.source().read(ORDERS.name), ORDERS.version, watermark_of(data.control(), ORDERS.name))
+    return data.source().read_changes(ORDERS.name, ORDERS.version, watermark_of(data.control(), ORDERS.name))
 
 
 def read_with_rescue(spark: SparkSession, data_dir: str) -> DataFrame:

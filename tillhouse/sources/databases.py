@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import re
+from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import datetime
-from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,12 +18,20 @@ SETTING_PREFIX = "spark.tillhouse.database."
 _IDENTIFIER = re.compile(r"[A-Za-z_]\w*")
 
 
-class Source(Protocol):
-    """Anything that can hand out a whole table by name."""
+class Source(ABC):
+    """Anything that can hand out a table by name."""
 
+    @abstractmethod
     def read(self, table: str, schema: str | None = None) -> DataFrame:
         """All rows of ``table``, which belongs to the database schema ``schema``."""
 
+    def read_changes(self, table: str, column: str, watermark: datetime, schema: str | None = None) -> DataFrame:
+        """The rows of ``table`` in which the time ``column`` is strictly after ``watermark``."""
+        rows = self.read(table, schema)
+        if column not in rows.columns:
+            raise ValueError(f"{table} has no watermark column {column!r}")
+        return changed_since(rows, column, watermark)
+
 
 def _identifier(name: str) -> str:
     """Names come from the control table, so only plain ones are let into SQL text and paths."""
@@ -33,7 +41,7 @@ def _identifier(name: str) -> str:
 
 
 @dataclass(frozen=True)
-class FolderSource:
+class FolderSource(Source):
     """Tables exported as ``<path>/<prefix><table>.parquet``. Spark splits the read by file and row group."""
 
     spark: SparkSession
@@ -46,13 +54,13 @@ class FolderSource:
 
 
 @dataclass(frozen=True)
-class JdbcSource:
+class JdbcSource(Source):
     """A relational database.
 
     Attributes:
         options: Further options of Spark's JDBC reader, such as ``user`` and ``password``.
-        split_by: For each large table, the numeric or date column whose range is divided among the connections.
-        connections: How many workers read such a table at once.
+        split_by: For each large table, the numeric or date column by which a full read is divided.
+        connections: How many workers read one table at once.
     """
 
     spark: SparkSession
@@ -73,22 +81,25 @@ class JdbcSource:
 
     def read(self, table: str, schema: str | None = None) -> DataFrame:
         """All rows of ``table``. Rows whose split column is null or outside the measured range are read too."""
-        name = ".".join(_identifier(part) for part in (schema, table) if part)
-        return self._load(dbtable=name, **self._split(name, self.split_by.get(table)))
+        return self._read_split(table, schema, self.split_by.get(table))
 
-    def _split(self, name: str, column: str | None) -> dict[str, str]:
+    def read_changes(self, table: str, column: str, watermark: datetime, schema: str | None = None) -> DataFrame:
+        """The rows changed after ``watermark``, divided by time. By key, the recent ids would all go to one worker."""
+        return changed_since(self._read_split(table, schema, column, start=watermark), column, watermark)
+
+    def _read_split(
+        self, table: str, schema: str | None, column: str | None, start: datetime | None = None
+    ) -> DataFrame:
+        """A whole table, with the values of ``column`` from ``start`` on spread evenly over the connections."""
+        name = ".".join(_identifier(part) for part in (schema, table) if part)
         if column is None:
-            return {}
-        query = f"SELECT MIN({_identifier(column)}) AS lowest, MAX({column}) AS highest FROM {name}"
-        lowest, highest = self._load(query=query).first()
-        if lowest is None:
-            return {}
-        return {
-            "partitionColumn": column,
-            "lowerBound": str(lowest),
-            "upperBound": str(highest),
-            "numPartitions": str(self.connections),
-        }
+            return self._load(dbtable=name)
+        bounds = self._load(query=f"SELECT MIN({_identifier(column)}) AS lowest, MAX({column}) AS highest FROM {name}")
+        lower, upper = bounds.select([F.greatest(end, F.lit(start)).cast("string") for end in bounds.columns]).first()
+        if lower is None:
+            return self._load(dbtable=name)
+        parts = str(self.connections)
+        return self._load(dbtable=name, partitionColumn=column, lowerBound=lower, upperBound=upper, numPartitions=parts)
 
     def _load(self, **options: str) -> DataFrame:
         settings = {"url": self.url, "fetchsize": "10000", **self.options, **options}
