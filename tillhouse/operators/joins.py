@@ -77,7 +77,8 @@ def lookup_as_of(
     """
     if has_crowded_key(history, key, long_history):
         return _lookup_on_timeline(rows, history, key, day, valid_from)
-    spans = history.withColumn("_valid_to", F.lead(valid_from).over(Window.partitionBy(key).orderBy(valid_from)))
+    next_entry = F.lead(valid_from).over(Window.partitionBy(key).orderBy(valid_from))
+    spans = history.dropna(subset=[key, valid_from]).withColumn("_valid_to", next_entry)
     in_force = (F.col(valid_from) <= F.col(day)) & (F.col("_valid_to").isNull() | (F.col(day) < F.col("_valid_to")))
     return lookup(rows, spans, [key], condition=in_force).drop("_valid_to")
 
