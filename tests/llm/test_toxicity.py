@@ -54,7 +54,7 @@ def test_length_neither_hides_an_insult_nor_makes_one(spark, model):
 
 
 def test_sentence_scores_combine_by_noisy_or(spark):
-    even_odds = ToxicityModel({"zib": 8.0, "splo*": 8.0}, leak=0.2)
+    even_odds = ToxicityModel({"zib": 0.5, "splo*": 0.5}, leak=0.2)
     docs = frame(spark, DOCUMENTS, [(1, "Zibs"), (2, "zib zib"), (3, "Zib.\nFine. Splorky")])
     assert values_of(score_toxicity(docs, even_odds), "score") == pytest.approx([0.2, 0.6, 0.8])
 

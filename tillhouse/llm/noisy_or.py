@@ -1,7 +1,8 @@
 """Fitting a noisy-or model to bags of sentences, of which only the bags have labels.
 
-A sentence offends with probability ``sigmoid(BIAS + the weights of its cues)``, and never if it has no cue. A bag is
-positive if any of its sentences offends, or else with a small probability, the leak, for reasons that no cue shows.
+Each cue makes its sentence offend with a probability of its own, the cue's strength. A bag is positive if any of its
+sentences offends, or else with a small probability, the leak, for reasons that no cue shows. A sentence without cues
+never offends, so the length of a text alone adds nothing to its score.
 """
 
 from typing import NamedTuple
@@ -10,12 +11,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# So low that thousands of sentences with a faint cue still do not add up to a positive bag.
-BIAS = -8.0
-# The cost of one unit of weight: first enough to drop cues that explain fewer than two bags, then almost nothing.
-SELECTING_PENALTY, FINAL_PENALTY = 1.2, 0.01
-STEPS = 400
-STEP_SIZE = 0.3
+STEPS = 20
+# While cues compete, each loses this share of one sentence's credit per step, so those with little to show die out.
+DISCOUNT = 0.75
+# Every cue is taken to have occurred this often without offending, which keeps rare ones from becoming certain.
+HARMLESS_OCCURRENCES = 0.5
+# Before any example is seen, the leak is that of this many positive bags among this many.
+PRIOR_LEAKS, PRIOR_BAGS = 0.1, 10
 
 
 class Bags(NamedTuple):
@@ -36,42 +38,31 @@ class Bags(NamedTuple):
         return cls(*(column.to_numpy() for column in (*columns, table["is_positive"], table["count"])))
 
 
-def fit_noisy_or(bags: Bags, n_cues: int) -> tuple[np.ndarray, float]:
-    """The weight of each cue, most of them zero, and the leak.
+def fit_noisy_or(bags: Bags, support: np.ndarray) -> tuple[np.ndarray, float]:
+    """The strength of each cue, most of them zero, and the leak, by expectation maximisation.
 
-    A first fit under a strong L1 penalty lets the cues compete to explain the positive bags. A second one sets the
-    weights of the winners without shrinking them.
+    Each step shares the credit for every positive bag among its cues, and sets a cue's strength to its credit per
+    occurrence. First the cues compete under a discount; then the survivors are fitted without one. ``support`` is the
+    number of independent positive sentences behind each cue, so that copies do not dilute the discount.
     """
-    start = np.r_[np.full(n_cues, 1.0), -4.0]
-    selected = _descend(bags, start, SELECTING_PENALTY, np.ones(n_cues, bool))
-    fitted = _descend(bags, selected, FINAL_PENALTY, selected[:-1] > 0.5)
-    return fitted[:-1], float(sigmoid(fitted[-1]))
-
-
-def sigmoid(logit):
-    return 1 / (1 + np.exp(-logit))
-
-
-def _descend(bags: Bags, start: np.ndarray, penalty: float, allowed: np.ndarray) -> np.ndarray:
-    """Minimise the penalised log loss with Adam. The last parameter is the leak's logit; weights stay non-negative."""
-    parameters, mean, square = start.copy(), np.zeros_like(start), np.zeros_like(start)
-    for step in range(1, STEPS + 1):
-        gradient = _gradient(bags, parameters)
-        gradient[:-1] += penalty
-        mean += 0.1 * (gradient - mean)
-        square += 0.05 * (gradient**2 - square)
-        direction = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.95**step)) + 0.01)
-        parameters -= STEP_SIZE * (1 - step / (STEPS + 1)) * direction
-        parameters[:-1] = np.maximum(parameters[:-1], 0) * allowed
-    return parameters
-
-
-def _gradient(bags: Bags, parameters: np.ndarray) -> np.ndarray:
-    leak = parameters[-1]
-    logits = BIAS + np.bincount(bags.sentence_of_cue, parameters[bags.cue], len(bags.bag_of_sentence))
-    # A bag's hazard is minus the logarithm of its chance to be negative, so the hazards of its sentences add up.
-    hazard = np.logaddexp(0, leak) + np.bincount(bags.bag_of_sentence, np.logaddexp(0, logits), len(bags.count))
-    slope = bags.count * np.where(bags.is_positive, np.exp(-hazard) / np.expm1(-hazard), 1.0)
-    per_sentence = slope[bags.bag_of_sentence] * sigmoid(logits)
-    per_cue = np.bincount(bags.cue, per_sentence[bags.sentence_of_cue], len(parameters) - 1)
-    return np.r_[per_cue, slope.sum() * sigmoid(leak)]
+    bag = bags.bag_of_sentence[bags.sentence_of_cue]
+
+    def per_cue(per_bag: np.ndarray) -> np.ndarray:
+        return np.bincount(bags.cue, per_bag[bag], len(support))
+
+    positives = bags.count * bags.is_positive
+    occurrences = per_cue(bags.count) + HARMLESS_OCCURRENCES
+    strengths, leak = 0.5 * _is_distinct(bags, len(support)), PRIOR_LEAKS / PRIOR_BAGS
+    for discount in [DISCOUNT * per_cue(positives) / support] * STEPS + [0] * STEPS:
+        harmless = np.exp(np.bincount(bag, np.log1p(-strengths)[bags.cue], len(bags.count)))
+        credit = positives / (1 - (1 - leak) * harmless)
+        strengths = np.maximum(strengths * per_cue(credit) - discount, 0) / occurrences
+        leak = (leak * credit.sum() + PRIOR_LEAKS) / (bags.count.sum() + PRIOR_BAGS)
+    return strengths, float(leak)
+
+
+def _is_distinct(bags: Bags, n_cues: int) -> np.ndarray:
+    """Of cues that occur in exactly the same sentences, such as a word and its beginnings, only the first counts."""
+    marks = np.random.default_rng(0).random(len(bags.bag_of_sentence))
+    signatures = np.bincount(bags.cue, marks[bags.sentence_of_cue], n_cues)
+    return np.isin(np.arange(n_cues), np.unique(signatures, return_index=True)[1])

@@ -7,15 +7,16 @@ the candidates in the labelled documents, and a noisy-or fit keeps those that ex
 
 import math
 import re
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.columns import in_batches, with_fields
-from tillhouse.llm.noisy_or import BIAS, Bags, fit_noisy_or, sigmoid
+from tillhouse.llm.noisy_or import Bags, fit_noisy_or
 from tillhouse.sources.scratch import materialize, materialize_measured
 
 # The same in Python and in Spark: up to and with the marks that end a sentence, and never over a line break.
@@ -28,9 +29,9 @@ MIN_ENRICHMENT = 3
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The weight of each cue, where ``abcd*`` stands for words that begin so, and the score of a text without any."""
+    """The strength of each cue, where ``abcd*`` stands for words that begin so, and the score of a text without any."""
 
-    weights: Mapping[str, float]
+    strengths: Mapping[str, float]
     leak: float
 
 
@@ -51,8 +52,8 @@ def train_toxicity(
     as_bag = in_batches(lambda text: sorted(found for _, found in _cued_sentences(text, numbers)), "array<array<int>>")
     bags = examples.select(as_bag("text").alias("bag"), "is_positive").groupBy("bag", "is_positive").count()
     in_order = bags.withColumn("order", F.xxhash64("bag", "is_positive")).toArrow().sort_by("order")
-    weights, leak = fit_noisy_or(Bags.from_table(in_order), len(candidates))
-    return ToxicityModel({cue: float(weight) for cue, weight in zip(candidates, weights) if weight > 0}, leak)
+    strengths, leak = fit_noisy_or(Bags.from_table(in_order), np.array([*candidates.values()]))
+    return ToxicityModel({cue: strength for cue, strength in zip(candidates, strengths.tolist()) if strength}, leak)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, min_sentence_score: float = 0.2) -> DataFrame:
@@ -62,7 +63,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, min_sentence_score: fl
     points and its ``score``. A null or empty text scores the model's leak. Every row is returned, repeats included,
     and other columns stay unless they have one of the new names.
     """
-    score = partial(_score, weights=_by_beginning(model.weights), leak=model.leak, least=min_sentence_score)
+    score = partial(_score, strengths=_by_beginning(model.strengths), leak=model.leak, least=min_sentence_score)
     result_type = "score double, offending array<struct<start: long, end: long, score: double>>"
     return with_fields(docs, in_batches(score, result_type)(_readable_text()))
 
@@ -86,25 +87,30 @@ def _draw_examples(docs: DataFrame, labels: DataFrame, count: int) -> DataFrame:
     return materialize(texts.groupBy(_readable_text().alias("text")).agg(F.bool_or("is_positive").alias("is_positive")))
 
 
-def _candidate_cues(examples: DataFrame, count: int) -> list[str]:
-    """The cues that lean most clearly towards sentences which occur in toxic documents only.
+def _candidate_cues(examples: DataFrame, count: int) -> dict[str, float]:
+    """The cues that lean most clearly towards suspect sentences, which occur in toxic documents only, and their support.
 
-    Each different sentence counts once, so that many near copies of one toxic text do not promote all its words.
+    Repeats of a sentence count only by their logarithm, so that near copies of a toxic text do not promote all its
+    words. Of equally good cues, the more specific comes first.
     """
     sentence = F.explode(F.regexp_extract_all("text", F.lit(SENTENCE.pattern), 0)).alias("sentence")
-    distinct = examples.select(sentence, "is_positive").groupBy("sentence")
-    suspect = F.col("is_suspect")
-    sentences, (n_suspect, n_clean) = materialize_measured(
-        distinct.agg(F.bool_and("is_positive").alias("is_suspect")), F.array(F.count_if(suspect), F.count_if(~suspect))
+    weight, is_suspect = 1 + F.log(F.count("*")), F.bool_and("is_positive")
+    distinct = examples.select(sentence, "is_positive").groupBy("sentence").agg(
+        F.when(is_suspect, weight).otherwise(0).cast("decimal(4,2)").alias("suspect"),
+        F.when(~is_suspect, weight).otherwise(0).cast("decimal(4,2)").alias("clean"),
     )
+    totals = [F.coalesce(F.sum(side).cast("double"), F.lit(0.0)).alias(side) for side in ("suspect", "clean")]
+    sentences, (all_suspect, all_clean) = materialize_measured(distinct, F.array(*totals))
     cues_of = in_batches(lambda text: list(_cues(WORD.findall(text.lower()))), "array<string>")
-    occurrences = sentences.select(cues_of("sentence").alias("cues"), suspect).select(F.explode("cues"), suspect)
-    counts = occurrences.groupBy("col").agg(F.count_if(suspect).alias("suspect"), F.count_if(~suspect).alias("clean"))
+    occurrences = sentences.withColumn("cues", cues_of("sentence")).withColumn("cue", F.explode("cues"))
 
-    enrichment = (F.col("suspect") / (n_suspect + 1)) / ((F.col("clean") + 0.5) / (n_clean + 1))
-    promising = counts.where((F.col("suspect") >= 2) & ((enrichment >= MIN_ENRICHMENT) | (F.col("clean") == 0)))
-    best = promising.orderBy(F.desc(F.col("suspect") * F.log1p(enrichment)), "col").limit(count)
-    return [cue for (cue,) in best.select("col").collect()]
+    suspect, clean = F.col("suspect"), F.col("clean")
+    enrichment = (suspect / (all_suspect + 1)) / ((clean + 0.5) / (all_clean + 1))
+    is_promising = (suspect >= 2) & ((enrichment >= MIN_ENRICHMENT) | (clean == 0))
+    promising = occurrences.groupBy("cue").agg(*totals).where(is_promising)
+    specific_first = F.col("cue").endswith("*"), F.desc("cue")
+    best = promising.orderBy(F.desc(suspect * F.log1p(enrichment)), *specific_first).limit(count)
+    return dict(best.select("cue", "suspect").collect())
 
 
 def _cues(words: list[str]) -> set[str]:
@@ -129,10 +135,14 @@ def _cued_sentences(text: str, filed: dict[str, dict[str, float]]) -> Iterator[t
                 yield sentence, found
 
 
-def _score(text: str, weights: dict[str, dict[str, float]], leak: float, least: float) -> dict:
-    scored = [(sentence, float(sigmoid(BIAS + sum(found)))) for sentence, found in _cued_sentences(text, weights)]
+def _noisy_or(chances: Iterable[float]) -> float:
+    return 1 - math.prod(1 - chance for chance in chances)
+
+
+def _score(text: str, strengths: dict[str, dict[str, float]], leak: float, least: float) -> dict:
+    scored = [(sentence, _noisy_or(found)) for sentence, found in _cued_sentences(text, strengths)]
     return {
-        "score": 1 - (1 - leak) * math.prod(1 - score for _, score in scored),
+        "score": _noisy_or([leak, *(score for _, score in scored)]),
         "offending": [
             (sentence.end() - len(sentence[0].lstrip()), sentence.end(), score)
             for sentence, score in scored
