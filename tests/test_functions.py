@@ -78,6 +78,7 @@ def test_a_total_of_nothing_is_zero_and_a_ratio_to_zero_is_null(spark):
 
 def test_only_one_whole_standard_object_is_read(spark):
     malformed = ['{"a": 1', '{"a": 1} x', '{"a": 1}}', '{"a": 1}{"a": 2}', "{'a': 1}", '[{"a": 1}]', "1", "", None]
+    malformed += ['{"a":1},"x":1', '{"a":1},0', '{"a":1},{"_seal":0}]}', '{"a":1}],"x":[0', '{"a": 1, "b": "\n"}']
     cases = {' {"b": [1], "a": 7}\n': 7, '{"A": 7}': None, '{"a": "7"}': None, **dict.fromkeys(malformed)}
     texts = frame(spark, "text string", [(text,) for text in cases])
     parsed = texts.withColumn("parsed", parse_object(F.col("text"), {"a": "int"}))

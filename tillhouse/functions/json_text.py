@@ -1,7 +1,8 @@
 """Strict reading of JSON objects held in text columns.
 
 Spark's JSON functions stop at the end of the first value and overlook whatever follows it. Text is therefore read as
-the first member of an envelope, whose second member is only reached if nothing was left over.
+the first element of an array whose second element is a seal: the text's own hash, which the text cannot contain. The
+seal is found in second place only if the text was exactly one value.
 
 Both readers are generators of one row. Filters cannot be pushed through a generator, so a text is parsed once instead
 of once for every condition on its members.
@@ -15,21 +16,33 @@ from pyspark.sql import functions as F
 from tillhouse.model import ddl
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# Starts like an object, and has its strings in double quotes and free of control characters.
+_STANDARD_QUOTING = r"""^\s*+\{(?:[^"']++|"(?:[^"\\\x00-\x1f]++|\\.)*+")*+\z"""
 
 
-def _enveloped(text: Column) -> Column:
-    return F.concat(F.lit('{"object":'), text, F.lit(',"complete":true}'))
+def seal_of(text: Column) -> Column:
+    """A JSON number, as text, that depends on every character of ``text``."""
+    return F.xxhash64(text).cast("string")
+
+
+def is_object(text: Column) -> Column:
+    """Whether text is exactly one well-formed object. Its member names may repeat."""
+    seal = seal_of(text)
+    second = F.get_json_object(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")), "$[1]")
+    return text.isNotNull() & text.rlike(_STANDARD_QUOTING) & second.eqNullSafe(seal)
 
 
 def parse_object(text: Column, members: Mapping[str, str]) -> Column:
     """Parse text as one object with typed members. Select the result under a name, and pass that to ``member``."""
-    parsed = F.from_json(_enveloped(text), f"object struct<{ddl(members)}>, complete boolean", _STANDARD_JSON)
-    return F.explode(F.array(parsed))
+    sealed = F.concat(F.lit('{"pair":['), text, F.lit(',{"_seal":'), seal_of(text), F.lit("}]}"))
+    parsed = F.from_json(sealed, f"pair array<struct<{ddl(members)}, _seal bigint>>", _STANDARD_JSON)
+    return F.explode(F.array(F.struct(parsed["pair"].alias("pair"), F.xxhash64(text).alias("seal"))))
 
 
 def member(parsed: Column, name: str) -> Column:
     """A member of a parsed object; null if it is absent or mistyped, or if the text was malformed."""
-    return F.when(parsed["complete"], parsed["object"][name])
+    found, seal = (F.get(parsed["pair"], place) for place in (0, 1))
+    return F.when(seal["_seal"] == parsed["seal"], found[name])
 
 
 def member_texts(text: Column, names: Sequence[str]) -> Column:
@@ -37,5 +50,15 @@ def member_texts(text: Column, names: Sequence[str]) -> Column:
 
     Unlike ``parse_object`` this stays in generated code, so the rows that have no text cost next to nothing.
     """
-    well_formed = F.try_variant_get(F.try_parse_json(_enveloped(text)), "$.complete", "boolean")
-    return F.json_tuple(F.when(well_formed, text), *names)
+    return F.json_tuple(F.when(is_object(text), text), *names)
+
+
+def with_members(text: Column, added: Column) -> Column:
+    """A well-formed object with the entries of the map ``added`` as string members, in place of any of their name."""
+    addition, old_names = F.to_json(added), F.json_object_keys(text)
+    others = F.map_filter(F.from_json(text, "map<string, variant>"), lambda name, _: ~F.map_contains_key(added, name))
+    # Unless a member has to go, the others keep their exact spelling.
+    kept = F.when(F.arrays_overlap(old_names, F.map_keys(added)), F.to_json(others)).otherwise(text)
+    rest = F.regexp_replace(kept, r"^\s*+\{\s*+", "")
+    opening = F.left(addition, F.length(addition) - 1)
+    return F.when(rest.startswith('"'), F.concat(opening, F.lit(","), rest)).otherwise(addition)
