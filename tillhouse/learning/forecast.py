@@ -16,35 +16,39 @@ from tillhouse.plans.selection import within
 from tillhouse.sources.scratch import materialize
 
 BASELINE_DAYS = 28
-LEVEL_DAYS = 364
+# A day counts half as much towards a category's level for every so many days of its age.
+LEVEL_HALF_LIFE = 182
+# A day that misses the fit by this many typical deviations counts half as much towards the shape.
+OUTLIER_SCALE = 3
 _YEAR = 365.25
 
 
 def fit_shape(daily_totals: np.ndarray, horizon: int) -> np.ndarray:
-    """The expected revenue of every learning day and of ``horizon`` more, relative to an average learning day.
+    """The expected revenue of every learning day and of ``horizon`` more, relative to a typical learning day.
 
-    This is a ridge-penalised Poisson regression. The yearly swing is only fitted once two years tell it from growth.
+    This is a ridge-penalised Poisson regression, the same for a span of any length: where the days cannot tell the
+    yearly swing from growth, the penalty keeps both small. Days far from the fit are weighted down, so that one freak
+    order does not become a pattern.
     """
     learned = len(daily_totals)
     if not daily_totals.any():
         return np.ones(learned + horizon)
     day = np.arange(learned + horizon)
-    harmonics = (1, 2) if learned >= 2 * _YEAR else ()
     terms = np.column_stack(
         [
             day / learned - 0.5,
             *(day % 7 == weekday for weekday in range(7)),
-            *(wave(2 * np.pi * harmonic * day / _YEAR) for harmonic in harmonics for wave in (np.sin, np.cos)),
+            *(wave(2 * np.pi * harmonic * day / _YEAR) for harmonic in (1, 2) for wave in (np.sin, np.cos)),
         ]
     )
-    # One freak order must not become a pattern.
-    observed = np.minimum(daily_totals, np.quantile(daily_totals[daily_totals > 0], 0.99, method="lower"))
-    observed, known = observed / observed.mean(), terms[:learned]
+    observed, known = daily_totals / np.median(daily_totals[daily_totals != 0]), terms[:learned]
     weights = np.zeros(terms.shape[1])
     for _ in range(50):
         expected = np.exp(known @ weights)
-        curvature = known.T @ (known * expected[:, None]) + np.eye(len(weights))
-        weights += np.clip(np.linalg.solve(curvature, known.T @ (observed - expected) - weights), -1, 1)
+        deviation = np.abs(observed - expected) / np.sqrt(expected)
+        trust = 1 / (1 + (deviation / (OUTLIER_SCALE * (np.median(deviation) + 0.1))) ** 2)
+        curvature = known.T @ (known * (trust * expected)[:, None]) + np.eye(len(weights))
+        weights += np.clip(np.linalg.solve(curvature, known.T @ (trust * (observed - expected)) - weights), -1, 1)
     return np.exp(terms @ weights)
 
 
@@ -62,21 +66,20 @@ def forecast_revenue(enriched: DataFrame, learning: Period, horizon: int = 28) -
     )
     day, revenue = F.col("day"), F.col("revenue")
 
-    def in_last(days: int) -> Column:
-        return day.between(learning.days - days, learning.days - 1)
-
     # One number for each learning day is collected, however many sales and categories there are.
     totals = dict(daily.where(day < learning.days).groupBy(day).agg(F.sum(revenue).cast("double")).collect())
     fitted = fit_shape(np.array([totals.get(number, 0.0) for number in range(learning.days)]), horizon)
     shape = F.get(F.from_json(F.lit(str(fitted.tolist())), "array<double>"), day)
 
-    baseline_days, level_days = min(BASELINE_DAYS, learning.days), min(LEVEL_DAYS, learning.days)
+    baseline_days, decay = min(BASELINE_DAYS, learning.days), 0.5 ** (1 / LEVEL_HALF_LIFE)
+    recent = F.when(day >= learning.days - baseline_days, revenue)
+    levels = F.collect_list(F.struct((revenue / shape).alias("value"), (decay ** (learning.days - day)).alias("weight")))
     categories = (
         daily.where(day < learning.days)
         .groupBy("category")
         .agg(
-            (total(F.when(in_last(baseline_days), revenue)).cast("double") / baseline_days).alias("baseline_revenue"),
-            _median_with_zeros(F.collect_list(F.when(in_last(level_days), revenue / shape)), level_days).alias("level"),
+            (total(recent).cast("double") / baseline_days).alias("baseline_revenue"),
+            _weighted_median(levels, sum(decay**age for age in range(1, learning.days + 1))).alias("level"),
         )
     )
     return (
@@ -92,7 +95,15 @@ def forecast_revenue(enriched: DataFrame, learning: Period, horizon: int = 28) -
     )
 
 
-def _median_with_zeros(values: Column, count: int) -> Column:
-    """The median of ``count`` days, of which those without a value are 0. The median minimises absolute error."""
-    ordered = F.sort_array(F.concat(values, F.array_repeat(F.lit(0.0), count - F.size(values))))
-    return (ordered[(count - 1) // 2] + ordered[count // 2]) / 2
+def _weighted_median(entries: Column, total_weight: float) -> Column:
+    """The median, which minimises absolute error. The weight that no entry has belongs to days without sales."""
+
+    def descend(reached: Column, entry: Column) -> Column:
+        passed = F.struct(entry["value"].alias("value"), (reached["weight"] + entry["weight"]).alias("weight"))
+        return F.when(reached["weight"] < total_weight / 2, passed).otherwise(reached)
+
+    def finish(reached: Column) -> Column:
+        return F.when(reached["weight"] < total_weight / 2, 0.0).otherwise(reached["value"])
+
+    start = F.struct(F.lit(0.0).alias("value"), F.lit(0.0).alias("weight"))
+    return F.aggregate(F.sort_array(entries, asc=False), start, descend, finish)
