@@ -15,9 +15,9 @@ from tillhouse.queries.dataset import Dataset
 from tillhouse.sources.broker import FolderFeed
 from tillhouse.sources.stored import KeyedTable
 from tillhouse.streaming import hops, live, monitoring, upkeep
-from tillhouse.streaming.events import EVENT_COLUMNS, PAID, PLACED, SHIPPED, encode_events, parse_events
-from tillhouse.streaming.tables import await_all
-from tillhouse.streaming.windows import REVENUE_COLUMNS
+from tillhouse.streaming.events import EVENT_COLUMNS, PAID, PLACED, SHIPPED, decode_messages, encode_events, parse_events
+from tillhouse.streaming.tables import STAMPS, await_all, stamped
+from tillhouse.streaming.windows import REVENUE_COLUMNS, complete_windows
 
 
 @pytest.fixture(autouse=True)
@@ -41,11 +41,24 @@ def payments(*clocks: str) -> list[str]:
     return [event(f"paid at {clock}", clock) for clock in clocks]
 
 
+def append_files(rows, table, hours_ago: int = 0) -> None:
+    """Add one file for each partition of the rows, as a batch of a stream would have."""
+    earlier = {name: F.col(name) - hours_ago * per_hour for name, per_hour in zip(STAMPS, (1, 3_600_000))}
+    stamped(rows).withColumns(earlier).write.parquet(table.appended.path, "append", STAMPS)
+
+
+def spoil(*folders) -> None:
+    """Make the data files unreadable, to show that nothing reads them again."""
+    for folder in folders:
+        for path in Path(folder.path).rglob("*.parquet"):
+            path.write_bytes(b"spoilt for the test")
+
+
 def test_a_bad_member_spares_the_others_and_a_bad_message_gives_nulls(spark):
     # The damaged messages are made up for the test.
     mistyped = event("a", "10:00", order_id="7", quantity=2**31, order_amount="NaN", city="é", extra=[1])
-    parsed = parse_events(messages(spark, mistyped, mistyped[:-1], mistyped + "}", "", None))
-    assert rows_of(parsed) == [(None,) * 10] * 4 + [("a", PAID, at("10:00"), None, None, "é", None, None, None, None)]
+    parsed = parse_events(messages(spark, mistyped, mistyped[:-1], mistyped + "}", mistyped + ',"x":1', "", None))
+    assert rows_of(parsed) == [(None,) * 10] * 5 + [("a", PAID, at("10:00"), None, None, "é", None, None, None, None)]
 
 
 def test_published_events_parse_back_to_themselves(spark, odd_shop):
@@ -220,8 +233,8 @@ def test_the_stream_goes_on_appending_to_a_compacted_table(feed, send, store):
 
 def test_compaction_sizes_files_by_the_target_and_survives_an_interruption(spark, store, monkeypatch):
     events = frame(spark, EVENT_COLUMNS, [(f"e{number}",) for number in range(400)])
-    events.repartition(20).write.parquet(store.silver.appended.path)
-    total = sum(path.stat().st_size for path in Path(store.silver.appended.path).glob("*.parquet"))
+    append_files(events.repartition(20), store.silver)
+    total = sum(path.stat().st_size for path in Path(store.silver.appended.path).rglob("*.parquet"))
 
     def stop(*arguments):
         raise OSError("made to stop")
@@ -237,8 +250,8 @@ def test_compaction_sizes_files_by_the_target_and_survives_an_interruption(spark
 def test_the_hourly_job_changes_nothing_unless_an_event_is_fresh(spark, store):
     with pytest.raises(monitoring.StaleStream):
         upkeep.run_hourly(store, at("12:00"))
-    events = parse_events(messages(spark, event("parcel", "10:00", SHIPPED), event("paid", None, order_amount=None)))
-    events.repartition(2).write.mode("append").parquet(store.silver.appended.path)
+    for sent in (event("parcel", "10:00", SHIPPED), event("paid", None, order_amount=None)):
+        append_files(parse_events(messages(spark, sent)), store.silver)
     with pytest.raises(monitoring.StaleStream):
         upkeep.run_hourly(store, at("12:00") + timedelta(milliseconds=1))
     assert not store.daily_summary.exists()
@@ -247,3 +260,57 @@ def test_the_hourly_job_changes_nothing_unless_an_event_is_fresh(spark, store):
     summary = upkeep.run_hourly(store, at("10:00") + 2 * HOUR)
     assert rows_of(summary) == [(None, 0, 1, 0, None), (at("10:00").date(), 0, 0, 0, 0.0)]
     assert len(store.silver.read().inputFiles()) == 1
+
+
+def test_a_later_hourly_run_reads_only_the_new_events_and_gives_the_same_summary(spark, store):
+    first = [*payments("10:00", "10:01"), event("timeless", None)]
+    second = [event("late", "09:00", order_amount=5), event("old", None, PLACED, event_ts="2026-06-01T00:00:00Z")]
+    append_files(parse_events(messages(spark, *first)).repartition(3), store.silver, hours_ago=2)
+    upkeep.run_hourly(store, at("11:00"), target_bytes=5000)
+    spoil(store.silver.folder / "compacted")
+
+    append_files(parse_events(messages(spark, *second)), store.silver)
+    whole = rows_of(upkeep.daily_summary(parse_events(messages(spark, *first, *second))))
+    for _ in range(2):
+        assert rows_of(upkeep.run_hourly(store, at("12:00"), target_bytes=5000)) == whole
+    with pytest.raises(monitoring.StaleStream):
+        upkeep.run_hourly(store, at("12:02"))
+
+
+def test_a_later_repair_parses_only_the_new_messages(spark, store):
+    def repaired(hours_ago: int, *clocks: str) -> list[tuple]:
+        append_files(decode_messages(messages(spark, *payments(*clocks))), store.bronze, hours_ago)
+        return rows_of(upkeep.repair_late_windows(store), "window_start", "orders_paid")
+
+    append_files(decode_messages(messages(spark, *payments("10:00"))), store.bronze, hours_ago=5)
+    oldest = [store.bronze.appended / name for name in store.bronze.appended.names()]
+    assert repaired(3, "10:20") == [(at("10:00"), 1)]
+    spoil(*oldest)
+    assert repaired(0, "10:00", "10:01", "11:00") == [(at("10:00"), 2), (at("10:20"), 1)]
+
+
+def test_compacted_hours_are_superseded_once_every_stream_has_passed_them(spark, store):
+    def arrive(hours_ago: int, clock: str) -> None:
+        append_files(parse_events(messages(spark, *payments(clock))), store.silver, hours_ago)
+
+    arrive(6, "10:00")
+    hops.start_gold(store).awaitTermination()
+    arrive(4, "11:00")
+    assert store.silver.compact() == 2
+    assert store.superseded_folders() == []
+
+    hops.start_gold(store).awaitTermination()
+    (absorbed,) = store.superseded_folders()
+    spoil(absorbed)
+    arrive(0, "12:00")
+    hops.start_gold(store).awaitTermination()
+    assert (store.silver.read().count(), store.gold.read().count()) == (3, 2)
+
+
+def test_a_payment_without_an_id_counts_in_neither_the_stream_nor_a_recount(feed, send, store):
+    send(event(None, "10:01", order_amount=100), *payments("10:00", "11:00"))
+    hops.run_hops(feed, store)
+    assert values_of(store.silver.read(), "order_amount") == [1, 1, 100]
+    assert rows_of(store.gold.read()) == rows_of(complete_windows(feed.read_all())) == [(at("10:00"), at("10:05"), 1, 1)]
+    assert upkeep.repair_late_windows(store).isEmpty()
+    assert values_of(monitoring.reconcile_windows(store.silver.read(), store.gold.read()), "unexplained") == [0]

@@ -1,12 +1,13 @@
 """Commands of the order stream: its three hops, the live tables that branch off them, and their upkeep."""
 
-from argparse import Namespace
+from argparse import BooleanOptionalAction, Namespace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.commands.options import AT, EVENTS, EVERY, LAKE, Command, Option, open_feed, open_lake, open_store
 from tillhouse.model import PRODUCTS
+from tillhouse.sources.files import Folder
 from tillhouse.streaming import hops, live, upkeep, windows
 from tillhouse.streaming.events import encode_events, parse_events
 from tillhouse.streaming.tables import await_all
@@ -83,10 +84,19 @@ def _repair(spark: SparkSession, options: Namespace) -> DataFrame:
     return upkeep.repair_late_windows(open_store(spark, options))
 
 
+def _absorbed(spark: SparkSession, options: Namespace) -> None:
+    """List the folders of small files that compaction has replaced and no stream needs, for you to expire."""
+    for folder in open_store(spark, options).superseded_folders(Folder(spark, path) for path in options.checkpoint):
+        print(folder.path)
+
+
 _INBOX = Option("--inbox", help="folder of message files to read instead of the broker")
 _OUTBOX = Option("--outbox", help="folder to write message files to instead of the broker")
 _CHECKPOINT = Option("--checkpoint", required=True, help="folder that records what has been sent")
-_FORGET_IDS = Option("--forget-ids", action="store_true", help="bound the state by forgetting old event ids")
+_READERS = Option("--checkpoint", action="append", default=[], help="checkpoint of a reader outside the event store")
+_FORGET_IDS = Option(
+    "--forget-ids", action=BooleanOptionalAction, default=True, help="bound the state by forgetting old event ids"
+)
 
 COMMANDS = {
     "stream": Command(_stream, [EVENTS, _INBOX, EVERY, _FORGET_IDS]),
@@ -99,4 +109,5 @@ COMMANDS = {
     "publish": Command(_publish, [EVENTS, _OUTBOX, _CHECKPOINT]),
     "hourly": Command(_hourly, [EVENTS, AT]),
     "repair": Command(_repair, [EVENTS]),
+    "superseded-events": Command(_absorbed, [EVENTS, _READERS]),
 }

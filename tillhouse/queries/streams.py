@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.times import SECOND, utc
 from tillhouse.model import PRODUCTS
 from tillhouse.queries.dataset import Dataset, scratch_event_store
-from tillhouse.queries.inputs import event_tables
+from tillhouse.queries.inputs import StoredEvents, event_tables
 from tillhouse.sources.broker import FolderFeed
 from tillhouse.sources.scratch import materialize, scratch_folder
 from tillhouse.streaming import hops, live, monitoring, upkeep, windows
@@ -71,7 +71,7 @@ def stream_restart_resume(spark: SparkSession, data_dir: str, restart_at: dateti
 def stream_continuous_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the three hops running side by side until they have caught up, and return the revenue windows."""
     store = scratch_event_store(spark)
-    with hops.running_hops(Dataset(spark, data_dir).feed(), store, SECOND / 4, forget_ids=True) as queries:
+    with hops.running_hops(Dataset(spark, data_dir).feed(), store, SECOND / 4) as queries:
         for query in queries:
             query.processAllAvailable()
     return store.gold.read()
@@ -217,8 +217,13 @@ def stream_outages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def revenue_window_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each day, whether every payment is counted in a closed revenue window or still waiting for one."""
+    """For each day, whether every payment is counted in a closed revenue window or still waiting for one.
+
+    An export is first taken through the three hops, so that it is always a stream's own tables that are compared.
+    """
     data = event_tables(spark, data_dir)
+    if isinstance(data, Dataset):
+        data = StoredEvents(_store_after_run(data))
     # The windows are opened first, so that every payment they count is among the events even if the stream is running.
     closed = data.revenue_windows()
     return monitoring.reconcile_windows(data.events(), closed)

@@ -37,9 +37,11 @@ EVENTS = f"""
         WHERE first_run
            OR COALESCE(event_ts > (SELECT max(event_ts) FROM parsed WHERE first_run) - INTERVAL 10 MINUTE, true))"""
 
+_IS_COUNTED = "event_type = 'payment_received' AND event_id IS NOT NULL AND event_ts IS NOT NULL"
+
 
 def _windows(events: str) -> str:
-    payments = f"{events} WHERE event_type = 'payment_received' AND event_ts IS NOT NULL"
+    payments = f"{events} WHERE {_IS_COUNTED}"
     return f"""
         SELECT time_bucket(INTERVAL 5 MINUTE, event_ts) AS window_start, window_start + INTERVAL 5 MINUTE AS window_end,
                count(*) AS orders_paid, sum(order_amount) AS revenue
@@ -55,7 +57,7 @@ PARSE_ORDER_EVENTS = f"{EVENTS} SELECT {_FIELDS} FROM parsed"
 STREAM_SILVER_EVENTS = f"{EVENTS} SELECT * FROM silver"
 STREAM_MEDALLION_RUN = EVENTS + _COMPLETE_WINDOWS
 STREAM_RESTART_RESUME = EVENTS + _RESTARTED_WINDOWS
-STREAM_CONTINUOUS_RUN = EVENTS + _windows("(SELECT * FROM silver WHERE event_id IS NOT NULL)")
+STREAM_CONTINUOUS_RUN = STREAM_MEDALLION_RUN
 LATEST_REVENUE_WINDOWS = f"{STREAM_MEDALLION_RUN} ORDER BY window_start DESC LIMIT 12"
 EVENTS_BY_TYPE = f"{EVENTS} SELECT event_type, count(*) AS events FROM silver GROUP BY 1 ORDER BY 1 NULLS FIRST"
 
@@ -147,7 +149,7 @@ REVENUE_WINDOW_RECONCILIATION = f"""{EVENTS}
     SELECT event_ts::DATE AS event_date, count(*) AS payments, count(window_start) AS in_windows,
            payments - in_windows AS waiting, 0::BIGINT AS unexplained
     FROM silver LEFT JOIN ({_COMPLETE_WINDOWS}) ON window_start = time_bucket(INTERVAL 5 MINUTE, event_ts)
-    WHERE event_type = 'payment_received' AND event_ts IS NOT NULL GROUP BY 1"""
+    WHERE {_IS_COUNTED} GROUP BY 1"""
 
 STREAM_DEDUP_BOUNDED = f"""{EVENTS},
     usable AS (SELECT * FROM parsed WHERE event_id IS NOT NULL AND event_ts IS NOT NULL)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import SparkSession
 
 
@@ -44,11 +42,6 @@ class Folder:
         listing = self._java("scala.Predef").genericWrapArray(paths).mkString("\n")
         return sorted(path.rpartition("/")[2] for path in listing.splitlines())
 
-    def sizes(self, names: Iterable[str]) -> dict[str, int]:
-        """The size in bytes of each named file."""
-        file_system, location = self._locate()
-        return {name: file_system.getFileStatus(location.suffix(f"/{name}")).getLen() for name in names}
-
     def create(self) -> None:
         """Make the folder and its parents, unless they exist."""
         file_system, location = self._locate()

@@ -1,6 +1,6 @@
 """Order events and their wire format. Every function here takes a table or a stream alike."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from datetime import timedelta
 
 import numpy as np
@@ -126,15 +126,15 @@ def _thin_copies(events: DataFrame) -> DataFrame:
 
     Streaming de-duplication has no map-side step, so a storm of resends, or of unreadable messages with their null
     id, would otherwise all reach one task. Of an id's rows the newest survives, and so does one without a time:
-    neither the watermark nor whether the id is late can change.
+    neither the watermark nor whether the id is late can change. Only these two columns leave the JVM.
     """
 
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = pc.dictionary_encode(batch["event_id"], null_encoding="encode").indices.to_numpy()
-            groups = 2 * ids.astype(np.int64) + batch["event_ts"].is_null().to_numpy(zero_copy_only=False)
-            newest_first = pc.array_sort_indices(batch["event_ts"], order="descending").to_numpy()
-            _, firsts = np.unique(groups[newest_first], return_index=True)
-            yield batch.take(newest_first[firsts])
+    def survives(event_ids: pa.Array, times: pa.Array) -> pa.Array:
+        ids = pc.dictionary_encode(event_ids, null_encoding="encode").indices.to_numpy()
+        groups = 2 * ids.astype(np.int64) + times.is_null().to_numpy(zero_copy_only=False)
+        newest_first = pc.array_sort_indices(times, order="descending").to_numpy()
+        kept = np.zeros(len(times), bool)
+        kept[newest_first[np.unique(groups[newest_first], return_index=True)[1]]] = True
+        return pa.array(kept)
 
-    return events.mapInArrow(thin, events.schema)
+    return events.where(F.arrow_udf(survives, "boolean").asNondeterministic()("event_id", F.unix_micros("event_ts")))

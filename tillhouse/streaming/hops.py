@@ -72,12 +72,13 @@ def run_hops(feed: Feed, store: EventStore, forget_ids: bool = False) -> None:
 
 @contextmanager
 def running_hops(
-    feed: Feed, store: EventStore, every: timedelta = timedelta(seconds=30), forget_ids: bool = False
+    feed: Feed, store: EventStore, every: timedelta = timedelta(seconds=30), forget_ids: bool = True
 ) -> Iterator[list[StreamingQuery]]:
     """Keep all three hops running side by side, and stop them when the block is left.
 
-    A window appears with the first payment that is ten minutes newer than its end. A store keeps the ``forget_ids``
-    that it was started with, since the two kinds of state cannot be exchanged.
+    A window appears with the first payment that is ten minutes newer than its end. These streams never end, so by
+    default they forget old ids. A store keeps the ``forget_ids`` that it was started with, since the two kinds of state
+    cannot be exchanged.
     """
     with ExitStack() as stack:
 

@@ -18,6 +18,7 @@ from tillhouse.functions.times import (
     utc_date,
 )
 from tillhouse.streaming.events import CANCELLED, LATENESS, PAID, PLACED, SHIPPED, is_type, parse_events
+from tillhouse.streaming.windows import counted_payments
 
 MAX_AGE = timedelta(hours=2)
 LATENESS_CHOICES = (1, 2, 5, 10, 30, 60, 180)
@@ -160,7 +161,7 @@ def reconcile_windows(events: DataFrame, windows: DataFrame) -> DataFrame:
     A payment waits if it is not older than the end of the newest window. ``unexplained`` counts the rest.
     """
     closed_until = windows.agg(F.max("window_end")).scalar()
-    payments = events.where(is_type(PAID) & F.col("event_ts").isNotNull()).select(
+    payments = counted_payments(events).select(
         utc_date("event_ts").alias("event_date"),
         F.lit(1).alias("payments"),
         F.when(F.col("event_ts") < closed_until, 0).otherwise(1).alias("waiting"),

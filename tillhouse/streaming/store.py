@@ -1,5 +1,6 @@
 """Where the streaming jobs keep their tables under one root folder."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from tillhouse.functions.times import DAY, SECOND
@@ -7,7 +8,7 @@ from tillhouse.sources.files import Folder
 from tillhouse.sources.stored import KeyedTable, StoredTable
 from tillhouse.streaming.events import DECODED_COLUMNS, EVENT_COLUMNS
 from tillhouse.streaming.matching import MATCH_COLUMNS
-from tillhouse.streaming.tables import StreamTable
+from tillhouse.streaming.tables import CHECKPOINT, StreamTable
 from tillhouse.streaming.windows import ARRIVAL_COLUMNS, REVENUE_COLUMNS
 
 QUARANTINE_COLUMNS = {
@@ -19,6 +20,8 @@ QUARANTINE_COLUMNS = {
 }
 
 _SECONDS_PER_RANGE = 30 * DAY // SECOND
+# Every batch rewrites the ranges that it touches, so one is about a single file.
+_ORDERS_PER_RANGE = 2**18
 
 
 @dataclass(frozen=True)
@@ -65,13 +68,23 @@ class EventStore:
     @property
     def order_states(self) -> KeyedTable:
         """What is known of each order so far."""
-        return KeyedTable(self.root / "order_states", "order_id", range_width=2**22)
+        return KeyedTable(self.root / "order_states", "order_id", _ORDERS_PER_RANGE)
 
     @property
     def category_revenue(self) -> KeyedTable:
         """Payments and revenue for each hour and category."""
         return KeyedTable(self.root / "category_revenue", "hour_start", _SECONDS_PER_RANGE)
 
+    @property
+    def all_payments(self) -> KeyedTable:
+        """Every payment that Bronze held at the last repair, late ones included, by day."""
+        return KeyedTable(self.root / "all_payments", "event_ts", DAY // SECOND)
+
+    @property
+    def recounted_revenue(self) -> KeyedTable:
+        """The windows of ``all_payments``, open ones included, each with its newest payment."""
+        return KeyedTable(self.root / "recounted_revenue", "window_start", _SECONDS_PER_RANGE)
+
     @property
     def corrected_revenue(self) -> KeyedTable:
         """A copy of ``gold`` into which late payments are repaired."""
@@ -86,3 +99,9 @@ class EventStore:
     def daily_summary(self) -> StoredTable:
         """Orders and revenue for each day, as of the last hourly job."""
         return StoredTable(self.root / "daily_summary")
+
+    def superseded_folders(self, other_checkpoints: Iterable[Folder] = ()) -> list[Folder]:
+        """The compacted folders of the three hops that no stream of this store, or with another checkpoint, needs."""
+        checkpoints = [*(self.root / name / CHECKPOINT for name in self.root.names()), *other_checkpoints]
+        tables = (self.bronze, self.silver, self.gold)
+        return [folder for table in tables for folder in table.superseded_folders(checkpoints)]

@@ -1,7 +1,8 @@
 """The two kinds of table that streams write: append-only ones, and those that each batch is folded into."""
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+import re
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -9,21 +10,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tillhouse.functions.times import interval_text
+from tillhouse.functions.times import HOUR, MILLISECOND, interval_text, slot_number
 from tillhouse.model import ddl
 from tillhouse.sources.files import Folder
 from tillhouse.sources.stored import KeyedTable, StoredTable
 
 # What Spark gives one task to read.
 TARGET_FILE_BYTES = 128 * 2**20
-_CHECKPOINT = "checkpoint"
+CHECKPOINT = "checkpoint"
+_APPEND_HOUR, _APPENDED_AT = STAMPS = ("append_hour", "appended_at")
 _CHUNK = "chunk"
 
 
 def _start(writer: DataStreamWriter, table_folder: Folder, every: timedelta | None) -> StreamingQuery:
     """Start a query whose checkpoint lies inside its table, so that the two are only ever kept or moved together."""
     trigger = {"processingTime": interval_text(every)} if every else {"availableNow": True}
-    return writer.option("checkpointLocation", (table_folder / _CHECKPOINT).path).trigger(**trigger).start()
+    return writer.option("checkpointLocation", (table_folder / CHECKPOINT).path).trigger(**trigger).start()
 
 
 def await_all(queries: Sequence[StreamingQuery]) -> None:
@@ -37,12 +39,21 @@ def await_all(queries: Sequence[StreamingQuery]) -> None:
             query.stop()
 
 
+def stamped(rows: DataFrame) -> DataFrame:
+    """Rows with the time, and its hour, at which they are appended. In a stream that is the start of their batch."""
+    now = F.current_timestamp()
+    return rows.withColumns({_APPEND_HOUR: slot_number(now, HOUR), _APPENDED_AT: F.unix_millis(now)})
+
+
 @dataclass(frozen=True)
 class StreamTable:
     """An append-only table that one stream writes exactly once, and that others can read as a stream.
 
+    The files of a batch lie in a folder named by its time, within one for each hour of appending. One such time, a
+    mark, thus says how far a job has got, and reading what came after it skips the older folders.
+
     Streaming readers follow the appended files, so those are never touched. Compaction stores the same rows in large
-    chunks beside them, and batch readers take the chunks plus whatever has been appended since.
+    files beside them, and batch readers take these plus whatever has been appended after their mark.
     """
 
     folder: Folder
@@ -50,44 +61,64 @@ class StreamTable:
 
     def exists(self) -> bool:
         """Whether a stream has begun to write the table."""
-        return self.folder.has(_CHECKPOINT)
+        return self.folder.has(CHECKPOINT)
 
     def append(self, rows: DataFrame, every: timedelta | None = None) -> StreamingQuery:
         """Start appending a stream: all that is available, or a batch ``every`` so often until it is stopped."""
-        writer = rows.select(*self.columns).writeStream.format("parquet").option("path", self.appended.path)
-        return _start(writer, self.folder, every)
+        writer = stamped(rows.select(*self.columns)).writeStream.format("parquet").partitionBy(*STAMPS)
+        return _start(writer.option("path", self.appended.path), self.folder, every)
 
     def read_stream(self) -> DataFrame:
         """Every committed row, as a stream."""
         self.appended.create()
-        return self.folder.spark.readStream.schema(ddl(self.columns)).parquet(self.appended.path)
+        return self.folder.spark.readStream.schema(self._schema).parquet(self.appended.path).select(*self.columns)
 
     def read(self) -> DataFrame:
         """Every committed row, from as few files as compaction has made possible."""
-        if not self._compacted.exists():
-            return self._read_appended()
-        return self._read_files(self._fresh_files(), None)
+        return self._stamped_after(0).select(*self.columns)
+
+    def read_after(self, mark: int) -> tuple[DataFrame, int]:
+        """The rows appended after ``mark``, which is 0 at first, and the mark from which to go on next time."""
+        rows = self._stamped_after(mark)
+        return rows.select(*self.columns), rows.agg(F.max(_APPENDED_AT)).first()[0] or mark
 
     def compact(self, target_bytes: int = TARGET_FILE_BYTES) -> int:
-        """Rewrite small files into chunks of about ``target_bytes``, and return how many files were replaced.
+        """Rewrite small files into files of about ``target_bytes``, and return how many were replaced.
 
-        Files of more than half the target are left alone, so the work follows what was appended since the last time
-        and not the size of the table. The stream may keep running, and an interrupted compaction changes nothing.
+        Only what was appended since the last time is rewritten, together with the last result if that was smaller than
+        the target. The stream may keep running, and an interrupted compaction changes nothing.
         """
-        fresh, chunks = self.appended.sizes(self._fresh_files()), self._chunks()
-        sizes = {**fresh, **chunks}
-        by_size = sorted(sizes, key=sizes.get)
-        if len(by_size) < 2 or sizes[by_size[0]] + sizes[by_size[1]] > target_bytes:
+        notes = self._compacted.notes()
+        chunk, (files, size) = notes.get("chunk", 0), notes.get("chunk_size", (0, target_bytes))
+        fresh = self._appended_after(notes.get("mark", 0))
+        per_file = fresh.groupBy("_metadata.file_path", "_metadata.file_size").agg(F.max(_APPENDED_AT).alias("mark"))
+        fresh_files, fresh_size, mark = per_file.agg(F.count("*"), F.sum("file_size"), F.max("mark")).first()
+        if not fresh_files:
+            return 0
+
+        rows = fresh
+        if size < target_bytes:
+            rows = rows.unionByName(self._compacted.read([chunk]).drop(_CHUNK))
+        else:
+            chunk, files, size = chunk + 1, 0, 0
+        files, size = files + fresh_files, size + fresh_size
+        wanted = math.ceil(size / target_bytes)
+        if wanted >= files:
             return 0
-        small = by_size[:2] + [name for name in by_size[2:] if 2 * sizes[name] <= target_bytes]
-        absorbed, replaced = [name for name in small if name in fresh], [name for name in small if name in chunks]
-        rewritten = (
-            self._read_files(absorbed, replaced)
-            .repartition(math.ceil(sum(sizes[name] for name in small) / target_bytes))
-            .withColumn(_CHUNK, F.spark_partition_id() + max(chunks, default=0) + 1)
-        )
-        self._compacted.replace_partitions(rewritten, replaced, absorbed=self._absorbed() + absorbed)
-        return len(small)
+        rewritten = rows.repartition(wanted).withColumn(_CHUNK, F.lit(chunk))
+        self._compacted.replace_partitions(rewritten, mark=mark, chunk=chunk, chunk_size=(wanted, size))
+        return files
+
+    def superseded_folders(self, checkpoints: Iterable[Folder]) -> list[Folder]:
+        """The folders that neither batch readers nor the streams with these ``checkpoints`` still need.
+
+        A new stream starts from the first appended file, so add streams before expiring any of these.
+        """
+        compacted_until = _hour_of(self._compacted.notes().get("mark", 0))
+        reached = (self._hour_reached(checkpoint) for checkpoint in checkpoints)
+        needed_from = min([compacted_until, *(hour for hour in reached if hour is not None)])
+        absorbed = [folder for hour, folder in _numbered(self.appended).items() if hour < needed_from]
+        return absorbed + self._compacted.superseded_folders()
 
     @property
     def appended(self) -> Folder:
@@ -98,27 +129,44 @@ class StreamTable:
     def _compacted(self) -> StoredTable:
         return StoredTable(self.folder / "compacted", _CHUNK)
 
-    def _absorbed(self) -> list[str]:
-        return self._compacted.notes().get("absorbed", [])
+    @property
+    def _schema(self) -> str:
+        return ddl({**self.columns, **dict.fromkeys(STAMPS, "bigint")})
 
-    def _read_appended(self) -> DataFrame:
+    def _appended_after(self, mark: int) -> DataFrame:
         self.appended.create()
-        return self.folder.spark.read.schema(ddl(self.columns)).parquet(self.appended.path)
-
-    def _fresh_files(self) -> list[str]:
-        """The appended files that no chunk holds yet. Files of batches that never committed do not count."""
-        committed = {path.rpartition("/")[2] for path in self._read_appended().inputFiles()}
-        return sorted(committed.difference(self._absorbed()))
-
-    def _chunks(self) -> dict[int, int]:
-        """The size of each chunk, by its number."""
-        chunks = self._compacted.live_folders()
-        return {int(chunk.path.rpartition("=")[2]): sum(chunk.sizes(chunk.names()).values()) for chunk in chunks}
-
-    def _read_files(self, appended: list[str], chunks: list[int] | None) -> DataFrame:
-        paths = [(self.appended / name).path for name in appended]
-        rows = self.folder.spark.read.schema(ddl(self.columns)).parquet(*paths)
-        return rows.unionByName(self._compacted.read(chunks).drop(_CHUNK)) if self._compacted.exists() else rows
+        rows = self.folder.spark.read.schema(self._schema).parquet(self.appended.path)
+        return rows.where(F.col(_APPENDED_AT) > mark).select(*self.columns, _APPENDED_AT)
+
+    def _stamped_after(self, mark: int) -> DataFrame:
+        compacted_until = self._compacted.notes().get("mark", 0)
+        if mark >= compacted_until:
+            return self._appended_after(mark)
+        # The upper bound leaves out whatever a compaction has added since its mark was read.
+        older = self._compacted.read().where(F.col(_APPENDED_AT).between(mark + 1, compacted_until)).drop(_CHUNK)
+        recent = (folder for hour, folder in _numbered(self.appended).items() if hour >= _hour_of(compacted_until))
+        if all(time <= compacted_until for folder in recent for time in _numbered(folder)):
+            return older
+        return older.unionByName(self._appended_after(compacted_until))
+
+    def _hour_reached(self, checkpoint: Folder) -> int | None:
+        """The first hour in the last batch that a stream took from this table; ``None`` if it reads another."""
+        taken = checkpoint / "sources" / "0"
+        batches = {int(name.partition(".")[0]): name for name in taken.names() if name[0].isdigit()}
+        if not batches:
+            return None
+        pattern = f"/{re.escape(self.folder.path.rpartition('/')[2])}/appended/{_APPEND_HOUR}=([0-9]+)/"
+        files = self.folder.spark.read.text((taken / batches[max(batches)]).path)
+        return files.agg(F.min(F.regexp_extract("value", pattern, 1).try_cast("bigint"))).first()[0]
+
+
+def _hour_of(mark: int) -> int:
+    return mark // (HOUR // MILLISECOND)
+
+
+def _numbered(folder: Folder) -> dict[int, Folder]:
+    """The partition folders inside a folder, by their value."""
+    return {int(name.partition("=")[2]): folder / name for name in folder.names() if "=" in name}
 
 
 def fold_batches(

@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 
 from tillhouse.concurrency import map_concurrently
 from tillhouse.functions.times import utc_date
+from tillhouse.operators.frames import from_values
 from tillhouse.operators.profile import table_totals
 from tillhouse.operators.versions import merge_overwrite
 from tillhouse.sources.scratch import materialize
-from tillhouse.streaming.events import CANCELLED, PAID, PLACED, is_type
+from tillhouse.streaming.events import CANCELLED, PAID, PLACED, deduplicate, is_type, parse_events
 from tillhouse.streaming.monitoring import require_fresh
 from tillhouse.streaming.store import EventStore
 from tillhouse.streaming.tables import TARGET_FILE_BYTES
-from tillhouse.streaming.windows import REVENUE_COLUMNS, complete_windows
+from tillhouse.streaming.windows import REVENUE_COLUMNS, all_revenue_windows, closed_only, counted_payments
 
 
 def hop_sizes(store: EventStore) -> DataFrame:
@@ -37,26 +38,37 @@ def daily_summary(events: DataFrame) -> DataFrame:
 def run_hourly(store: EventStore, now: datetime, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     """Check that events are fresh, compact Silver and Gold, and replace and return the daily summary.
 
-    The summary comes from Silver, so it includes payments whose window is still open.
+    The summary comes from Silver, so it includes payments whose window is still open. Only the events that were
+    appended since the last run are read, and their figures are added to the stored ones.
 
     Raises:
         StaleStream: If no event is recent. Nothing has been changed by then.
     """
-    require_fresh(store.silver.read(), now)
+    summary, notes = store.daily_summary, store.daily_summary.notes()
+    events, mark = store.silver.read_after(notes.get("mark", 0))
+    # The newest time of the earlier runs stands in for their events, which are not read again.
+    newest = F.greatest(F.unix_micros(F.max("event_ts")), F.lit(notes.get("newest")).cast("bigint"))
+    newest_micros = events.agg(newest).first()[0]
+    known = from_values(store.root.spark, {"micros": "bigint"}, [[newest_micros]])
+    require_fresh(known.select(F.timestamp_micros("micros").alias("event_ts")), now)
+
     map_concurrently(store.root.spark, lambda table: table.compact(target_bytes), [store.silver, store.gold])
-    store.daily_summary.replace(daily_summary(store.silver.read()))
-    return store.daily_summary.read()
+    days = daily_summary(events).unionByName(summary.read()) if summary.exists() else daily_summary(events)
+    added_up = days.groupBy("event_date").agg(*(F.sum(name).alias(name) for name in days.columns[1:]))
+    summary.replace(added_up, mark=mark, newest=newest_micros)
+    return summary.read()
 
 
 def repair_late_windows(store: EventStore) -> DataFrame:
     """Recount the closed windows from Bronze, and return those that the stream wrote too low or not at all.
 
     The stream's own table is append-only, so the corrections go into its copy, ``store.corrected_revenue``, together
-    with the windows streamed since the last repair. Repairing again changes nothing.
+    with the windows streamed since the last repair. Repairing again changes nothing. Only the messages that arrived
+    since then are parsed, and only the days on which they hold payments are counted again.
     """
     # Gold is opened first: every payment it counts is then in Bronze too, even while the stream is running.
     streamed = store.gold.read()
-    complete = complete_windows(store.bronze.read())
+    complete = closed_only(_recount(store))
     counted = streamed.select("window_start", F.col("orders_paid").alias("streamed_orders"))
     repairs = materialize(
         complete.join(counted, "window_start", "left")
@@ -72,3 +84,15 @@ def repair_late_windows(store: EventStore) -> DataFrame:
         wanted = wanted.join(copy.read(), ["window_start", "orders_paid"], "left_anti")
     copy.merge(wanted, overwrite)
     return repairs
+
+
+def _recount(store: EventStore) -> DataFrame:
+    """Bring ``store.recounted_revenue`` up to date with Bronze. Its mark moves last, so a retry loses nothing."""
+    payments, windows = store.all_payments, store.recounted_revenue
+    messages, mark = store.bronze.read_after(windows.notes().get("mark", 0))
+    paid = counted_payments(parse_events(messages)).select("event_id", "event_ts", "order_amount")
+    arrived = materialize(deduplicate(paid))
+    payments.merge(arrived, lambda stored, incoming: deduplicate(stored.unionByName(incoming)))
+    recounted = materialize(all_revenue_windows(payments.read_near(arrived)))
+    windows.merge(recounted, partial(merge_overwrite, keys=["window_start"]), mark=mark)
+    return windows.read()

@@ -39,15 +39,23 @@ def closed_windows(
 
 def _close_by_newest_event(
     table: DataFrame, length: timedelta, step: timedelta, lateness: timedelta, measures: Measures, by: Sequence[str]
+) -> DataFrame:
+    return closed_only(_all_windows(table, length, step, measures, by), lateness)
+
+
+def _all_windows(
+    table: DataFrame, length: timedelta, step: timedelta, measures: Measures, by: Sequence[str] = ()
 ) -> DataFrame:
     window = F.window("event_ts", interval_text(length), interval_text(step))
     summed = table.groupBy(window, *by).agg(*measures, F.max("event_ts").alias("newest"))
-    windows, watermark = materialize_measured(summed, F.unix_micros(F.max("newest")) - lateness // MICROSECOND)
-    return (
-        windows.where(F.unix_micros("window.end") <= F.lit(watermark))
-        .select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "*")
-        .drop("window", "newest")
-    )
+    bounds = F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end")
+    return summed.select(*bounds, "*").drop("window")
+
+
+def closed_only(windows: DataFrame, lateness: timedelta = LATENESS) -> DataFrame:
+    """Of windows that know their ``newest`` event, those that end at least ``lateness`` before the newest of all."""
+    stored, watermark = materialize_measured(windows, F.unix_micros(F.max("newest")) - lateness // MICROSECOND)
+    return stored.where(F.unix_micros("window_end") <= F.lit(watermark)).drop("newest")
 
 
 def _close_by_watermark(
@@ -66,15 +74,32 @@ def _close_by_watermark(
     return clocked.groupBy(*bounds, *by, F.window(CLOCK, interval_text(step))).agg(*measures).drop("window")
 
 
+def counted_payments(events: DataFrame) -> DataFrame:
+    """The payments that count as revenue.
+
+    One without an id does not. It cannot be told from its own resends, and whether de-duplication keeps it depends on
+    which other messages without an id came first.
+    """
+    return events.where(is_type(PAID)).dropna(subset=["event_id", "event_ts"])
+
+
+def _revenue_measures() -> Measures:
+    return [F.count("*").alias("orders_paid"), F.sum("order_amount").alias("revenue")]
+
+
 def revenue_windows(events: DataFrame, length: timedelta = REVENUE_WINDOW, lateness: timedelta = LATENESS) -> DataFrame:
     """Payments and their revenue in each closed window. Only payments move the clock that closes them."""
-    measures = [F.count("*").alias("orders_paid"), F.sum("order_amount").alias("revenue")]
-    return closed_windows(events.where(is_type(PAID)), length, length, lateness, measures)
+    return closed_windows(counted_payments(events), length, length, lateness, _revenue_measures())
+
+
+def all_revenue_windows(payments: DataFrame, length: timedelta = REVENUE_WINDOW) -> DataFrame:
+    """The windows of a table of payments, open ones included, each with the time of its ``newest`` payment."""
+    return _all_windows(payments, length, length, _revenue_measures())
 
 
 def complete_windows(messages: DataFrame) -> DataFrame:
     """The revenue windows of a table of messages, in which every payment counts once however late it arrived."""
-    return revenue_windows(deduplicate(parse_events(messages).where(is_type(PAID))))
+    return revenue_windows(deduplicate(counted_payments(parse_events(messages))))
 
 
 def arrival_rate(
