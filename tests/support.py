@@ -2,7 +2,8 @@
 
 import json
 import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor, wait
 from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
 from functools import cache
@@ -34,6 +35,9 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+SECONDS_BETWEEN_LOSSES = 1
+MAX_LOSSES = 30
+
 
 def sql_of(query_name: str) -> str | None:
     """The SQL that states a query's result, if there is any."""
@@ -173,3 +177,21 @@ def logged_events(logs: Path) -> Iterator[dict]:
     """The events of a ``logged_session`` that has ended."""
     with next(logs.glob("local-*")).open() as lines:
         yield from map(json.loads, lines)
+
+
+def _lose_executor(spark) -> None:
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached in spark._jsc.getPersistentRDDs():
+        environment.blockManager().master().removeRdd(cached, False)
+
+
+def amid_losses(run: Callable, names: list[str], logs: Path) -> tuple[dict[str, Future], set[str]]:
+    """Call ``run(session, name)`` side by side amid losses, and give the outcomes and the ways in which tasks ended."""
+    retries = {"spark.master": "local[*,4]", "spark.stage.maxConsecutiveAttempts": str(MAX_LOSSES + 1)}
+    with logged_session(logs, retries) as spark, ThreadPoolExecutor(len(names)) as pool:
+        outcomes = {name: pool.submit(run, spark.newSession(), name) for name in names}
+        for _ in range(MAX_LOSSES):
+            if wait(outcomes.values(), SECONDS_BETWEEN_LOSSES).not_done:
+                _lose_executor(spark)
+    return outcomes, {entry["Task End Reason"]["Reason"] for entry in logged_events(logs) if "Task End Reason" in entry}

@@ -4,16 +4,11 @@ A local session has one executor that cannot be killed, so the test does to it w
 forget its shuffle output and its cached blocks. The event log shows that stages really failed and were run again.
 """
 
-from concurrent.futures import ThreadPoolExecutor, wait
-
 import pytest
 
-from tests.support import assert_matches_sql, logged_events, logged_session, selected_names, sql_of
+from tests.support import amid_losses, assert_matches_sql, selected_names, sql_of
 from tillhouse.queries.catalogue import all_queries
 
-SECONDS_BETWEEN_LOSSES = 1
-MAX_LOSSES = 30
-
 NAMES = [
     "nightly_batch_run",
     "product_revenue_concentration",
@@ -24,28 +19,12 @@ NAMES = [
 ]
 
 
-def _lose_executor(spark) -> None:
-    environment = spark._jvm.org.apache.spark.SparkEnv.get()
-    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-    for cached in spark._jsc.getPersistentRDDs():
-        environment.blockManager().master().removeRdd(cached, False)
-
-
 @pytest.fixture(scope="module")
 def disturbed_runs(request, odd_shop, tmp_path_factory):
-    """Run the selected queries side by side amid losses, and give their outcomes and how every task ended."""
-    logs = tmp_path_factory.mktemp("event_log")
-    retries = {"spark.master": "local[*,4]", "spark.stage.maxConsecutiveAttempts": str(MAX_LOSSES + 1)}
-    with logged_session(logs, retries) as spark, ThreadPoolExecutor(len(NAMES)) as pool:
-
-        def run(name: str) -> None:
-            assert_matches_sql(all_queries()[name](spark.newSession(), str(odd_shop)), sql_of(name), odd_shop)
-
-        outcomes = {name: pool.submit(run, name) for name in selected_names(request)}
-        for _ in range(MAX_LOSSES):
-            if wait(outcomes.values(), SECONDS_BETWEEN_LOSSES).not_done:
-                _lose_executor(spark)
-    return outcomes, {entry["Task End Reason"]["Reason"] for entry in logged_events(logs) if "Task End Reason" in entry}
+    def run(spark, name: str) -> None:
+        assert_matches_sql(all_queries()[name](spark, str(odd_shop)), sql_of(name), odd_shop)
+
+    return amid_losses(run, selected_names(request), tmp_path_factory.mktemp("event_log"))
 
 
 @pytest.mark.parametrize("name", NAMES)
