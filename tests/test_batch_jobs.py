@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from tests.support import frame, rows_of, values_of
+from tests.support import frame, rows_of, settings, values_of
 from tillhouse.functions.times import DAY, HOUR, utc
 from tillhouse.model import ENTITIES, FLAT_FILES, ORDER_ITEMS, ORDERS, SILVER_TABLES, Period
 from tillhouse.operators.frames import from_values
@@ -18,6 +18,7 @@ from tillhouse.plans.fact_refresh import maintain_fact_sales, refresh_fact_sales
 from tillhouse.plans.selection import booked
 from tillhouse.sources.control import CONTROL_COLUMNS, NEVER_LOADED, control_entries, initial_control, with_table
 from tillhouse.sources.databases import Source
+from tillhouse.sources.lakehouse import RANGE_WIDTH_SETTING
 from tillhouse.sources.stored import KeyedTable
 
 NIGHT = utc(2026, 7, 1, 2)
@@ -89,6 +90,10 @@ def test_two_nights(shop, csv_folder, lake):
     fact = lake.spark.sql("SELECT order_item_id, status, quantity FROM gold_fact_sales")
     assert rows_of(fact) == [(1, "Shipped", 3), (2, "Placed", 1)]
     assert values_of(lake.mart("dim_customer").read(), "customer_id") == [1]
+    client = lake.spark.newSession()
+    for name in (*gold.VIEWS, *gold.MARTS):
+        published, built = client.table(f"gold.{name}"), lake.spark.table(f"gold_{name}")
+        assert (published.dtypes, rows_of(published)) == (built.dtypes, rows_of(built))
     assert values_of(lake.bronze("payments").read(), "ingest_date") == [NIGHT.date()]
     assert watermarks(lake) == {NIGHT + DAY}
     assert rows_of(lake.audit.read(), "audit_id", "status", "row_count") == [
@@ -140,19 +145,60 @@ def test_nights_that_refresh_the_fact_leave_what_a_rebuild_would(shop, csv_folde
     assert rows_of(fact.read(), "order_item_id", "status") == [(1, "Shipped"), (2, "Placed")]
 
 
-def test_the_fact_is_rebuilt_once_its_prices_change_or_silver_is_replaced(shop, csv_folder, lake):
+def test_a_new_price_recomputes_only_its_product_and_replaced_silver_everything(spark, shop, csv_folder, lake):
+    fact = lake.mart("fact_sales")
+
     def maintained() -> list[tuple]:
         maintain_fact_sales(lake, NIGHT.date() + DAY)
-        return rows_of(lake.mart("fact_sales").read(), "status", "supplier_cost")
+        return rows_of(fact.read(), "product_id", "status", "supplier_cost")
 
+    shop.tables["order_items"].append((2**30, 1, 2, 1, Decimal(10), BEFORE))
     nightly.sync_silver(shop, csv_folder, lake, NIGHT)
-    assert maintained() == maintained() == [("Placed", 4)]
+    assert maintained() == [(1, "Placed", 4), (2, "Placed", None)]
+    before = set(fact.read().inputFiles())
     price_list = Path(csv_folder, "supplier_price_list.csv")
     price_list.write_text(price_list.read_text().replace("Acme,4", "Acme,5"))
-    silver.load_flat_file(lake, FLAT_FILES["supplier_price_list"], csv_folder)
-    assert maintained() == [("Placed", 5)]
-    lake.silver(ORDERS.name).replace(frame(lake.spark, ORDERS.columns, [order(1, "Returned")]))
-    assert maintained() == [("Returned", 5)]
+    silver.load_flat_file(lake, FLAT_FILES["supplier_price_list"], csv_folder, NIGHT.date())
+    assert maintained() == [(1, "Placed", 5), (2, "Placed", None)]
+    assert values_of(spark.read.parquet(*set(fact.read().inputFiles()) - before), "product_id") == [1]
+
+    lake.silver(ORDERS.name).replace(frame(spark, ORDERS.columns, [order(1, "Returned")]))
+    assert maintained() == [(1, "Returned", 5), (2, "Returned", None)]
+
+
+def test_a_load_leaves_the_key_ranges_that_it_does_not_touch(spark, lake):
+    def load(*rows: tuple) -> set[str]:
+        silver.load_entity(lake, ORDERS, frame(spark, ORDERS.columns, rows))
+        return set(lake.silver(ORDERS.name).read().inputFiles())
+
+    with settings(spark, {RANGE_WIDTH_SETTING: "10"}):
+        before = load(*(order(key, "Placed") for key in (1, 2, 11, 21, 22)))
+    after = load(order(22, "Shipped", AFTER), order(31, "Placed"))
+    assert values_of(spark.read.parquet(*after & before), "order_id") == [1, 2, 11]
+    assert values_of(spark.read.parquet(*after - before), "order_id") == [21, 22, 31]
+
+
+def test_a_night_keeps_what_fits_no_column_and_every_cell_as_delivered(shop, csv_folder, lake, monkeypatch):
+    def read(table: str, schema=None):
+        rows = Shop.read(shop, table)
+        return rows.withColumns({"order_amount": F.lit("1,234.50"), "channel": F.lit("app")}) if table == "orders" else rows
+
+    monkeypatch.setattr(shop, "read", read)
+    with Path(csv_folder, "marketing_spend.csv").open("a") as spend:
+        spend.write('n/a, Mail ,"a\nb","1,234.50",\n')
+    nightly.sync_silver(shop, csv_folder, lake, NIGHT)
+    rescued = '{"order_amount":"1,234.50","channel":"app"}'
+    assert rows_of(lake.bronze("orders").read(), "order_amount", "_rescued_data") == [(None, rescued)]
+    assert ("n/a", " Mail ", "a\nb", "1,234.50", None, None, NIGHT.date()) in rows_of(lake.bronze("marketing_spend").read())
+    assert values_of(lake.read_silver()["marketing_spend"], "spend_amount") == [None, Decimal("12.5")]
+
+
+def test_an_incremental_load_replaces_a_snapshot_of_the_same_day(shop, lake):
+    entry = control_entries(lake.control.read())["orders"]._replace(last_loaded_at=NIGHT)
+    shop.tables["orders"].append(order(2, "Placed", AFTER))
+    ingest.copy_table(shop, lake, "orders", SALE_DAY)
+    ingest.copy_changes(shop, lake, entry, SALE_DAY)
+    assert values_of(lake.bronze("orders").read(), "order_id") == [2]
 
 
 def test_a_snapshot_backfills_the_rows_that_watermarks_miss(shop, csv_folder, lake):

@@ -33,12 +33,13 @@ def test_the_batch_commands(spark, run, lake, odd_shop):
     assert "2026-07-02" in run("snapshot", *root, "--exports", odd_shop, "--at", "2026-07-02T05:30+05:30")
     run("rebuild-orders", *root)
     orders = lake.silver("orders").folder.path
+    assert run("superseded", orders) == ""
+    for target in ("gold", "ci"):
+        run("register", *root, "--target", target)
     assert run("superseded", orders) == f"{orders}/table_version=1\n"
     assert "duplicate_keys" in run("silver", *root, "--csv", csv_folder, "--at", "2026-07-02")
     assert "stg_orders" in run("build", *root, "--target", "trial")
     assert "relationships" in run("check", *root, "--target", "trial")
-    spark.sql(f"CREATE DATABASE trial LOCATION '{lake.root.path}/database'")
-    run("register", *root, "--target", "trial")
     assert spark.table("trial.fact_sales").count() == lake.mart("fact_sales", "trial").read().count()
     assert "refunded_at" in run("onboard", "refunds", *root, "--watermark-column", "refunded_at")
 
@@ -50,6 +51,7 @@ def test_the_stream_commands(spark, run, folder, store):
     assert "13.5" in run("hourly", *root, "--at", "2026-06-29T11:00Z")
     assert run("hourly", *root, "--at", "2026-06-29T13:00Z", status=1) == ""
     assert "recovered_orders" in run("repair", *root)
+    assert run("superseded-events", *root) == ""
 
 
 def test_the_live_table_commands(spark, run, folder, lake, store):

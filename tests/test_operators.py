@@ -12,8 +12,8 @@ from tests.support import frame, planned, rows_of, settings, values_of
 from tillhouse.operators.checks import NOT_NULL, RELATIONSHIPS, UNIQUE, Check, null_violations, run_checks
 from tillhouse.operators.frames import MappedColumn, map_columns
 from tillhouse.operators.heavy_hitters import shrink_counts
-from tillhouse.operators.joins import has_crowded_key, lookup, lookup_as_of, lookup_crowded, rows_with_keys
-from tillhouse.operators.profile import fingerprint, key_profile, null_profile, preview
+from tillhouse.operators.joins import lookup, lookup_as_of, rows_with_keys
+from tillhouse.operators.profile import key_profile, null_profile, preview
 from tillhouse.operators.ranking import accumulate, top_n, top_n_per_group
 from tillhouse.operators.rescue import apply_schema, recover_integers
 from tillhouse.operators.validity import rejected_rows, valid_rows
@@ -32,13 +32,6 @@ def test_a_lookup_is_a_plain_join(sides, how):
     assert rows_of(lookup(left, right, ["id"], how)) == rows_of(left.join(right, "id", how))
 
 
-def test_a_crowded_lookup_is_a_left_join(sides):
-    left, right = sides
-    assert rows_of(lookup_crowded(left, right, "id")) == rows_of(left.join(right, "id", "left"))
-    assert has_crowded_key(right, "id", limit=2)
-    assert not has_crowded_key(right, "id", limit=3)
-
-
 @pytest.mark.parametrize("keys", [[], [None], [5], [5, 5, 7, 900, None], [-(2**63), 6, 2**63 - 1]])
 def test_rows_are_found_by_their_keys_however_far_apart(spark, keys):
     stored = [None, -(2**63), 5, 5, 6, 7, 8, 2**63 - 1]
@@ -51,11 +44,10 @@ def test_the_span_of_the_wanted_keys_reaches_the_scan(spark):
     assert "GreaterThanOrEqual(id,990)" in planned(found)
 
 
-@pytest.mark.parametrize("long_history", [2, 3], ids=["on a timeline", "by one join"])
-def test_an_as_of_lookup_takes_the_entry_in_force(spark, long_history):
+def test_an_as_of_lookup_takes_the_entry_in_force(spark):
     history = frame(spark, "id int, since int, price int", [(1, 10, 100), (1, 20, None), (1, None, 1), (2, 5, 50)])
     rows = frame(spark, "id int, day int", [(1, 9), (1, 10), (1, 10), (1, 19), (1, 25), (1, None), (3, 30)])
-    assert rows_of(lookup_as_of(rows, history, "id", "day", "since", long_history), "day", "since", "price") == [
+    assert rows_of(lookup_as_of(rows, history, "id", "day", "since"), "day", "since", "price") == [
         (None, None, None),
         (9, None, None),
         (10, 10, 100),
@@ -126,13 +118,6 @@ def test_profiles_count_null_keys_as_duplicates_and_cope_with_no_rows(spark):
     assert rows_of(null_profile(keys.limit(0), ["id"])) == [("id", 0, 0)]
 
 
-def test_a_fingerprint_ignores_order_but_not_repeats_or_the_place_of_a_null(spark):
-    tables = [[], [(1, None)], [(None, 1)], [(1, None)] * 2, [(1, None), (2, 3)], [(2, 3), (1, None)]]
-    *different, reordered = (fingerprint(frame(spark, "a int, b int", rows)) for rows in tables)
-    assert len(set(different)) == len(different)
-    assert reordered == different[-1]
-
-
 def test_a_preview_shows_stored_rows_under_their_label(spark):
     rows = frame(spark, "id int", [(number,) for number in range(9)])
     shown = rows_of(preview(rows, "orders"))
@@ -160,6 +145,7 @@ def test_a_rescued_integer_wins_and_anything_else_leaves_the_column(spark):
     # The damaged texts are made up for the test.
     ignored = ['{"id": 7', '{"id": 7.0}', '{"id": " 7"}', '{"ID": 7}', '{"a": {"id": 7}}', f'{{"id": {2**63}}}', None]
     cases = {'{"id": 7}': 7, '{"id": "+007"}': 7, f'{{"id": {-(2**63)}}}': -(2**63), **dict.fromkeys(ignored, 1)}
+    cases |= {'{"id":7},"x":1': 1, '{"n":1,"n":2,"id":7}': 7, '{"it\'s": "a\\"b", "id": 7}': 7}
     rows = frame(spark, "_rescued_data string, id bigint", [(text, 1) for text in cases])
     assert dict(rows_of(recover_integers(rows, ["id"]))) == cases
 
@@ -171,3 +157,28 @@ def test_values_that_miss_a_declared_schema_can_be_recovered(spark):
     assert rows_of(typed, "id", "clicks", "rescued_columns") == expected
     assert json.loads(values_of(typed, "_rescued_data")[-1]) == {"id": str(2**40), "clicks": " 1.2k"}
     assert values_of(recover_integers(typed, ["id"]), "id") == [None, 5, 2**40]
+
+
+def test_rescued_values_join_what_was_rescued_before(spark):
+    # The damaged texts are made up for the test.
+    cases = {
+        None: '{"new":"x"}',
+        " { } ": '{"new":"x"}',
+        ' {"id": 7.0, "n": 1, "n": 2}': '{"new":"x","id": 7.0, "n": 1, "n": 2}',
+        '{"new": 1, "id": "7"}': '{"new":"x","id":"7"}',
+        '{"id": 7': '{"new":"x","_unparsed":"{\\"id\\": 7"}',
+        "[1]": '{"new":"x","_unparsed":"[1]"}',
+        "": '{"new":"x","_unparsed":""}',
+    }
+    rows = [(text, text, new) for text in cases for new in ("x", None)]
+    typed = apply_schema(frame(spark, "before string, _rescued_data string, new string", rows), {"before": "string"})
+    assert dict(rows_of(typed.dropna(subset="rescued_columns"), "before", "_rescued_data")) == cases
+    assert all(before == after for before, _, after in rows_of(typed.where("rescued_columns IS NULL")))
+
+
+def test_no_type_of_value_fails_a_declared_schema(spark):
+    rows = frame(spark, "ID double, day array<int>, `odd.name` boolean", [(1.5, [1], True), (2.0, None, None)])
+    assert rows_of(apply_schema(rows, {"id": "bigint", "day": "date", "absent": "int"})) == [
+        (None, None, None, "id,day,odd.name", '{"id":"1.5","day":"[1]","odd.name":"true"}'),
+        (2, None, None, None, None),
+    ]

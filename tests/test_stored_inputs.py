@@ -19,7 +19,7 @@ def lake_root(spark, odd_shop) -> str:
     lake.control.replace(data.control())
     lake.audit.extend(data.audit_records())
     lake.bronze(ORDERS.name).land_history(data.landed(ORDERS))
-    silver.load_silver(lake, data.all_landed(), data.csv_folder())
+    silver.load_silver(lake, data.all_landed(), data.csv_folder(), RUN_DATE)
     gold.store_marts(lake, lake.read_silver())
     return lake.root.path
 

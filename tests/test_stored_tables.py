@@ -90,6 +90,21 @@ def test_landing_a_day_again_replaces_that_day_only(spark, folder):
     assert table.read().inputFiles() == monday_files
 
 
+@pytest.mark.parametrize("declared", [None, {"id": "bigint", "version": "int"}], ids=["by first load", "declared"])
+def test_a_load_that_drops_adds_or_retypes_a_column_leaves_earlier_days_as_they_were(spark, folder, declared):
+    table = BronzeTable(folder, declared)
+    table.land(frame(spark, f"{ROW}, _rescued_data string", [(None, 1, '{"id": 5}')]), MONDAY)
+    types, monday = table.read().dtypes, rows_of(table.read())
+    loads = [
+        ("id bigint", (7,), (7, None, None)),
+        (f"{ROW}, channel string", (7, 2, "app"), (7, 2, '{"channel":"app"}')),
+        ("id string, version string", ("7", "v2"), (7, None, '{"version":"v2"}')),
+    ]
+    for schema, row, landed in loads:
+        table.land(frame(spark, schema, [row]), TUESDAY)
+        assert (table.read().dtypes, rows_of(table.read())) == (types, [*monday, (*landed, TUESDAY)])
+
+
 def test_superseded_folders_are_those_that_no_reader_needs(spark, folder):
     table, rows = BronzeTable(folder), frame(spark, ROW, [(1, 1)])
     table.land_history(frame(spark, f"{ROW}, ingest_date date", [(1, 1, MONDAY), (2, 1, TUESDAY)]))

@@ -20,7 +20,7 @@ from tillhouse.commands.options import (
 from tillhouse.model import ENTITIES, ORDERS, Period
 from tillhouse.plans import dashboard, gold, history, ingest, nightly, quality, reconciliation, silver
 from tillhouse.sources.audit import run_history
-from tillhouse.sources.catalog import register_tables
+from tillhouse.sources.catalog import expirable_folders
 from tillhouse.sources.control import initial_control, with_table
 from tillhouse.sources.files import Folder
 from tillhouse.sources.stored import StoredTable
@@ -89,9 +89,8 @@ def _sql(spark: SparkSession, options: Namespace) -> DataFrame:
 
 
 def _register(spark: SparkSession, options: Namespace) -> None:
-    """Point catalog views such as gold.fact_sales at the current marts, for dashboards and other SQL clients."""
-    lake = open_lake(spark, options)
-    register_tables(spark, options.target, {name: lake.mart(name, options.target) for name in gold.MARTS})
+    """Publish the stored models, as views like gold.fact_sales, in a catalog that did not see their build."""
+    gold.register_star(open_lake(spark, options), options.target)
 
 
 def _runs(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -118,8 +117,8 @@ def _rebuild_orders(spark: SparkSession, options: Namespace) -> None:
 
 
 def _superseded(spark: SparkSession, options: Namespace) -> None:
-    """List the folders of a table that hold only replaced rows, for your retention tooling to expire."""
-    for folder in StoredTable(Folder(spark, options.folder)).superseded_folders():
+    """List the folders of a table that no reader or catalog view needs, for your retention tooling to expire."""
+    for folder in expirable_folders(StoredTable(Folder(spark, options.folder))):
         print(folder.path)
 
 

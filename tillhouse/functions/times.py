@@ -63,6 +63,11 @@ def utc_date(instant: Column | str) -> Column:
     return F.date_from_unix_date(slot_number(instant, DAY).cast("int"))
 
 
+def day_start(day: Column | str) -> Column:
+    """The instant at which a date begins in UTC."""
+    return slot_start(F.unix_date(day).cast("bigint"), DAY)
+
+
 def month_start(day: Column | str) -> Column:
     """The first day of a date's month."""
     return F.trunc(day, "month")

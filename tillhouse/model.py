@@ -75,6 +75,11 @@ class FlatFile:
     name: str
     columns: Mapping[str, str]
 
+    @property
+    def cell_columns(self) -> dict[str, str]:
+        """The columns as they are delivered and landed: all text."""
+        return dict.fromkeys(self.columns, "string")
+
 
 CUSTOMERS = Entity(
     name="customers",

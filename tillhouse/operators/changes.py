@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import empty_as_null
-from tillhouse.functions.times import HOUR, slot_number
+from tillhouse.functions.times import HOUR, day_start, slot_number
 
 INSERTED, UPDATED, DELETED = "inserted", "updated", "deleted"
 
@@ -74,10 +74,6 @@ def snapshot_changes(snapshots: DataFrame, days: DataFrame, key: str, compared:
         compared: The columns in which a difference makes an update; ``changed_columns`` lists those that differ.
     """
     (day,) = days.columns
-    by_day = Window.orderBy(day)
-    neighbours = days.distinct().select(
-        day, F.lag(day).over(by_day).alias("day_before"), F.lead(day).over(by_day).alias("day_after")
-    )
     history = Window.partitionBy(key).orderBy(day)
     differing = (F.when(~F.col(name).eqNullSafe(F.lag(name).over(history)), name) for name in compared)
     seen = snapshots.select(
@@ -95,9 +91,8 @@ def snapshot_changes(snapshots: DataFrame, days: DataFrame, key: str, compared:
         F.col(day).alias("snapshot_date"), F.when(inserted, INSERTED).when(updated, UPDATED).alias("change_type")
     )
     on_leaving = F.struct(F.col("day_after").alias("snapshot_date"), F.when(deleted, DELETED).alias("change_type"))
-    # There is at most one snapshot for each day of the calendar.
     return (
-        seen.join(F.broadcast(neighbours), day)
+        _with_neighbouring_days(seen, days)
         .select(key, "differing", F.inline(F.array(on_arrival, on_leaving)))
         .dropna(subset="change_type")
         .select(
@@ -107,3 +102,39 @@ def snapshot_changes(snapshots: DataFrame, days: DataFrame, key: str, compared:
             F.when(F.col("change_type") == UPDATED, F.col("differing")).alias("changed_columns"),
         )
     )
+
+
+def snapshot_versions(snapshots: DataFrame, days: DataFrame, key: str, details: Sequence[str], time: str) -> DataFrame:
+    """One row for each stretch of consecutive snapshots in which a key was present with the same ``details``.
+
+    ``snapshots`` and ``days`` are as for ``snapshot_changes``. ``version`` numbers a key's stretches from 1. One is
+    ``valid_from`` its row's own ``time`` if that is new and lies between the snapshot before and its own, and else from
+    the start of its snapshot's day. It is ``valid_to`` the next version or the first snapshot that lacks the key.
+    """
+    (day,) = days.columns
+    history = Window.partitionBy(key).orderBy(day)
+    stayed = F.lag(day).over(history) == F.col("day_before")
+    is_unchanged = stayed & (F.struct(*details) == F.lag(F.struct(*details)).over(history))
+    is_dated = (F.col(time) > day_start("day_before")) & ~F.col(time).eqNullSafe(F.lag(time).over(history))
+    own_time = F.when((F.row_number().over(history) == 1) | is_dated, F.col(time))
+    marked = _with_neighbouring_days(snapshots, days).withColumns(
+        {
+            "valid_from": F.when(~is_unchanged.eqNullSafe(True), F.least(own_time, day_start(day))),
+            "gone_at": F.when(~F.lead(day).over(history).eqNullSafe(F.col("day_after")), day_start("day_after")),
+        }
+    )
+    numbered = marked.withColumn("version", F.count("valid_from").over(history).cast("int"))
+    versions = numbered.groupBy(key, "version", *details).agg(*(F.max(n).alias(n) for n in ("valid_from", "gone_at")))
+    replaced_at = F.lead("valid_from").over(Window.partitionBy(key).orderBy("version"))
+    return versions.withColumn("valid_to", F.coalesce("gone_at", replaced_at)).drop("gone_at")
+
+
+def _with_neighbouring_days(rows: DataFrame, days: DataFrame) -> DataFrame:
+    """Add the days of the snapshots just before and after each row's own, as ``day_before`` and ``day_after``."""
+    (day,) = days.columns
+    by_day = Window.orderBy(day)
+    neighbours = days.distinct().select(
+        day, F.lag(day).over(by_day).alias("day_before"), F.lead(day).over(by_day).alias("day_after")
+    )
+    # There is at most one snapshot for each day of the calendar.
+    return rows.join(F.broadcast(neighbours), day)

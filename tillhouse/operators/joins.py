@@ -7,8 +7,6 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-CROWDED_KEY = 1000
-LONG_HISTORY = 200
 _KEY_SPANS = 32
 
 
@@ -37,21 +35,6 @@ def lookup(
     return rows.withColumns(left).join(other.withColumns(right).drop(*keys), matches, how).drop(*left, *right)
 
 
-def has_crowded_key(rows: DataFrame, key: str, limit: int = CROWDED_KEY) -> bool:
-    """Whether more than ``limit`` rows share a value of ``key``. This runs a job, so ask it of the smaller table."""
-    counts = rows.where(F.col(key).isNotNull()).groupBy(key).count()
-    return not counts.where(F.col("count") > limit).isEmpty()
-
-
-def lookup_crowded(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
-    """A left join whose hot keys may lie on either side.
-
-    Spark never splits the right side of a left join, so matched and unmatched rows are found by separate joins.
-    """
-    unmatched = lookup(rows, other.select(key).distinct(), [key], "left_anti")
-    return lookup(rows, other, [key], "inner").unionByName(unmatched, allowMissingColumns=True)
-
-
 def rows_with_keys(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """The rows of a large table whose whole-number ``key`` occurs in a much smaller one.
 
@@ -67,24 +50,12 @@ def rows_with_keys(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     return lookup(covered, wanted.select(key), [key], "left_semi")
 
 
-def lookup_as_of(
-    rows: DataFrame, history: DataFrame, key: str, day: str, valid_from: str, long_history: int = LONG_HISTORY
-) -> DataFrame:
+def lookup_as_of(rows: DataFrame, history: DataFrame, key: str, day: str, valid_from: str) -> DataFrame:
     """Attach to every row the entry of ``history`` for its key that was in force on its ``day``, or nulls.
 
-    ``history`` has at most one entry per key and ``valid_from`` date. While no key has more than ``long_history``
-    entries, a single join compares each row with those of its key. The limit affects speed only, never the result.
+    ``history`` has at most one entry per key and ``valid_from`` date. The distinct (key, day) pairs are sorted in among
+    the entries, so the work for one key is bounded by the calendar, however many rows and entries it has.
     """
-    if has_crowded_key(history, key, long_history):
-        return _lookup_on_timeline(rows, history, key, day, valid_from)
-    next_entry = F.lead(valid_from).over(Window.partitionBy(key).orderBy(valid_from))
-    spans = history.dropna(subset=[key, valid_from]).withColumn("_valid_to", next_entry)
-    in_force = (F.col(valid_from) <= F.col(day)) & (F.col("_valid_to").isNull() | (F.col(day) < F.col("_valid_to")))
-    return lookup(rows, spans, [key], condition=in_force).drop("_valid_to")
-
-
-def _lookup_on_timeline(rows: DataFrame, history: DataFrame, key: str, day: str, valid_from: str) -> DataFrame:
-    """Sort the distinct (key, day) pairs in among the entries, which bounds the work for one key by the calendar."""
     details = [name for name in history.columns if name != key]
     entries = history.select(key, F.col(valid_from).alias(day), F.struct(*details).alias("_entry"))
     asked = rows.select(key, day).distinct()

@@ -31,12 +31,6 @@ def table_totals(tables: Mapping[str, DataFrame], amounts: Mapping[str, Column |
     )
 
 
-def fingerprint(rows: DataFrame) -> str:
-    """A short text that, short of a 64-bit hash collision, changes whenever the rows do. Their order does not count."""
-    count, hashes = rows.agg(F.count("*"), F.sum(F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(20,0)"))).first()
-    return f"{count}:{hashes}"
-
-
 def null_profile(rows: DataFrame, columns: Iterable[str], **measures: Column) -> DataFrame:
     """One row for each column with ``total_rows`` and ``null_rows``, all from a single scan.
 

@@ -4,39 +4,66 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DatetimeType, IntegralType, NumericType, StringType, StructType
 
-from tillhouse.functions.json_text import member_texts
+from tillhouse.functions.json_text import is_object, member_texts, with_members
 from tillhouse.functions.text import empty_as_null, parse_cell, parse_strictly
-from tillhouse.model import RESCUED_DATA
+from tillhouse.model import RESCUED_DATA, ddl
+
+# The member that keeps earlier rescue text which was no well-formed object.
+UNPARSED = "_unparsed"
 
 
 def apply_schema(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
-    """Convert rows to the declared columns without losing a value.
+    """Convert rows to the declared columns without losing a value. Names are matched in any case.
 
-    A column that already has its type passes unchanged. A filled value that does not convert becomes null:
-    ``rescued_columns`` then names its column and ``_rescued_data`` keeps its text in a JSON object.
+    A column that already has its type passes unchanged, and one that the rows lack is null. A filled value that does
+    not convert becomes null. Its text then goes into the JSON object ``_rescued_data``, as do the values of undeclared
+    columns, and ``rescued_columns`` names them. What the rows had in ``_rescued_data`` before stays in it.
     """
-    found = dict(rows.dtypes)
-    declared = dict(rows.select(*(F.lit(None).cast(kind).alias(name) for name, kind in columns.items())).dtypes)
-
-    def converted(name: str) -> Column:
-        if found[name] == "string" and declared[name] != "string":
-            return parse_cell(F.col(name), declared[name])
-        return F.col(name).try_cast(declared[name])
-
-    lost = {name: F.when(converted(name).isNull(), empty_as_null(F.col(name).cast("string"))) for name in columns}
-    typed = rows.select(
-        *(converted(name).alias(name) for name in columns),
-        F.struct(*(text.alias(name) for name, text in lost.items())).alias("_lost"),
+    found = {field.name.lower(): field for field in rows.schema}
+    earlier = _column(found.pop(RESCUED_DATA).name) if RESCUED_DATA in found else F.lit(None)
+    typed, lost = [], {}
+    for declared in StructType.fromDDL(ddl(columns)):
+        given = found.pop(declared.name.lower(), None)
+        value = F.lit(None).cast(declared.dataType) if given is None else _column(given.name)
+        if given is not None and given.dataType.simpleString() != declared.dataType.simpleString():
+            text, value = empty_as_null(value.cast("string")), _converted(value, given.dataType, declared.dataType)
+            lost[declared.name] = F.when(value.isNull(), text)
+        typed.append(value.alias(declared.name))
+    lost |= {field.name: _column(field.name).cast("string") for field in found.values()}
+    typed.append(earlier.cast("string").alias(RESCUED_DATA))
+    if not lost:
+        return rows.select(*typed[:-1], F.lit(None).cast("string").alias("rescued_columns"), typed[-1])
+
+    texts = F.map_from_arrays(F.lit([*lost]), F.array(*lost.values()))
+    kept, added = F.col(RESCUED_DATA), F.col("_lost")
+    as_object = F.when(is_object(kept), kept).otherwise(
+        F.to_json(F.struct(kept.alias(UNPARSED)), {"ignoreNullFields": "true"})
     )
-    names = empty_as_null(F.concat_ws(",", *(F.when(F.col("_lost")[name].isNotNull(), name) for name in columns)))
-    return typed.select(
-        *columns,
-        names.alias("rescued_columns"),
-        F.when(names.isNotNull(), F.to_json("_lost", {"ignoreNullFields": "true"})).alias(RESCUED_DATA),
+    return rows.select(*typed, F.map_filter(texts, lambda _, text: text.isNotNull()).alias("_lost")).select(
+        *map(_column, columns),
+        empty_as_null(F.array_join(F.map_keys(added), ",")).alias("rescued_columns"),
+        F.when(F.size(added) > 0, with_members(as_object, added)).otherwise(kept).alias(RESCUED_DATA),
     )
 
 
+def _column(name: str) -> Column:
+    return F.col(f"`{name.replace('`', '``')}`")
+
+
+def _converted(value: Column, given: DataType, declared: DataType) -> Column:
+    """Numbers convert to numbers and times to times. Anything else goes through its text, which never fails."""
+    if isinstance(given, NumericType) and isinstance(declared, IntegralType):
+        return F.when(value.try_cast(declared) == value, value.try_cast(declared))
+    is_related = any(isinstance(given, kind) and isinstance(declared, kind) for kind in (NumericType, DatetimeType))
+    if is_related or isinstance(declared, StringType):
+        return value.try_cast(declared)
+    if declared.typeName() in ("array", "map", "struct"):
+        return F.lit(None).cast(declared)
+    return parse_cell(value.cast("string"), declared.simpleString())
+
+
 def recover_integers(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Put rescued 64-bit integers back in their columns.
 

@@ -43,7 +43,7 @@ def cohort_retention(customers: DataFrame, orders: DataFrame, calendar: Period =
     )
 
 
-def new_and_returning(lines: DataFrame, calendar: Period = CALENDAR) -> DataFrame:
+def new_and_returning(lines: DataFrame) -> DataFrame:
     """Each month's buyers and revenue, split by whether the month is the first in which the customer ever bought."""
     monthly = (
         lines.dropna(subset=["customer_id", "order_date"])
@@ -52,15 +52,11 @@ def new_and_returning(lines: DataFrame, calendar: Period = CALENDAR) -> DataFram
         .withColumn("is_new", F.col("order_month") == F.min("order_month").over(Window.partitionBy("customer_id")))
     )
     new, revenue = F.col("is_new"), F.col("revenue")
-    return (
-        monthly.where(within("order_month", Period(calendar.first.replace(day=1), calendar.last)))
-        .groupBy("order_month")
-        .agg(
-            F.count_if(new).alias("new_customers"),
-            F.count_if(~new).alias("returning_customers"),
-            total(F.when(new, revenue)).alias("new_revenue"),
-            total(F.when(~new, revenue)).alias("returning_revenue"),
-        )
+    return monthly.groupBy("order_month").agg(
+        F.count_if(new).alias("new_customers"),
+        F.count_if(~new).alias("returning_customers"),
+        total(F.when(new, revenue)).alias("new_revenue"),
+        total(F.when(~new, revenue)).alias("returning_revenue"),
     )
 
 

@@ -1,4 +1,4 @@
-"""Bring the stored sales fact up to date by recomputing only the lines that new loads can have changed."""
+"""Bring the stored sales fact up to date by recomputing only the lines that new loads or prices can have changed."""
 
 from datetime import date
 from typing import Any
@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 from tillhouse.functions.money import TOTAL
 from tillhouse.model import INGEST_DATE, ORDER_ITEMS, ORDERS, SUPPLIER_PRICES, Entity
 from tillhouse.operators.changes import DELETED, INSERTED, UPDATED
-from tillhouse.operators.frames import labelled
+from tillhouse.operators.frames import labelled, stack
 from tillhouse.operators.joins import rows_with_keys
-from tillhouse.operators.profile import fingerprint
 from tillhouse.plans.gold import fact_sales
 from tillhouse.plans.silver import recover
 from tillhouse.sources.lakehouse import Lakehouse
@@ -23,44 +22,62 @@ _ITEM = ORDER_ITEMS.key
 def maintain_fact_sales(lake: Lakehouse, day: date) -> None:
     """Make the stored fact agree with Silver after the load of ``day``: by a refresh if that is safe, else in full.
 
-    The fact notes what it rests on and from which day on loads may be missing from it, so a refresh also catches up
-    on nights that stopped early. It is rebuilt if the supplier costs changed, if a Silver table was replaced whole, or
-    if the Silver job ran on its own, which may have loaded any day.
+    The fact notes what it rests on, which price list it was costed with, and from which day on loads may be missing
+    from it, so a refresh also catches up on nights that stopped early. It is rebuilt if Silver orders or items were
+    replaced whole, if the Silver job ran on its own, which may have loaded any day, or if that price list has expired.
     """
-    fact, silver = lake.mart("fact_sales"), lake.read_silver()
+    fact, price_table, silver = lake.mart("fact_sales"), lake.silver(SUPPLIER_PRICES.name), lake.read_silver()
     items, orders, prices = (silver[table.name] for table in (ORDER_ITEMS, ORDERS, SUPPLIER_PRICES))
     basis = {
-        "costs": fingerprint(prices.select("product_id", "supplier_cost")),
         # The Silver job begins by replacing this profile, and the nightly job never does.
         "silver_job": lake.profile("bronze").last_replaced(),
         **{entity.name: lake.silver(entity.name).last_replaced() for entity in (ORDER_ITEMS, ORDERS)},
     }
-    noted, notes = fact.notes(), {"basis": basis, "open_from": day.isoformat()}
-    if noted.get("basis") == basis:
+    price_list = [folder.path.removeprefix(f"{price_table.folder.path}/") for folder in price_table.live_folders()]
+    noted, notes = fact.notes(), {"basis": basis, "price_list": price_list, "open_from": day.isoformat()}
+    if noted.get("basis") == basis and all(map(price_table.folder.has, noted["price_list"])):
         since = min(day, date.fromisoformat(noted["open_from"]))
         loaded = (_landed_keys(lake, entity, since) for entity in (ORDER_ITEMS, ORDERS))
-        refresh_fact_sales(lake, *loaded, prices, **notes)
+        old_paths = [(price_table.folder / name).path for name in noted["price_list"]]
+        repriced = repriced_products(lake.spark.read.schema(prices.schema).parquet(*old_paths), prices)
+        refresh_fact_sales(lake, *loaded, prices, materialize(repriced), **notes)
     else:
         fact.replace(fact_sales(items, orders, prices), **notes)
 
 
+def repriced_products(old_prices: DataFrame, new_prices: DataFrame) -> DataFrame:
+    """The products whose supplier costs differ between two price lists, in value or in number."""
+    both = labelled(old_prices, sign=-1).unionByName(labelled(new_prices, sign=1))
+    differing = both.groupBy("product_id", "supplier_cost").agg(F.sum("sign").alias("added")).where("added <> 0")
+    return differing.select("product_id").distinct()
+
+
 def _landed_keys(lake: Lakehouse, entity: Entity, since: date) -> DataFrame:
     landed = lake.bronze(entity.name).read().where(F.col(INGEST_DATE) >= since)
     return materialize(recover(entity, landed).select(entity.key).dropna().distinct())
 
 
 def refresh_fact_sales(
-    lake: Lakehouse, loaded_items: DataFrame, loaded_orders: DataFrame, prices: DataFrame, **notes: Any
+    lake: Lakehouse,
+    loaded_items: DataFrame,
+    loaded_orders: DataFrame,
+    prices: DataFrame,
+    repriced: DataFrame | None = None,
+    **notes: Any,
 ) -> DataFrame:
     """Apply new loads to the stored fact and return the lines that changed. Repeating it changes nothing.
 
-    The loads must already be merged into Silver; only their keys are used here, one row for each. ``prices`` is the
-    list that the fact was built with: a new price list calls for a full rebuild.
+    The loads must already be merged into Silver; only their keys are used here, one row for each. ``repriced`` lists
+    the products whose ``prices`` are not those that the fact was built with.
     """
     items, orders, fact = lake.silver(ORDER_ITEMS.name), lake.silver(ORDERS.name), lake.mart("fact_sales")
-    changed_themselves = items.read_near(loaded_items).join(loaded_items.select(_ITEM), _ITEM, "left_semi")
-    in_changed_orders = rows_with_keys(items.read(), loaded_orders, ORDERS.key)
-    affected = materialize(changed_themselves.unionByName(in_changed_orders).distinct())
+    touched = [
+        items.read_near(loaded_items).join(loaded_items.select(_ITEM), _ITEM, "left_semi"),
+        rows_with_keys(items.read(), loaded_orders, ORDERS.key),
+    ]
+    if repriced is not None:
+        touched.append(rows_with_keys(items.read(), repriced, "product_id"))
+    affected = materialize(stack(touched).distinct())
 
     old = fact.read_near(affected).join(affected, _ITEM, "left_semi")
     new = materialize(fact_sales(affected, orders.read_near(affected), prices))

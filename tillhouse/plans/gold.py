@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from tillhouse.concurrency import map_concurrently
 from tillhouse.functions.money import MEASURE, margin_percent, ratio
 from tillhouse.model import CALENDAR, CUSTOMERS, MARKETING_SPEND, SILVER_TABLES, Period
-from tillhouse.operators.joins import has_crowded_key, lookup, lookup_as_of, lookup_crowded
+from tillhouse.operators.joins import lookup, lookup_as_of
 from tillhouse.operators.profile import table_totals
 from tillhouse.operators.versions import latest_per_key
+from tillhouse.sources.catalog import create_database, current_rows, quoted, register_tables, register_views
 from tillhouse.sources.lakehouse import GOLD, Lakehouse
 
 VIEWS = (*(f"stg_{name}" for name in SILVER_TABLES), "sales_enriched")
@@ -24,6 +25,21 @@ AMOUNTS = {
     "fact_marketing_spend": "spend_amount",
 }
 
+# ``sales_enriched`` as the catalog holds it, over the staging views of its database.
+_SALES_ENRICHED_VIEW = """
+    SELECT order_item_id, order_id, customer_id, product_id, order_date, status, quantity, item_price,
+           try_cast(quantity * item_price AS {measure}) AS gross_revenue,
+           products.product_name, category, unit_price, supplier_name, supplier_cost
+    FROM {database}.stg_order_items
+    JOIN {database}.stg_orders USING (order_id)
+    LEFT JOIN {database}.stg_products AS products USING (product_id)
+    LEFT JOIN {database}.stg_supplier_price_list USING (product_id)"""
+
+
+def line_revenue() -> Column:
+    """What an order line sold for; null if that is too large for a measure."""
+    return (F.col("quantity") * F.col("item_price")).try_cast(MEASURE)
+
 
 def cost_of_units() -> Column:
     """What the units of a sales line cost. ``supplier_cost`` is the cost of one."""
@@ -46,7 +62,7 @@ def order_lines(items: DataFrame, orders: DataFrame) -> DataFrame:
         "status",
         "quantity",
         "item_price",
-        (F.col("quantity") * F.col("item_price")).try_cast(MEASURE).alias("gross_revenue"),
+        line_revenue().alias("gross_revenue"),
     )
 
 
@@ -61,11 +77,15 @@ def _catalogue(products: DataFrame, prices: DataFrame, priced: str) -> DataFrame
     return unpriced.unionByName(lookup(costs, details, ["product_id"], priced), allowMissingColumns=True)
 
 
-def _once_per_price(lines: DataFrame, details: DataFrame, prices: DataFrame) -> DataFrame:
-    """Left-join details that repeat a product as ``prices`` does. Only a huge price history costs a second join."""
-    if has_crowded_key(prices, "product_id"):
-        return lookup_crowded(lines, details, "product_id")
-    return lookup(lines, details, ["product_id"])
+def _once_per_price(items: DataFrame, orders: DataFrame, details: DataFrame) -> DataFrame:
+    """The order lines, once for each row of ``details`` about their product, or once with nulls.
+
+    Either side may be dominated by one product, and Spark can split both only in an inner join. The products that
+    ``details`` lacks are therefore added to it first. Cleaned items always name a product.
+    """
+    sold, described = (rows.select("product_id").distinct() for rows in (items, details))
+    padded = details.unionByName(sold.join(described, "product_id", "left_anti"), allowMissingColumns=True)
+    return lookup(order_lines(items, orders), padded, ["product_id"], "inner")
 
 
 def sales_enriched(items: DataFrame, orders: DataFrame, products: DataFrame, prices: DataFrame) -> DataFrame:
@@ -73,7 +93,7 @@ def sales_enriched(items: DataFrame, orders: DataFrame, products: DataFrame, pri
 
     Products and prices are combined first, so that the far larger lines are joined by product only once.
     """
-    return _once_per_price(order_lines(items, orders), _catalogue(products, prices, "left"), prices)
+    return _once_per_price(items, orders, _catalogue(products, prices, "left"))
 
 
 def fact_sales(items: DataFrame, orders: DataFrame, prices: DataFrame) -> DataFrame:
@@ -82,7 +102,7 @@ def fact_sales(items: DataFrame, orders: DataFrame, prices: DataFrame) -> DataFr
     Effective dates play no part, so a product with several prices repeats its lines. The uniqueness check reports
     that, and ``fact_sales_effective_cost`` avoids it.
     """
-    costed = _once_per_price(order_lines(items, orders), prices.select("product_id", "supplier_cost"), prices)
+    costed = _once_per_price(items, orders, prices.select("product_id", "supplier_cost"))
     return costed.withColumns(
         {
             "gross_profit": _exact_profit().try_cast(MEASURE),
@@ -188,14 +208,14 @@ def store_marts(
     calendar: Period = CALENDAR,
     names: Collection[str] = MARTS,
 ) -> dict[str, DataFrame]:
-    """Rebuild the named marts under ``target``, side by side, and return all five as stored."""
+    """Rebuild the named marts under ``target``, side by side, and return them as stored."""
     map_concurrently(lake.spark, lambda name: lake.mart(name, target).replace(mart(name, silver, calendar)), names)
-    return read_marts(lake, target)
+    return read_marts(lake, target, names)
 
 
-def read_marts(lake: Lakehouse, target: str = GOLD) -> dict[str, DataFrame]:
+def read_marts(lake: Lakehouse, target: str = GOLD, names: Collection[str] = MARTS) -> dict[str, DataFrame]:
     """The stored marts by name. A later rebuild does not change the frames."""
-    return {name: lake.mart(name, target).read() for name in MARTS}
+    return {name: lake.mart(name, target).read() for name in names}
 
 
 def publish(models: Mapping[str, DataFrame], target: str = GOLD) -> None:
@@ -210,17 +230,39 @@ def build_star(
     """Rebuild the marts, publish all thirteen models under ``target``, and return the stored marts."""
     stored = store_marts(lake, silver, target, calendar)
     publish({**views(silver), **stored}, target)
+    register_star(lake, target)
     return stored
 
 
+def register_star(lake: Lakehouse, target: str = GOLD) -> None:
+    """Point the catalog's views ``<target>.<name>`` at the stored state of all thirteen models, for other sessions."""
+    if not lake.in_catalog:
+        return
+    create_database(lake.root / "databases" / target, target)
+    staged = {f"stg_{name}": current_rows(lake.silver(name), table.columns) for name, table in SILVER_TABLES.items()}
+    register_views(lake.spark, target, staged)
+    enriched = _SALES_ENRICHED_VIEW.format(database=quoted(target), measure=MEASURE)
+    register_views(lake.spark, target, {"sales_enriched": enriched})
+    register_tables(lake.spark, target, {name: lake.mart(name, target) for name in MARTS})
+
+
 def open_star(lake: Lakehouse, target: str = GOLD) -> None:
     """Publish the thirteen models from what an earlier application stored, without rebuilding anything."""
     publish({**views(lake.read_silver()), **read_marts(lake, target)}, target)
 
 
 def published_models(spark: SparkSession, target: str = GOLD) -> DataFrame:
-    """The kind, size and money total of each model, read by its published name."""
-    totals = table_totals({name: spark.table(f"{target}_{name}") for name in (*VIEWS, *MARTS)}, AMOUNTS)
+    """The kind, size and money total of each model, read by its name in this session."""
+    return _model_totals(spark, f"{target}_")
+
+
+def catalog_models(spark: SparkSession, target: str = GOLD) -> DataFrame:
+    """The kind, size and money total of each model, read by its name in the catalog."""
+    return _model_totals(spark, f"{quoted(target)}.")
+
+
+def _model_totals(spark: SparkSession, prefix: str) -> DataFrame:
+    totals = table_totals({name: spark.table(prefix + name) for name in (*VIEWS, *MARTS)}, AMOUNTS)
     return totals.select(
         F.col("table_name").alias("model_name"),
         F.when(F.col("table_name").isin(*MARTS), "table").otherwise("view").alias("kind"),

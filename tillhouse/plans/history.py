@@ -1,12 +1,14 @@
 """What Bronze remembers and the current-state tables have lost."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.times import HOUR, MICROSECOND, micros_between, month_start, utc_date
-from tillhouse.model import CUSTOMERS, INGEST_DATE, ORDERS, Entity
-from tillhouse.operators.changes import snapshot_changes, value_runs
+from tillhouse.functions.times import HOUR, MICROSECOND, day_start, micros_between, month_start, utc_date
+from tillhouse.model import CUSTOMERS, INGEST_DATE, ORDERS
+from tillhouse.operators.changes import snapshot_changes, snapshot_versions, value_runs
+from tillhouse.operators.joins import lookup
 from tillhouse.operators.versions import replay_merges
+from tillhouse.plans.gold import line_revenue
 from tillhouse.plans.silver import clean
 from tillhouse.sources.lakehouse import Lakehouse
 from tillhouse.sources.scratch import materialize
@@ -14,25 +16,29 @@ from tillhouse.sources.scratch import materialize
 _CUSTOMER_DETAILS = [name for name in CUSTOMERS.columns if name not in (CUSTOMERS.key, CUSTOMERS.version)]
 
 
-def _dated_versions(entity: Entity, landed: DataFrame) -> DataFrame:
-    """One cleaned row for each key and version time, so that late and repeated rows change nothing."""
-    return clean(entity, landed.where(F.col(entity.version).isNotNull()), per=[entity.version])
+def _order_versions(landed_orders: DataFrame) -> DataFrame:
+    """One cleaned row for each order and version time, so that late and repeated rows change nothing."""
+    return clean(ORDERS, landed_orders, per=[ORDERS.version])
 
 
 def status_history(landed_orders: DataFrame) -> DataFrame:
-    """From when to when each order stayed in each status."""
-    runs = value_runs(_dated_versions(ORDERS, landed_orders), ORDERS.key, ORDERS.version, "status")
+    """From when to when each order stayed in each status. A version without a time has no place in that."""
+    dated = _order_versions(landed_orders.where(F.col(ORDERS.version).isNotNull()))
+    runs = value_runs(dated, ORDERS.key, ORDERS.version, "status")
     return runs.withColumn("is_current", F.col("valid_to").isNull())
 
 
 def fulfilment_times(landed_orders: DataFrame) -> DataFrame:
-    """For the orders created in each UTC month, how many were seen shipped and delivered, and after how many hours."""
+    """For the orders created in each UTC month, how many were seen shipped and delivered, and after how many hours.
+
+    Every order counts. A status is only seen in a version that has a time.
+    """
 
     def hours_until(status: str) -> Column:
         reached = F.min(F.when(F.col("status") == status, F.col(ORDERS.version)))
         return micros_between(F.min("created_at"), reached) / (HOUR // MICROSECOND)
 
-    orders = _dated_versions(ORDERS, landed_orders).groupBy(ORDERS.key)
+    orders = _order_versions(landed_orders).groupBy(ORDERS.key)
     waits = orders.agg(
         month_start(utc_date(F.min("created_at"))).alias("created_month"),
         hours_until("Shipped").alias("to_ship"),
@@ -48,10 +54,42 @@ def fulfilment_times(landed_orders: DataFrame) -> DataFrame:
 
 
 def customer_history(landed_customers: DataFrame) -> DataFrame:
-    """The customer dimension with history: one row for each stretch of time in which a customer's details held."""
-    versions = _dated_versions(CUSTOMERS, landed_customers).withColumn("details", F.struct(*_CUSTOMER_DETAILS))
-    return value_runs(versions, CUSTOMERS.key, CUSTOMERS.version, "details").select(
-        CUSTOMERS.key, "step", "details.*", "valid_from", "valid_to", F.col("valid_to").isNull().alias("is_current")
+    """The customer dimension with history: one row for each stretch of time in which a customer's details held.
+
+    Every change between two snapshots starts a version, whether or not ``updated_at`` shows it. A customer who is
+    missing from a snapshot has no current version from then on, unless they come back.
+    """
+    snapshots, days = clean(CUSTOMERS, landed_customers, per=[INGEST_DATE]), landed_customers.select(INGEST_DATE)
+    versions = snapshot_versions(snapshots, days, CUSTOMERS.key, _CUSTOMER_DETAILS, CUSTOMERS.version)
+    return versions.withColumn("is_current", F.col("valid_to").isNull())
+
+
+def sales_by_version(items: DataFrame, orders: DataFrame, versions: DataFrame) -> DataFrame:
+    """Each order line once, with the last of its customer's ``versions`` that had begun when it was ordered.
+
+    An order from before them all takes the first. ``in_force`` says whether the version really held at that time.
+    Orders are matched before their lines are joined, and a customer has at most one version for each snapshot.
+    """
+    ordered_at, valid_from = F.col("ordered_at"), F.col("valid_from")
+    next_from = F.lead(valid_from).over(Window.partitionBy(CUSTOMERS.key).orderBy("version"))
+    spans = versions.select(CUSTOMERS.key, "version", "city", valid_from, "valid_to", next_from.alias("next_from"))
+
+    def is_before(end: str) -> Column:
+        return F.col(end).isNull() | (ordered_at < F.col(end))
+
+    timed = orders.withColumn("ordered_at", F.coalesce("created_at", day_start("order_date")))
+    applies = ordered_at.isNotNull() & ((F.col("version") == 1) | (valid_from <= ordered_at)) & is_before("next_from")
+    attributed = lookup(timed, spans, [CUSTOMERS.key], condition=applies)
+    return lookup(items, attributed, [ORDERS.key], "inner").select(
+        "order_item_id",
+        "order_id",
+        "customer_id",
+        "status",
+        ordered_at,
+        line_revenue().alias("gross_revenue"),
+        F.col("version").alias("customer_version"),
+        "city",
+        ((valid_from <= ordered_at) & is_before("valid_to")).eqNullSafe(True).alias("in_force"),
     )
 
 

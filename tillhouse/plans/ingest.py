@@ -44,14 +44,17 @@ def copy_table(
 ) -> int:
     """Land a whole table under ``day``, through a column mapping if one is given, and return its row count."""
     rows = source.read(table, schema)
-    return lake.bronze(table).land(map_columns(rows, mapping) if mapping else rows, day)
+    if not mapping:
+        return lake.bronze(table).land(rows, day)
+    declared = {column.target: column.data_type for column in mapping}
+    return lake.bronze(table, declared).land(map_columns(rows, mapping), day)
 
 
 def copy_changes(source: Source, lake: Lakehouse, entry: ControlEntry, day: date) -> int:
     """Land the rows that changed since the entry's watermark under ``day``, and return their number.
 
-    If an earlier run of the same day has moved the watermark, the rows it landed below that mark are not read again.
-    They stay in the day's load, which is otherwise replaced.
+    If an earlier incremental run of the same day has moved the watermark, the rows it landed below that mark are not
+    read again. They stay in the day's load, which is otherwise replaced.
     """
     if entry.watermark_column is None:
         raise ValueError(f"{entry.table_name} loads incrementally but names no watermark column")

@@ -12,7 +12,7 @@ from tillhouse.model import CALENDAR, ENTITIES, Period
 from tillhouse.operators.frames import labelled, stack
 from tillhouse.operators.profile import table_totals
 from tillhouse.plans.fact_refresh import maintain_fact_sales
-from tillhouse.plans.gold import MARTS, build_star, open_star, read_marts, store_marts
+from tillhouse.plans.gold import MARTS, build_star, open_star, read_marts, register_star, store_marts
 from tillhouse.plans.ingest import Copy, land_by_control, load_date, store_watermarks
 from tillhouse.plans.quality import check_star, failed_checks
 from tillhouse.plans.silver import load_entity, load_silver, run_silver
@@ -55,8 +55,9 @@ def sync_silver(source: Source, csv_folder: str, lake: Lakehouse, run_start: dat
     copies = land_by_control(source, lake, run_start)
     _require_success(copies)
     entries = [copy.entry for copy in copies if copy.entry.table_name in ENTITIES]
-    landed = {entry.table_name: lake.bronze(entry.table_name).read([load_date(run_start)]) for entry in entries}
-    load_silver(lake, landed, csv_folder, changes_only={entry.table_name for entry in entries if entry.incremental})
+    day, incremental = load_date(run_start), {entry.table_name for entry in entries if entry.incremental}
+    landed = {entry.table_name: lake.bronze(entry.table_name).read([day]) for entry in entries}
+    load_silver(lake, landed, csv_folder, day, changes_only=incremental)
     store_watermarks(lake, copies, run_start)
     return sum(copy.rows_landed for copy in copies)
 
@@ -68,16 +69,17 @@ def reload_day(lake: Lakehouse, csv_folder: str, day: date) -> DataFrame:
     """
     landed = {name: lake.bronze(name).read([day]) for name in ENTITIES if lake.bronze(name).live_folders([day])}
     incremental = {name for name, entry in control_entries(lake.control.read()).items() if entry.incremental}
-    return run_silver(lake, landed, csv_folder, changes_only=incremental)
+    return run_silver(lake, landed, csv_folder, day, changes_only=incremental)
 
 
 def refresh_star(lake: Lakehouse, day: date, calendar: Period = CALENDAR) -> dict[str, DataFrame]:
     """Like ``build_star``, but recompute only those sales lines that the loads up to ``day`` can have changed."""
     maintain_fact_sales(lake, day)
     others = [name for name in MARTS if name != "fact_sales"]
-    marts = store_marts(lake, lake.read_silver(), calendar=calendar, names=others)
+    store_marts(lake, lake.read_silver(), calendar=calendar, names=others)
     open_star(lake)
-    return marts
+    register_star(lake)
+    return read_marts(lake)
 
 
 def run_nightly(
@@ -90,6 +92,7 @@ def run_nightly(
 ) -> DataFrame:
     """Land, clean and merge the night's rows, rebuild and check the star schema, and return the check results.
 
+    The thirteen models are published in the catalog once they are all built, so a failed run leaves the last ones.
     The run is logged as Started and then Succeeded or Failed. Failed checks are reported and do not fail it. After a
     stop at any point, run it again. ``refresh_fact`` gives the same tables without rebuilding the whole sales fact.
     """
@@ -120,6 +123,14 @@ def stored_totals(lake: Lakehouse) -> DataFrame:
     return stack(labelled(table_totals(tables, amounts), layer=layer) for layer, tables in layers.items())
 
 
+def night_report(lake: Lakehouse, day: date) -> DataFrame:
+    """What the run of ``day`` left: ``stored_totals``, and for each source table its landed rows and its watermark."""
+    control = lake.control.read()
+    landed = table_totals({name: lake.bronze(name).read([day]) for name in control_entries(control)}, {})
+    loads = labelled(landed.join(control.select("table_name", "last_loaded_at"), "table_name"), layer="bronze")
+    return labelled(stored_totals(lake).unionByName(loads, allowMissingColumns=True), run_date=day)
+
+
 def _require_success(copies: Sequence[Copy]) -> None:
     failed = [copy for copy in copies if copy.error]
     if failed:

@@ -61,16 +61,19 @@ def kpis(lines: DataFrame) -> DataFrame:
     )
 
 
-def revenue_trend(lines: DataFrame, grain: str = "month", calendar: Period = CALENDAR) -> DataFrame:
-    """Orders and revenue for each ``month`` or ``quarter`` that had sales, against the one just before it."""
+def revenue_trend(lines: DataFrame, grain: str = "month", calendar: Period | None = CALENDAR) -> DataFrame:
+    """Orders and revenue for each ``month`` or ``quarter`` that had sales, against the one just before it.
+
+    Only sales within ``calendar`` count, or every dated one if that is ``None``.
+    """
     period_of, per_year = _GRAINS[grain]
     periods = (
-        lines.where(within("order_date", calendar))
+        lines.where(within("order_date", calendar) if calendar else F.col("order_date").isNotNull())
         .groupBy(F.year("order_date").alias("year"), period_of("order_date").alias(grain))
         .agg(_orders(), _revenue())
     )
     number = F.col("year") * per_year + F.col(grain)
-    # The window sees one row for each period of the calendar.
+    # The window sees one row for each period.
     just_before = Window.orderBy(number).rangeBetween(-1, -1)
     previous = F.col("previous_revenue")
     return periods.withColumn("previous_revenue", F.max("revenue").over(just_before)).withColumn(

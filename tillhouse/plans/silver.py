@@ -1,6 +1,7 @@
 """Turn landed rows and CSV cells into the seven Silver tables."""
 
 from collections.abc import Callable, Collection, Mapping, Sequence
+from datetime import date
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +17,7 @@ from tillhouse.operators.validity import is_valid, rejected_rows, valid_rows
 from tillhouse.operators.versions import latest_per_key, merge_newer
 from tillhouse.sources.csv_files import read_cells
 from tillhouse.sources.lakehouse import Lakehouse
+from tillhouse.sources.scratch import materialize
 
 # Text columns that need more than trimming.
 _NORMAL_FORMS: dict[str, Callable[[Column], Column]] = {"email": normal_email, "city": title_case, "status": title_case}
@@ -60,28 +62,38 @@ def load_entity(lake: Lakehouse, entity: Entity, landed: DataFrame, changes_only
     ``changes_only`` says that the load is not a full copy, so it is merged even into a table that is usually replaced.
     """
     table, cleaned = lake.silver(entity.name), clean(entity, landed)
-    if entity.refresh is Refresh.INSERT_ONLY:
-        table.insert(cleaned)
-    elif entity.refresh is Refresh.NEWER_WINS or changes_only:
-        table.merge(cleaned, partial(merge_newer, key=entity.key, version=entity.version))
-    else:
+    if not table.exists() or (entity.refresh is Refresh.REPLACE and not changes_only):
         table.replace(cleaned)
+    elif entity.refresh is Refresh.INSERT_ONLY:
+        table.insert(materialize(cleaned))
+    else:
+        table.merge(materialize(cleaned), partial(merge_newer, key=entity.key, version=entity.version))
+
 
+def land_flat_file(lake: Lakehouse, flat_file: FlatFile, csv_folder: str, day: date) -> DataFrame:
+    """Land ``<csv_folder>/<name>.csv``, a file or a folder of files, under ``day``, and return the landed cells.
 
-def load_flat_file(lake: Lakehouse, flat_file: FlatFile, csv_folder: str) -> None:
-    """Replace a Silver table from ``<csv_folder>/<name>.csv``, which is a file or a folder of files."""
+    Every cell stays as it was delivered, except that an empty one is null.
+    """
     cells = read_cells(lake.spark, f"{csv_folder}/{flat_file.name}.csv", flat_file.columns)
-    lake.silver(flat_file.name).replace(clean_cells(flat_file, cells))
+    # One task reads a whole file, but it need not write all of it.
+    lake.bronze(flat_file.name).land(cells.hint("rebalance"), day)
+    return lake.bronze(flat_file.name).read([day])
+
+
+def load_flat_file(lake: Lakehouse, flat_file: FlatFile, csv_folder: str, day: date) -> None:
+    """Land a CSV input under ``day``, and replace its Silver table by that delivery."""
+    lake.silver(flat_file.name).replace(clean_cells(flat_file, land_flat_file(lake, flat_file, csv_folder, day)))
 
 
 def load_silver(
-    lake: Lakehouse, landed: Mapping[str, DataFrame], csv_folder: str, changes_only: Collection[str] = ()
+    lake: Lakehouse, landed: Mapping[str, DataFrame], csv_folder: str, day: date, changes_only: Collection[str] = ()
 ) -> None:
-    """Load the landed tables and both CSV inputs side by side. ``changes_only`` names the incremental loads."""
+    """Load the landed tables and the CSV inputs of ``day`` side by side. ``changes_only`` names incremental loads."""
 
     def load(name: str) -> None:
         if name in FLAT_FILES:
-            load_flat_file(lake, FLAT_FILES[name], csv_folder)
+            load_flat_file(lake, FLAT_FILES[name], csv_folder, day)
         else:
             load_entity(lake, ENTITIES[name], landed[name], name in changes_only)
 
@@ -89,11 +101,11 @@ def load_silver(
 
 
 def run_silver(
-    lake: Lakehouse, landed: Mapping[str, DataFrame], csv_folder: str, changes_only: Collection[str] = ()
+    lake: Lakehouse, landed: Mapping[str, DataFrame], csv_folder: str, day: date, changes_only: Collection[str] = ()
 ) -> DataFrame:
     """Profile Bronze, load Silver and validate what was stored. Both profiles are kept; the second is returned."""
     lake.profile("bronze").replace(landed_nulls(landed))
-    load_silver(lake, landed, csv_folder, changes_only)
+    load_silver(lake, landed, csv_folder, day, changes_only)
     lake.profile("silver").replace(validate(lake.read_silver()))
     return lake.profile("silver").read()
 

@@ -168,8 +168,8 @@ class Dataset(ShopTables):
 
 
 def scratch_lakehouse(spark: SparkSession) -> Lakehouse:
-    """An empty lakehouse that lasts until the application ends."""
-    return Lakehouse(scratch_folder(spark, "lakehouse"))
+    """An empty lakehouse that lasts until the application ends, and stays out of the catalog."""
+    return Lakehouse(scratch_folder(spark, "lakehouse"), in_catalog=False)
 
 
 def scratch_event_store(spark: SparkSession) -> EventStore:

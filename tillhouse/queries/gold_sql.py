@@ -108,7 +108,7 @@ def _model(name: str, kind: str, amount: str | None = None) -> str:
 
 _STAGED = "customers products orders order_items payments marketing_spend supplier_price_list".split()
 
-GOLD_STAR_BUILD = STAR + " UNION ALL ".join(
+MODEL_TOTALS = " UNION ALL ".join(
     [
         *(_model(f"stg_{table}", "view") for table in _STAGED),
         _model("sales_enriched", "view", "gross_revenue"),
@@ -119,6 +119,7 @@ GOLD_STAR_BUILD = STAR + " UNION ALL ".join(
         _model("fact_marketing_spend", "table", "spend_amount"),
     ]
 )
+GOLD_STAR_BUILD = STAR + MODEL_TOTALS
 
 _IDS = (("dim_customer", "customer_id"), ("dim_product", "product_id"), ("fact_sales", "order_item_id"))
 _UNIQUE = (*_IDS, ("dim_date", "date_day"))

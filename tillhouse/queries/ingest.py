@@ -5,8 +5,10 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.model import INGEST_DATE, MARKETING_SPEND, ORDER_ITEMS, ORDERS, PRODUCTS, RESCUED_DATA
-from tillhouse.operators.frames import MappedColumn
+from tillhouse.concurrency import map_concurrently
+from tillhouse.functions.times import DAY
+from tillhouse.model import FLAT_FILES, INGEST_DATE, MARKETING_SPEND, ORDER_ITEMS, ORDERS, PRODUCTS, RESCUED_DATA, FlatFile
+from tillhouse.operators.frames import MappedColumn, labelled
 from tillhouse.operators.profile import preview
 from tillhouse.operators.rescue import apply_schema
 from tillhouse.plans import ingest, silver
@@ -37,7 +39,20 @@ def full_extract_mapped(
     """Land the whole products table under declared column names and types, and return the landed rows."""
     lake = scratch_lakehouse(spark)
     ingest.copy_table(Dataset(spark, data_dir).source(), lake, PRODUCTS.name, RUN_DATE, mapping=mapping)
-    return lake.bronze(PRODUCTS.name).read().drop(INGEST_DATE)
+    return lake.bronze(PRODUCTS.name).read().drop(RESCUED_DATA, INGEST_DATE)
+
+
+def land_csv_inputs(spark: SparkSession, data_dir: str, day: date = RUN_DATE) -> DataFrame:
+    """Land both CSV files the day before ``day``, on it and in a retry, and return the newest delivery's cells."""
+    lake, csv_folder = scratch_lakehouse(spark), Dataset(spark, data_dir).csv_folder()
+
+    def deliver(flat_file: FlatFile) -> DataFrame:
+        for delivered_on in (day - DAY, day, day):
+            landed = silver.land_flat_file(lake, flat_file, csv_folder, delivered_on)
+        return labelled(landed.select(INGEST_DATE, *flat_file.columns), table_name=flat_file.name)
+
+    spend, prices = map_concurrently(spark, deliver, FLAT_FILES.values())
+    return spend.unionByName(prices, allowMissingColumns=True)
 
 
 def incremental_extract(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -132,3 +132,10 @@ BRONZE_LOAD_VOLUMES = f"""
            row_count, median(row_count) OVER (loads ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING) AS usual_rows,
            CASE WHEN row_count > 3 * usual_rows THEN 'high' WHEN 3 * row_count < usual_rows THEN 'low' END AS alert
     FROM ({_LOADS}) WINDOW loads AS (PARTITION BY table_name ORDER BY ingest_date)"""
+
+LAND_CSV_INPUTS = " UNION ALL BY NAME ".join(
+    f"""
+    SELECT '{table}' AS table_name, DATE '2026-07-01' AS ingest_date, NULLIF(COLUMNS(*)::VARCHAR, '') AS '\\0'
+    FROM {table}"""
+    for table in ("marketing_spend", "supplier_price_list")
+)

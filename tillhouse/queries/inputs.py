@@ -8,7 +8,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.model import Entity, FlatFile
-from tillhouse.operators.frames import from_values
 from tillhouse.plans import gold
 from tillhouse.queries.dataset import Dataset, ShopTables
 from tillhouse.sources.files import Folder
@@ -23,9 +22,7 @@ class StoredShop(ShopTables):
     lake: Lakehouse
 
     def landed(self, entity: Entity) -> DataFrame:
-        # A table that was copied from a typed database has no rescue column.
-        declared = from_values(self.lake.spark, entity.landed_columns)
-        return declared.unionByName(self.lake.bronze(entity.name).read(), allowMissingColumns=True)
+        return self.lake.bronze(entity.name).read()
 
     def silver(self, table: Entity | FlatFile) -> DataFrame:
         return self.lake.silver(table.name).read()

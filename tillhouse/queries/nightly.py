@@ -36,7 +36,7 @@ def nightly_incremental_run(spark: SparkSession, data_dir: str, run_start: datet
     data, lake = Dataset(spark, data_dir), scratch_lakehouse(spark)
     csv_folder = data.csv_folder()
     adopt_control_table(data.source(), lake, data.control())
-    load_flat_file(lake, SUPPLIER_PRICES, csv_folder)
+    load_flat_file(lake, SUPPLIER_PRICES, csv_folder, load_date(run_start - DAY))
     maintain_fact_sales(lake, load_date(run_start - DAY))
     run_nightly(data.source(), csv_folder, lake, run_start, refresh_fact=True)
     return lake.mart("fact_sales").read()

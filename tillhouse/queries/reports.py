@@ -13,11 +13,11 @@ from tillhouse.queries.dataset import RUN_DATE, Dataset, scratch_lakehouse
 from tillhouse.queries.inputs import shop_tables
 
 
-def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the marts, then store and return every figure of the executive dashboard."""
+def dashboard_refresh(spark: SparkSession, data_dir: str, calendar: Period = CALENDAR) -> DataFrame:
+    """Build the marts that it reads, then store and return every figure of the executive dashboard."""
     lake = scratch_lakehouse(spark)
-    store_marts(lake, Dataset(spark, data_dir).all_silver())
-    return refresh_dashboard(lake)
+    store_marts(lake, Dataset(spark, data_dir).all_silver(), names=("fact_sales", "dim_customer", "dim_product"))
+    return refresh_dashboard(lake, calendar=calendar)
 
 
 def sales_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,14 +25,14 @@ def sales_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.kpis(shop_tables(spark, data_dir).booked_sales())
 
 
-def revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_trend(spark: SparkSession, data_dir: str, calendar: Period = CALENDAR) -> DataFrame:
     """Revenue by month, against the month before."""
-    return sales.revenue_trend(shop_tables(spark, data_dir).booked_sales())
+    return sales.revenue_trend(shop_tables(spark, data_dir).booked_sales(), "month", calendar)
 
 
 def quarterly_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue by quarter, against the quarter before."""
-    return sales.revenue_trend(shop_tables(spark, data_dir).booked_sales(), grain="quarter")
+    """Revenue by quarter, against the quarter before, over every dated sale."""
+    return sales.revenue_trend(shop_tables(spark, data_dir).booked_sales(), "quarter", calendar=None)
 
 
 def calendar_daily_revenue(spark: SparkSession, data_dir: str, calendar: Period = CALENDAR) -> DataFrame:
@@ -107,10 +107,10 @@ def marketing_channel_efficiency(spark: SparkSession, data_dir: str) -> DataFram
     return marketing.channel_efficiency(shop_tables(spark, data_dir).silver(MARKETING_SPEND))
 
 
-def marketing_spend_vs_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def marketing_spend_vs_revenue(spark: SparkSession, data_dir: str, calendar: Period = CALENDAR) -> DataFrame:
     """Daily marketing spend beside daily revenue."""
     data = shop_tables(spark, data_dir)
-    return marketing.spend_beside_revenue(data.booked_sales(), data.silver(MARKETING_SPEND))
+    return marketing.spend_beside_revenue(data.booked_sales(), data.silver(MARKETING_SPEND), calendar)
 
 
 def payment_method_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,15 +130,15 @@ def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFram
     return orders.order_value_quantiles(shop_tables(spark, data_dir).silver(ORDERS))
 
 
-def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_cohort_retention(spark: SparkSession, data_dir: str, calendar: Period = CALENDAR) -> DataFrame:
     """The share of each month's sign-ups that orders in each later month."""
     data = shop_tables(spark, data_dir)
-    return customers.cohort_retention(data.silver(CUSTOMERS), data.silver(ORDERS))
+    return customers.cohort_retention(data.silver(CUSTOMERS), data.silver(ORDERS), calendar)
 
 
-def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_active_customers(spark: SparkSession, data_dir: str, calendar: Period = CALENDAR) -> DataFrame:
     """For every day, an estimate of how many different customers ordered in the trailing thirty days."""
-    return customers.active_customers(shop_tables(spark, data_dir).silver(ORDERS))
+    return customers.active_customers(shop_tables(spark, data_dir).silver(ORDERS), calendar=calendar)
 
 
 def duplicate_customer_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

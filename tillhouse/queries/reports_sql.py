@@ -20,18 +20,18 @@ SALES_KPIS = f"""{BOOKED}
     FROM booked"""
 
 
-def _trend(grain: str, months: int) -> str:
+def _trend(grain: str, months: int, dates: str) -> str:
     return f"""{BOOKED},
     periods AS (
         SELECT date_trunc('{grain}', order_date) AS start, count(DISTINCT order_id) AS orders, {REVENUE} AS revenue
-        FROM booked WHERE order_date {_IN_CALENDAR} GROUP BY 1)
+        FROM booked WHERE order_date {dates} GROUP BY 1)
     SELECT year(n.start)::INTEGER AS year, {grain}(n.start)::INTEGER AS {grain}, n.orders, n.revenue,
            o.revenue AS previous_revenue, 100 * (n.revenue - o.revenue)::DOUBLE / NULLIF(o.revenue, 0) AS change_pct
     FROM periods n LEFT JOIN periods o ON o.start + INTERVAL {months} MONTH = n.start"""
 
 
-REVENUE_TREND = _trend("month", 1)
-QUARTERLY_REVENUE_TREND = _trend("quarter", 3)
+REVENUE_TREND = _trend("month", 1, _IN_CALENDAR)
+QUARTERLY_REVENUE_TREND = _trend("quarter", 3, "IS NOT NULL")
 
 CALENDAR_DAILY_REVENUE = f"""{BOOKED},
     days AS (SELECT d.*, {REVENUE} AS revenue FROM dim_date d LEFT JOIN booked ON order_date = date_day GROUP BY ALL)
@@ -66,7 +66,7 @@ NEW_VS_RETURNING_REVENUE = f"""{BOOKED},
            count(DISTINCT customer_id) FILTER (WHERE NOT is_new) AS returning_customers,
            {total("gross_revenue", "is_new")} AS new_revenue,
            {total("gross_revenue", "NOT is_new")} AS returning_revenue
-    FROM dated WHERE order_date {_IN_CALENDAR} GROUP BY order_month"""
+    FROM dated WHERE order_date IS NOT NULL GROUP BY order_month"""
 
 CUSTOMER_PERFORMANCE = f"""{BOOKED}
     SELECT customer_id, customer_name, city, count(DISTINCT order_id) AS orders, sum(quantity)::BIGINT AS units,

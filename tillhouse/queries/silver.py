@@ -19,7 +19,7 @@ from tillhouse.model import (
 )
 from tillhouse.operators.profile import first_by_key
 from tillhouse.plans import history, silver
-from tillhouse.queries.dataset import LAST_MONTH, Dataset, scratch_lakehouse
+from tillhouse.queries.dataset import LAST_MONTH, RUN_DATE, Dataset, scratch_lakehouse
 from tillhouse.queries.inputs import shop_tables
 
 
@@ -31,7 +31,7 @@ def _load_whole(data: Dataset, entity: Entity) -> DataFrame:
 
 def _load_from_csv(data: Dataset, flat_file: FlatFile) -> DataFrame:
     lake = scratch_lakehouse(data.spark)
-    silver.load_flat_file(lake, flat_file, data.csv_folder(flat_file))
+    silver.load_flat_file(lake, flat_file, data.csv_folder(flat_file), RUN_DATE)
     return lake.silver(flat_file.name).read()
 
 
@@ -45,7 +45,7 @@ def _load_then_merge(data: Dataset, entity: Entity, second_load: date) -> DataFr
 def bronze_to_silver_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole Silver job and return its validation: rows, nulls and duplicate keys of every stored column."""
     data = Dataset(spark, data_dir)
-    return silver.run_silver(scratch_lakehouse(spark), data.all_landed(), data.csv_folder())
+    return silver.run_silver(scratch_lakehouse(spark), data.all_landed(), data.csv_folder(), RUN_DATE)
 
 
 def silver_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,3 +136,10 @@ def order_fulfilment_times(spark: SparkSession, data_dir: str) -> DataFrame:
 def dim_customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """From when to when each customer had each name, address and city."""
     return history.customer_history(shop_tables(spark, data_dir).landed(CUSTOMERS))
+
+
+def sales_by_customer_version(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every sale with the version and city that its customer had when ordering, so that later moves shift nothing."""
+    data = shop_tables(spark, data_dir)
+    versions = history.customer_history(data.landed(CUSTOMERS))
+    return history.sales_by_version(data.silver(ORDER_ITEMS), data.silver(ORDERS), versions)

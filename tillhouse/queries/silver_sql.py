@@ -91,9 +91,14 @@ def payments(where: str = "true") -> str:
 
 
 def merged(clean: Callable[[str], str], key: str, is_second: str, replaces: str = "n.updated_at > o.updated_at") -> str:
-    """A first load ``o`` after a second load ``n`` has been merged into it."""
+    """The landed rows as two loads, of which the second has been merged into the first."""
+    return merged_into(clean(f"NOT ({is_second})"), clean(is_second), key, replaces)
+
+
+def merged_into(stored: str, load: str, key: str, replaces: str = "n.updated_at > o.updated_at") -> str:
+    """A table ``o`` after a load ``n`` has been merged into it."""
     return f"""
-        WITH o AS ({clean(f"NOT ({is_second})")}), n AS ({clean(is_second)})
+        WITH o AS ({stored}), n AS ({load})
         SELECT * FROM o WHERE NOT EXISTS (SELECT 1 FROM n WHERE n.{key} = o.{key} AND {replaces})
         UNION ALL
         SELECT n.* FROM n LEFT JOIN o ON n.{key} = o.{key} WHERE o.{key} IS NULL OR {replaces}"""
@@ -255,17 +260,41 @@ ORDER_FULFILMENT_TIMES = f"""
         SELECT min(created_at) AS created,
                epoch(min(updated_at) FILTER (WHERE status = 'Shipped') - created) / 3600 AS to_ship,
                epoch(min(updated_at) FILTER (WHERE status = 'Delivered') - created) / 3600 AS to_deliver
-        FROM ({orders("updated_at IS NOT NULL", keys="order_id, updated_at")}) GROUP BY order_id)
+        FROM ({orders(keys="order_id, updated_at")}) GROUP BY order_id)
     SELECT date_trunc('month', created)::DATE AS created_month, count(*) AS orders, count(to_ship) AS seen_shipped,
            avg(to_ship) AS mean_hours_to_ship, count(to_deliver) AS seen_delivered,
            avg(to_deliver) AS mean_hours_to_deliver
     FROM waits GROUP BY 1"""
 
 DIM_CUSTOMER_HISTORY = f"""
-    WITH starts AS (
-        SELECT *, [customer_name, email, city, signup_date::VARCHAR] AS details
-        FROM ({customers(keys="customer_id, updated_at")}) WHERE updated_at IS NOT NULL
-        QUALIFY details IS DISTINCT FROM lag(details) OVER (PARTITION BY customer_id ORDER BY updated_at))
-    SELECT customer_id, (row_number() OVER w)::INTEGER AS step, customer_name, email, city, signup_date,
-           updated_at AS valid_from, lead(updated_at) OVER w AS valid_to, lead(updated_at) OVER w IS NULL AS is_current
-    FROM starts WINDOW w AS (PARTITION BY customer_id ORDER BY updated_at)"""
+    WITH snapshots AS ({customers(keys="customer_id, ingest_date", extra=", ingest_date")}),
+    changes AS ({CUSTOMER_SNAPSHOT_CHANGES}),
+    days AS (
+        SELECT ingest_date, lag(ingest_date) OVER (ORDER BY ingest_date) AS day_before
+        FROM (SELECT DISTINCT ingest_date FROM raw_customers)),
+    dated AS (
+        SELECT *, CASE WHEN updated_at <= ingest_date AND (row_number() OVER w = 1
+                            OR (updated_at > day_before AND updated_at IS DISTINCT FROM lag(updated_at) OVER w))
+                       THEN updated_at ELSE ingest_date::TIMESTAMP END AS valid_from
+        FROM snapshots JOIN days USING (ingest_date) WINDOW w AS (PARTITION BY customer_id ORDER BY ingest_date)),
+    starts AS (
+        SELECT *, (SELECT min(snapshot_date)::TIMESTAMP FROM changes c WHERE c.customer_id = d.customer_id
+                   AND change_type = 'deleted' AND snapshot_date > ingest_date) AS deleted_at
+        FROM dated d
+        WHERE day_before IS NULL OR (customer_id, ingest_date) IN (SELECT (customer_id, snapshot_date) FROM changes))
+    SELECT customer_id, (row_number() OVER w)::INTEGER AS version, customer_name, email, city, signup_date, valid_from,
+           least(deleted_at, lead(valid_from) OVER w) AS valid_to, valid_to IS NULL AS is_current
+    FROM starts WINDOW w AS (PARTITION BY customer_id ORDER BY ingest_date)"""
+
+SALES_BY_CUSTOMER_VERSION = f"""
+    WITH versions AS ({DIM_CUSTOMER_HISTORY}),
+    sales AS (
+        SELECT order_item_id, order_id, customer_id, status, COALESCE(o.created_at, order_date::TIMESTAMP) AS ordered_at,
+               TRY_CAST(quantity::DECIMAL(20, 0) * item_price AS DECIMAL(14, 2)) AS gross_revenue
+        FROM ({SILVER_ORDER_ITEMS}) i JOIN ({SILVER_ORDERS}) o USING (order_id))
+    SELECT s.*, version AS customer_version, city,
+           COALESCE(valid_from <= ordered_at AND (valid_to IS NULL OR valid_to > ordered_at), false) AS in_force
+    FROM sales s
+    LEFT JOIN versions v
+        ON v.customer_id = s.customer_id AND ordered_at IS NOT NULL AND (valid_from <= ordered_at OR version = 1)
+    QUALIFY row_number() OVER (PARTITION BY order_item_id ORDER BY valid_from DESC) = 1"""

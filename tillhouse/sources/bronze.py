@@ -1,33 +1,53 @@
 """Landed copies of source tables, in one folder for each day of loading."""
 
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tillhouse.model import INGEST_DATE
+from tillhouse.model import INGEST_DATE, RESCUED_DATA
+from tillhouse.operators.rescue import apply_schema
 from tillhouse.sources.files import Folder
 from tillhouse.sources.stored import StoredTable
 
 
 class BronzeTable(StoredTable):
-    """Raw rows by ``ingest_date``. Landing a day again replaces that day and touches no other."""
+    """Raw rows by ``ingest_date``. Landing a day again replaces that day and touches no other.
 
-    def __init__(self, folder: Folder):
+    Every load lands against the declared ``columns``, or else those of the table's first load, and whatever does not
+    fit them goes into ``_rescued_data``. A column that is stored once keeps its type for good, so no load can change
+    how earlier days read.
+    """
+
+    def __init__(self, folder: Folder, columns: Mapping[str, str] | None = None):
         super().__init__(folder, INGEST_DATE)
+        self.columns = columns or {}
 
     def land(self, rows: DataFrame, day: date, keep: Column | None = None) -> int:
         """Make ``rows`` the load of ``day``, even if there are none, and return how many there were.
 
-        Rows landed earlier that day are dropped, except for those that meet the condition ``keep``.
+        Rows landed earlier that day are dropped. An incremental load spares those that meet its condition ``keep``,
+        provided that they came from incremental loads too.
         """
         counter = Observation()
-        load = rows.observe(counter, F.count("*").alias("rows")).withColumn(INGEST_DATE, F.lit(day))
-        if keep is not None and self.exists():
+        load = self._conformed(rows.observe(counter, F.count("*").alias("rows")).withColumn(INGEST_DATE, F.lit(day)))
+        changes_on = self.notes().get("changes_on")
+        holds_changes = changes_on == day.isoformat()
+        if keep is not None and holds_changes:
             load = load.unionByName(self.read([day]).where(keep), allowMissingColumns=True)
-        self.replace_partitions(load, [day])
+        if keep is not None or holds_changes:
+            changes_on = None if keep is None else day.isoformat()
+        self.replace_partitions(load, [day], changes_on=changes_on)
         return counter.get["rows"]
 
     def land_history(self, rows: DataFrame) -> None:
         """Land rows that carry their own ``ingest_date``, all days in one job. Spark splits very large days."""
-        self.replace_partitions(rows.hint("rebalance", INGEST_DATE))
+        self.replace_partitions(self._conformed(rows).hint("rebalance", INGEST_DATE), **self.notes())
+
+    def _conformed(self, rows: DataFrame) -> DataFrame:
+        stored = dict(self.read([]).dtypes) if self.exists() else {}
+        known = {**self.columns, **stored} or dict(rows.dtypes)
+        columns = {name: kind for name, kind in known.items() if name not in (RESCUED_DATA, INGEST_DATE)}
+        typed = apply_schema(rows, {**columns, INGEST_DATE: "date"})
+        return typed.select(*(f"`{name}`" for name in columns), RESCUED_DATA, INGEST_DATE)

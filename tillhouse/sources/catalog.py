@@ -1,30 +1,61 @@
 """Stored tables as views in the cluster's catalog, for dashboards and other SQL clients that know no markers."""
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+from tillhouse.concurrency import map_concurrently
+from tillhouse.sources.files import Folder
 from tillhouse.sources.stored import KeyedTable, StoredTable
 
 
+def create_database(location: Folder, database: str) -> None:
+    """Create a database for views, unless it exists. Nothing is ever stored in its ``location``."""
+    path = re.sub(r"['\\]", r"\\\g<0>", location.qualified_path())
+    location.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION '{path}'")
+
+
 def register_tables(spark: SparkSession, database: str, tables: Mapping[str, KeyedTable | StoredTable]) -> None:
     """Point the view ``<database>.<name>`` at the current rows of each table. No row is copied.
 
     A view keeps showing those rows when its table is written again, until it is registered anew.
     """
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)}")
-    for name, table in tables.items():
-        spark.sql(f"CREATE OR REPLACE VIEW {_quoted(database)}.{_quoted(name)} AS {_current_rows(table)}")
+    register_views(spark, database, {name: current_rows(table) for name, table in tables.items()})
+
+
+def register_views(spark: SparkSession, database: str, queries: Mapping[str, str]) -> None:
+    """Create or replace a view for each of some SQL queries that do not depend on one another."""
 
+    def register(name: str) -> None:
+        view = f"{quoted(database)}.{quoted(name)}"
+        spark.sql(f"CREATE OR REPLACE VIEW {view} AS {queries[name]}")
 
-def _current_rows(table: KeyedTable | StoredTable) -> str:
-    columns = {_quoted(name): data_type for name, data_type in table.read().dtypes}
+    map_concurrently(spark, register, queries)
+
+
+def current_rows(table: KeyedTable | StoredTable, columns: Mapping[str, str] | None = None) -> str:
+    """SQL for the rows that a table has now. With ``columns`` it gives just these, and the table need not exist."""
+    kinds = {quoted(name): kind for name, kind in (columns or dict(table.read().dtypes)).items()}
     live = [folder.path.removeprefix(f"{table.folder.path}/") for folder in table.live_folders()]
     if not live:
-        return f"SELECT {', '.join(f'CAST(NULL AS {kind}) AS {name}' for name, kind in columns.items())} WHERE false"
+        return f"SELECT {', '.join(f'CAST(NULL AS {kind}) AS {name}' for name, kind in kinds.items())} WHERE false"
     pattern = f"{table.folder.qualified_path()}/{{{','.join(live)}}}"
-    return f"SELECT {', '.join(columns)} FROM parquet.{_quoted(pattern)}"
+    return f"SELECT {', '.join(kinds)} FROM parquet.{quoted(pattern)}"
+
+
+def expirable_folders(table: StoredTable) -> list[Folder]:
+    """The superseded folders of a table, without those that a view still reads because no build has followed."""
+    spark, in_use = table.folder.spark, set()
+    pattern = re.compile(rf"{re.escape(table.folder.qualified_path())}/\{{(.*?)\}}")
+    for database in spark.catalog.listDatabases():
+        for view in spark.sql(f"SHOW VIEWS IN {quoted(database.name)}").where("NOT isTemporary").collect():
+            (definition,) = spark.sql(f"SHOW CREATE TABLE {quoted(database.name)}.{quoted(view.viewName)}").first()
+            in_use.update(name for names in pattern.findall(definition) for name in names.split(","))
+    needed = {(table.folder / part).path for name in in_use for part in (name, name.partition("/")[0])}
+    return [folder for folder in table.superseded_folders() if folder.path not in needed]
 
 
-def _quoted(name: str) -> str:
+def quoted(name: str) -> str:
+    """A name as an SQL identifier."""
     return f"`{name.replace('`', '``')}`"

@@ -1,24 +1,32 @@
 """Where the batch jobs keep their tables under one root folder."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.model import ENTITIES, ORDER_ITEMS, SILVER_TABLES
+from tillhouse.model import ENTITIES, FLAT_FILES, ORDER_ITEMS, SILVER_TABLES
 from tillhouse.operators.frames import from_values
 from tillhouse.sources.audit import AuditLog
 from tillhouse.sources.bronze import BronzeTable
 from tillhouse.sources.files import Folder
-from tillhouse.sources.stored import KeyedTable, StoredTable
+from tillhouse.sources.stored import RANGE_WIDTH, KeyedTable, StoredTable
 
 GOLD = "gold"
+RANGE_WIDTH_SETTING = "spark.tillhouse.table.rangeWidth"
 
 
 @dataclass(frozen=True)
 class Lakehouse:
-    """The tables under ``root``. It holds no state of its own, so any application can open the same root."""
+    """The tables under ``root``. It holds no state of its own, so any application can open the same root.
+
+    Attributes:
+        in_catalog: Whether builds publish their models in the catalog, where other sessions find them. A throw-away
+            lakehouse must not, or it would take the names of the real one.
+    """
 
     root: Folder
+    in_catalog: bool = True
 
     @property
     def spark(self) -> SparkSession:
@@ -34,9 +42,11 @@ class Lakehouse:
         """What each run started and how it ended."""
         return AuditLog(self.root / "etl" / "audit")
 
-    def bronze(self, name: str) -> BronzeTable:
-        """The landed loads of a source table."""
-        return BronzeTable(self.root / "bronze" / name)
+    def bronze(self, name: str, columns: Mapping[str, str] | None = None) -> BronzeTable:
+        """The landed loads of a source table or a CSV input. Those of the shop's model have ``columns`` by default."""
+        if columns is None and name in SILVER_TABLES:
+            columns = FLAT_FILES[name].cell_columns if name in FLAT_FILES else ENTITIES[name].columns
+        return BronzeTable(self.root / "bronze" / name, columns)
 
     def quarantine(self, name: str) -> StoredTable:
         """The landed rows of a source table that cleaning rejects."""
@@ -49,12 +59,12 @@ class Lakehouse:
     def silver(self, name: str) -> KeyedTable | StoredTable:
         """A cleaned table. Those with a key can be merged into."""
         folder = self.root / "silver" / name
-        return KeyedTable(folder, ENTITIES[name].key) if name in ENTITIES else StoredTable(folder)
+        return self._keyed(folder, ENTITIES[name].key) if name in ENTITIES else StoredTable(folder)
 
     def mart(self, name: str, target: str = GOLD) -> KeyedTable | StoredTable:
         """A table of the star schema, or a report on it, under a target such as ``gold`` or ``ci``."""
         folder = self.root / "marts" / target / name
-        return KeyedTable(folder, ORDER_ITEMS.key) if name == "fact_sales" else StoredTable(folder)
+        return self._keyed(folder, ORDER_ITEMS.key) if name == "fact_sales" else StoredTable(folder)
 
     def read_silver(self) -> dict[str, DataFrame]:
         """All Silver tables by name. One that was never loaded is empty."""
@@ -62,3 +72,6 @@ class Lakehouse:
             name: self.silver(name).read() if self.silver(name).exists() else from_values(self.spark, table.columns)
             for name, table in SILVER_TABLES.items()
         }
+
+    def _keyed(self, folder: Folder, key: str) -> KeyedTable:
+        return KeyedTable(folder, key, int(self.spark.conf.get(RANGE_WIDTH_SETTING, str(RANGE_WIDTH))))

@@ -18,6 +18,9 @@ from pyspark.sql.types import StructType
 from tillhouse.operators.versions import merge_insert_only, unseen_rows
 from tillhouse.sources.files import Folder
 
+# Four million consecutive ids fill a few files.
+RANGE_WIDTH = 2**22
+
 _VERSION = "table_version="
 _MARKER = "_PUBLISHED"
 
@@ -132,15 +135,16 @@ class KeyedTable:
         range_width: How many ids, or seconds, one range spans. A table keeps its width until it is replaced whole.
     """
 
-    MAX_RANGES = 4096
-    WRITERS_PER_RANGE = 64
+    MAX_RANGES = 2**16
+    WRITERS_PER_RANGE = 4
+    FEW_TASKS = 64
     # Up to this many ranges, every task can write a file for each without the files getting small.
     FEW_RANGES = 4
     # Once inserts have left this many folders in a range, the next one rewrites it as a single folder.
     MAX_FOLDERS_PER_RANGE = 30
     _RANGE = "key_range"
 
-    def __init__(self, folder: Folder, key: str, range_width: int = 2**28):
+    def __init__(self, folder: Folder, key: str, range_width: int = RANGE_WIDTH):
         self.folder = folder
         self.key = key
         self.range_width = range_width
@@ -217,9 +221,9 @@ class KeyedTable:
     def _gathered(self, placed: DataFrame) -> DataFrame:
         """Hand each range to a few writers, so that thousands of tasks do not each write a small file for it.
 
-        Spark splits the share of a writer if it is too big. A job with no more tasks than that needs no shuffle.
+        Spark splits the share of a writer if it is too big. A job with few tasks needs no shuffle.
         """
-        if int(self.folder.spark.conf.get("spark.sql.shuffle.partitions")) <= self.WRITERS_PER_RANGE:
+        if int(self.folder.spark.conf.get("spark.sql.shuffle.partitions")) <= self.FEW_TASKS:
             return placed
         writer = F.pmod(F.xxhash64(self.key), F.lit(self.WRITERS_PER_RANGE))
         return placed.withColumn("_writer", writer).hint("rebalance", self._RANGE, "_writer").drop("_writer")
