@@ -99,9 +99,10 @@ def test_problems_are_named_and_no_message_is_lost(spark):
 
 def test_a_huge_conversation_is_cut_into_parts_even_if_its_turns_tie(spark):
     texts = [f"{number:068d}" for number in range(3000)]
-    log = [("long", number // 2000, "user", text) for number, text in enumerate(texts)] + [("wide", 0, "user", "x" * 10**6)]
+    log = [("long", number // 2000, "user", text) for number, text in enumerate(texts)]
+    rows = frame(spark, "conv_id string, turn int, role string, text string", [*log, ("wide", 0, "user", "x" * 10**6)])
     with settings(spark, SCATTERED):
-        parts = format_conversations(frame(spark, "conv_id string, turn int, role string, text string", log), {}, 10_000)
+        parts = format_conversations(rows, {}, 10_000)
         records = [json.loads(record) for *_, record in rows_of(parts)]
     assert [(record["conv_id"], len(record["messages"])) for record in records] == [("long", 100)] * 30 + [("wide", 1)]
     contents = [message["content"] for record in records for message in record["messages"]]
@@ -116,7 +117,10 @@ def test_arguments_are_checked_against_the_schema(spark):
         '{"query": "q", "limit": 9.5}': ["$.limit: not of type integer or null", "$.limit: above 9"],
         '{"query": "q", "limit": "50"}': ["$.limit: not of type integer or null"],
         '{"Query": "q", "sort": "1"}': ["$.query: missing", "$.sort: not an allowed value", "$.Query: unknown"],
-        '{"query": "q", "sites": [{"host": 1}, {}, {}]}': ["$.sites[].*: not of type string", "$.sites[].host: missing"],
+        '{"query": "q", "sites": [{"host": 1}, {}, {}]}': [
+            "$.sites[].*: not of type string",
+            "$.sites[].host: missing",
+        ],
         "[1]": ["$: not of type object"],
         "null": ["$: not of type object"],
     }

@@ -45,7 +45,8 @@ def assert_like_brute_force(spark, **options) -> None:
     for doc_id in range(3, 150):
         quoted = (rng.choice(items)[1] or "").split()[rng.randint(0, 2) : rng.randint(8, 30)]
         tokens = words(rng, rng.randint(0, 9)) + quoted + words(rng, rng.randint(0, 9))
-        texts[doc_id] = "".join(rng.choice([word, word.title()]) + rng.choice([" ", ", ", "_", "\n"]) for word in tokens)
+        spelt = (rng.choice([word, word.title()]) for word in tokens)
+        texts[doc_id] = "".join(word + rng.choice([" ", ", ", "_", "\n"]) for word in spelt)
     found = find_contamination(frame(spark, DOCUMENTS, list(texts.items())), frame(spark, BENCHMARK, items), **options)
     assert {
         row.doc_id: (row.n_words, {place for span in row.hit_spans for place in range(*span)}, row.item_ids)

@@ -64,9 +64,8 @@ def test_no_vectors(spark):
 
 def test_a_crowded_cell_becomes_small_tiles_that_hold_each_comparison_once(spark):
     points = spark.range(90).select(F.lit(7).alias("cell"), F.col("id").alias("node"), F.expr("id < 50 AS resident"))
-    tiles = into_tiles(points, 10).groupBy("tile").agg(
-        F.collect_list(F.when(F.col("is_row"), F.col("node"))), F.collect_list(F.when(F.col("is_column"), F.col("node")))
-    )
+    sides = (F.collect_list(F.when(F.col(side), F.col("node"))) for side in ("is_row", "is_column"))
+    tiles = into_tiles(points, 10).groupBy("tile").agg(*sides)
     shapes = [(rows, columns) for _, rows, columns in tiles.collect()]
     met = sorted((row, column) for rows, columns in shapes for row in rows for column in columns if row < column)
     assert met == [(one, other) for one, other in combinations(range(90), 2) if one < 50]

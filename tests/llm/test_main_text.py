@@ -75,7 +75,7 @@ def test_details(html, text):
     assert main_text(html) == text
 
 
-@given(st.lists(st.sampled_from([*"<>/\"'= &;!-x", "<p>", "</p>", "<div>", "</div>", "<td>", "<tr>", "<a href>", "</a>"])))
+@given(st.lists(st.sampled_from([*"<>/\"'= &;!-x", *"<p> </p> <div> </div> <td> <tr> <h1> </a>".split(), "<a href>"])))
 def test_no_markup_is_too_broken(pieces):
     text = main_text("".join(pieces))
     assert text == " ".join(text.split())

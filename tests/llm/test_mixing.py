@@ -67,7 +67,8 @@ def test_odd_rows_and_a_budget_that_cannot_be_met(spark):
 
 def test_tokens_can_be_counted_otherwise(spark):
     docs = frame(spark, DOCUMENTS, [(1, "abc", "a"), (2, None, "a")])
-    assert rows_of(plan_mix(docs, cycling_weights(docs, [1]), size=F.length("text")), "size", "copies") == [(0, 1), (3, 1)]
+    planned = plan_mix(docs, cycling_weights(docs, [1]), size=F.length("text"))
+    assert rows_of(planned, "size", "copies") == [(0, 1), (3, 1)]
 
 
 def test_no_documents(spark):

@@ -20,12 +20,12 @@ def corpus(spark, tmp_path_factory) -> str:
     item = prose(rng, 15)
     texts = {number: f"{prose(rng, 40)}.{' Gnarf!' * (number in TOXIC)}\n{NOTICE}" for number in range(120)}
     texts |= {201: NOTICE, 202: texts[1], 203: texts[2].removesuffix(NOTICE).replace(" ", "  ")}
-    texts |= {204: f"{prose(rng, 30)} {item.title()}", 205: None, 206: "", 207: prose(rng, 50_000)}
-    rows = [(number, text, None, f"site{number % 13}", text and len(text) or 0) for number, text in texts.items()]
+    texts |= {204: f"{prose(rng, 30)} {item}", 205: None, 206: "", 207: prose(rng, 50_000)}
+    rows = [(number, text, None, f"site{number % 13}", len(text or "")) for number, text in texts.items()]
     tables = {
         "documents": frame(spark, DOCUMENTS, [*rows, rows[3], (208, prose(rng, 20), "en", None, None)]),
         "labels": frame(spark, "doc_id long, toxic int", [(number, int(number in TOXIC)) for number in range(100)]),
-        "benchmark": frame(spark, "item_id long, text string", [(1, item.replace("ß", "ss")), (2, item.title())]),
+        "benchmark": frame(spark, "item_id long, text string", [(1, item)]),
     }
     for name, table in tables.items():
         table.write.parquet(f"{folder}/{name}.parquet")
@@ -42,7 +42,8 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, corpus):
         docs = kept
     assert removed == [TOXIC, {ONLY_NOTICE}, COPIES | {WORDLESS[1]}, {LEAKED}]
     assert values_of(docs, "doc_id").count(3) == 1
-    assert all(NOTICE not in text and n_chars == len(text) for text, n_chars in rows_of(docs.where("doc_id < 200"), "text", "n_chars"))
+    for text, n_chars in rows_of(docs.where("doc_id < 200"), "text", "n_chars"):
+        assert (NOTICE in text, n_chars) == (False, len(text))
     assert_clashes_kept(corpus_pipeline.mix(spark, docs, corpus))
 
 

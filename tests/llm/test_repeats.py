@@ -55,7 +55,8 @@ def test_odd_rows_and_cuts_through_a_character(spark):
     rng = random.Random(1)
     long, ascii_99 = prose(rng, 40_000), "".join(rng.choices("abcdef", k=99))
     rows = [(1, None), (2, ""), (3, long), (3, long), (4, f"<{long}>"), (None, long)]
-    rows += [(5, f"{ascii_99}é"), (6, f"{ascii_99}è"), (7, f"{ascii_99}!"), (8, ascii_99[:50]), (9, f"{ascii_99[50:]}é")]
+    rows += [(5, f"{ascii_99}é"), (6, f"{ascii_99}è"), (7, f"{ascii_99}!")]
+    rows += [(8, ascii_99[:50]), (9, f"{ascii_99[50:]}é")]
     cleaned = remove_repeats(with_clashes(frame(spark, DOCUMENTS, rows), "n_bytes", "kept_bytes"))
     assert rows_of(cleaned, "doc_id", "text") == [
         (None, long),

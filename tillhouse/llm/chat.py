@@ -29,9 +29,9 @@ def format_conversations(log: DataFrame, tools: Mapping[str, Schema], part_bytes
     part after every ``part_bytes``, so that none is too long for one row. Nothing is left out.
     """
     grouped = format_messages(log, tools, part_bytes).groupBy("conv_id", "part")
-    in_order = F.sort_array(F.collect_list(F.struct("position", "message")))["message"]
+    in_order = F.array_join(F.sort_array(F.collect_list(F.struct("position", "message")))["message"], ",")
     conversation = F.coalesce(F.to_json(F.col("conv_id").cast("variant")), F.lit("null"))
-    record = F.format_string('{"conv_id":%s,"messages":[%s],"part":%d}', conversation, F.array_join(in_order, ","), "part")
+    record = F.format_string('{"conv_id":%s,"messages":[%s],"part":%d}', conversation, in_order, "part")
     return grouped.agg(
         F.count("*").alias("n_messages"),
         F.sort_array(F.array_distinct(F.flatten(F.collect_set("problems")))).alias("problems"),

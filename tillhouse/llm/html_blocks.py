@@ -12,7 +12,7 @@ from typing import NamedTuple
 
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 # Tags that divide a page into regions, and those that structure the text within one.
-REGION_TAGS = {"article", "aside", "center", "dialog", "div", "footer", "form", "header", "main", "nav", "section", "td"}
+REGION_TAGS = set("article aside center dialog div footer form header main nav section td".split())
 TEXT_TAGS = HEADINGS | set(
     "address blockquote caption dd details dl dt fieldset figcaption figure hr li menu ol p pre summary table th tr "
     "ul".split()
@@ -24,9 +24,9 @@ UNREAD_TAGS = {"audio", "button", "canvas", "label", "object", "select", "svg",
 FURNITURE_TAGS = {"aside", "dialog", "footer", "form", "header", "menu", "nav"}
 FURNITURE_WORDS = set(
     "ad ads advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs byline comment comments "
-    "complementary consent contentinfo cookie cookies copyright dialog discussion foot footer gdpr header login masthead "
-    "menu modal nav navbar navigation newsletter notice pagination popup promo recommended related replies reply "
-    "responses share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar".split()
+    "complementary consent contentinfo cookie cookies copyright dialog discussion foot footer gdpr header login "
+    "masthead menu modal nav navbar navigation newsletter notice pagination popup promo recommended related replies "
+    "reply responses share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar".split()
 )
 ARTICLE_WORDS = {"article", "content", "entry", "main", "post", "story"}
 
@@ -162,6 +162,8 @@ class _Reader:
 
 def _describe(attributes: str) -> tuple[str, frozenset[str], bool, bool]:
     """An element's name, the known words in its names, whether it is hidden, and whether it has a link target."""
+    if not attributes:
+        return "", frozenset(), False, False
     values = {key.lower(): "".join(quoted) for key, *quoted in _ATTRIBUTE.findall(attributes)}
     names = " ".join(values.get(key, "") for key in ("class", "id", "role", "itemprop")).split()
     words = {word.lower() for name in names if not _DESCRIPTIVE.search(name) for word in _NAME_WORD.findall(name)}

@@ -7,6 +7,8 @@ from typing import Any
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillhouse.functions.json_text import seal_of
+
 Schema = Mapping[str, Any]
 
 # How the canonical text of a value of each JSON Schema type looks.
@@ -29,9 +31,9 @@ def parse_json(text: Column) -> Column:
     ``to_json`` writes a variant canonically: members in order of their names, and no white space.
     """
     # Spark ignores whatever follows a value. The seal, which a text cannot contain, is only reached if nothing does.
-    seal = F.xxhash64(text)
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
-    return F.when(F.try_variant_get(sealed, "$[1]", "long") == seal, F.try_variant_get(sealed, "$[0]", "variant"))
+    seal = seal_of(text)
+    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
+    return F.when(F.try_variant_get(sealed, "$[1]", "string") == seal, F.try_variant_get(sealed, "$[0]", "variant"))
 
 
 def listed(*messages: Column) -> Column:
@@ -69,7 +71,8 @@ def schema_violations(value: Column, schema: Schema, place: str = "$") -> Column
         found.append(schema_violations(F.try_element_at(members, F.lit(name)), member_schema, f"{place}.{name}"))
     others = F.map_filter(members, lambda name, _: ~name.isin(*properties))
     if additional is False:
-        found.append(F.transform(F.map_keys(others), lambda name: F.format_string("%s.%s: unknown", F.lit(place), name)))
+        before, after = F.lit(f"{place}."), F.lit(": unknown")
+        found.append(F.transform(F.map_keys(others), lambda name: F.concat(before, name, after)))
     elif additional is not True:
         found.append(_of_each(F.map_values(others), additional, f"{place}.*"))
     if "items" in schema:

@@ -57,7 +57,7 @@ def hashed_lines(docs: DataFrame, site: Column | str = "source") -> DataFrame:
 
 
 def widespread_lines(lines: DataFrame, min_sites: int, precision: int = 12) -> DataFrame:
-    """The keys of the ``hashed_lines`` on at least ``min_sites`` sites, with ``n_sites`` and whether it ``is_exact``."""
+    """The keys of ``hashed_lines`` on at least ``min_sites`` sites, with ``n_sites`` and whether it ``is_exact``."""
     margin = math.ceil(TRUSTED_ERRORS * 1.04 / math.sqrt(2**precision) * min_sites)
     n_sites = F.col("n_sites")
     sketch = F.hll_sketch_agg("site", precision)

@@ -113,10 +113,8 @@ def _fused_scores(paths: list[TagPath], blocks: list[Block], regions: dict[TagPa
         for title, after in zip(blocks, blocks[1:])
         if title.path.tag == "h1" and _leads_into(regions[title.path], regions[after.path])
     }
-    return {
-        region: text * math.log(math.e + punctuation_ratio[region]) * CUE_BOOST ** ((region in marked) + (region in titled))
-        for region, text in text_ratio.items()
-    }
+    fused = {region: text * math.log(math.e + punctuation_ratio[region]) for region, text in text_ratio.items()}
+    return {region: score * CUE_BOOST ** ((region in marked) + (region in titled)) for region, score in fused.items()}
 
 
 def _with_enclosed(blocks: list[Block], chosen: list[int], regions: dict[TagPath, TagPath]) -> list[Block]:

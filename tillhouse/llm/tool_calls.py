@@ -16,7 +16,7 @@ CALL, RESULT = "tool_call", "tool_result"
 
 
 def link_calls(outline: DataFrame) -> DataFrame:
-    """For each message: ``logged``, ``size``, ``tool`` (a result has its call's), ``problems`` and a sortable ``order``.
+    """For each message: ``logged``, ``size``, ``tool`` (a result has its call's), ``problems`` and its ``order``.
 
     A call comes after those it depends on, and moves no further down the log than that takes. Its result follows it
     directly. Of several calls or results with one id the first counts; the others stay where they were logged.

@@ -88,7 +88,7 @@ def _draw_examples(docs: DataFrame, labels: DataFrame, count: int) -> DataFrame:
 
 
 def _candidate_cues(examples: DataFrame, count: int) -> dict[str, float]:
-    """The cues that lean most clearly towards suspect sentences, which occur in toxic documents only, and their support.
+    """The support of the cues that lean most towards suspect sentences, which occur in toxic documents only.
 
     Repeats of a sentence count only by their logarithm, so that near copies of a toxic text do not promote all its
     words. Of equally good cues, the more specific comes first.
