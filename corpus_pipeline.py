@@ -3,8 +3,12 @@
 A stage takes ``(spark, docs, sf_dir)``, where the folder holds the ``documents``, ``labels`` and ``benchmark`` tables.
 It returns rows with the columns that it was given, extra ones included; the last stage adds ``copy``. Any column may
 be null, rows may repeat, and no documents give none.
+
+Run it as ``spark-submit corpus_pipeline.py CORPUS_FOLDER OUTPUT_FOLDER``.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +18,7 @@ from tillhouse.llm.mixing import cycling_weights, mix_sources
 from tillhouse.llm.queries import SOURCE_WEIGHTS, read_table, toxicity_model
 from tillhouse.llm.simhash import drop_similar_texts
 from tillhouse.llm.toxicity import drop_toxic
+from tillhouse.session import build_session
 from tillhouse.sources.scratch import materialize
 
 
@@ -28,6 +33,7 @@ def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     A document goes only if this leaves nothing of it but white space. Texts that were null or empty stay.
     """
     packed = docs.select(F.struct("*").alias("row"), "doc_id", "source", "text")
+    # The text is shuffled beside its row, and need not be in it too.
     packed = packed.withColumn("row", F.col("row").withField("text", F.lit("")))
     cleaned = remove_boilerplate(packed, site="source", min_sites=10)
     changed, text = F.col("n_removed_lines") > 0, F.col("text")
@@ -68,3 +74,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = ArgumentParser(description="Filter, de-duplicate and mix a corpus.")
+    parser.add_argument("corpus", help="folder that holds documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the mix")
+    options = parser.parse_args()
+    run(build_session("corpus-pipeline"), options.corpus).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
