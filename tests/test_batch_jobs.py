@@ -180,8 +180,8 @@ def test_a_load_leaves_the_key_ranges_that_it_does_not_touch(spark, lake):
 
 def test_a_night_keeps_what_fits_no_column_and_every_cell_as_delivered(shop, csv_folder, lake, monkeypatch):
     def read(table: str, schema=None):
-        rows = Shop.read(shop, table)
-        return rows.withColumns({"order_amount": F.lit("1,234.50"), "channel": F.lit("app")}) if table == "orders" else rows
+        changed = {"order_amount": F.lit("1,234.50"), "channel": F.lit("app")}
+        return Shop.read(shop, table).withColumns(changed if table == "orders" else {})
 
     monkeypatch.setattr(shop, "read", read)
     with Path(csv_folder, "marketing_spend.csv").open("a") as spend:
@@ -189,7 +189,8 @@ def test_a_night_keeps_what_fits_no_column_and_every_cell_as_delivered(shop, csv
     nightly.sync_silver(shop, csv_folder, lake, NIGHT)
     rescued = '{"order_amount":"1,234.50","channel":"app"}'
     assert rows_of(lake.bronze("orders").read(), "order_amount", "_rescued_data") == [(None, rescued)]
-    assert ("n/a", " Mail ", "a\nb", "1,234.50", None, None, NIGHT.date()) in rows_of(lake.bronze("marketing_spend").read())
+    delivered = ("n/a", " Mail ", "a\nb", "1,234.50", None)
+    assert (*delivered, None, NIGHT.date()) in rows_of(lake.bronze("marketing_spend").read())
     assert values_of(lake.read_silver()["marketing_spend"], "spend_amount") == [None, Decimal("12.5")]
 
 

@@ -46,7 +46,8 @@ def lines(spark):
 
 @pytest.fixture(scope="module")
 def products(spark):
-    return frame(spark, "product_id long, product_name string, category string", [(1, "Kite", "Toys"), (2, "Map", "Books")])
+    rows = [(1, "Kite", "Toys"), (2, "Map", "Books")]
+    return frame(spark, "product_id long, product_name string, category string", rows)
 
 
 @pytest.fixture(scope="module")
@@ -57,7 +58,8 @@ def buyers(spark):
 def test_headline_totals(lines):
     assert rows_of(sales.kpis(lines)) == [(6, 5, 3, 12, 60, 18, 13)]
     assert rows_of(sales.kpis(lines.limit(0))) == [(0,) * 7]
-    assert rows_of(sales.revenue_by_status(lines)) == [(None, 2, 2, 6, 0), ("Delivered", 2, 3, 4, 40), ("Returned", 1, 1, 2, 20)]
+    by_status = [(None, 2, 2, 6, 0), ("Delivered", 2, 3, 4, 40), ("Returned", 1, 1, 2, 20)]
+    assert rows_of(sales.revenue_by_status(lines)) == by_status
 
 
 def test_trends_without_a_calendar_count_every_dated_sale(lines):
@@ -69,8 +71,9 @@ def test_trends_without_a_calendar_count_every_dated_sale(lines):
 
 
 def test_a_day_without_sales_has_zero_revenue_and_a_new_year_starts_afresh(lines):
-    days = rows_of(sales.daily_revenue(lines, Period(JANUARY, date(2026, 1, 1))), "date_day", "revenue", "revenue_7d", "revenue_ytd")
-    assert [days[number][1:] for number in (0, 6, 7, 31, -1)] == [(30, 30, 30), (0, 30, 30), (0, 0, 30), (20, 20, 50), (0, 0, 0)]
+    days = rows_of(sales.daily_revenue(lines, Period(JANUARY, date(2026, 1, 1))))
+    expected = {0: (30, 30, 30), 6: (0, 30, 30), 7: (0, 0, 30), 31: (20, 20, 50), 365: (0, 0, 0)}
+    assert {number: days[number][-3:] for number in expected} == expected
 
 
 def test_unknown_products_form_a_category(lines, products):
@@ -181,7 +184,8 @@ def test_orders_against_their_lines_and_payments(spark, ledger):
 
 
 def test_retention_ignores_cancelled_orders_and_those_from_before_the_sign_up(spark, ledger):
-    signed_up = frame(spark, "customer_id long, signup_date date", [(1, MAY), (3, date(2026, 5, 31)), (2, JUNE), (4, None)])
+    rows = [(1, MAY), (3, date(2026, 5, 31)), (2, JUNE), (4, None)]
+    signed_up = frame(spark, "customer_id long, signup_date date", rows)
     assert rows_of(customers.cohort_retention(signed_up, ledger[0])) == [(MAY, 1, 2, 1, 2, 0.5)]
 
 
@@ -194,7 +198,10 @@ def test_each_source_constraint_counts_the_rows_that_break_it(spark):
         "order_items": [(1, 1, 1, 0, 5, now), (2, 8, 9, 1, 5, now)],
         "payments": [(1, 1, 5, "UPI", now, now)],
     }
-    landed = {name: table(spark, ENTITIES[name].landed_columns, *((*row, None, MAY) for row in rows[name])) for name in rows}
+    landed = {
+        name: table(spark, entity.landed_columns, *((*row, None, MAY) for row in rows[name]))
+        for name, entity in ENTITIES.items()
+    }
     assert rows_of(constraint_violations(landed).where("violations > 0")) == [
         ("customers", "unique_email", 2),
         ("order_items", "order_exists", 1),

@@ -15,7 +15,15 @@ from tillhouse.queries.dataset import Dataset
 from tillhouse.sources.broker import FolderFeed
 from tillhouse.sources.stored import KeyedTable
 from tillhouse.streaming import hops, live, monitoring, upkeep
-from tillhouse.streaming.events import EVENT_COLUMNS, PAID, PLACED, SHIPPED, decode_messages, encode_events, parse_events
+from tillhouse.streaming.events import (
+    EVENT_COLUMNS,
+    PAID,
+    PLACED,
+    SHIPPED,
+    decode_messages,
+    encode_events,
+    parse_events,
+)
 from tillhouse.streaming.tables import STAMPS, await_all, stamped
 from tillhouse.streaming.windows import REVENUE_COLUMNS, complete_windows
 
@@ -311,6 +319,7 @@ def test_a_payment_without_an_id_counts_in_neither_the_stream_nor_a_recount(feed
     send(event(None, "10:01", order_amount=100), *payments("10:00", "11:00"))
     hops.run_hops(feed, store)
     assert values_of(store.silver.read(), "order_amount") == [1, 1, 100]
-    assert rows_of(store.gold.read()) == rows_of(complete_windows(feed.read_all())) == [(at("10:00"), at("10:05"), 1, 1)]
+    assert rows_of(store.gold.read()) == [(at("10:00"), at("10:05"), 1, 1)]
+    assert rows_of(complete_windows(feed.read_all())) == rows_of(store.gold.read())
     assert upkeep.repair_late_windows(store).isEmpty()
     assert values_of(monitoring.reconcile_windows(store.silver.read(), store.gold.read()), "unexplained") == [0]

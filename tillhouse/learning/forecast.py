@@ -73,7 +73,8 @@ def forecast_revenue(enriched: DataFrame, learning: Period, horizon: int = 28) -
 
     baseline_days, decay = min(BASELINE_DAYS, learning.days), 0.5 ** (1 / LEVEL_HALF_LIFE)
     recent = F.when(day >= learning.days - baseline_days, revenue)
-    levels = F.collect_list(F.struct((revenue / shape).alias("value"), (decay ** (learning.days - day)).alias("weight")))
+    weight = decay ** (learning.days - day)
+    levels = F.collect_list(F.struct((revenue / shape).alias("value"), weight.alias("weight")))
     categories = (
         daily.where(day < learning.days)
         .groupBy("category")

@@ -7,7 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.concurrency import map_concurrently
 from tillhouse.functions.times import DAY
-from tillhouse.model import FLAT_FILES, INGEST_DATE, MARKETING_SPEND, ORDER_ITEMS, ORDERS, PRODUCTS, RESCUED_DATA, FlatFile
+from tillhouse.model import (
+    FLAT_FILES,
+    INGEST_DATE,
+    MARKETING_SPEND,
+    ORDER_ITEMS,
+    ORDERS,
+    PRODUCTS,
+    RESCUED_DATA,
+    FlatFile,
+)
 from tillhouse.operators.frames import MappedColumn, labelled
 from tillhouse.operators.profile import preview
 from tillhouse.operators.rescue import apply_schema

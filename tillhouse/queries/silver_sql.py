@@ -289,7 +289,8 @@ DIM_CUSTOMER_HISTORY = f"""
 SALES_BY_CUSTOMER_VERSION = f"""
     WITH versions AS ({DIM_CUSTOMER_HISTORY}),
     sales AS (
-        SELECT order_item_id, order_id, customer_id, status, COALESCE(o.created_at, order_date::TIMESTAMP) AS ordered_at,
+        SELECT order_item_id, order_id, customer_id, status,
+               COALESCE(o.created_at, order_date::TIMESTAMP) AS ordered_at,
                TRY_CAST(quantity::DECIMAL(20, 0) * item_price AS DECIMAL(14, 2)) AS gross_revenue
         FROM ({SILVER_ORDER_ITEMS}) i JOIN ({SILVER_ORDERS}) o USING (order_id))
     SELECT s.*, version AS customer_version, city,

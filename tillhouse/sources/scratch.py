@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from pathlib import Path
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -13,19 +14,17 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
 def _shared_path(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    configured = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured
     if not is_local(spark):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tillhouse-"))
-    return context.getCheckpointDir()
+    return Path(tempfile.gettempdir()).as_uri()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
     """A new, empty folder that lasts until the application ends."""
-    folder = Folder(spark, _shared_path(spark)) / f"{purpose}-{uuid.uuid4().hex}"
+    folder = Folder(spark, _shared_path(spark)) / f"tillhouse-{purpose}-{uuid.uuid4().hex}"
     folder.create_temporary()
     return folder
 
