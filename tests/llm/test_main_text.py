@@ -30,6 +30,10 @@ LAYOUTS = {
         <div><p>{noise}</p><p>{noise}</p></div></div><div>{comments}</div><div><p>{noise}</p></div>""",
     "split body": """<div class="k">{menu}</div><div class="w"><h1>{title}</h1><div class="t">{first}</div>
         <div class="z">{noise}</div><div class="t">{rest}</div></div><div class="r">{comments}</div>""",
+    "lead before the body": """<div class="k">{noise}</div><div class="w"><h1>{title}</h1><div class="l">{first}</div>
+        <div class="entry">{rest}</div></div><div class="r">{comments}</div>""",
+    "smaller title": """<div id="main"><div class="story"><h2>{title}</h2>{first}{rest}</div>
+        <div class="talk"><h3>Talk</h3>{comments}{comments}{comments}</div></div>""",
     "layout table": """<table><tr><td colspan=2>{noise}<tr><td>{menu}<td><h1>{title}</h1>{first}{rest}
         <td><p>{noise}<tr><td><form><p>{noise}<input><button>Send</button></form></table>""",
     "form around the page": """<form><nav>{menu}</nav><div><h1>{title}</h1>{first}{rest}</div></form>""",
@@ -68,8 +72,10 @@ def test_the_article_is_found_whole_and_alone(layout, seed):
         ("<nav>Home</nav><div class=ad>Buy this, now.</div><article></article><footer>Us</footer>", ""),
         ("<p>&#" + "9" * 5000 + "; &#0000000065;", "\N{REPLACEMENT CHARACTER} A"),
         ("plain text", "plain text"),
+        ("<article><h1>A</h1>Long, this one.</article><article><h1>B</h1>No</article>", "A Long, this one."),
+        ("<div><p>One paragraph, and then</p>a<p>bare word.</div>", "One paragraph, and then a bare word."),
     ],
-    ids=["entities", "spaces", "brackets", "inline", "linked title", "no article", "long numbers", "no markup"],
+    ids="entities spaces brackets inline linked_title no_article long_numbers no_markup teaser bare_text".split(),
 )
 def test_details(html, text):
     assert main_text(html) == text

@@ -149,10 +149,10 @@ class _Reader:
             self.open_tags[self.stack.pop().tag] -= 1
 
     def _step(self, around: _Open, tag: str, name: str, words: frozenset[str]) -> TagPath:
-        """The path one step further. Nameless layout elements near the root are told apart by their place."""
+        """The path one step further. Articles, and nameless layout elements near the root, each have their own."""
         siblings = around.path.children
-        is_numbered = not name and tag in ("div", "td", "tr") and around.named_ancestors <= 1
-        key = tag, len(siblings) if is_numbered else name if tag in REGION_TAGS else "", words
+        is_numbered = tag == "article" or (not name and tag in ("div", "td", "tr") and around.named_ancestors <= 1)
+        key = len(siblings) if is_numbered else (tag, name if tag in REGION_TAGS else "", words)
         if key not in siblings:
             siblings[key] = TagPath(around.path, tag, words, is_numbered)
             self.paths.append(siblings[key])

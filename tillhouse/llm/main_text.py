@@ -18,7 +18,6 @@ from tillhouse.llm.html_blocks import (
     ARTICLE_WORDS,
     FURNITURE_TAGS,
     FURNITURE_WORDS,
-    HEADINGS,
     REGION_TAGS,
     Block,
     TagPath,
@@ -28,7 +27,7 @@ from tillhouse.llm.html_blocks import (
 PUNCTUATION = re.compile("[,.;:!?、。，；：！？،؟।]")
 # A path with more of its text in links than this is a menu.
 MAX_LINK_SHARE = 0.5
-# By how much a region's score grows if it is marked as an article, and again if the page's title leads into it.
+# By how much a region's score grows for each cue that it is the article.
 CUE_BOOST = 4.0
 
 
@@ -53,7 +52,7 @@ def main_text(html: str, threshold: float = 0.6) -> str:
     scores = _fused_scores(paths, blocks, regions)
     least = threshold * max(scores.values())
     chosen = [place for place, block in enumerate(blocks) if scores[regions[block.path]] >= least]
-    return " ".join(block.text for block in _with_enclosed(blocks, chosen, regions))
+    return " ".join(block.text for block in _without_inserts(_with_enclosed(blocks, chosen, regions)))
 
 
 def _without_furniture(paths: list[TagPath], blocks: list[Block]) -> list[Block]:
@@ -67,7 +66,8 @@ def _without_furniture(paths: list[TagPath], blocks: list[Block]) -> list[Block]
 
     furniture, in_article = set(), set()
     for path in paths[1:]:
-        if path.parent in in_article or {path.tag, *path.words} & ARTICLE_WORDS - {"main"} or path.tag == "main":
+        # A name like ``main-header`` belongs to the site, but ``post-header`` to an article.
+        if path.parent in in_article or path.tag in ARTICLE_WORDS or path.words & (ARTICLE_WORDS - {"main"}):
             in_article.add(path)
         marks = {path.tag} & FURNITURE_TAGS | path.words & FURNITURE_WORDS
         holds_title = marks == {"header"} and path in in_article
@@ -104,38 +104,51 @@ def _fused_scores(paths: list[TagPath], blocks: list[Block], regions: dict[TagPa
         text_ratio[regions[block.path]] += weight * (len(block.text) - block.link_chars)
         punctuation_ratio[regions[block.path]] += weight * len(PUNCTUATION.findall(block.text))
 
-    marked = set()
-    for path in paths:
-        if path.parent in marked or {path.tag, *path.words} & ARTICLE_WORDS:
-            marked.add(path)
-    titled = {
-        regions[after.path]
-        for title, after in zip(blocks, blocks[1:])
-        if title.path.tag == "h1" and _leads_into(regions[title.path], regions[after.path])
-    }
+    cues = _cues(paths, blocks, regions)
     fused = {region: text * math.log(math.e + punctuation_ratio[region]) for region, text in text_ratio.items()}
-    return {region: score * CUE_BOOST ** ((region in marked) + (region in titled)) for region, score in fused.items()}
+    return {region: score * CUE_BOOST ** cues[region] for region, score in fused.items()}
+
+
+def _cues(paths: list[TagPath], blocks: list[Block], regions: dict[TagPath, TagPath]) -> Counter:
+    """One cue for a region that the title leads into, one if it is marked as an article, and half if it lies in one."""
+    cues = Counter()
+    for path in paths:
+        cues[path] = 1 if {path.tag, *path.words} & ARTICLE_WORDS else min(cues[path.parent], 0.5)
+    steps = ([regions[block.path] for block in blocks[place : place + 2]] for place in _title_places(blocks[:-1]))
+    return cues + Counter({body for heading, body in steps if _leads_into(heading, body)})
+
+
+def _title_places(blocks: list[Block]) -> list[int]:
+    """Where the first-level headings are, or else those of the second level."""
+    tags = [block.path.tag for block in blocks]
+    highest = "h1" if "h1" in tags else "h2"
+    return [place for place, tag in enumerate(tags) if tag == highest]
 
 
 def _with_enclosed(blocks: list[Block], chosen: list[int], regions: dict[TagPath, TagPath]) -> list[Block]:
-    """Smooth in page order: add the heading before the chosen blocks, and structured text that lies between them."""
+    """Smooth in page order: add the title before the chosen blocks, and structured text that lies between them."""
     first, last = chosen[0], chosen[-1]
     content = {regions[blocks[place].path] for place in chosen}
-    if first and blocks[first].path.tag not in HEADINGS and blocks[first - 1].path.tag in HEADINGS:
-        if _leads_into(heading := regions[blocks[first - 1].path], regions[blocks[first].path]):
-            first -= 1
+    titles = _title_places(blocks[: first + 1])
+    if titles and _leads_into(heading := regions[blocks[titles[-1]].path], regions[blocks[first].path]):
+        # A heading directly in the page's body may be the site's, so it counts only if nothing comes between.
+        if heading.parent is not None or titles[-1] == first - 1:
+            first = titles[-1]
             content.add(heading)
     for path, region in regions.items():
         if path.parent is not None and regions[path.parent] in content:
             content.add(region)
+    return [block for block in blocks[first : last + 1] if regions[block.path] in content]
 
-    within = [block for block in blocks[first : last + 1] if regions[block.path] in content]
-    # Among paragraphs, a little bare text in a box of its own is an insert. Elsewhere, boxes are the paragraphs.
-    chars = Counter()
-    for block in within:
-        chars[block.path] += len(block.text)
-    in_paragraphs = sum(count for path, count in chars.items() if path.tag == "p")
-    return [block for block in within if block.path.tag != "div" or 3 * chars[block.path] >= in_paragraphs]
+
+def _without_inserts(blocks: list[Block]) -> list[Block]:
+    """Among paragraphs, a little bare text in boxes of its own is an insert. Elsewhere, boxes are the paragraphs."""
+    paragraphs = [block for block in blocks if block.path.tag == "p"]
+    boxes = {block.path for block in blocks if block.path.tag == "div"} - {block.path.parent for block in paragraphs}
+    in_boxes = sum(len(block.text) for block in blocks if block.path in boxes)
+    if 2 * in_boxes >= sum(len(block.text) for block in paragraphs):
+        return blocks
+    return [block for block in blocks if block.path not in boxes]
 
 
 def _leads_into(heading: TagPath, body: TagPath) -> bool:
