@@ -90,9 +90,11 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, segment_bit
     keyed = docs.select("doc_id", "text").withColumns(document_key())
     prints = materialize(keyed.withColumn("node", fingerprint(F.col("text"), shingle_words)).drop("text"))
     nodes = materialize(prints.groupBy("node").agg(F.min("doc_id").alias("first_id")))
-    points = nodes.select("node", segment_counts(F.col("node"), segment_bits).alias("counts"))
+    counts = segment_counts(F.col("node"), segment_bits).alias("counts")
+    # The list of occupied cells grows with the corpus, so the points meet it by a shuffle at every size.
+    points = _into_cells(nodes.select("node", counts), segment_bits, grids).hint("merge")
 
-    tiles = into_tiles(_into_cells(points, segment_bits, grids), tile_side).groupBy("cell", "tile")
+    tiles = into_tiles(points, tile_side).select("*", counts).groupBy("cell", "tile")
     packed = tiles.agg(F.collect_list(F.struct("node", "counts", "is_row", "is_column")).alias("points"))
     links = packed.select("points").mapInArrow(partial(_join_tiles, max_distance=max_distance), "node long, root long")
     grouped = lookup(prints, with_component_ids(nodes, links), ["node"], "inner")
@@ -115,7 +117,7 @@ def _into_cells(points: DataFrame, segment_bits: int, grids: int) -> DataFrame:
             one_more = F.shiftleft(counts, 1).bitwiseOR(_mask(low, low + 1)).bitwiseAND(_mask(low, low + segment_bits))
             higher = own.bitwiseOR(one_more)
             places.append(F.when(higher != own, place(grid, higher, False)))
-    return points.select("*", F.inline(F.array(*places))).where(F.col("cell").isNotNull())
+    return points.select("node", F.inline(F.array(*places))).where(F.col("cell").isNotNull())
 
 
 def _join_tiles(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:
