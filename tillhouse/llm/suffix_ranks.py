@@ -19,6 +19,8 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.operators.joins import lookup
+from tillhouse.operators.ranking import accumulate
 from tillhouse.sources.scratch import materialize
 
 # A passage is a stretch of one document's ``bytes`` that begins at byte ``origin``.
@@ -26,7 +28,8 @@ PASSAGE_KEY = ["doc_id", "variant", "origin"]
 # The first sort compares at most this many bytes.
 SEED_BYTES = 32
 
-_POSITION = [*PASSAGE_KEY, "offset"]
+# Where a suffix starts among all passages and in its own, and how many whole windows that passage has.
+_SUFFIX = ["position", "offset", "windows"]
 _RANKS_PER_TASK = 1 << 40
 
 
@@ -40,21 +43,24 @@ def later_occurrences(passages: DataFrame, window: int, seed_bytes: int = SEED_B
         depths.insert(0, (depths[0] + 1) // 2)
     steps = [deeper - depth for depth, deeper in zip(depths, depths[1:])]
 
-    offset, length = F.col("offset"), F.length("bytes")
-    long_enough = passages.where(length >= window).dropDuplicates(PASSAGE_KEY)
-    suffixes = long_enough.withColumn("offset", F.explode(F.sequence(F.lit(0), length - depths[0])))
-    heads = suffixes.select(
-        *_POSITION, (length - window + 1).alias("windows"), F.substring("bytes", offset + 1, depths[0]).alias("head")
+    offset, length = F.col("offset"), F.col("length")
+    long_enough = passages.withColumn("length", F.length("bytes")).where(length >= window).dropDuplicates(PASSAGE_KEY)
+    # With the passages laid end to end, one number says which of two positions is earlier.
+    laid_out = accumulate(long_enough, PASSAGE_KEY, "length").withColumn("base", F.col("running_total") - length)
+    laid_out = materialize(laid_out.select(*long_enough.columns, "base"))
+    heads = laid_out.withColumn("offset", F.explode(F.sequence(F.lit(0), length - depths[0]))).select(
+        (F.col("base") + offset).alias("position"),
+        offset,
+        (length - window + 1).alias("windows"),
+        # Strings sort by their bytes too, and unlike binary values they are compared without being copied.
+        F.substring("bytes", offset + 1, depths[0]).cast("string").alias("head"),
     )
-    ranked = _rerank(heads.where(_is_needed(steps)), ["head"])
+    ranked = _rerank(heads.where(_is_needed(offset, steps)), ["head"])
     while steps and not ranked.where(~F.col("is_first")).isEmpty():
-        ranked = _rerank(_paired(ranked, steps.pop(0)).where(_is_needed(steps)), ["left", "right"])
-    return ranked.where(~F.col("is_first")).select(*_POSITION)
-
-
-def sorted_by(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """The rows in one order over all tasks."""
-    return rows.repartitionByRange(*order).sortWithinPartitions(*order)
+        step = steps.pop(0)
+        ranked = _rerank(_paired(ranked, step, steps), ["left", "right"])
+    later = ranked.where(~F.col("is_first")).select((F.col("position") - offset).alias("base"), offset)
+    return lookup(later, laid_out.select(*PASSAGE_KEY, "base"), ["base"], "inner").drop("base")
 
 
 def differs_from_previous(batch: pa.RecordBatch, names: Sequence[str]) -> np.ndarray:
@@ -63,26 +69,28 @@ def differs_from_previous(batch: pa.RecordBatch, names: Sequence[str]) -> np.nda
     return np.r_[True, reduce(pc.or_, changes).to_numpy(zero_copy_only=False)]
 
 
-def _is_needed(steps: Sequence[int]) -> Column:
+def _is_needed(offset: Column, steps: Sequence[int]) -> Column:
     """Whether the remaining steps lead from the start of a whole window to this offset."""
     shifts = {0}
     for step in steps:
         shifts |= {shift + step for shift in shifts}
-    return reduce(or_, ((F.col("offset") - shift).between(0, F.col("windows") - 1) for shift in sorted(shifts)))
+    return reduce(or_, ((offset - shift).between(0, F.col("windows") - 1) for shift in sorted(shifts)))
 
 
-def _paired(ranked: DataFrame, step: int) -> DataFrame:
+def _paired(ranked: DataFrame, step: int, remaining: Sequence[int]) -> DataFrame:
     """Each position with its own rank and that of the position ``step`` bytes on, unless that one was discarded."""
-    along = Window.partitionBy(*PASSAGE_KEY).orderBy(F.col("offset") % step, "offset")
-    right = F.when(F.lead("offset").over(along) == F.col("offset") + step, F.lead("rank").over(along))
-    pairs = ranked.select(*_POSITION, "windows", F.col("rank").alias("left"), right.alias("right"))
-    return pairs.where(F.col("right").isNotNull())
+    offset, rank = F.col("offset"), F.col("rank")
+    left = ranked.where(_is_needed(offset, remaining)).select(*_SUFFIX, rank.alias("left"))
+    right = ranked.where(_is_needed(offset - step, remaining)).select(F.col("position") - step, rank)
+    return left.join(right.toDF("position", "right"), "position")
 
 
 def _rerank(rows: DataFrame, keys: list[str]) -> DataFrame:
     """Replace ``keys`` by a ``rank`` in the same order, and mark the earliest position of each rank ``is_first``."""
-    schema = rows.drop(*keys).schema.toNullable().add("rank", "long").add("is_first", "boolean").add("seam", "string")
-    stored = materialize(sorted_by(rows, [*keys, *_POSITION]).mapInArrow(partial(_rank_task, keys=keys), schema))
+    in_order = rows.repartitionByRange(*keys, "position").sortWithinPartitions(*keys, "position")
+    as_bytes = {name: F.col(name).cast("binary") for name, kind in rows.dtypes if kind == "string"}
+    schema = "position long, offset int, windows int, rank long, is_first boolean, seam string"
+    stored = materialize(in_order.withColumns(as_bytes).mapInArrow(partial(_rank_task, keys=keys), schema))
 
     # A key that spans several tasks takes the rank that the first of them gave it. There are two seams to a task.
     seams = stored.where(F.col("seam").isNotNull())
@@ -90,8 +98,7 @@ def _rerank(rows: DataFrame, keys: list[str]) -> DataFrame:
     corrections = materialize(agreed.where(F.col("rank") != F.col("agreed")).coalesce(1))
     ranked = stored.where(F.col("seam").isNull()).join(F.broadcast(corrections), "rank", "left")
     return ranked.select(
-        *_POSITION,
-        "windows",
+        *_SUFFIX,
         F.coalesce("agreed", "rank").alias("rank"),
         (F.col("is_first") & F.col("agreed").isNull()).alias("is_first"),
     )
@@ -109,7 +116,7 @@ def _rank_task(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[p
         is_unique = is_first & np.r_[is_first[1:], False]
         is_unique[0] = False
 
-        places = {name: batch[name] for name in batch.column_names if name not in keys}
+        places = {name: batch[name] for name in _SUFFIX}
         no_seams = pa.nulls(batch.num_rows, pa.string())
         ranked = pa.record_batch(places | {"rank": ranks, "is_first": is_first, "seam": no_seams})
         yield ranked.filter(~is_unique)

@@ -1,14 +1,16 @@
 """A lossless way to spare the suffix sort those windows whose place in it is plain.
 
 The anchor of a window is its shorter substring with the lowest hash (Schleimer, Wilkerson and Aiken, "Winnowing",
-2003), so equal windows have equal anchors. Consecutive windows with the same anchor make a piece. After sorting the
-pieces by anchor, content and position, each is one of three things:
+2003), so equal windows have equal anchors. Consecutive windows with the same anchor make a piece. Once the pieces
+with one anchor have met, each is one of three things:
 
-* a copy of the piece before it, so that all its windows repeat and that piece can stand in for it;
+* a copy of an earlier piece, so that all its windows repeat and that piece can stand in for it;
 * the only content with its anchor, so that none of its windows occurred before;
 * undecided, because a different piece has the same anchor. Only these need their suffixes sorted.
 
-Contents are compared by a 128-bit hash. A very common anchor is spread over many tasks by the range partitioning.
+Contents are compared by a 128-bit hash. An anchor that is common within a task is settled there as far as possible:
+its copies are marked, one piece goes to meet the others and says whether the anchor is shared, and the rest meet only
+pieces of the same content. No anchor therefore sends more than a small share of all pieces to one task.
 """
 
 from collections.abc import Iterator
@@ -22,12 +24,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.llm.suffix_ranks import PASSAGE_KEY, differs_from_previous, sorted_by
+from tillhouse.llm.suffix_ranks import PASSAGE_KEY, differs_from_previous
 from tillhouse.operators.joins import lookup
 from tillhouse.sources.scratch import materialize
 
 _DIGEST = ["digest_high", "digest_low"]
 _WINDOWS_AT_ONCE = 1 << 15
+# An anchor is common if so many among so many consecutive pieces have it.
+_COMMON, _PIECES_AT_ONCE = 32, 1 << 18
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -39,11 +43,11 @@ def winnow(passages: DataFrame, window: int, anchor_bytes: int) -> tuple[DataFra
         return StructType([*key, *StructType.fromDDL(f"start int, end int, {columns}")])
 
     pieces = passages.mapInArrow(
-        partial(_into_pieces, window=window, anchor_bytes=anchor_bytes),
-        keyed("anchor long, digest_high long, digest_low long"),
+        lambda batches: map(_spread_common, _gathered(_into_pieces(batches, window, anchor_bytes))),
+        keyed("meeting long, digest_high long, digest_low long, is_copy boolean, is_shared boolean"),
     )
-    in_order = sorted_by(pieces, ["anchor", *_DIGEST, *PASSAGE_KEY, "start"])
-    runs = materialize(into_runs(in_order.mapInArrow(_classify, keyed("is_copy boolean")), "is_copy"))
+    met = pieces.repartition("meeting").sortWithinPartitions("meeting")
+    runs = materialize(into_runs(met.mapInArrow(_copies_and_undecided, keyed("is_copy boolean")), "is_copy"))
 
     undecided = lookup(passages, runs.where(~F.col("is_copy")).drop("is_copy"), PASSAGE_KEY, "inner")
     shorter = undecided.mapInArrow(partial(_cut_runs, window=window), passages.schema)
@@ -87,17 +91,19 @@ def _into_pieces(batches: Iterator[pa.RecordBatch], window: int, anchor_bytes: i
                 | {
                     "start": (starts - borders[owners]).astype(np.int32),
                     "end": (ends - borders[owners]).astype(np.int32),
-                    "anchor": hashes[places[starts - block]].view(np.int64),
+                    "meeting": hashes[places[starts - block]].view(np.int64),
                     "digest_high": digests[0::2],
                     "digest_low": digests[1::2],
                 }
+                | dict.fromkeys(("is_copy", "is_shared"), np.zeros(len(starts), bool))
             )
 
 
 def _anchors(data: np.ndarray, window: int, anchor_bytes: int) -> tuple[np.ndarray, np.ndarray]:
     """Where each window's anchor starts (the leftmost, of equal ones), and the hash of the substring at each place."""
-    hashes = data.astype(np.uint64)
-    for step in _doubling_steps(anchor_bytes):
+    word = 8 if anchor_bytes >= 8 else 1
+    hashes = np.ndarray(len(data) - word + 1, f"<u{word}", data, strides=1).astype(np.uint64)
+    for step in _doubling_steps(anchor_bytes, word):
         mixed = hashes[:-step] * _ODD_MULTIPLIER
         mixed ^= mixed >> np.uint64(29)
         hashes = np.add(mixed, hashes[step:], out=mixed)
@@ -109,25 +115,67 @@ def _anchors(data: np.ndarray, window: int, anchor_bytes: int) -> tuple[np.ndarr
     return (lowest & place_bits).view(np.int64), hashes
 
 
-def _doubling_steps(length: int) -> Iterator[int]:
-    """The shifts by which a value for single places grows into one for ``length`` consecutive places."""
-    reached = 1
+def _doubling_steps(length: int, reached: int = 1) -> Iterator[int]:
+    """The shifts by which a value for ``reached`` consecutive places grows into one for ``length`` of them."""
     while reached < length:
         yield (step := min(reached, length - reached))
         reached += step
 
 
-def _classify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of sorted pieces, keep the copies and the undecided. An anchor at the edge of a batch counts as undecided."""
+def _gathered(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    waiting, count = [], 0
+    for part in parts:
+        waiting.append(part)
+        count += part.num_rows
+        if count >= _PIECES_AT_ONCE:
+            yield pa.concat_batches(waiting)
+            waiting, count = [], 0
+    if count:
+        yield pa.concat_batches(waiting)
+
+
+def _spread_common(pieces: pa.RecordBatch) -> pa.RecordBatch:
+    """Compare the pieces of common anchors at once, and give all but one for each anchor another place to meet."""
+    anchors = pc.value_counts(pieces["meeting"])
+    is_common = pc.is_in(pieces["meeting"], anchors.field(0).filter(pc.greater_equal(anchors.field(1), _COMMON)))
+    if not is_common.true_count:
+        return pieces
+    common = _compared(pieces.filter(is_common))
+    # A known copy has nothing to learn, so it may go anywhere.
+    elsewhere = common["digest_high"].to_numpy() + _flags(common, "is_copy") * np.arange(common.num_rows)
+    meeting = np.where(differs_from_previous(common, ["meeting"]), common["meeting"], elsewhere)
+    return pa.concat_batches([pieces.filter(pc.invert(is_common)), _replaced(common, meeting=meeting)])
+
+
+def _copies_and_undecided(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of pieces in order of their meeting, drop those that are the only content there."""
     for batch in batches:
-        new_anchor = differs_from_previous(batch, ["anchor"])
-        new_content = new_anchor | differs_from_previous(batch, _DIGEST)
-        is_copy = ~new_content & differs_from_previous(batch, [*PASSAGE_KEY, "start"])
-        anchor = new_anchor.cumsum() - 1
-        is_shared = np.bincount(anchor[new_content]) > 1
+        is_first, is_shared = differs_from_previous(batch, ["meeting"]), _flags(batch, "is_shared")
+        # A meeting at the edge of a batch may have pieces that are out of sight.
         is_shared[[0, -1]] = True
-        verdicts = batch.select([*PASSAGE_KEY, "start", "end"]).append_column("is_copy", pa.array(is_copy))
-        yield verdicts.filter(is_copy | new_content & is_shared[anchor])
+        is_alone = is_first & np.r_[is_first[1:], True] & ~is_shared & ~_flags(batch, "is_copy")
+        compared = _compared(_replaced(batch, is_shared=is_shared).filter(~is_alone))
+        wanted = pc.or_(compared["is_copy"], compared["is_shared"])
+        yield compared.select([*PASSAGE_KEY, "start", "end", "is_copy"]).filter(wanted)
+
+
+def _compared(pieces: pa.RecordBatch) -> pa.RecordBatch:
+    """Sort pieces, and add to their marks what they show about one another. A repeated row counts once."""
+    place = [*PASSAGE_KEY, "start"]
+    pieces = pieces.sort_by([(name, "ascending") for name in ("meeting", *_DIGEST, *place)])
+    new_meeting = differs_from_previous(pieces, ["meeting"])
+    new_content, meeting = new_meeting | differs_from_previous(pieces, _DIGEST), new_meeting.cumsum() - 1
+    is_shared = np.bincount(meeting, _flags(pieces, "is_shared") | new_content & ~new_meeting) > 0
+    marked = _replaced(pieces, is_copy=_flags(pieces, "is_copy") | ~new_content, is_shared=is_shared[meeting])
+    return marked.filter(new_content | differs_from_previous(pieces, place))
+
+
+def _flags(batch: pa.RecordBatch, name: str) -> np.ndarray:
+    return batch[name].to_numpy(zero_copy_only=False, writable=True)
+
+
+def _replaced(batch: pa.RecordBatch, **columns: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch(dict(zip(batch.column_names, batch.columns)) | columns)
 
 
 def _cut_runs(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
