@@ -7,12 +7,14 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.concurrency import map_concurrently
 from tillhouse.functions.money import count_total
 from tillhouse.functions.text import normal_email
 from tillhouse.model import CUSTOMERS, ENTITIES, INGEST_DATE, ORDER_STATUSES, ORDERS, PAYMENT_METHODS, PRODUCTS, Entity
 from tillhouse.operators.checks import orphan_values
 from tillhouse.operators.frames import labelled, stack
 from tillhouse.plans.silver import recover
+from tillhouse.sources.scratch import materialize
 
 # For each table, its foreign-key rules and the table that each points to.
 _PARENTS = {
@@ -24,7 +26,14 @@ _PARENTS = {
 
 def constraint_violations(landed: Mapping[str, DataFrame]) -> DataFrame:
     """For each table and rule, the number of landed rows that break it. Only rescued ids are restored first."""
-    tables = {name: recover(entity, landed[name]) for name, entity in ENTITIES.items()}
+
+    def judged(entity: Entity) -> DataFrame:
+        # The rules that compare rows read a table several times, so the little that they need of it is stored.
+        needed = [*entity.integer_columns, INGEST_DATE, *(["email"] if entity is CUSTOMERS else [])]
+        broken = (condition.alias(rule) for rule, condition in _row_rules(entity).items())
+        return materialize(recover(entity, landed[entity.name]).select(*needed, *broken))
+
+    tables = dict(zip(ENTITIES, map_concurrently(landed[ORDERS.name].sparkSession, judged, ENTITIES.values())))
     return stack(
         labelled(counts, table_name=name) for name, entity in ENTITIES.items() for counts in _count(entity, tables)
     )
@@ -55,7 +64,7 @@ def _own_violations(entity: Entity, rows: DataFrame) -> DataFrame:
     """The single-row rules and the primary key, from one scan. Across loads, a repeated key is just a new version."""
     broken = _row_rules(entity)
     per_key = rows.groupBy(entity.key, INGEST_DATE).agg(
-        F.count("*").alias("occurrences"), *(F.count_if(condition).alias(rule) for rule, condition in broken.items())
+        F.count("*").alias("occurrences"), *(F.count_if(rule).alias(rule) for rule in broken)
     )
     bad_key = F.col(entity.key).isNull() | (F.col("occurrences") > 1)
     counted = per_key.agg(

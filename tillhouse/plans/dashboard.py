@@ -11,6 +11,7 @@ from tillhouse.operators.frames import stack
 from tillhouse.plans import sales
 from tillhouse.plans.selection import NOT_REVENUE, booked
 from tillhouse.sources.lakehouse import Lakehouse
+from tillhouse.sources.scratch import materialize
 
 
 def dashboard_figures(
@@ -22,18 +23,28 @@ def dashboard_figures(
         place = F.col("place") if "place" in report.columns else F.lit(None).cast("int")
         return report.select(F.lit(name).alias("panel"), label.alias("label"), "revenue", place.alias("place"))
 
-    months = sales.revenue_trend(lines, "month", calendar)
+    by_day, by_product, by_customer = _summed_by_each(lines, ["order_date", "product_id", "customer_id"])
+    months = sales.revenue_trend(by_day, "month", calendar)
     return stack(
         [
-            panel("total", lines.agg(total("gross_revenue").alias("revenue")), F.lit("all")),
+            panel("total", by_day.agg(total("gross_revenue").alias("revenue")), F.lit("all")),
             panel("month", months, F.format_string("%04d-%02d", "year", "month")),
-            panel("category", sales.category_totals(lines, products), F.col("category")),
-            panel("product", sales.top_products(lines, products), F.col("product_id").cast("string")),
-            panel("city", sales.top_cities(lines, customers), F.col("city")),
+            panel("category", sales.category_totals(by_product, products), F.col("category")),
+            panel("product", sales.top_products(by_product, products), F.col("product_id").cast("string")),
+            panel("city", sales.top_cities(by_customer, customers), F.col("city")),
         ]
     )
 
 
+def _summed_by_each(lines: DataFrame, keys: list[str]) -> list[DataFrame]:
+    """From one scan, a stand-in for the lines with one row for each value of each key. Only revenue is kept."""
+    summed_by = F.coalesce(*(F.when(F.grouping(key) == 0, key) for key in keys)).alias("summed_by")
+    grouped = lines.groupingSets([[key] for key in keys], *keys)
+    sums = materialize(grouped.agg(summed_by, total("gross_revenue").alias("gross_revenue")))
+    unknown = dict.fromkeys(("order_id", "quantity"), F.lit(None).cast("bigint"))
+    return [sums.where(F.col("summed_by") == key).withColumns(unknown) for key in keys]
+
+
 def refresh_dashboard(
     lake: Lakehouse, exclude_statuses: Collection[str] = NOT_REVENUE, calendar: Period = CALENDAR
 ) -> DataFrame:

@@ -50,7 +50,8 @@ class StreamTable:
     """An append-only table that one stream writes exactly once, and that others can read as a stream.
 
     The files of a batch lie in a folder named by its time, within one for each hour of appending. One such time, a
-    mark, thus says how far a job has got, and reading what came after it skips the older folders.
+    mark, thus says how far a job has got, and reading what came after it skips the older folders. This relies on the
+    writer's clock never going back from one batch to the next.
 
     Streaming readers follow the appended files, so those are never touched. Compaction stores the same rows in large
     files beside them, and batch readers take these plus whatever has been appended after their mark.
