@@ -56,7 +56,8 @@ def drop_similar_texts(
 ) -> DataFrame:
     """Keep of each group of ``group_similar_texts`` the document with the smallest id, with all its columns.
 
-    If that row is repeated, one of the repeats stays. Of a group without any id, each different text stays.
+    If that row is repeated, one of the repeats stays. Different texts that share this id all stay, and so do those of
+    a group without any id. Texts without words are one group, and no documents give none.
     """
     grouped = _grouped(docs, shingle_words, max_distance, segment_bits, tile_side)
     key, times = document_key(), free_name(docs, "times")

@@ -42,7 +42,8 @@ def winnow(passages: DataFrame, window: int, anchor_bytes: int) -> tuple[DataFra
     def keyed(columns: str) -> StructType:
         return StructType([*key, *StructType.fromDDL(f"start int, end int, {columns}")])
 
-    pieces = passages.mapInArrow(
+    # Where a piece is sent depends on its neighbours, so a task that is run again must see them in the same order.
+    pieces = passages.sortWithinPartitions(*PASSAGE_KEY).mapInArrow(
         lambda batches: map(_spread_common, _gathered(_into_pieces(batches, window, anchor_bytes))),
         keyed("meeting long, digest_high long, digest_low long, is_copy boolean, is_shared boolean"),
     )
