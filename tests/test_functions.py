@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import frame, rows_of, settings
-from tillhouse.functions.json_text import member, member_texts, parse_object
+from tillhouse.functions.json_text import member_texts, parse_object
 from tillhouse.functions.money import margin_percent, ratio, total
 from tillhouse.functions.text import normal_email, parse_cell, title_case
 from tillhouse.functions.times import MILLISECOND, floor_units, parse_instant, utc, utc_date, whole_units
@@ -82,6 +82,6 @@ def test_only_one_whole_standard_object_is_read(spark):
     cases = {' {"b": [1], "a": 7}\n': 7, '{"A": 7}': None, '{"a": "7"}': None, **dict.fromkeys(malformed)}
     texts = frame(spark, "text string", [(text,) for text in cases])
     parsed = texts.withColumn("parsed", parse_object(F.col("text"), {"a": "int"}))
-    assert dict(rows_of(parsed, "text", member(F.col("parsed"), "a"))) == cases
+    assert dict(rows_of(parsed, "text", "parsed.a")) == cases
     as_text = dict.fromkeys(cases) | {' {"b": [1], "a": 7}\n': "7", '{"a": "7"}': "7"}
     assert dict(rows_of(texts, "text", member_texts(F.col("text"), ["a"]))) == as_text

@@ -33,16 +33,14 @@ def is_object(text: Column) -> Column:
 
 
 def parse_object(text: Column, members: Mapping[str, str]) -> Column:
-    """Parse text as one object with typed members. Select the result under a name, and pass that to ``member``."""
+    """A struct of an object's typed members, each null if it is absent or mistyped; null if the text is malformed."""
     sealed = F.concat(F.lit('{"pair":['), text, F.lit(',{"_seal":'), seal_of(text), F.lit("}]}"))
     parsed = F.from_json(sealed, f"pair array<struct<{ddl(members)}, _seal bigint>>", _STANDARD_JSON)
-    return F.explode(F.array(F.struct(parsed["pair"].alias("pair"), F.xxhash64(text).alias("seal"))))
 
+    def unsealed(pair: Column) -> Column:
+        return F.when(F.get(pair, 1)["_seal"] == F.xxhash64(text), F.get(pair, 0))
 
-def member(parsed: Column, name: str) -> Column:
-    """A member of a parsed object; null if it is absent or mistyped, or if the text was malformed."""
-    found, seal = (F.get(parsed["pair"], place) for place in (0, 1))
-    return F.when(seal["_seal"] == parsed["seal"], found[name])
+    return F.explode(F.transform(F.array(parsed["pair"]), unsealed))
 
 
 def member_texts(text: Column, names: Sequence[str]) -> Column:

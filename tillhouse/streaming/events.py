@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.json_text import member, parse_object
+from tillhouse.functions.json_text import parse_object
 from tillhouse.functions.times import EPOCH, MILLISECOND, interval_text, parse_instant
 from tillhouse.sources.broker import MESSAGE_COLUMNS
 
@@ -58,7 +58,7 @@ def parse_events(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """
     members = {**EVENT_COLUMNS, "event_ts": "string"}
     parsed = messages.select(*keep, parse_object(F.col("msg_value").cast("string"), members).alias("parsed"))
-    fields = {name: member(F.col("parsed"), name) for name in members}
+    fields = {name: F.col(f"parsed.{name}") for name in members}
     fields["event_ts"] = F.timestamp_millis(F.unix_millis(parse_instant(fields["event_ts"])))
     fields["order_amount"] = F.when(F.abs(fields["order_amount"]) < float("inf"), fields["order_amount"])
     return parsed.select(*keep, *(value.alias(name) for name, value in fields.items()))
