@@ -1,3 +1,4 @@
+import math
 import random
 
 from pyspark.sql import functions as F
@@ -30,6 +31,25 @@ def test_only_lines_that_enough_sites_carry_are_removed(spark):
     assert_clashes_kept(cleaned)
 
 
+def test_the_first_copy_of_a_reprinted_article_stays(spark):
+    rng = random.Random(0)
+    article, unsigned = (f"{prose(rng, 30)}\n \n{prose(rng, 30)}" for _ in range(2))
+    cases = [
+        (5, article, "a", " ", 2),
+        (3, article, "b", article, 0),
+        (3, article, "b", article, 0),
+        (None, article, "c", " ", 2),
+        (1, f"{article}\nown remark", "a", " \nown remark", 2),
+        *[(None, unsigned, site, unsigned, 0) for site in "abc"],
+        *[(7, "Short notice", site, "", 1) for site in "abc"],
+    ]
+    docs = with_clashes(frame(spark, DOCUMENTS, [case[:3] for case in cases]), "lines", "text_lines", "is_original")
+    cleaned = remove_boilerplate(docs, min_sites=3)
+    assert rows_of(cleaned, "doc_id", "text", "n_removed_lines") == in_order((c[0], *c[3:]) for c in cases)
+    assert cleaned.columns == [*docs.columns, "n_removed_lines"]
+    assert remove_boilerplate(docs, min_sites=3, article_bytes=math.inf).where("n_removed_lines = 0").isEmpty()
+
+
 def test_recounting_makes_a_rough_sketch_exact_at_the_threshold(spark):
     rng = random.Random(0)
     spread = {prose(rng, 8): sites for sites in [1, 5, *range(280, 320), 900]}

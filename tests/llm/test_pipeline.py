@@ -54,6 +54,12 @@ def test_the_whole_run_mixes_what_the_filters_kept(spark, corpus):
     assert set(values_of(mixed, "copy")) == {0, 1, 2}
 
 
+def test_an_article_that_every_source_reprints_is_kept_once(spark, corpus):
+    article = prose(random.Random(1), 60)
+    docs = frame(spark, DOCUMENTS, [(number, article, "en", f"site{number}", len(article)) for number in range(12)])
+    assert rows_of(corpus_pipeline.deduplicate_lines(spark, docs, corpus), "doc_id", "text") == [(0, article)]
+
+
 @pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
 def test_a_stage_takes_no_documents(spark, corpus, name):
     assert dict(corpus_pipeline.STAGES)[name](spark, frame(spark, DOCUMENTS, []), corpus).isEmpty()

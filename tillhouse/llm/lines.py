@@ -3,6 +3,8 @@
 A line that one site repeats on all its pages may be that site's content. One that many sites carry is a notice, a
 licence or a menu. The sites of each line are counted in HyperLogLog sketches, which tasks merge before the shuffle,
 so the most common line costs no more than any other. Lines whose estimate is near the threshold are counted exactly.
+
+An article that many sites reprint has spread just as far. Its first copy is spared, so that the corpus still has it.
 """
 
 import math
@@ -21,21 +23,25 @@ TRUSTED_ERRORS = 6
 
 
 def remove_boilerplate(
-    docs: DataFrame, site: Column | str = "source", min_sites: int = 10, precision: int = 12
+    docs: DataFrame, site: Column | str = "source", min_sites: int = 10, precision: int = 12, article_bytes: float = 200
 ) -> DataFrame:
     """Remove from each ``text`` every line found on at least ``min_sites`` sites, and add ``n_removed_lines``.
 
     Lines end at line feeds and are compared without the white space around them. The other lines, blank ones
     included, stay as they are and in order. A sketch has ``2 ** precision`` registers.
 
-    Every row is returned, repeats included. A null text stays null, and one that is all boilerplate becomes empty. A
-    document without a site loses its boilerplate but adds to no count. ``doc_id`` may be null or used twice. Other
-    columns stay unless they have the new name.
+    A text that has only such lines loses them all, unless it is at least ``article_bytes`` long. Then it is taken for
+    a reprinted article, and the copy with the smallest ``doc_id`` stays whole. ``math.inf`` spares nothing.
+
+    Every row is returned, and repeated rows get the same result. A null text stays null. A document without a site
+    loses its boilerplate but adds to no count. ``doc_id`` may be used twice or be null, which comes after every id.
+    Other columns stay unless they have the new name.
     """
     lines = materialize(hashed_lines(docs, site))
     doomed = lookup(lines, widespread_lines(lines, min_sites, precision), LINE_KEY, "left_semi")
     key, mask = document_key(), free_name(docs, "mask")
-    per_document = doomed.groupBy(*key).agg(F.sort_array(F.collect_set("line_number")).alias("numbers"))
+    numbers = F.sort_array(F.collect_set("line_number")).alias("numbers")
+    per_document = _without_originals(doomed.groupBy(*key, "text_lines", "text_bytes").agg(numbers), article_bytes)
     removals = per_document.select(*key, F.size("numbers").alias("n_removed_lines"), _mask("numbers").alias(mask))
 
     remaining = F.zip_with(F.split("text", "\n"), mask, lambda line, gone: F.when(~gone.eqNullSafe(True), line))
@@ -47,13 +53,22 @@ def remove_boilerplate(
 
 
 def hashed_lines(docs: DataFrame, site: Column | str = "source") -> DataFrame:
-    """For each line that is not blank: its document, its ``line_number``, its key and a hash of its ``site``."""
+    """For each line that is not blank: its document, its ``line_number``, its key and a hash of its ``site``.
+
+    ``text_lines`` counts such lines in its document, and ``text_bytes`` is the document's length.
+    """
     key = [value.alias(name) for name, value in document_key().items()]
-    texts = docs.select(*key, F.when(F.isnotnull(site), F.xxhash64(site)).alias("site"), "text")
-    numbered = texts.select("*", F.posexplode(F.split("text", "\n")).alias("line_number", "line"))
-    trimmed = numbered.withColumn("line", F.btrim("line", F.lit(PADDING)))
+    texts = docs.select(
+        *key,
+        F.when(F.isnotnull(site), F.xxhash64(site)).alias("site"),
+        F.octet_length("text").alias("text_bytes"),
+        F.transform(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(PADDING))).alias("lines"),
+    )
+    counted = texts.withColumn("text_lines", F.size(F.array_remove("lines", "")))
+    # A plain explode would make Spark split every text again, only to see that it has lines.
+    trimmed = counted.select("*", F.posexplode_outer("lines").alias("line_number", "line"))
     keyed = trimmed.withColumns({"line_hash": F.xxhash64("line"), "line_bytes": F.octet_length("line")})
-    return keyed.where(F.col("line_bytes") > 0).drop("text", "line")
+    return keyed.where(F.col("line_bytes") > 0).drop("lines", "line")
 
 
 def widespread_lines(lines: DataFrame, min_sites: int, precision: int = 12) -> DataFrame:
@@ -70,6 +85,15 @@ def widespread_lines(lines: DataFrame, min_sites: int, precision: int = 12) -> D
     return materialize(certain.withColumn("is_exact", F.lit(False)).union(recounted.select("*", F.lit(True))))
 
 
+def _without_originals(affected: DataFrame, article_bytes: float) -> DataFrame:
+    """Of the documents that have line ``numbers`` to lose, all but the first copy of each long text that loses all."""
+    affected = materialize(affected)
+    reprints = affected.where((F.size("numbers") == F.col("text_lines")) & (F.col("text_bytes") >= article_bytes))
+    originals = reprints.groupBy("variant").agg(F.min("doc_id").alias("doc_id"), F.lit(True).alias("is_original"))
+    marked = attach(affected, originals, doc_id=F.col("doc_id"), variant=F.col("variant"))
+    return marked.where(F.col("is_original").isNull())
+
+
 def _mask(numbers: str) -> Column:
     """For ascending line numbers, an array that is true at these places and false between them."""
     before = F.array_prepend(F.slice(numbers, 1, F.size(numbers) - 1), -1)

@@ -63,7 +63,7 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def texts_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the lines that ten or more sources carry."""
+    """Each document without the lines that ten or more sources carry. Of a reprinted article, one copy stays."""
     cleaned = remove_boilerplate(read_table(spark, data_dir, "documents"), site="source", min_sites=10)
     return cleaned.select("doc_id", "source", "text", "n_removed_lines")
 

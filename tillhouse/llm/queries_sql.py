@@ -18,14 +18,16 @@ TEXTS_WITHOUT_BOILERPLATE = """
     WITH lines AS (
         SELECT *, trim(line, ' ' || chr(9) || chr(11) || chr(12) || chr(13)) AS bare
         FROM (
-            SELECT doc_id, source, unnest(parts) AS line, generate_subscripts(parts, 1) AS number
+            SELECT doc_id, source, text, unnest(parts) AS line, generate_subscripts(parts, 1) AS number
             FROM (SELECT *, string_split(text, chr(10)) AS parts FROM documents))),
     judged AS (SELECT *, bare <> '' AND count(DISTINCT source) OVER (PARTITION BY bare) >= 10 AS gone FROM lines),
     cleaned AS (
         SELECT doc_id, COALESCE(string_agg(line, chr(10) ORDER BY number) FILTER (WHERE NOT gone), '') AS kept,
                count(*) FILTER (WHERE gone) AS removed
-        FROM judged GROUP BY doc_id)
-    SELECT doc_id, source, kept AS text, COALESCE(removed, 0) AS n_removed_lines
+        FROM judged GROUP BY doc_id, text
+        QUALIFY NOT (
+            bool_and(gone OR bare = '') AND strlen(text) >= 200 AND doc_id = min(doc_id) OVER (PARTITION BY text)))
+    SELECT doc_id, source, COALESCE(kept, text) AS text, COALESCE(removed, 0) AS n_removed_lines
     FROM documents LEFT JOIN cleaned USING (doc_id)"""
 
 _WORDS = r"""regexp_extract_all(
