@@ -30,7 +30,8 @@ def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that ten or more sources carry, and count ``n_chars`` anew where that changed a text.
 
-    A document goes only if this leaves nothing of it but white space. Texts that were null or empty stay.
+    A document goes only if this leaves nothing of it but white space. Texts that were null or empty stay, and so does
+    the first copy of an article that so many sources reprint.
     """
     packed = docs.select(F.struct("*").alias("row"), "doc_id", "source", "text")
     # The text is shuffled beside its row, and need not be in it too.
