@@ -34,6 +34,15 @@ def test_every_link_is_found_once_across_cells_and_tiles(spark, dimensions, min_
         assert rows_of(linked, *RESULT) == brute_force(vectors, min_cosine)
 
 
+def test_cosines_too_close_to_the_threshold_for_single_precision_are_decided_exactly(spark):
+    rng = np.random.default_rng(0)
+    planes, _ = np.linalg.qr(rng.normal(size=(2500, 64, 2)))
+    cosines = 0.95 + rng.choice([-1e-9, 1e-9], size=(2500, 1))
+    vectors = np.vstack([planes[..., 0], cosines * planes[..., 0] + np.sqrt(1 - cosines**2) * planes[..., 1]])
+    linked = link_similar_vectors(frame(spark, VECTORS, list(enumerate(vectors.tolist()))))
+    assert rows_of(linked, *RESULT) == brute_force(vectors, 0.95)
+
+
 def test_odd_vectors_and_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     rows = list(enumerate(unusable * 2))

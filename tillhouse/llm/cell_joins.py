@@ -5,7 +5,7 @@ where one of them resides. No list of pairs is ever shuffled: a tile reports onl
 """
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.components import connected_components
@@ -13,12 +13,13 @@ from tillhouse.operators.joins import lookup
 from tillhouse.sources.scratch import materialize
 
 
-def into_tiles(points: DataFrame, side: int) -> DataFrame:
+def into_tiles(points: DataFrame, side: int | Column) -> DataFrame:
     """Copy ``points`` (``cell``, ``node``, ``resident``, ...) into tiles of about ``side`` by ``side`` comparisons.
 
     The comparisons of a cell form a matrix, with a row for each resident and a column for each of its points. Every
     entry lies in exactly one ``tile``, where its points are marked ``is_row`` and ``is_column``. However crowded a
-    cell is, its tiles go to different tasks. Cells with nothing to compare are left out.
+    cell is, its tiles go to different tasks. Cells with nothing to compare are left out. ``side`` may be an
+    expression over ``cell``.
     """
     residents, everyone = F.count_if("resident"), F.count("*")
     shapes = points.groupBy("cell").agg(

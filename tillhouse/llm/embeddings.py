@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructType
 
@@ -26,21 +26,25 @@ from tillhouse.llm.columns import attach
 from tillhouse.operators.joins import lookup
 from tillhouse.sources.scratch import materialize, materialize_measured
 
-# Pivots are broadcast, so there are never more than this.
-MAX_PIVOTS = 4096
+# Pivots are broadcast, so there are never more than this. Even a small table is divided among the lower number.
+MIN_PIVOTS, MAX_PIVOTS = 8, 4096
+# One side of a tile holds at most so many vectors, which bounds its time, and components, which bounds its memory.
+SIDE_VECTORS, SIDE_COMPONENTS = 1 << 15, 1 << 21
+# More pivots prune more pairs but copy more vectors. The residents of this many cells fill one side of a tile.
+CELLS_PER_SIDE = 4
 # Wider than any floating-point error. Vectors visit this much more readily, and cosines this close are computed anew.
 SLACK = 1e-7
-_ROWS_AT_ONCE = 256
+_ROWS_AT_ONCE, _COLUMNS_AT_ONCE = 256, 2048
 
 
 def link_similar_vectors(
-    vectors: DataFrame, min_cosine: float = 0.95, pivots: int | None = None, tile_side: int = 4096
+    vectors: DataFrame, min_cosine: float = 0.95, pivots: int | None = None, tile_side: int | None = None
 ) -> DataFrame:
     """Add ``n_links``, ``component_id`` and ``kept`` to rows that have a ``vec_id`` and an ``embedding``.
 
     Two rows are linked if their cosine, in double precision, is at least ``min_cosine``. ``n_links`` counts the rows
     linked directly, ``component_id`` is the smallest id reachable by links, and that row is ``kept``. The number of
-    ``pivots`` follows the number of vectors unless given. Neither it nor ``tile_side`` changes the result.
+    ``pivots`` and the ``tile_side`` follow the number and length of the vectors unless given, and change no result.
 
     Vectors that are null, empty, zero or hold a null or non-finite component link with nothing, and vectors of
     different lengths never link. Repeated rows are all returned and count as links of each other. A row without an id
@@ -48,23 +52,29 @@ def link_similar_vectors(
     """
     embedding = F.col("embedding")
     finite = F.forall(embedding, lambda value: F.coalesce(F.abs(value) < math.inf, F.lit(False)))
-    usable = vectors.where(finite & F.exists(embedding, lambda value: value != 0))
-    distinct = usable.groupBy("embedding").agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
-    nodes, count = materialize_measured(distinct.withColumn("node", F.monotonically_increasing_id()), F.count("*"))
+    is_usable = finite & F.exists(embedding, lambda value: value != 0)
+    copies = vectors.where(is_usable).groupBy("embedding")
+    distinct = copies.agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
+    cells = F.greatest(F.ceil(F.sum(CELLS_PER_SIDE / _side(F.size(embedding)))), F.lit(MIN_PIVOTS))
+    nodes, n_cells = materialize_measured(distinct.withColumn("node", F.monotonically_increasing_id()), cells)
 
     radius = math.sqrt(max(2 - 2 * min_cosine, 0))
-    chosen = _choose_pivots(nodes, min(pivots or math.isqrt(count) // 8 + 1, MAX_PIVOTS), radius)
-    tiles = into_tiles(_into_cells(nodes.drop("first_id"), chosen, radius), tile_side)
+    chosen = _choose_pivots(nodes, min(pivots or n_cells, MAX_PIVOTS), radius)
+    side = tile_side or _side(F.floor(F.col("cell") / MAX_PIVOTS))
+    tiles = into_tiles(_into_cells(nodes.drop("first_id"), chosen, radius), side)
     found = materialize(
         tiles.groupBy("cell", "tile").applyInArrow(
             lambda tile: _join_tile(tile, min_cosine), "node long, root long, partners long"
         )
     )
 
+    # From here on a 128-bit digest stands for each vector, so the joins that remain need not carry any.
+    digest = F.struct(F.xxhash64(embedding).alias("low"), F.xxhash64(F.size(embedding), embedding).alias("high"))
+    digests = nodes.withColumn("digest", digest).drop("embedding")
     partners = found.groupBy("node").agg(F.sum("partners").alias("partners"))
-    grouped = lookup(with_component_ids(nodes, found.select("node", "root")), partners, ["node"])
-    n_links = F.coalesce("partners", F.lit(0)) + F.col("copies") - 1
-    linked = attach(vectors, grouped.select("embedding", n_links.alias("n_links"), "component_id"), embedding=embedding)
+    grouped = lookup(with_component_ids(digests, found.select("node", "root")), partners, ["node"])
+    n_links = (F.coalesce("partners", F.lit(0)) + F.col("copies") - 1).alias("n_links")
+    linked = attach(vectors, grouped.select("digest", n_links, "component_id"), digest=F.when(is_usable, digest))
     component = F.coalesce("component_id", "vec_id")
     return linked.withColumns(
         {
@@ -75,6 +85,11 @@ def link_similar_vectors(
     )
 
 
+def _side(dimensions: Column) -> Column:
+    """How many vectors of this length make one side of a tile."""
+    return F.least(F.ceil(SIDE_COMPONENTS / dimensions), F.lit(SIDE_VECTORS))
+
+
 def _choose_pivots(nodes: DataFrame, count: int, radius: float) -> np.ndarray:
     """Draw ``count`` unit vectors by hash. Those close to an earlier one go, as they would cut through a cluster."""
     drawn = nodes.select("embedding").orderBy(F.xxhash64("embedding")).limit(count).toArrow()
@@ -125,14 +140,16 @@ def _join_tile(tile: pa.Table, min_cosine: float) -> pa.Table:
     rows, columns = (np.flatnonzero(tile[name].to_numpy()) for name in ("is_row", "is_column"))
     here = tile["pivot"][0].as_py()
     visits = tile["visits"].combine_chunks()
-    visited = np.zeros((tile.num_rows, MAX_PIVOTS), bool)
-    visited[pc.list_parent_indices(visits).to_numpy(), visits.flatten().to_numpy()] = True
+    byte, bit = np.divmod(visits.flatten().to_numpy(), 8)
+    visited = np.zeros((tile.num_rows, MAX_PIVOTS // 8), np.uint8)
+    np.bitwise_or.at(visited, (pc.list_parent_indices(visits).to_numpy(), byte), (1 << bit).astype(np.uint8))
 
     roots, partners = np.arange(tile.num_rows), np.zeros(tile.num_rows, np.int64)
     for host, guest in _similar_pairs(_matrix(tile["embedding"].combine_chunks()), rows, columns, min_cosine):
         # Two residents meet twice, and so do vectors that visit each other's cell. One meeting counts.
-        met_before = (home[guest] < here) & visited[host, home[guest]]
-        counts = np.where(home[guest] == here, node[host] < node[guest], ~met_before)
+        origin = home[guest]
+        met_before = (origin < here) & ((visited[host, origin >> 3] >> (origin & 7)) & 1 == 1)
+        counts = np.where(origin == here, node[host] < node[guest], ~met_before)
         host, guest = host[counts], guest[counts]
         np.add.at(partners, host, copies[guest])
         np.add.at(partners, guest, copies[host])
@@ -143,20 +160,32 @@ def _join_tile(tile: pa.Table, min_cosine: float) -> pa.Table:
 def _similar_pairs(
     vectors: np.ndarray, rows: np.ndarray, columns: np.ndarray, min_cosine: float
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The pairs of a row and a column that are similar enough, for a few rows at a time."""
-    lengths = np.linalg.norm(vectors, axis=1)
-    across = _unit(vectors[columns]).T
-    for start in range(0, len(rows), _ROWS_AT_ONCE):
-        some = rows[start : start + _ROWS_AT_ONCE]
-        cosines = _unit(vectors[some]) @ across
+    """The pairs of a row and a column that are similar enough, for a block of them at a time."""
+    lengths, units = np.linalg.norm(vectors, axis=1), _unit(vectors)
+    for down, across in _promising_blocks(units.astype(np.float32), rows, columns, min_cosine):
+        cosines = units[down] @ units[across].T
         row, column = (cosines >= min_cosine - SLACK).nonzero()
-        one, other, similar = some[row], columns[column], cosines[row, column] >= min_cosine + SLACK
+        one, other, similar = down[row], across[column], cosines[row, column] >= min_cosine + SLACK
         for pair in np.flatnonzero(~similar):
             a, b = one[pair], other[pair]
             similar[pair] = math.fsum(vectors[a] * vectors[b]) / (lengths[a] * lengths[b]) >= min_cosine
         yield one[similar], other[similar]
 
 
+def _promising_blocks(
+    units: np.ndarray, rows: np.ndarray, columns: np.ndarray, min_cosine: float
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Of each block, the rows and columns that a quick look in the precision of ``units`` cannot rule out."""
+    # Twice what rounding can take from the product of two unit vectors.
+    lowest = min_cosine - (units.shape[1] + 2) * np.finfo(units.dtype).eps
+    for across in np.split(columns, range(_COLUMNS_AT_ONCE, len(columns), _COLUMNS_AT_ONCE)):
+        others = units[across].T
+        for down in np.split(rows, range(_ROWS_AT_ONCE, len(rows), _ROWS_AT_ONCE)):
+            possible = units[down] @ others >= lowest
+            if possible.any():
+                yield down[possible.any(axis=1)], across[possible.any(axis=0)]
+
+
 def _matrix(embeddings: pa.ListArray) -> np.ndarray:
     """Vectors as rows padded with zeros, each scaled by a power of two so that no square overflows or vanishes."""
     lengths = embeddings.value_lengths().to_numpy()
