@@ -2,12 +2,14 @@
 
 import json
 import random
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.support import SCATTERED, with_clashes
 from tests.support import frame, planned, rows_of, settings
+from tillhouse.llm import tool_calls
 from tillhouse.llm.chat import format_conversations, format_messages
 from tillhouse.llm.json_values import parse_json, schema_violations
 
@@ -74,6 +76,38 @@ def test_shuffled_calls_follow_all_their_dependencies_and_results_their_calls(sp
         assert (len(done), row.problems) == (6, [])
 
 
+def test_long_chains_are_ordered_in_few_steps(spark):
+    length, log = 500, []
+    for number in range(length):
+        before = [f"c{earlier}" for earlier in (number - 1, number - 2, 0) if 0 <= earlier < number]
+        log += [
+            call(1, -number, f"c{number}", before[:1]),
+            call(2, number or length, f"c{number}", before[:1]),
+            call(3, -number, f"c{number}", before),
+        ]
+    with patch.object(tool_calls, "materialize_measured", wraps=tool_calls.materialize_measured) as step:
+        messages = rows_of(format_messages(frame(spark, LOG, log), TOOLS), "conv_id", "position", "message")
+    assert [json.loads(message)["call_id"] for *_, message in messages] == [f"c{n}" for n in range(length)] * 3
+    assert step.call_count < 40
+
+
+def test_in_tangled_calls_only_those_on_a_cycle_come_too_early(spark):
+    rng, names = random.Random(1), "abcdef"
+    needs = {(conv, name): [n for n in names if rng.random() < 0.22] for conv in range(60) for name in names}
+    log = [call(conv_id, rng.randrange(4), name, needed) for (conv_id, name), needed in needs.items()]
+    messages = format_messages(frame(spark, LOG, log), TOOLS).collect()
+    found = {(row.conv_id, json.loads(row.message)["call_id"]): row for row in messages}
+    assert len(messages) == len(found) == len(needs)
+    for (conv_id, name), row in found.items():
+        unmet = [other for other in needs[conv_id, name] if found[conv_id, other].position >= row.position]
+        assert bool(unmet) == ("circular dependency" in row.problems)
+        for other in unmet:
+            reached = {other}
+            for _ in names:
+                reached |= {further for near in reached for further in needs[conv_id, near]}
+            assert name in reached
+
+
 def test_problems_are_named_and_no_message_is_lost(spark):
     cases = [
         (call(None, 1, "a"), []),

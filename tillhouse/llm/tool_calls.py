@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.json_values import listed
+from tillhouse.operators.frames import stack
 from tillhouse.operators.joins import lookup
 from tillhouse.sources.scratch import materialize, materialize_measured
 
@@ -44,7 +45,7 @@ def link_calls(outline: DataFrame) -> DataFrame:
         F.when((role == RESULT) & has_call & ~is_answer, "repeated result"),
     )
     with_call = _order(F.col("place"), F.col("called"), role == RESULT)
-    order = F.when(is_call | is_answer, with_call).otherwise(_order(_place(logged, F.lit(0)), logged, F.lit(False)))
+    order = F.when(is_call | is_answer, with_call).otherwise(_order(_unmoved("logged"), logged))
     tool = F.when(role == CALL, F.col("tool")).otherwise(F.col("called_tool"))
     return messages.select(logged, "size", tool.alias("tool"), problems.alias("problems"), order.alias("order"))
 
@@ -52,42 +53,93 @@ def link_calls(outline: DataFrame) -> DataFrame:
 def _in_dependency_order(calls: DataFrame) -> DataFrame:
     """Give each call a ``place`` after those of its dependencies, and say which dependencies cannot be met.
 
-    A place is a message of the log and a number of steps behind it. In each pass, the calls that have just moved push
-    those that depend on them, so there are as many passes as the longest chain of calls that were logged too early. A
-    call remembers the chain that pushed it and cannot be pushed by itself, which is what ends a cycle.
+    A place is a message of the log and a number of steps behind it. Calls in one place keep the order of the log.
     """
-    needed = F.struct(F.col("call.conv_id"), F.col("needed_id").alias("call_id"))
-    listed_needs = calls.select("call", F.explode(F.array_compact("depends_on")).alias("needed_id"))
-    needs = listed_needs.select("call", needed.alias("needed"))
+    listed_needs = calls.select("called", F.explode(F.array_distinct(F.array_compact("depends_on"))).alias("call_id"))
+    wanted = listed_needs.select("called", F.struct("called.conv_id", "call_id").alias("call"))
+    needs = materialize(lookup(wanted, calls.select("call", F.col("called").alias("needed")), ["call"]).drop("call"))
+    moved = materialize(_moved_calls(needs))
+
+    is_known = F.col("needed").isNotNull()
+    needed_order = _order(F.coalesce("needed_place", _unmoved("needed")), F.col("needed"))
+    unmet = lookup(needs, moved.toDF("needed", "needed_place"), ["needed"]).groupBy("called").agg(
+        F.bool_or(~is_known).alias("needs_unknown"), F.max(F.when(is_known, needed_order)).alias("last_needed")
+    )
+    placed = lookup(lookup(calls, moved, ["called"]), unmet, ["called"])
+    place = F.coalesce("place", _unmoved("called"))
+    closes_cycle = (F.col("last_needed") >= _order(place, F.col("called"))).alias("closes_cycle")
+    return placed.select("call", "called", "called_tool", place.alias("place"), "needs_unknown", closes_cycle)
+
 
-    def with_needed(places: DataFrame, how: str) -> DataFrame:
-        return lookup(needs, places.toDF("needed", "needed_place", "needed_chain"), ["needed"], how)
+def _moved_calls(needs: DataFrame) -> DataFrame:
+    """From pairs of a ``called`` and a ``needed`` message, the new ``place`` of each call that has to move.
 
-    moved = places = calls.select(
-        "call", _place(F.col("called"), F.lit(0)).alias("place"), F.array("call.call_id").alias("chain")
+    Each call takes its latest dependency as its leader, and whole chains of leaders are put in order at once. That may
+    leave another dependency the latest, so the conversations in which a call is still too early choose again. This is
+    policy iteration: each pass moves calls for good or breaks a cycle, and a plain chain of any length needs one.
+    """
+    called, needed = F.col("called"), F.col("needed")
+    needs = needs.where(called != needed).withColumns(
+        {
+            "conversation": F.struct("called.conv_id"),
+            "place": _unmoved("called"),
+            "needed_place": _unmoved("needed"),
+            "leads": F.lit(False),
+        }
     )
+    is_too_early = _order(F.col("place"), called) < _order(F.col("needed_place"), needed)
+    settled = []
+    while True:
+        disordered = needs.where(is_too_early).select("conversation").distinct()
+        unsettled, count = materialize_measured(disordered, F.count("*"))
+        if not count:
+            return stack([*settled, needs]).where("place.steps > 0").select("called", "place").distinct()
+        settled.append(lookup(needs, unsettled, ["conversation"], "left_anti"))
+        needs = lookup(needs, unsettled, ["conversation"], "left_semi")
+
+        # Of dependencies in one place, the present leader wins, or else the one that has been pushed furthest.
+        rivals = needs.groupBy("called", "needed_place", "leads").agg(F.min("needed").alias("needed"))
+        latest = F.max_by("needed", F.struct("needed_place", "leads"))
+        places = _behind_leaders(rivals.groupBy("called").agg(latest.alias("leader")))
+        needs = lookup(needs.drop("place", "needed_place"), places, ["called"], "inner")
+        needs = lookup(needs, places.drop("leader").toDF("needed", "needed_place"), ["needed"]).withColumns(
+            {"needed_place": F.coalesce("needed_place", _unmoved("needed")), "leads": needed == F.col("leader")}
+        )
+        # A call cannot follow one that it has pushed itself. Giving up that need is what breaks a cycle.
+        needs = materialize(needs.drop("leader").where(F.col("needed_place.after") != called))
+
+
+def _behind_leaders(leaders: DataFrame) -> DataFrame:
+    """Add each call's ``place``: the last logged call on its chain of leaders, and how many links lie between them.
+
+    Every step looks twice as far up the chain, so a chain of a million calls takes twenty. Once a step moves no call,
+    no later one would, even where the chain runs in a circle.
+    """
+    nearest = F.greatest(_unmoved("called"), _place(F.col("leader"), F.lit(1)))
+    chains, distance = materialize(leaders.withColumns({"place": nearest, "reached": F.col("leader")})), 1
     while True:
-        pushes = with_needed(moved, "inner").where(~F.array_contains("needed_chain", F.col("call.call_id")))
-        strongest = pushes.groupBy("call").agg(F.max(F.struct("needed_place", "needed_chain")).alias("push"))
-        too_early = lookup(strongest.select("call", "push.*"), places, ["call"], "inner").where("place <= needed_place")
-        behind = _place(F.col("needed_place.after"), F.col("needed_place.steps") + 1)
-        chain = F.array_append("needed_chain", F.col("call.call_id"))
-        moved, count = materialize_measured(too_early.select("call", behind, chain).toDF(*places.columns), F.count("*"))
+        onward = chains.select("called", "place", "reached").toDF("reached", "onward_place", "onward")
+        is_pushed = F.col("onward_place.after") > F.col("place.after")
+        behind = _place(F.col("onward_place.after"), F.col("onward_place.steps") + distance)
+        doubled = lookup(chains, onward, ["reached"]).select(
+            *leaders.columns,
+            F.when(is_pushed, behind).otherwise(F.col("place")).alias("place"),
+            F.coalesce("onward", "reached").alias("reached"),
+            is_pushed.alias("is_pushed"),
+        )
+        chains, count = materialize_measured(doubled, F.count_if("is_pushed"))
         if not count:
-            break
-        places = materialize(lookup(places, moved.select("call"), ["call"], "left_anti").union(moved))
+            return chains.select(*leaders.columns, "place")
+        distance *= 2
 
-    unmet = with_needed(places, "left").groupBy("call").agg(
-        F.bool_or(F.col("needed_place").isNull()).alias("needs_unknown"), F.max("needed_place").alias("last_needed")
-    )
-    placed = lookup(lookup(calls, places, ["call"]), unmet, ["call"])
-    closes_cycle = (F.col("last_needed") >= F.col("place")).alias("closes_cycle")
-    return placed.select("call", "called", "called_tool", "place", "needs_unknown", closes_cycle)
+
+def _unmoved(message: str) -> Column:
+    return _place(F.col(message), F.lit(0))
 
 
 def _place(after: Column, steps: Column) -> Column:
-    return F.struct(after.alias("after"), steps.alias("steps"))
+    return F.struct(after.alias("after"), steps.cast("long").alias("steps"))
 
 
-def _order(place: Column, logged: Column, is_result: Column) -> Column:
-    return F.struct(place.alias("place"), logged.alias("logged"), is_result.alias("is_result"))
+def _order(place: Column, logged: Column, is_result: Column | bool = False) -> Column:
+    return F.struct(place.alias("place"), logged.alias("logged"), F.lit(is_result).alias("is_result"))
