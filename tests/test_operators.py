@@ -12,7 +12,7 @@ from tests.support import frame, planned, rows_of, settings, values_of
 from tillhouse.operators.checks import NOT_NULL, RELATIONSHIPS, UNIQUE, Check, null_violations, run_checks
 from tillhouse.operators.frames import MappedColumn, map_columns
 from tillhouse.operators.heavy_hitters import shrink_counts
-from tillhouse.operators.joins import lookup, lookup_as_of, rows_with_keys
+from tillhouse.operators.joins import lookup, lookup_as_of, rows_with_keys, sift
 from tillhouse.operators.profile import key_profile, null_profile, preview
 from tillhouse.operators.ranking import accumulate, top_n, top_n_per_group
 from tillhouse.operators.rescue import apply_schema, recover_integers
@@ -182,3 +182,11 @@ def test_no_type_of_value_fails_a_declared_schema(spark):
         (None, None, None, "id,day,odd.name", '{"id":"1.5","day":"[1]","odd.name":"true"}'),
         (2, None, None, None, None),
     ]
+
+
+def test_sifting_catches_every_wanted_key_and_loses_no_row(spark):
+    wanted, others = [-(2**63), -65, 5, 63, 64, 1023, 1024, 2**63 - 1], [None, -66, 4, 65, 1025, 2**20]
+    same_bit = 5 + 2**28
+    rows = frame(spark, "id bigint", [(key,) for key in (*wanted, *others, same_bit, 64)])
+    caught, rest = sift(rows, frame(spark, "id bigint", [(key,) for key in (*wanted, 5, None)]), "id")
+    assert (values_of(caught, "id"), values_of(rest, "id")) == (sorted([*wanted, same_bit, 64]), others)

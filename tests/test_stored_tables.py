@@ -145,3 +145,12 @@ def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
     with pytest.raises(RuntimeError, match="every executor"):
         scratch.scratch_folder(spark, "step")
+
+
+def test_a_merge_by_key_compacts_a_range_that_has_too_many_files(spark, folder, monkeypatch):
+    monkeypatch.setattr(KeyedTable, "MAX_FILES_PER_RANGE", 4)
+    table = KeyedTable(folder, "id")
+    table.replace(frame(spark, ROW, [(key, 1) for key in range(40)]).repartition(4))
+    table.merge(frame(spark, ROW, [(0, 2)]), NEWER, per_key=True)
+    assert rows_of(table.read()) == [(0, 2), *((key, 1) for key in range(1, 40))]
+    assert len(table.read().inputFiles()) == 1

@@ -8,6 +8,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _KEY_SPANS = 32
+# A sieve has at most this many pages of 64-bit words: 32 MB, which tell 268 million consecutive keys apart.
+_SIEVE_PAGES = 2**18
+_WORDS_PER_PAGE = 16
 
 
 def lookup(
@@ -35,6 +38,25 @@ def lookup(
     return rows.withColumns(left).join(other.withColumns(right).drop(*keys), matches, how).drop(*left, *right)
 
 
+def sift(rows: DataFrame, wanted: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Split ``rows``, without shuffling them, into those whose whole-number ``key`` may be wanted and the rest.
+
+    Every wanted key sets one bit of a sieve, which is broadcast. Bit numbers wrap around, so its size is bounded
+    however many keys there are. The first part may thus hold other keys too, but the second never holds a wanted one.
+    """
+    number = F.col(key).cast("bigint")
+    words = F.shiftrightunsigned(number, 6)
+    page = F.call_function("div", words, F.lit(_WORDS_PER_PAGE)) % _SIEVE_PAGES
+    word = (words % _WORDS_PER_PAGE).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), number.bitwiseAND(63).cast("int"))
+    bits = F.array(*(F.bit_or(F.when(F.col("word") == place, F.col("bit"))) for place in range(_WORDS_PER_PAGE)))
+    placed = wanted.select(page.alias("_page"), word.alias("word"), bit.alias("bit"))
+    sieve = placed.groupBy("_page").agg(bits.alias("_bits"))
+    tried = rows.join(F.broadcast(sieve), page == F.col("_page"), "left")
+    caught = F.coalesce(F.col("_bits")[word].bitwiseAND(bit), F.lit(0)) != 0
+    return tried.where(caught).drop("_page", "_bits"), tried.where(~caught).drop("_page", "_bits")
+
+
 def rows_with_keys(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """The rows of a large table whose whole-number ``key`` occurs in a much smaller one.
 

@@ -86,7 +86,7 @@ def refresh_fact_sales(
     def apply(stored: DataFrame, changed: DataFrame) -> DataFrame:
         return stored.join(changed, _ITEM, "left_anti").unionByName(new.join(changed, _ITEM, "left_semi"))
 
-    fact.merge(changes, apply, **notes)
+    fact.merge(changes, apply, per_key=True, **notes)
     return changes
 
 

@@ -67,7 +67,7 @@ def load_entity(lake: Lakehouse, entity: Entity, landed: DataFrame, changes_only
     elif entity.refresh is Refresh.INSERT_ONLY:
         table.insert(materialize(cleaned))
     else:
-        table.merge(materialize(cleaned), partial(merge_newer, key=entity.key, version=entity.version))
+        table.merge(materialize(cleaned), partial(merge_newer, key=entity.key, version=entity.version), per_key=True)
 
 
 def land_flat_file(lake: Lakehouse, flat_file: FlatFile, csv_folder: str, day: date) -> DataFrame:

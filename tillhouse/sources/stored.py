@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillhouse.operators.joins import sift
 from tillhouse.operators.versions import merge_insert_only, unseen_rows
 from tillhouse.sources.files import Folder
 
@@ -142,6 +143,8 @@ class KeyedTable:
     FEW_RANGES = 4
     # Once inserts have left this many folders in a range, the next one rewrites it as a single folder.
     MAX_FOLDERS_PER_RANGE = 30
+    # Once merges have left this many files in a range, the next one deals out all its rows anew.
+    MAX_FILES_PER_RANGE = 128
     _RANGE = "key_range"
 
     def __init__(self, folder: Folder, key: str, range_width: int = RANGE_WIDTH):
@@ -179,15 +182,29 @@ class KeyedTable:
         placed = rows.withColumn(self._RANGE, self._range(self.range_width))
         self._table.replace(self._gathered(placed), range_width=self.range_width, **notes)
 
-    def merge(self, incoming: DataFrame, rule: Callable[[DataFrame, DataFrame], DataFrame], **notes: Any) -> None:
+    def merge(
+        self,
+        incoming: DataFrame,
+        rule: Callable[[DataFrame, DataFrame], DataFrame],
+        per_key: bool = False,
+        **notes: Any,
+    ) -> None:
         """Replace the ranges that hold incoming keys by ``rule(their stored rows, incoming)``.
 
+        ``per_key`` says that the rule leaves a stored row alone unless its key is incoming. Such rows are then copied
+        from file to file, so a few late changes do not send their whole ranges through a shuffle.
         A table that does not exist yet takes the incoming rows as they are.
         """
         if not self.exists():
             self.replace(incoming, **notes)
         elif touched := self._ranges_of(incoming):
-            merged = self._placed(rule(self._read_ranges(touched), incoming), touched)
+            stored = self._read_ranges(touched)
+            if per_key and len(stored.inputFiles()) < len(touched) * self.MAX_FILES_PER_RANGE:
+                concerned, others = sift(stored, incoming, self.key)
+                copied = others.withColumn(self._RANGE, self._range(self._stored_width()))
+                merged = self._placed(rule(concerned, incoming), touched).unionByName(copied)
+            else:
+                merged = self._placed(rule(stored, incoming), touched)
             self._table.replace_partitions(merged, touched, range_width=self._stored_width(), **notes)
 
     def insert(self, incoming: DataFrame) -> None:
