@@ -3,6 +3,7 @@
 import pytest
 
 from tests.support import logged_events, logged_session, values_of
+from tillhouse.learning.recommendations import recommend
 from tillhouse.model import ORDERS
 from tillhouse.plans.silver import load_entity
 
@@ -57,3 +58,10 @@ def test_a_merge_of_scattered_changes_does_not_shuffle_the_stored_table(spark, l
     stored = lake.silver(ORDERS.name).read()
     assert values_of(stored, "order_id") == list(range(ROWS))
     assert values_of(stored.where("status = 'Shipped'"), "order_id") == list(SCATTERED)
+
+
+def test_learning_tastes_does_not_shuffle_their_figures_for_every_purchase(spark, shuffled):
+    count, tastes, iterations = 3 * ROWS, 16, 2
+    drawn = spark.range(count).selectExpr("id % 3000 AS customer_id", "pmod(xxhash64(id), 200) AS product_id")
+    moved = shuffled(lambda: recommend(drawn.distinct(), tastes=tastes, iterations=iterations), "Bytes")
+    assert moved < count * tastes * 8 / 2

@@ -8,9 +8,13 @@ they lack. No step pairs products with products or customers with the catalogue:
 from collections.abc import Sequence
 from datetime import date
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.blocks import block_count, block_of
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ranking import accumulate, top_n_per_group
 from tillhouse.plans.gold import order_lines
@@ -20,6 +24,8 @@ from tillhouse.sources.scratch import materialize, materialize_measured
 # Every product counts as if this many more customers, of average tastes, had bought it.
 _PRIOR_BUYERS = 2.0
 _RANKS_PER_ROW = 1024
+# A customer with more purchases could draw much of the catalogue into one block, so they join none.
+_MANY_PURCHASES = 512
 
 
 def purchases_before(items: DataFrame, orders: DataFrame, day: date) -> DataFrame:
@@ -33,48 +39,80 @@ def recommend(purchases: DataFrame, count: int = 10, tastes: int = 16, iteration
 
     ``score`` is the estimated chance that a purchase of the customer's taste is this product.
     """
-    purchases = materialize(purchases)
-    names = [f"taste_{number}" for number in range(tastes)]
+    purchases, purchase_count = materialize_measured(purchases, F.count("*"))
+    names, blocks = [f"taste_{number}" for number in range(tastes)], block_count(purchase_count)
     first_guess = F.pmod(F.xxhash64("customer_id"), F.lit(tastes))
     evidence = purchases.groupBy("customer_id").agg(
-        F.count("*").alias("bought"),
+        F.collect_list("product_id").alias("products"),
         *(F.when(first_guess == number, 10.0).otherwise(0.0).alias(name) for number, name in enumerate(names)),
     )
     customers, shares = _memberships(evidence, names)
+    is_large = F.col("bought") > _MANY_PURCHASES
+    dealt = customers.where(~is_large).select(block_of("customer_id", blocks), F.explode("products"))
+    needed = materialize(dealt.toDF("block", "product_id").distinct())
     for _ in range(iterations):
-        customers, shares = _memberships(_weigh_evidence(purchases, customers, shares), names)
-    return _best_unbought(purchases, customers, _rank_products(purchases, customers, shares), count)
+        buyers = materialize(_buyers(customers, names, blocks))
+        usual = _weigh_evidence(customers.where(~is_large), needed.join(buyers, "product_id"), shares, blocks)
+        large = _weigh_by_purchase(customers.where(is_large), buyers, shares)
+        customers, shares = _memberships(usual.unionByName(large), names)
+    ranking = _rank_products(_buyers(customers, names, blocks), shares)
+    return _best_unbought(purchases, customers.drop("products"), ranking, count)
 
 
 def _memberships(evidence: DataFrame, names: Sequence[str]) -> tuple[DataFrame, dict[str, float]]:
     """Store each customer's chance of every taste and their likeliest one, and give each taste's share of sales."""
     odds = evidence.withColumn("best", F.greatest(*names)).selectExpr(
         "customer_id",
-        "bought",
+        "products",
+        "bigint(size(products)) AS bought",
         f"int(array_position(array({', '.join(names)}), best)) - 1 AS taste",
         *(f"exp({name} - best) AS {name}" for name in names),
     )
     chances = odds.selectExpr("*", f"{' + '.join(names)} AS all_odds").selectExpr(
-        "customer_id", "bought", "taste", *(f"{name} / all_odds AS {name}" for name in names)
+        "customer_id", "products", "bought", "taste", *(f"{name} / all_odds AS {name}" for name in names)
     )
     shares = F.array(*(F.expr(f"greatest(try_divide(sum(bought * {name}), sum(bought)), 1e-9)") for name in names))
     customers, measured = materialize_measured(chances, shares)
     return customers, dict(zip(names, measured))
 
 
-def _buyers(weighted_purchases: DataFrame, names: Sequence[str]) -> DataFrame:
-    """For each product, its number of buyers in all and of each taste."""
+def _buyers(customers: DataFrame, names: Sequence[str], blocks: int) -> DataFrame:
+    """For each product, its number of buyers in all and of each taste. A task sums a block's worth before it sends."""
+    weighted = customers.coalesce(blocks).select(F.explode("products").alias("product_id"), *names)
     by_taste = (F.expr(f"sum({name}) AS buyers_{name}") for name in names)
-    return weighted_purchases.groupBy("product_id").agg(F.count("*").alias("buyers"), *by_taste)
+    return weighted.groupBy("product_id").agg(F.count("*").alias("buyers"), *by_taste)
 
 
-def _weigh_evidence(purchases: DataFrame, customers: DataFrame, shares: dict[str, float]) -> DataFrame:
+def _weigh_evidence(customers: DataFrame, buyers: DataFrame, shares: dict[str, float], blocks: int) -> DataFrame:
     """How well each taste explains each customer's purchases, as a log-likelihood.
 
     A product is judged by its other buyers only, or customers would just confirm their own guess. Half of all
     purchases are put down to plain popularity, so one odd purchase cannot rule a taste out.
+
+    ``buyers`` has a product once for each ``block`` of customers that bought it. The two meet inside a task, so the
+    figures of all tastes are never shuffled for single purchases.
     """
-    weighted = lookup(purchases, customers.select("customer_id", *shares), ["customer_id"], "inner")
+
+    def weigh(block: pa.Table, products: pa.Table) -> pa.Table:
+        owner = np.repeat(np.arange(len(block)), pc.list_value_length(block["products"]).to_numpy())
+        product = pc.index_in(pc.list_flatten(block["products"]), products["product_id"]).to_numpy()
+        others = products["buyers"].to_numpy()[product] - 1 + _PRIOR_BUYERS
+        evidence = block.select(["customer_id", "products"])
+        for name, share in shares.items():
+            alike = np.maximum(products[f"buyers_{name}"].to_numpy()[product] - block[name].to_numpy()[owner], 0)
+            likelihoods = np.log1p((alike / share + _PRIOR_BUYERS) / others)
+            evidence = evidence.append_column(name, pa.array(np.bincount(owner, likelihoods)))
+        return evidence
+
+    guesses = customers.select("customer_id", "products", *shares)
+    dealt = guesses.withColumn("block", block_of("customer_id", blocks))
+    ours, theirs = (rows.repartitionById(blocks, "block").groupBy("block") for rows in (dealt, buyers))
+    return ours.cogroup(theirs).applyInArrow(weigh, guesses.schema)
+
+
+def _weigh_by_purchase(customers: DataFrame, buyers: DataFrame, shares: dict[str, float]) -> DataFrame:
+    """The evidence of ``_weigh_evidence``, with each customer's purchases spread over all tasks."""
+    weighted = customers.select("customer_id", F.explode("products").alias("product_id"), *shares)
     likelihoods = (
         F.expr(
             f"sum(log1p((greatest(buyers_{name} - {name}, 0) / {share}D + {_PRIOR_BUYERS}D)"
@@ -82,13 +120,12 @@ def _weigh_evidence(purchases: DataFrame, customers: DataFrame, shares: dict[str
         )
         for name, share in shares.items()
     )
-    judged = lookup(weighted, _buyers(weighted, list(shares)), ["product_id"], "inner")
-    return judged.groupBy("customer_id").agg(F.count("*").alias("bought"), *likelihoods)
+    judged = lookup(weighted, buyers, ["product_id"], "inner")
+    return judged.groupBy("customer_id").agg(F.collect_list("product_id").alias("products"), *likelihoods)
 
 
-def _rank_products(purchases: DataFrame, customers: DataFrame, shares: dict[str, float]) -> DataFrame:
+def _rank_products(buyers: DataFrame, shares: dict[str, float]) -> DataFrame:
     """The ``score`` of every product for every taste, and its ``rank`` there, from 0."""
-    buyers = _buyers(lookup(purchases, customers, ["customer_id"], "inner"), list(shares))
     weights = F.array(*(F.expr(f"buyers_{name} + {share}D * ln(1 + buyers)") for name, share in shares.items()))
     weighed = buyers.select("product_id", F.posexplode(weights).alias("taste", "weight"))
     placed = accumulate(weighed, ["taste", F.desc("weight"), "product_id"], "weight")
