@@ -2,9 +2,11 @@
 
 import pytest
 
-from tests.support import logged_events, logged_session, values_of
+from tests.support import logged_events, logged_session, rows_of, values_of
 from tillhouse.learning.recommendations import recommend
-from tillhouse.model import ORDERS
+from tillhouse.model import ORDER_ITEMS, ORDERS, SUPPLIER_PRICES
+from tillhouse.plans.fact_refresh import refresh_fact_sales
+from tillhouse.plans.gold import fact_sales
 from tillhouse.plans.silver import load_entity
 
 ROWS = 20_000
@@ -46,6 +48,22 @@ def orders(spark, keys: range, status: str = "Placed", version: int = 1):
     return typed(spark, keys, ORDERS, row)
 
 
+def items(spark, keys: range, order_id: str = "id", quantity: int = 1):
+    return typed(spark, keys, ORDER_ITEMS, f"id, {order_id}, id % 10, {quantity}, 10, timestamp_seconds(0)")
+
+
+def prices(spark):
+    """Two prices for each of the products 1 to 3, one for 4 to 7, and two that name no product."""
+    return typed(spark, range(12), SUPPLIER_PRICES, "nullif(id % 8, 0), 'Kite', 'Acme', id, DATE '2026-01-01'")
+
+
+def fact_over(lake, item_rows, order_rows):
+    """Store items and orders in Silver, and give the fact that follows from them."""
+    lake.silver(ORDER_ITEMS.name).replace(item_rows)
+    lake.silver(ORDERS.name).replace(order_rows)
+    return fact_sales(item_rows, order_rows, prices(lake.spark))
+
+
 def typed(spark, keys: range, table, row: str):
     kinds = ", ".join(f"{name}: {kind}" for name, kind in table.columns.items())
     numbers = spark.range(keys.start, keys.stop, keys.step, 2)
@@ -65,3 +83,11 @@ def test_learning_tastes_does_not_shuffle_their_figures_for_every_purchase(spark
     drawn = spark.range(count).selectExpr("id % 3000 AS customer_id", "pmod(xxhash64(id), 200) AS product_id")
     moved = shuffled(lambda: recommend(drawn.distinct(), tastes=tastes, iterations=iterations), "Bytes")
     assert moved < count * tastes * 8 / 2
+
+
+def test_a_refresh_of_scattered_lines_shuffles_neither_all_items_nor_the_fact(spark, lake, shuffled):
+    old, loaded = items(spark, range(ROWS), "id % 99"), items(spark, SCATTERED, "id % 99", quantity=2)
+    lake.mart("fact_sales").replace(fact_over(lake, old, orders(spark, range(99))))
+    rebuilt = fact_over(lake, old.join(loaded, "order_item_id", "left_anti").union(loaded), orders(spark, range(99)))
+    assert shuffled(lambda: refresh_fact_sales(lake, loaded, orders(spark, range(0)), prices(spark))) < ROWS / 10
+    assert rows_of(lake.mart("fact_sales").read()) == rows_of(rebuilt)

@@ -61,7 +61,7 @@ def rows_with_keys(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """The rows of a large table whose whole-number ``key`` occurs in a much smaller one.
 
     The wanted keys are first covered by a few spans. As a filter these reach the scan, so files of older keys are
-    skipped and the join shuffles only what is left.
+    skipped. Scattered keys stretch the spans over the whole table, so what is left is sifted before it is shuffled.
     """
     lowest, highest = wanted.agg(F.min(key), F.max(key)).first()
     if lowest is None:
@@ -69,7 +69,8 @@ def rows_with_keys(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     span = F.call_function("div", F.col(key), F.lit((highest - lowest) // _KEY_SPANS + 1))
     spans = wanted.dropna(subset=key).groupBy(span).agg(F.min(key), F.max(key)).collect()
     covered = rows.where(reduce(or_, (F.col(key).between(first, last) for _, first, last in spans)))
-    return lookup(covered, wanted.select(key), [key], "left_semi")
+    candidates, _ = sift(covered, wanted, key)
+    return lookup(candidates, wanted.select(key), [key], "left_semi")
 
 
 def lookup_as_of(rows: DataFrame, history: DataFrame, key: str, day: str, valid_from: str) -> DataFrame:

@@ -72,14 +72,14 @@ def refresh_fact_sales(
     """
     items, orders, fact = lake.silver(ORDER_ITEMS.name), lake.silver(ORDERS.name), lake.mart("fact_sales")
     touched = [
-        items.read_near(loaded_items).join(loaded_items.select(_ITEM), _ITEM, "left_semi"),
+        rows_with_keys(items.read_near(loaded_items), loaded_items, _ITEM),
         rows_with_keys(items.read(), loaded_orders, ORDERS.key),
     ]
     if repriced is not None:
         touched.append(rows_with_keys(items.read(), repriced, "product_id"))
     affected = materialize(stack(touched).distinct())
 
-    old = fact.read_near(affected).join(affected, _ITEM, "left_semi")
+    old = rows_with_keys(fact.read_near(affected), affected, _ITEM)
     new = materialize(fact_sales(affected, orders.read_near(affected), prices))
     changes = materialize(line_changes(old, new))
 

@@ -81,7 +81,8 @@ def fact_sales_incremental_refresh(spark: SparkSession, data_dir: str, new_from:
 
     def merge_new(entity: Entity) -> DataFrame:
         load = materialize(clean(entity, data.landed(entity).where(is_new)))
-        lake.silver(entity.name).merge(load, partial(merge_latest, key=entity.key, version=entity.version))
+        rule = partial(merge_latest, key=entity.key, version=entity.version)
+        lake.silver(entity.name).merge(load, rule, per_key=True)
         return load
 
     lake.mart("fact_sales").replace(gold.fact_sales(*map_concurrently(spark, store_old, entities), prices))
