@@ -5,8 +5,9 @@ import pytest
 from tests.support import logged_events, logged_session, rows_of, values_of
 from tillhouse.learning.recommendations import recommend
 from tillhouse.model import ORDER_ITEMS, ORDERS, SUPPLIER_PRICES
+from tillhouse.operators import joins
 from tillhouse.plans.fact_refresh import refresh_fact_sales
-from tillhouse.plans.gold import fact_sales
+from tillhouse.plans.gold import build_star, fact_sales
 from tillhouse.plans.silver import load_entity
 
 ROWS = 20_000
@@ -91,3 +92,24 @@ def test_a_refresh_of_scattered_lines_shuffles_neither_all_items_nor_the_fact(sp
     rebuilt = fact_over(lake, old.join(loaded, "order_item_id", "left_anti").union(loaded), orders(spark, range(99)))
     assert shuffled(lambda: refresh_fact_sales(lake, loaded, orders(spark, range(0)), prices(spark))) < ROWS / 10
     assert rows_of(lake.mart("fact_sales").read()) == rows_of(rebuilt)
+
+
+def test_the_fact_shuffles_its_lines_once_unless_prices_are_too_many_to_broadcast(spark, shuffled, monkeypatch):
+    built = []
+
+    def build() -> None:
+        built.append(rows_of(fact_sales(items(spark, range(ROWS), "id % 99"), orders(spark, range(99)), prices(spark))))
+
+    assert shuffled(build) < 1.1 * ROWS
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 11)
+    assert shuffled(build) > 2 * ROWS
+    assert built[0] == built[1]
+
+
+def test_totals_over_the_published_sales_view_shuffle_the_lines_once(spark, lake, shuffled):
+    fact_over(lake, items(spark, range(ROWS), "id % 99"), orders(spark, range(99)))
+    lake.silver(SUPPLIER_PRICES.name).replace(prices(spark).union(prices(spark).where("product_id IN (1, 4)")))
+    build_star(lake, lake.read_silver(), "volume")
+    published = spark.table("volume.sales_enriched")
+    assert shuffled(published.groupBy("status").sum("gross_revenue").collect) < 1.1 * ROWS
+    assert rows_of(published) == rows_of(spark.table("volume_sales_enriched"))

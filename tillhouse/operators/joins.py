@@ -7,6 +7,9 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# So many rows of two numbers make a hash table of about 256 MB.
+MAX_BROADCAST_ROWS = 4_000_000
+
 _KEY_SPANS = 32
 # A sieve has at most this many pages of 64-bit words: 32 MB, which tell 268 million consecutive keys apart.
 _SIEVE_PAGES = 2**18
@@ -38,6 +41,12 @@ def lookup(
     return rows.withColumns(left).join(other.withColumns(right).drop(*keys), matches, how).drop(*left, *right)
 
 
+def fits_broadcast(narrow: DataFrame) -> bool:
+    """Whether a table of a key and a number has, by count, few enough rows to broadcast, and the session allows it."""
+    switched_off = narrow.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    return not switched_off and narrow.count() <= MAX_BROADCAST_ROWS
+
+
 def sift(rows: DataFrame, wanted: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     """Split ``rows``, without shuffling them, into those whose whole-number ``key`` may be wanted and the rest.
 

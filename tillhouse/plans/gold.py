@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.concurrency import map_concurrently
 from tillhouse.functions.money import MEASURE, margin_percent, ratio
 from tillhouse.model import CALENDAR, CUSTOMERS, MARKETING_SPEND, SILVER_TABLES, Period
-from tillhouse.operators.joins import lookup, lookup_as_of
+from tillhouse.operators.joins import fits_broadcast, lookup, lookup_as_of
 from tillhouse.operators.profile import table_totals
 from tillhouse.operators.versions import latest_per_key
 from tillhouse.sources.catalog import create_database, current_rows, quoted, register_tables, register_views
@@ -25,15 +25,35 @@ AMOUNTS = {
     "fact_marketing_spend": "spend_amount",
 }
 
-# ``sales_enriched`` as the catalog holds it, over the staging views of its database.
+# ``sales_enriched`` as the catalog holds it, over the staging views of its database. Lines are repeated by the few
+# products that have several prices. The other two joins are grouped by their keys, so Spark knows that they repeat
+# nothing, and leaves them and their shuffles out of a query that reads none of their columns.
 _SALES_ENRICHED_VIEW = """
-    SELECT order_item_id, order_id, customer_id, product_id, order_date, status, quantity, item_price,
-           try_cast(quantity * item_price AS {measure}) AS gross_revenue,
-           products.product_name, category, unit_price, supplier_name, supplier_cost
-    FROM {database}.stg_order_items
-    JOIN {database}.stg_orders USING (order_id)
-    LEFT JOIN {database}.stg_products AS products USING (product_id)
-    LEFT JOIN {database}.stg_supplier_price_list USING (product_id)"""
+    WITH items AS (
+        SELECT *, try_cast(quantity * item_price AS {measure}) AS gross_revenue FROM {database}.stg_order_items
+    ), products AS (
+        SELECT product_id, first(product_name) AS product_name, first(category) AS category,
+               first(unit_price) AS unit_price
+        FROM {database}.stg_products GROUP BY product_id
+    ), numbered AS (
+        SELECT *, count(*) OVER (PARTITION BY product_id) AS copies,
+               row_number() OVER (PARTITION BY product_id ORDER BY supplier_cost, supplier_name) AS place
+        FROM {database}.stg_supplier_price_list WHERE product_id IS NOT NULL
+    ), prices AS (
+        SELECT product_id, place, first(supplier_name) AS supplier_name, first(supplier_cost) AS supplier_cost
+        FROM numbered GROUP BY product_id, place
+    ), repeated AS (
+        SELECT {hint} order_item_id, order_id, customer_id, product_id, order_date, status, quantity, item_price,
+               gross_revenue, coalesce(place, 1) AS place
+        FROM items
+        JOIN {database}.stg_orders USING (order_id)
+        LEFT JOIN (SELECT product_id, place FROM numbered WHERE copies > 1) AS repeats USING (product_id)
+    )
+    SELECT order_item_id, order_id, customer_id, product_id, order_date, status, quantity, item_price, gross_revenue,
+           product_name, category, unit_price, supplier_name, supplier_cost
+    FROM repeated
+    LEFT JOIN products USING (product_id)
+    LEFT JOIN prices USING (product_id, place)"""
 
 
 def line_revenue() -> Column:
@@ -101,8 +121,14 @@ def fact_sales(items: DataFrame, orders: DataFrame, prices: DataFrame) -> DataFr
 
     Effective dates play no part, so a product with several prices repeats its lines. The uniqueness check reports
     that, and ``fact_sales_effective_cost`` avoids it.
+
+    Unless there are too many, the costs go to the lines, which are then shuffled only once and stay with their order.
     """
-    costed = _once_per_price(items, orders, prices.select("product_id", "supplier_cost"))
+    costs = prices.select("product_id", "supplier_cost")
+    if fits_broadcast(costs):
+        costed = lookup(order_lines(items, orders), F.broadcast(costs), ["product_id"])
+    else:
+        costed = _once_per_price(items, orders, costs)
     return costed.withColumns(
         {
             "gross_profit": _exact_profit().try_cast(MEASURE),
@@ -241,7 +267,9 @@ def register_star(lake: Lakehouse, target: str = GOLD) -> None:
     create_database(lake.root / "databases" / target, target)
     staged = {f"stg_{name}": current_rows(lake.silver(name), table.columns) for name, table in SILVER_TABLES.items()}
     register_views(lake.spark, target, staged)
-    enriched = _SALES_ENRICHED_VIEW.format(database=quoted(target), measure=MEASURE)
+    prices = lake.spark.table(f"{quoted(target)}.stg_supplier_price_list")
+    hint = "/*+ BROADCAST(repeats) */" if fits_broadcast(prices) else ""
+    enriched = _SALES_ENRICHED_VIEW.format(database=quoted(target), measure=MEASURE, hint=hint)
     register_views(lake.spark, target, {"sales_enriched": enriched})
     register_tables(lake.spark, target, {name: lake.mart(name, target) for name in MARTS})
 
