@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.support import logged_events, logged_session, rows_of, values_of
+from tests.support import logged_events, logged_session, rows_of, settings, values_of
 from tillhouse.learning.recommendations import recommend
 from tillhouse.model import ORDER_ITEMS, ORDERS, SUPPLIER_PRICES
 from tillhouse.operators import joins
@@ -113,3 +113,13 @@ def test_totals_over_the_published_sales_view_shuffle_the_lines_once(spark, lake
     published = spark.table("volume.sales_enriched")
     assert shuffled(published.groupBy("status").sum("gross_revenue").collect) < 1.1 * ROWS
     assert rows_of(published) == rows_of(spark.table("volume_sales_enriched"))
+
+
+@pytest.mark.parametrize("cores, moved", [(12, 0), (500, ROWS)])
+def test_only_a_large_cluster_shuffles_a_table_again_to_store_it(spark, lake, shuffled, monkeypatch, cores, moved):
+    table, rows = lake.silver(ORDERS.name), spark.range(0, ROWS, 1, 100).toDF("order_id")
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+    with settings(spark, {"spark.sql.shuffle.partitions": "100"}):
+        assert shuffled(lambda: table.replace(rows)) == moved
+    assert len(table.read().inputFiles()) <= table.FEW_TASKS
+    assert values_of(table.read(), "order_id") == list(range(ROWS))

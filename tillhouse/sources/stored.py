@@ -178,9 +178,14 @@ class KeyedTable:
         return self._read_ranges(self._ranges_of(keys))
 
     def replace(self, rows: DataFrame, **notes: Any) -> None:
-        """Make ``rows`` the whole table."""
+        """Make ``rows`` the whole table.
+
+        A cluster that runs few tasks at once loses nothing if few tasks write, which saves a shuffle of every row.
+        """
         placed = rows.withColumn(self._RANGE, self._range(self.range_width))
-        self._table.replace(self._gathered(placed), range_width=self.range_width, **notes)
+        has_few_cores = self.folder.spark.sparkContext.defaultParallelism <= self.FEW_TASKS
+        placed = placed.coalesce(self.FEW_TASKS) if has_few_cores else self._gathered(placed)
+        self._table.replace(placed, range_width=self.range_width, **notes)
 
     def merge(
         self,
