@@ -123,3 +123,11 @@ def test_only_a_large_cluster_shuffles_a_table_again_to_store_it(spark, lake, sh
         assert shuffled(lambda: table.replace(rows)) == moved
     assert len(table.read().inputFiles()) <= table.FEW_TASKS
     assert values_of(table.read(), "order_id") == list(range(ROWS))
+
+
+def test_a_refresh_shuffles_only_the_orders_of_the_lines_that_it_recomputes(spark, lake, shuffled):
+    lake.mart("fact_sales").replace(fact_over(lake, items(spark, SCATTERED), orders(spark, range(ROWS))))
+    loaded = items(spark, SCATTERED, quantity=2)
+    rebuilt = fact_over(lake, loaded, orders(spark, range(ROWS)))
+    assert shuffled(lambda: refresh_fact_sales(lake, loaded, orders(spark, SCATTERED), prices(spark))) < ROWS / 10
+    assert rows_of(lake.mart("fact_sales").read()) == rows_of(rebuilt)

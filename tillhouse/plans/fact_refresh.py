@@ -10,7 +10,7 @@ from tillhouse.functions.money import TOTAL
 from tillhouse.model import INGEST_DATE, ORDER_ITEMS, ORDERS, SUPPLIER_PRICES, Entity
 from tillhouse.operators.changes import DELETED, INSERTED, UPDATED
 from tillhouse.operators.frames import labelled, stack
-from tillhouse.operators.joins import rows_with_keys
+from tillhouse.operators.joins import rows_with_keys, sift
 from tillhouse.plans.gold import fact_sales
 from tillhouse.plans.silver import recover
 from tillhouse.sources.lakehouse import Lakehouse
@@ -80,7 +80,8 @@ def refresh_fact_sales(
     affected = materialize(stack(touched).distinct())
 
     old = rows_with_keys(fact.read_near(affected), affected, _ITEM)
-    new = materialize(fact_sales(affected, orders.read_near(affected), prices))
+    their_orders, _ = sift(orders.read_near(affected), affected, ORDERS.key)
+    new = materialize(fact_sales(affected, their_orders, prices))
     changes = materialize(line_changes(old, new))
 
     def apply(stored: DataFrame, changed: DataFrame) -> DataFrame:
