@@ -75,3 +75,9 @@ def test_the_status_history_reads_the_landed_orders_once(spark, odd_shop):
 def test_the_candidates_for_suggestions_are_never_broadcast(plan_of):
     (join,) = re.findall(r"\w+Join \[_left_taste.*", plan_of("product_recommendations"))
     assert "LeftOuter" in join
+
+
+def test_the_cube_sums_orders_in_even_shares_and_not_where_a_best_seller_piles_up(plan_of):
+    below_the_sum = plan_of("sales_cube").rpartition("Expand ")[2]
+    first_step = re.search(r"Exchange .*|\w+Join .*", below_the_sum)[0]
+    assert re.match(r"Exchange hashpartitioning\(order_id.*REBALANCE", first_step)

@@ -228,9 +228,16 @@ def sales_cube(lines: DataFrame, products: DataFrame, customers: DataFrame) -> D
     An order has one month and one city but may span categories. Once it is reduced to one row for each of its
     categories and one for all of them, distinct orders can simply be added up. The lines are thus doubled instead of
     being multiplied by eight, and the other subtotals are taken from a table that is already small.
+
+    The join by product scatters each order and piles up a best seller's lines. Summing there would merge next to
+    nothing and hold two groups for every line, so the lines are first dealt out by order, in shares of even size.
     """
-    categorised = lookup(lines, products.select("product_id", "category"), ["product_id"])
     order = ["order_id", "customer_id", "order_date"]
+    categorised = (
+        lookup(lines, products.select("product_id", "category"), ["product_id"])
+        .select(*order, "category", "gross_revenue", "gross_profit")
+        .hint("rebalance", "order_id")
+    )
     orders = categorised.groupingSets([[*order, "category"], order], *order, "category").agg(
         F.grouping("category").alias("any_category"), _revenue(), total("gross_profit").alias("profit")
     )
