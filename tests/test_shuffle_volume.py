@@ -6,6 +6,7 @@ from tests.support import logged_events, logged_session, rows_of, settings, valu
 from tillhouse.learning.recommendations import recommend
 from tillhouse.model import ORDER_ITEMS, ORDERS, SUPPLIER_PRICES
 from tillhouse.operators import joins
+from tillhouse.operators.baskets import Baskets
 from tillhouse.plans.fact_refresh import refresh_fact_sales
 from tillhouse.plans.gold import build_star, fact_sales
 from tillhouse.plans.silver import load_entity
@@ -131,3 +132,8 @@ def test_a_refresh_shuffles_only_the_orders_of_the_lines_that_it_recomputes(spar
     rebuilt = fact_over(lake, loaded, orders(spark, range(ROWS)))
     assert shuffled(lambda: refresh_fact_sales(lake, loaded, orders(spark, SCATTERED), prices(spark))) < ROWS / 10
     assert rows_of(lake.mart("fact_sales").read()) == rows_of(rebuilt)
+
+
+def test_ranking_shuffles_the_members_of_baskets_once_and_not_in_every_iteration(spark, shuffled):
+    baskets = Baskets(spark.range(ROWS).selectExpr("id div 4", "pmod(xxhash64(id), 1000)"))
+    assert shuffled(lambda: baskets.centrality(iterations=6).collect()) < 1.2 * ROWS

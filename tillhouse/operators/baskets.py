@@ -7,13 +7,13 @@ therefore accounts for large baskets in another way, and still gives the answer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.centrality import basket_rank
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ranking import top_n_per_group
 from tillhouse.sources.scratch import materialize, materialize_measured
 
 LARGE_BASKET = 256
 _BASKETS_PER_PROFILE = 8
-_SHORT_BASKET = 8
 
 
 class Baskets:
@@ -89,27 +89,9 @@ class Baskets:
     def centrality(self, iterations: int = 20, damping: float = 0.85) -> DataFrame:
         """The PageRank ``score`` and ``total_weight`` of each ``item``; a pair weighs as many baskets as it shares.
 
-        Scores start at 1. Baskets of a few items are summed into weighted pairs once, so that no iteration shuffles
-        them again. The others form no pairs: what an item receives from one is what all its members hand out, less
-        its own part.
+        Scores start at 1.
         """
-        members, is_short = self._members.where(F.col("size") > 1), F.col("size") <= min(_SHORT_BASKET, self._large)
-        held = members.where(is_short).groupBy("basket").agg(F.collect_list("item").alias("items"))
-        met = held.select(F.explode("items").alias("item"), "items").select("item", F.explode("items").alias("mate"))
-        pairs = materialize(met.where(F.col("item") != F.col("mate")).groupBy("item", "mate").count())
-        pooled = materialize(members.where(~is_short))
-
-        scores = members.groupBy("item").agg(F.sum(F.col("size") - 1).alias("total_weight"), F.lit(1.0).alias("score"))
-        for _ in range(iterations):
-            parts = materialize(scores.select("item", (F.col("score") / F.col("total_weight")).alias("part")))
-            by_pair = lookup(pairs, parts, ["item"]).select("mate", "count", F.col("count") * F.col("part"))
-            giving = lookup(pooled, parts, ["item"])
-            pools = lookup(giving, giving.groupBy("basket").agg(F.sum("part").alias("pool")), ["basket"])
-            by_pool = pools.select("item", F.col("size") - 1, F.col("pool") - F.col("part"))
-            received = by_pair.union(by_pool).toDF("item", "weight", "received").groupBy("item")
-            score = 1 - damping + damping * F.sum("received")
-            scores = received.agg(F.sum("weight").alias("total_weight"), score.alias("score"))
-        return scores
+        return basket_rank(self._members.where(F.col("size") > 1), iterations, damping)
 
     def _largest_baskets(self, count: int) -> DataFrame:
         """For each item, its memberships of its ``count`` largest baskets, as far as those are large."""
