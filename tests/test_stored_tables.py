@@ -2,6 +2,7 @@ from datetime import date
 from functools import partial
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -154,3 +155,9 @@ def test_a_merge_by_key_compacts_a_range_that_has_too_many_files(spark, folder,
     table.merge(frame(spark, ROW, [(0, 2)]), NEWER, per_key=True)
     assert rows_of(table.read()) == [(0, 2), *((key, 1) for key in range(1, 40))]
     assert len(table.read().inputFiles()) == 1
+
+
+def test_landed_and_keyed_rows_are_stored_with_zstandard(spark, folder):
+    BronzeTable(folder / "landed").land(frame(spark, ROW, [(1, 1)]), MONDAY)
+    KeyedTable(folder / "keyed", "id").replace(frame(spark, ROW, [(1, 1)]))
+    assert [pq.read_metadata(path).row_group(0).column(0).compression for path in data_files(folder)] == ["ZSTD"] * 2

@@ -22,6 +22,7 @@ from tillhouse.sources.files import Folder
 # Four million consecutive ids fill a few files.
 RANGE_WIDTH = 2**22
 
+_COMPRESSION = "zstd"
 _VERSION = "table_version="
 _MARKER = "_PUBLISHED"
 
@@ -93,7 +94,10 @@ class StoredTable:
         """Write rows where no reader looks yet, and return the number of the write and the folders it filled."""
         number = max(self._version_numbers(), default=0) + 1
         version = f"{_VERSION}{number}"
-        rows.write.parquet((self.folder / version).path, partitionBy=self.partition_by)
+        # Ids have too many values for a dictionary, whose packed indexes compress worse than the ids themselves.
+        plain_ids = {f"parquet.enable.dictionary#{name}": False for name, kind in rows.dtypes if kind == "bigint"}
+        writer = rows.write.options(compression=_COMPRESSION, **plain_ids)
+        writer.parquet((self.folder / version).path, partitionBy=self.partition_by)
         return number, self._partitions_in(version) if self.partition_by else [version]
 
     def _publish(
