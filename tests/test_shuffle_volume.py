@@ -24,7 +24,7 @@ def logs(tmp_path_factory):
 @pytest.fixture(scope="module")
 def spark(logs):
     thresholds = {"spark.sql.autoBroadcastJoinThreshold": "1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "1"}
-    with logged_session(logs, thresholds) as session:
+    with logged_session(logs, thresholds | {"spark.shuffle.compress": "true"}) as session:
         yield session
 
 
@@ -137,3 +137,11 @@ def test_a_refresh_shuffles_only_the_orders_of_the_lines_that_it_recomputes(spar
 def test_ranking_shuffles_the_members_of_baskets_once_and_not_in_every_iteration(spark, shuffled):
     baskets = Baskets(spark.range(ROWS).selectExpr("id div 4", "pmod(xxhash64(id), 1000)"))
     assert shuffled(lambda: baskets.centrality(iterations=6).collect()) < 1.2 * ROWS
+
+
+def test_an_insert_does_not_shuffle_the_stored_keys(spark, lake, shuffled):
+    load_entity(lake, ORDER_ITEMS, items(spark, range(ROWS)))
+    load = items(spark, range(0, ROWS + 1, SCATTERED.step), quantity=2)
+    assert shuffled(lambda: load_entity(lake, ORDER_ITEMS, load)) < ROWS / 10
+    stored = rows_of(lake.silver(ORDER_ITEMS.name).read(), "order_item_id", "quantity")
+    assert stored == [*((key, 1) for key in range(ROWS)), (ROWS, 2)]

@@ -222,7 +222,8 @@ class KeyedTable:
             self.replace(incoming)
         elif touched := self._ranges_of(incoming):
             if len(self._table.live_folders(touched)) < len(touched) * self.MAX_FOLDERS_PER_RANGE:
-                added = self._placed(unseen_rows(self._read_ranges(touched), incoming, self.key), touched)
+                concerned, _ = sift(self._read_ranges(touched), incoming, self.key)
+                added = self._placed(unseen_rows(concerned, incoming, self.key), touched)
                 self._table.append(added, range_width=self._stored_width())
             else:
                 self.merge(incoming, partial(merge_insert_only, key=self.key))
